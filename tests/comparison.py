@@ -1,0 +1,49 @@
+"""Comparing Spark results with DuckDB's."""
+
+import math
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tabml.schemas import TABLES
+from tabml.sources.tables import table_path
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run DuckDB's SQL over a folder of tables."""
+    with duckdb.connect() as database:
+        for name in TABLES:
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
+        return database.sql(sql).to_arrow_table()
+
+
+def _order(row: tuple) -> tuple:
+    """Sort by exact values first, so that rounding in a double cannot change the order."""
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value + 0.0:.9e}" for value in row if isinstance(value, float)]
+
+
+def _same(left, right) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
+    return left == right
+
+
+def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+    """All rows as tuples, in a fixed order."""
+    arrow = table.toArrow() if isinstance(table, DataFrame) else table
+    return sorted(zip(*(column.to_pylist() for column in arrow.columns)), key=_order)
+
+
+def _types(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Both tables have the same columns, types and rows, in any row order."""
+    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
+    assert _types(actual) == _types(expected)
+    assert actual.num_rows == expected.num_rows
+    for found, wanted in zip(rows_of(actual), rows_of(expected)):
+        assert all(map(_same, found, wanted)), f"{found} != {wanted}"
