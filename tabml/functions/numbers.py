@@ -25,6 +25,21 @@ def parse_integer(text: Column) -> Column:
     return F.when(matches_whole(text, INTEGER), text.try_cast("bigint"))
 
 
+def is_decimal_list(text: Column) -> Column:
+    """Whether the text is nothing but plain decimals with a comma between each two."""
+    return matches_whole(text, f"{PLAIN_DECIMAL}(?:,{PLAIN_DECIMAL})*+")
+
+
+def parse_decimal_list(text: Column) -> Column:
+    """The values of a text that `is_decimal_list` accepts, as an array of doubles.
+
+    The JSON reader is twice as fast as splitting and casting, but refuses leading zeros and very long numbers. The
+    slower way also adds zero, which turns -0.0 into 0.0; `pyspark.ml` would take those for two values.
+    """
+    as_json = F.when(~text.contains("-0"), F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<double>"))
+    return F.coalesce(as_json, F.transform(F.split(text, ","), lambda field: field.cast("double") + 0.0))
+
+
 def number_or_default(text: Column, default: float = 0.0, strict: bool = False) -> Column:
     """Parse a plain decimal, with `default` for a missing value.
 

@@ -1 +1 @@
-"""Batch entry points from files to files. `python -m tabml` runs them."""
+"""Entry points from files to files. `python -m tabml` runs them."""

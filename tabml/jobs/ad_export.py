@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.operators.layout import concurrently
 from tabml.operators.records import DEFAULT_MAX_LINES, assemble_records, flatten_records
 from tabml.plans.ad_export import exported_ads, last_versions
 from tabml.schemas import ADS, ddl
@@ -26,15 +27,17 @@ def clean_ad_export(
     output: str | None = None,
     max_lines: int = DEFAULT_MAX_LINES,
     fail_on_bad_record: bool = False,
+    joiner: str = "",
 ) -> DataFrame:
     """Rewrite multi-line CSV files with one record per line, so that any reader can split them.
 
-    Each file's header and good records go to `output` (by default `<input>.clean.csv`) in their order, and bad records
-    to `_rejected` inside it. Returns every record with its status.
+    A record's lines are joined by `joiner`, and its doubled quotes are deleted; `import_ad_export` keeps both. Each
+    file's header and good records go to `output` (by default `<input>.clean.csv`) in their order, and bad records to
+    `_rejected` inside it. Returns every record with its status.
     """
     output = output or f"{input.rstrip('/')}.clean.csv"
     assembled = assemble_records(read_lines(spark, input))
-    records = flatten_records(assembled, max_lines)
+    records = materialize(flatten_records(assembled, max_lines, joiner))
     bad = records.where("status != 'ok'")
     if fail_on_bad_record and (first := bad.drop("record").orderBy("line_id").first()):
         raise BadRecordError(f"{first.file_name}: the record at line_id {first.line_id} is {first.status}")
@@ -56,6 +59,13 @@ def import_ad_export(spark: SparkSession, input: str, output: str) -> DataFrame:
     return load_table(spark, output, schema=ddl({"line_id": "bigint", **ADS}))
 
 
+def read_export(spark: SparkSession, export: str, output: str) -> DataFrame:
+    """The last version of each advert in a raw export. Malformed records go to `_rejected` inside `output`."""
+    ads, malformed = exported_ads(assemble_records(read_lines(spark, export)))
+    writes = [lambda: materialize(last_versions(ads)), lambda: set_aside(malformed, output, REJECTED)]
+    return concurrently(spark, writes)[0]
+
+
 def ad_table(spark: SparkSession, path: str) -> ShardedTable:
     """The stored adverts that `upsert_ads` maintains."""
     return ShardedTable(spark, path, ADS, shard_by_id("item_id"))
@@ -70,10 +80,8 @@ def upsert_ads(spark: SparkSession, export: str, table: str, info: str | None =
     stored = ad_table(spark, table)
     if info and not stored.exists():
         stored.create(read_input(spark, info, ADS))
-    exported, malformed = exported_ads(assemble_records(read_lines(spark, export)))
-    arriving = materialize(last_versions(exported))
+    arriving = read_export(spark, export, table)
     known = stored.read().select("item_id", F.lit("replaced").alias("origin"))
     origins = materialize(arriving.select("item_id").join(known, "item_id", "left").fillna({"origin": "added"}))
     stored.upsert(arriving, ["item_id"])
-    set_aside(malformed, table, REJECTED)
     return stored.read().join(origins, "item_id", "left").fillna({"origin": "kept"})

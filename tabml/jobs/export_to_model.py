@@ -11,13 +11,15 @@ from tabml.operators.layout import spread
 from tabml.operators.records import assemble_records, flatten_records
 from tabml.plans.ad_export import last_versions, merge_ads, parse_ads
 from tabml.plans.pairs import pair_master
+from tabml.schemas import ADS
 from tabml.sources.filesystem import read_note, write_note
 from tabml.sources.lines import read_lines
 from tabml.sources.reports import set_aside
-from tabml.sources.tables import load_table, save_table
+from tabml.sources.tables import load_table, read_input, save_table, small_table
 
 log = logging.getLogger(__name__)
 
+FOLDERS = {"clean": "clean.parquet", "ads": "ads.parquet", "master": "master.parquet", "model": "model"}
 FINISHED = "_finished.json"
 
 
@@ -30,7 +32,7 @@ def export_to_model(
     restart with the same `output` reuses the finished stages, and redoes the first unfinished one and all after it.
     Returns one row per stage: `stage, row_count, test_area`.
     """
-    folders = {stage: f"{output}/{stage}.parquet" for stage in ("clean", "ads", "master")} | {"model": f"{output}/model"}
+    folders = {stage: f"{output}/{name}" for stage, name in FOLDERS.items()}
 
     def store(stage: str, rows: DataFrame) -> dict:
         save_table(rows, folders[stage], max_files=0)
@@ -44,7 +46,7 @@ def export_to_model(
 
     def ads() -> dict:
         arriving = last_versions(parse_ads(load_table(spark, folders["clean"])).where("status = 'ok'"))
-        return store("ads", merge_ads(read_catalog(spark, info, category, location).ads, arriving))
+        return store("ads", merge_ads(read_input(spark, info, ADS), arriving))
 
     def master() -> dict:
         catalog = read_catalog(spark, folders["ads"], category, location)
@@ -66,4 +68,4 @@ def export_to_model(
             result = run_stage()
             write_note(spark, notes[position], result)
         summary.append((stage, result["row_count"], result.get("test_area")))
-    return spark.createDataFrame(summary, "stage string, row_count bigint, test_area double")
+    return small_table(spark, summary, "stage string, row_count bigint, test_area double")

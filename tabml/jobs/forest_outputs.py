@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tabml.models.forest import ForestRun
 from tabml.models.inspection import forest_parameters
 from tabml.models.tuning import Selection
+from tabml.operators.layout import concurrently
 from tabml.sources.reports import save_single_csv, write_text_report
 
 log = logging.getLogger(__name__)
@@ -26,8 +28,12 @@ def write_forest_outputs(run: ForestRun, output: str, splits: Sequence[str] = ("
     if not output:
         return
     spark = run.predictions.sparkSession
-    write_forest_description(spark, run.selection, output)
-    for split in splits:
-        write_text_report(spark, [f"{name} : {run.scores[split]}"], f"{output}/{split.title()}Metric_{name}")
     test = run.predictions.where("split = 'test'").selectExpr("predicted_label as predictedLabel", "label")
-    save_single_csv(test, f"{output}/TestPredictions")
+    writes = [
+        partial(save_single_csv, test, f"{output}/TestPredictions"),
+        partial(write_forest_description, spark, run.selection, output),
+    ]
+    for split in splits:
+        line = f"{name} : {'NaN' if run.scores[split] is None else run.scores[split]}"
+        writes.append(partial(write_text_report, spark, [line], f"{output}/{split.title()}Metric_{name}"))
+    concurrently(spark, writes)

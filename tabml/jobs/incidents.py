@@ -16,6 +16,7 @@ from tabml.jobs.forest_outputs import write_forest_outputs
 from tabml.models.encoding import FeatureEncoder
 from tabml.models.forest import ForestGrid, ForestRun, fit_forest, train_and_test_forest
 from tabml.models.tuning import Experiment, Metric
+from tabml.operators.layout import concurrently, spread
 from tabml.plans import incidents
 from tabml.schemas import REPORTS
 from tabml.sources.lines import read_lines
@@ -45,8 +46,7 @@ def incident_stages(
     log.info("stage %d has %d rows", stage, table.count())
     if output := output_folder(data, output):
         save_parquet(table, f"{output}/parquet", one_file)
-        save_single_csv(table, f"{output}/csv")
-        set_aside(rejected, output)
+        concurrently(spark, [lambda: save_single_csv(table, f"{output}/csv"), lambda: set_aside(rejected, output)])
     return table
 
 
@@ -54,8 +54,8 @@ def incident_features(spark: SparkSession, data: str, output: str | None = None)
     """Export the training table, a label and a vector of nine slots per line, as one CSV file in `df`."""
     table, rejected = incidents.prepare_to_stage(read_lines(spark, data), VECTOR_STAGE)
     if output := output_folder(data, output):
-        save_single_csv(table.select("label", "features"), f"{output}/df")
-        set_aside(rejected, output)
+        exported = table.select("label", "features")
+        concurrently(spark, [lambda: save_single_csv(exported, f"{output}/df"), lambda: set_aside(rejected, output)])
     return table
 
 
@@ -83,7 +83,7 @@ def incident_forest(
     max_bins: int = 100,
     metric: str = "precision",
     seed: int = DEFAULT_SEED,
-    partitions: int | None = None,
+    partitions: int = 0,
 ) -> ForestRun:
     """Train and test a forest that predicts an incident's category from its place and time.
 
@@ -105,7 +105,7 @@ def incident_forest_cv(
     max_bins: Sequence[int] = (100,),
     metric: str = "precision",
     seed: int = DEFAULT_SEED,
-    partitions: int | None = None,
+    partitions: int = 0,
 ) -> ForestRun:
     """Cross-validate every combination of settings for `incident_forest`, then refit and test the best."""
     grid = ForestGrid(num_trees, max_depth, max_bins)
@@ -118,10 +118,11 @@ def score_incident_reports(spark: SparkSession, data: str, reports: str, output:
 
     Writes Parquet: the result to `Predictions`, and reports without a readable time or place to `RejectedReports`.
     """
-    forest, _ = fit_forest(*_training_rows(spark, data, output), ["line_id"])
-    features = incidents.report_features(read_input(spark, reports, REPORTS))
+    forest = fit_forest(*_training_rows(spark, data, output), ["line_id"])
+    features = incidents.report_features(spread(read_input(spark, reports, REPORTS)))
     category = F.replace("predicted_label", F.lit(QUOTED_COMMA), F.lit(",")).alias("predicted_category")
-    predictions = forest.predict(features.where("status = 'ok'")).select("incident_id", "filed_at", "category", category)
+    scored = forest.predict(features.where("status = 'ok'"))
+    predictions = scored.select("incident_id", "filed_at", "category", category)
     save_table(predictions, f"{output}/Predictions", max_files=0)
     set_aside(features.where("status != 'ok'").select(*REPORTS, "status"), output, "RejectedReports")
     return load_table(spark, f"{output}/Predictions", schema=predictions.schema)

@@ -5,15 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.jobs.ad_export import REJECTED
+from tabml.jobs.ad_export import read_export
 from tabml.operators.joins import attach_sides, join_lookup
 from tabml.operators.layout import spread
-from tabml.operators.records import assemble_records
-from tabml.plans.ad_export import exported_ads, last_versions, merge_ads
+from tabml.plans.ad_export import merge_ads
 from tabml.plans.pairs import PAIR_IDS, PAIR_MASTER, SIDE_COLUMNS, Catalog, pair_master
 from tabml.schemas import ADS, CANDIDATES, CATEGORIES, LOCATIONS, PAIRS
-from tabml.sources.lines import read_lines
-from tabml.sources.reports import set_aside
 from tabml.sources.scratch import materialize
 from tabml.sources.sharded import ShardedTable, shard_by_id
 from tabml.sources.tables import is_parquet, load_table, read_input, save_table
@@ -72,9 +69,7 @@ def refresh_pair_master(
     stored = master_table(spark, table)
     if not stored.exists():
         stored.create(pair_master(all_pairs, catalog))
-    exported, malformed = exported_ads(assemble_records(read_lines(spark, export)))
-    arriving = materialize(last_versions(exported))
-    set_aside(malformed, table, REJECTED)
+    arriving = read_export(spark, export, table)
 
     def having_exported_ad(rows: DataFrame, wanted: bool = True) -> DataFrame:
         marked = attach_sides(rows, arriving.select("item_id", F.lit(True).alias("exported")), "item_id", "left")

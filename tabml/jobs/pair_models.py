@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tabml.functions.sampling import DEFAULT_SEED
 from tabml.jobs.forest_outputs import write_forest_outputs
 from tabml.models.encoding import FeatureEncoder
-from tabml.models.forest import Forest, ForestGrid, ForestRun, fit_forest, train_and_test_forest
+from tabml.models.forest import Forest, ForestGrid, ForestRun, train_and_test_forest
 from tabml.models.tuning import Experiment, Metric
 from tabml.operators.ordering import with_row_ids
-from tabml.plans.pair_features import BASIC, RICH, basic_rows, rich_rows, score_pairs
+from tabml.plans.pair_features import BASIC, RICH, basic_rows, fit_pair_forest, rich_rows_of_master, score_pairs
 from tabml.plans.pairs import CANDIDATE_MASTER, PAIR_IDS, PAIR_MASTER
 from tabml.sources.reports import output_folder, save_single_csv, set_aside
 from tabml.sources.scratch import materialize
@@ -27,11 +27,14 @@ def _read_labelled(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_candidates(spark: SparkSession, path: str) -> DataFrame:
-    """A master of new pairs. Their key is `pair_id` or `id`; without either, they are numbered by their advert ids."""
+    """A master of new pairs. Their key is `pair_id` or `id`; without either they are numbered from 0 in file order."""
     master = read_input(spark, path, {"id": "bigint", **CANDIDATE_MASTER})
     if "pair_id" in master.columns:
         return master
-    return master.withColumnRenamed("id", "pair_id") if "id" in master.columns else with_row_ids(master, PAIR_IDS, "pair_id")
+    if "id" in master.columns:
+        return master.withColumnRenamed("id", "pair_id")
+    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    return with_row_ids(master.withColumn("place", place), ["place"], "pair_id").drop("place")
 
 
 def _train(
@@ -52,7 +55,7 @@ def pair_forest(
     max_bins: int = 100,
     metric: str = "areaUnderROC",
     seed: int = DEFAULT_SEED,
-    partitions: int | None = None,
+    partitions: int = 0,
 ) -> ForestRun:
     """Train and test a forest on both sides' category, location, region and parent category."""
     measure = Metric.binary(metric)
@@ -73,7 +76,7 @@ def pair_forest_cv(
     max_bins: Sequence[int] = (100,),
     metric: str = "areaUnderROC",
     seed: int = DEFAULT_SEED,
-    partitions: int | None = None,
+    partitions: int = 0,
 ) -> ForestRun:
     """Cross-validate every combination of settings on the features of `pair_forest`, then refit and test the best."""
     measure = Metric.binary(metric)
@@ -94,7 +97,7 @@ def pair_rich_cv(
     max_bins: Sequence[int] = (100,),
     metric: str = "areaUnderROC",
     seed: int = DEFAULT_SEED,
-    partitions: int | None = None,
+    partitions: int = 0,
 ) -> ForestRun:
     """Like `pair_forest_cv`, with match flags, prices and coordinates too.
 
@@ -104,7 +107,7 @@ def pair_rich_cv(
     grid = ForestGrid(num_trees, max_depth, max_bins)
     experiment = Experiment(train_ratio, folds, seed=seed, partitions=partitions)
     output = output_folder(data, output)
-    rows, unreadable = rich_rows(_read_labelled(spark, data))
+    rows, unreadable = rich_rows_of_master(_read_labelled(spark, data))
     set_aside(unreadable, output)
     return _train(rows, FeatureEncoder.fit(RICH, rows), measure, grid, experiment, output)
 
@@ -120,7 +123,7 @@ def pair_submit(
     max_bins: int = 100,
     metric: str = "areaUnderROC",
     seed: int = DEFAULT_SEED,
-    partitions: int | None = None,
+    partitions: int = 0,
     submit_probability: bool = False,
 ) -> tuple[ForestRun, DataFrame | None]:
     """Run `pair_forest` with vocabularies that also cover the new pairs in `submit_data`, then score those.
@@ -140,8 +143,8 @@ def pair_submit(
     run = _train(rows, FeatureEncoder.fit(BASIC, rows, candidates), measure, grid, experiment, output)
     scored = materialize(run.forest.predict(candidates).select("pair_id", *PAIR_IDS, "probability", "predicted_label"))
     if output:
-        value = F.col("probability" if submit_probability else "predicted_label").alias("probability")
-        save_single_csv(scored.select(F.col("pair_id").alias("id"), value), f"{output}/SubmitPredictions", order_by="id")
+        submitted = scored.select("pair_id", "probability" if submit_probability else "predicted_label")
+        save_single_csv(submitted.toDF("id", "probability"), f"{output}/SubmitPredictions", order_by="id")
     return run, scored
 
 
@@ -155,9 +158,8 @@ def save_pair_model(
     seed: int = DEFAULT_SEED,
 ) -> Forest:
     """Fit a forest with the features of `pair_rich_cv` on all readable pairs, and save it in the folder `model`."""
-    rows, _ = rich_rows(_read_labelled(spark, data))
-    grid = ForestGrid([num_trees], [max_depth], [max_bins])
-    forest, _ = fit_forest(rows, FeatureEncoder.fit(RICH, rows), PAIR_IDS, grid, seed)
+    rows, _ = rich_rows_of_master(_read_labelled(spark, data))
+    forest = fit_pair_forest(rows, RICH, grid=ForestGrid([num_trees], [max_depth], [max_bins]), seed=seed)
     forest.save(model)
     return forest
 
@@ -167,7 +169,7 @@ def score_with_saved_model(spark: SparkSession, data: str, model: str, output: s
 
     Writes `pair_id, match_count, probability` as Parquet to `Scores`, and pairs with unreadable numbers to `Rejected`.
     """
-    rows, unreadable = rich_rows(_read_candidates(spark, data))
+    rows, unreadable = rich_rows_of_master(_read_candidates(spark, data))
     scores = score_pairs(Forest.load(spark, model), rows)
     save_table(scores, f"{output}/Scores", max_files=0)
     set_aside(unreadable, output)

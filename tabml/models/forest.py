@@ -3,8 +3,7 @@
 The `label` column is either 0 and 1, or text that the encoder's vocabulary covers.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -14,16 +13,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.functions.sampling import DEFAULT_SEED
 from tabml.functions.vectors import class_metadata
 from tabml.models.encoding import FeatureEncoder
-from tabml.models.tuning import ON_ALL_ROWS, Experiment, Metric, Selection, select_model
+from tabml.models.tuning import Experiment, Metric, Selection, TaskSizing, select_model
 from tabml.operators.layout import cached
 from tabml.operators.slots import MAX_CATEGORIES, fit_slot_categories
 from tabml.sources.filesystem import read_note, write_note
 from tabml.sources.scratch import materialize
 
-_ROWS_PER_TASK = range(10_000, 1_000_000)
+_ROWS_PER_TASK = {"min_rows": 5_000, "max_rows": 500_000}
 _LARGEST_FEATURE = 1e300
+# In deeper trees it pays to remember each row's node instead of walking down from the root at every level.
+_SHALLOW_DEPTH = 5
 
 
 @dataclass(frozen=True)
@@ -37,17 +39,28 @@ class ForestGrid:
     def estimators(self, seed: int) -> list[RandomForestClassifier]:
         """The candidates, with the last setting varying fastest."""
         return [
-            RandomForestClassifier(featuresCol="indexed_features", numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed)
+            RandomForestClassifier(
+                featuresCol="indexed_features",
+                numTrees=trees,
+                maxDepth=depth,
+                maxBins=bins,
+                seed=seed,
+                cacheNodeIds=depth > _SHALLOW_DEPTH,
+            )
             for trees, depth, bins in product(self.num_trees, self.max_depth, self.max_bins)
         ]
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Everything that scoring needs: the encoder, and a pipeline of the slot categories and the trees."""
+    """Everything that scoring needs: the encoder, and a pipeline of the slot categories and the trees.
+
+    `selection` tells how the settings were chosen. It is not saved.
+    """
 
     encoder: FeatureEncoder
     pipeline: PipelineModel
+    selection: Selection | None = None
 
     @property
     def trees(self) -> RandomForestClassificationModel:
@@ -56,7 +69,7 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_label`, and for labels 0 and 1 also the `probability` of 1."""
-        return self._readable(self.pipeline.transform(_encode(self.encoder, rows)), rows.columns)
+        return _decode(self.encoder, self.pipeline.transform(_encode(self.encoder, rows)), rows.columns)
 
     def save(self, path: str) -> None:
         """Store the forest with its vocabularies under `path`."""
@@ -78,35 +91,33 @@ class Forest:
             raise FileNotFoundError(f"{path} holds no completely saved forest")
         return cls(FeatureEncoder.load(spark, path), PipelineModel.load(f"{path}/pipeline"))
 
-    def _readable(self, scored: DataFrame, keep: Sequence[str]) -> DataFrame:
-        if _has_text_labels(self.encoder):
-            decoded = self.encoder.vocabulary.decode(scored, "label", "prediction", "predicted_label")
-            return decoded.select(*keep, "predicted_label")
-        return scored.select(
-            *keep,
-            F.col("prediction").cast("int").alias("predicted_label"),
-            vector_to_array(F.col("probability"))[1].alias("probability"),
-        )
-
 
 @dataclass(frozen=True)
 class ForestRun:
     """A tested forest. `predictions` has each row's key, `label` and `split` with what `Forest.predict` adds."""
 
     forest: Forest
-    selection: Selection
     predictions: DataFrame
     metric: Metric
     scores: dict[str, float | None]
 
+    @property
+    def selection(self) -> Selection:
+        """How the forest's settings were chosen."""
+        return self.forest.selection
+
 
 def fit_forest(
-    rows: DataFrame, encoder: FeatureEncoder, key: Sequence[str], grid: ForestGrid = ForestGrid(), seed: int = ON_ALL_ROWS.seed
-) -> tuple[Forest, Selection]:
-    """Fit one forest on all rows. `key` names the columns that identify a row, up to copies."""
-    experiment = Experiment(train_ratio=1.0, seed=seed)
-    with _examples(rows, encoder, key, grid, experiment) as examples:
-        return _fit(examples, encoder, key, grid, experiment, Metric.multiclass())
+    rows: DataFrame,
+    encoder: FeatureEncoder,
+    key: Sequence[str],
+    grid: ForestGrid = ForestGrid(),
+    seed: int = DEFAULT_SEED,
+) -> Forest:
+    """Fit one forest on all rows of a stored table. `key` names the columns that identify a row, up to copies."""
+    training = _Training(rows, encoder, key, Experiment(train_ratio=1.0, seed=seed))
+    with cached(training.examples):
+        return training.fit(grid, Metric.multiclass())
 
 
 def train_and_test_forest(
@@ -118,12 +129,48 @@ def train_and_test_forest(
     experiment: Experiment = Experiment(),
 ) -> ForestRun:
     """Choose and fit a forest on the training rows alone, then predict every row and measure both splits."""
-    with _examples(rows, encoder, key, grid, experiment) as examples:
-        forest, selection = _fit(examples, encoder, key, grid, experiment, metric)
+    training = _Training(rows, encoder, key, experiment)
+    with cached(training.examples) as examples:
+        forest = training.fit(grid, metric)
         scored = forest.pipeline.transform(examples).withColumn("label", F.col("given_label"))
-        predictions = materialize(forest._readable(scored, [*key, "label", "split"]))
+        predictions = materialize(_decode(encoder, scored, [*key, "label", "split"]))
     scores = metric.by_split(predictions.withColumnRenamed("predicted_label", "prediction"))
-    return ForestRun(forest, selection, predictions, metric, scores)
+    return ForestRun(forest, predictions, metric, scores)
+
+
+class _Training:
+    """The encoded `examples` of one experiment, with class numbers in `label`."""
+
+    def __init__(self, rows: DataFrame, encoder: FeatureEncoder, key: Sequence[str], experiment: Experiment) -> None:
+        self.encoder, self.seed, self.holdouts = encoder, experiment.seed, experiment.holdouts(key)
+        self.sizing = TaskSizing.of(rows, **_ROWS_PER_TASK, partitions=experiment.partitions)
+        encoded = _encode(encoder, self.sizing.arrange(rows, key))
+        if _has_text_labels(encoder):
+            encoded = encoder.vocabulary.encode(encoded, {"label": "class_number"})
+        else:
+            encoded = encoded.withColumn("class_number", F.col("label").cast("double"))
+        classes = class_metadata(max(2, encoder.vocabulary.sizes.get("label", 2)))
+        self.examples = encoded.select(
+            *key,
+            F.col("label").alias("given_label"),
+            F.col("class_number").alias("label", metadata=classes),
+            experiment.split(key).alias("split"),
+            "features",
+        )
+
+    def fit(self, grid: ForestGrid, metric: Metric) -> Forest:
+        is_train = F.col("split") == "train"
+        fitted_sets = [is_train, *(is_train & ~held_out for held_out in self.holdouts)]
+        fewest_rows = min(self.examples.agg(*map(F.count_if, fitted_sets)).collect()[0])
+        if not fewest_rows:
+            raise ValueError("there are no usable rows to train on")
+        # A categorical slot needs a bin per value, and a fit has no more bins than rows.
+        categories = fit_slot_categories(self.examples, max(2, min(MAX_CATEGORIES, fewest_rows, *grid.max_bins)))
+        train = categories.transform(self.examples.where(is_train))
+        selection = select_model(grid.estimators(self.seed), train, self.holdouts, metric, self.sizing)
+        # Only scoring can meet a new value. Trees send it down one of their branches, so they need no bin for it.
+        lenient = categories.copy({categories.handleInvalid: "keep"})
+        return Forest(self.encoder, PipelineModel([lenient, selection.model]), selection)
 
 
 def _has_text_labels(encoder: FeatureEncoder) -> bool:
@@ -131,49 +178,20 @@ def _has_text_labels(encoder: FeatureEncoder) -> bool:
 
 
 def _encode(encoder: FeatureEncoder, rows: DataFrame) -> DataFrame:
-    """Encode rows with finite numbers only. A decimal of hundreds of digits parses as infinity, which trees reject."""
-    finite = f"greatest(-{_LARGEST_FEATURE}D, least({_LARGEST_FEATURE}D, `{{}}`))"
-    return encoder.transform(rows.withColumns({name: F.expr(finite.format(name)) for name in encoder.layout.numeric}))
+    """Encode rows without the two numbers that `pyspark.ml` fails on: -0.0, and infinity from overlong decimals."""
+    finite = {
+        name: F.expr(f"greatest(-{_LARGEST_FEATURE}, least({_LARGEST_FEATURE}, `{name}`)) + 0D")
+        for name in encoder.layout.numeric
+    }
+    return encoder.transform(rows.withColumns(finite))
 
 
-@contextmanager
-def _examples(
-    rows: DataFrame, encoder: FeatureEncoder, key: Sequence[str], grid: ForestGrid, experiment: Experiment
-) -> Iterator[DataFrame]:
-    candidates = len(grid.num_trees) * len(grid.max_depth) * len(grid.max_bins)
-    encoded = _encode(encoder, experiment.arrange(rows, key, _ROWS_PER_TASK, candidates))
+def _decode(encoder: FeatureEncoder, scored: DataFrame, keep: Sequence[str]) -> DataFrame:
     if _has_text_labels(encoder):
-        encoded = encoder.vocabulary.encode(encoded, {"label": "class_number"})
-    else:
-        encoded = encoded.withColumn("class_number", F.col("label").cast("double"))
-    classes = class_metadata(max(2, encoder.vocabulary.sizes.get("label", 2)))
-    examples = encoded.select(
-        *key,
-        F.col("label").alias("given_label"),
-        F.col("class_number").alias("label", metadata=classes),
-        experiment.split(key).alias("split"),
-        "features",
+        decoded = encoder.vocabulary.decode(scored, "label", "prediction", "predicted_label")
+        return decoded.select(*keep, "predicted_label")
+    return scored.select(
+        *keep,
+        F.col("prediction").cast("int").alias("predicted_label"),
+        vector_to_array(F.col("probability"))[1].alias("probability"),
     )
-    with cached(examples):
-        yield examples
-
-
-def _fit(
-    examples: DataFrame,
-    encoder: FeatureEncoder,
-    key: Sequence[str],
-    grid: ForestGrid,
-    experiment: Experiment,
-    metric: Metric,
-) -> tuple[Forest, Selection]:
-    is_train, holdouts = F.col("split") == "train", experiment.holdouts(key)
-    fewest_rows = min(examples.agg(F.count_if(is_train), *(F.count_if(is_train & ~held) for held in holdouts)).first())
-    if not fewest_rows:
-        raise ValueError("there are no usable rows to train on")
-    # A categorical slot needs a bin per value, and a fit has no more bins than rows.
-    categories = fit_slot_categories(examples, max(2, min(MAX_CATEGORIES, fewest_rows, *grid.max_bins)))
-    train = categories.transform(examples.where(is_train))
-    selection = select_model(grid.estimators(experiment.seed), train, holdouts, metric, experiment.parallelism)
-    # Only scoring can meet a new value. It goes right at every split on its slot, so the trees need no bin for it.
-    lenient = categories.copy({categories.handleInvalid: "keep"})
-    return Forest(encoder, PipelineModel([lenient, selection.model])), selection

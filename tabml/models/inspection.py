@@ -2,11 +2,11 @@
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabml.models.forest import Forest
 from tabml.models.tuning import Selection
 from tabml.sources.scratch import new_folder
+from tabml.sources.tables import small_table
 
 _NODE_SCHEMA = (
     "tree int, node int, weight double, positive_share double, slot int, threshold double, left_values array<double>"
@@ -42,19 +42,19 @@ def tree_table(spark: SparkSession, forest: Forest) -> DataFrame:
                 left_values = sorted(slot_values[slot][int(index)] for index in bounds)
         weight = sum(node.impurityStats)
         rows.append((tree, number, weight, node.impurityStats[1] / weight, slot, threshold, left_values))
-    return spark.createDataFrame(sorted(rows), _NODE_SCHEMA)
+    return small_table(spark, sorted(rows), _NODE_SCHEMA)
 
 
 def feature_importances(spark: SparkSession, forest: Forest) -> DataFrame:
     """`slot, feature, importance`: each slot's share of a tree's impurity decrease, averaged over the trees."""
     importances = forest.trees.featureImportances.toArray().tolist()
     rows = [(slot, name, importances[slot]) for slot, name in enumerate(forest.encoder.layout.slots)]
-    return spark.createDataFrame(rows, "slot int, feature string, importance double")
+    return small_table(spark, rows, "slot int, feature string, importance double")
 
 
 def loss_curve(spark: SparkSession, network: MultilayerPerceptronClassificationModel) -> DataFrame:
     """`iteration, loss` of a newly fitted network, from the starting weights on."""
-    return spark.createDataFrame(list(enumerate(network.summary().objectiveHistory)), "iteration int, loss double")
+    return small_table(spark, list(enumerate(network.summary().objectiveHistory)), "iteration int, loss double")
 
 
 def forest_parameters(selection: Selection) -> list[str]:

@@ -2,17 +2,17 @@
 
 import math
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions.sampling import DEFAULT_SEED, draw, fold_of, split_of
 from tabml.operators.curves import area_under_roc
+from tabml.operators.layout import concurrently
 from tabml.operators.metrics import BINARY_METRICS, MULTICLASS_METRICS, binary_metrics, multiclass_metrics
 
 
@@ -61,15 +61,14 @@ class Experiment:
 
     A share of `train_ratio` goes to training and the rest to testing. Settings are compared within the training rows:
     by cross-validation if `folds` is given, or by fitting a share of `fit_ratio` and validating on the others.
-    `partitions` overrides the number of training tasks, and `parallelism` bounds the fits that run side by side.
+    A positive `partitions` overrides the number of training tasks.
     """
 
     train_ratio: float = 0.8
     folds: int | None = None
     fit_ratio: float | None = None
     seed: int = DEFAULT_SEED
-    partitions: int | None = None
-    parallelism: int = 12
+    partitions: int = 0
 
     def split(self, key: Sequence[str]) -> Column:
         """`train` or `test` for each row."""
@@ -84,22 +83,32 @@ class Experiment:
             return [draw(key, self.seed, "validation") >= self.fit_ratio]
         return []
 
-    def arrange(self, rows: DataFrame, key: Sequence[str], rows_per_task: range, candidates: int) -> DataFrame:
-        """Deal rows evenly to the training tasks, in a fixed order so that a seed gives the same model again.
 
-        Training runs many short jobs, so a task should have enough rows to be worth starting and few enough to fit in
-        memory. Within `rows_per_task`, there are as many tasks as keep the cores busy across the concurrent fits.
-        """
-        tasks = self.partitions
-        if not tasks or tasks < 0:
-            fits = min(self.parallelism, max(1, candidates * len(self.holdouts(key))))
-            cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits)
-            count = rows.count()
-            tasks = max(1, math.ceil(count / rows_per_task.stop), min(cores, count // rows_per_task.start))
-        return rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*key))
+ON_ALL_ROWS = Experiment(train_ratio=1.0)
 
 
-ON_ALL_ROWS = Experiment(train_ratio=1.0)
+@dataclass(frozen=True)
+class TaskSizing:
+    """How many tasks a fit runs in: `most` when it has the cluster to itself, and at least `fewest` beside others.
+
+    Training is a long series of short jobs. A task needs enough rows to be worth starting, and few enough for memory.
+    """
+
+    fewest: int
+    most: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, min_rows: int, max_rows: int, partitions: int = 0) -> "TaskSizing":
+        """Size the tasks for a table that is cheap to count, unless `partitions` says how many there are."""
+        if partitions > 0:
+            return cls(partitions, partitions)
+        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        fewest = max(1, math.ceil(count / max_rows))
+        return cls(fewest, max(fewest, min(cores, count // min_rows)))
+
+    def arrange(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Deal rows evenly to the tasks, copies too, and fix their order so that a seed gives the same model again."""
+        return rows.repartition(self.most).sortWithinPartitions(F.xxhash64(*key))
 
 
 @dataclass(frozen=True)
@@ -123,27 +132,31 @@ class Selection:
 
 
 def select_model(
-    candidates: Sequence[Estimator], train: DataFrame, holdouts: Sequence[Column], metric: Metric, parallelism: int
+    candidates: Sequence[Estimator], train: DataFrame, holdouts: Sequence[Column], metric: Metric, sizing: TaskSizing
 ) -> Selection:
     """Validate every candidate on the same holdouts, and fit the first of the best on all of `train`.
 
     Spark's tuners fail on an empty fold, and draw their splits from the row order. Here a holdout on which the metric
-    is undefined is left out of the mean. A lone candidate is sure to win, so its final fit runs beside its validations.
+    is undefined is left out of the mean. Fits run side by side as far as that helps to keep the cores busy.
     """
-    if len(candidates) != 1 and not (candidates and holdouts):
+    if len(candidates) == 1 and not holdouts:
+        return Selection(candidates, [None], 0, candidates[0].fit(train))
+    if not (candidates and holdouts):
         raise ValueError("give one combination of settings, or several and a way to validate them")
+    spark = train.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(sizing.most, max(sizing.fewest, math.ceil(cores / (len(candidates) * len(holdouts)))))
+    shared = train.coalesce(tasks)
 
     def validate(candidate: Estimator, held_out: Column) -> float | None:
-        return metric.of(candidate.fit(train.where(~held_out)).transform(train.where(held_out)))
-
-    with ThreadPoolExecutor(parallelism) as pool:
-        in_job_group = inheritable_thread_target(train.sparkSession)
-        early_fit = pool.submit(in_job_group(candidates[0].fit), train) if len(candidates) == 1 else None
-        trials = [
-            [pool.submit(in_job_group(validate), candidate.copy(), held_out) for held_out in holdouts]
-            for candidate in candidates
-        ]
-        defined = [[value for trial in row if (value := trial.result()) is not None] for row in trials]
+        return metric.of(candidate.fit(shared.where(~held_out)).transform(shared.where(held_out)))
+
+    actions = [partial(validate, candidate.copy(), held_out) for candidate in candidates for held_out in holdouts]
+    # A lone candidate is sure to win, so its final fit need not wait for its validations.
+    early_fit = [partial(candidates[0].fit, shared)] if len(candidates) == 1 else []
+    results = iter(concurrently(spark, early_fit + actions, limit=math.ceil(2 * cores / tasks)))
+    model = next(results) if early_fit else None
+    defined = [[value for _ in holdouts if (value := next(results)) is not None] for _ in candidates]
     scores = [fmean(values) if values else None for values in defined]
     best = max(range(len(scores)), key=lambda index: -math.inf if scores[index] is None else scores[index])
-    return Selection(candidates, scores, best, early_fit.result() if early_fit else candidates[best].fit(train))
+    return Selection(candidates, scores, best, model or candidates[best].fit(train))

@@ -1,4 +1,9 @@
-"""Lookups that stay balanced when one key holds a large share of the rows."""
+"""Lookups that stay balanced when one key holds a large share of the rows.
+
+A lookup is a table with few rows per key. One within the broadcast threshold is broadcast. Otherwise both sides are
+shuffled with salt: the rows of each hot key are cut into pieces, and its lookup row is copied to each piece. The join
+type `how` is inner, left, left_semi or left_anti.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -13,9 +18,7 @@ SIDES = (1, 2)
 
 # Every key beyond these holds under 1% of the rows, and adaptive execution splits what skew is left.
 _HOT_KEYS = 100
-_SALTS_PER_PARTITION = 8
-
-Salts = Mapping[int, int]
+_PIECES_PER_PARTITION = 64
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -23,46 +26,45 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_key_salts(rows: DataFrame, key_hash: Column) -> Salts:
-    """For the hash of each very common key, the number of pieces to cut its rows into. Takes one pass over the keys."""
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
-    common = top_values(rows.select(key_hash.alias("key")), "key", _HOT_KEYS, max_error=0.001).collect()
-    salts = {row.key: math.floor(pieces * row.estimated_count / row.total_count) for row in common}
-    return {key: count for key, count in salts.items() if count > 1}
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a lookup on the `key` columns, which both have."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how, hot_keys(rows, F.xxhash64(*key)))
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", salts: Salts | None = None
+def attach_sides(
+    pairs: DataFrame, lookup: DataFrame, key: str, how: str = "inner", source: DataFrame | None = None
 ) -> DataFrame:
-    """Join `rows` to a lookup with few rows per key. `how` is inner, left, left_semi or left_anti.
+    """Look up `<key>_1` and `<key>_2`, adding the lookup's other columns with the suffixes `_1` and `_2`.
 
-    A lookup within the broadcast threshold is broadcast. Otherwise both sides are shuffled: the rows of each hot key
-    are cut into pieces, and its lookup row is copied to each piece. Hot keys are measured unless `salts` gives them.
+    Both sides use the same salts, so that Spark can shuffle the lookup once. If the lookup was derived row by row from
+    a stored `source` table, that table's size decides on broadcasting, as Spark can only guess at the derived one's.
     """
-    key = list(key)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    if salts is None:
-        salts = hot_key_salts(rows, F.xxhash64(*key))
-    if not salts:
-        return rows.join(lookup, key, how)
-    by_hash = F.expr(f"map({', '.join(f'{key_hash}L, {count}' for key_hash, count in salts.items())})")
+    is_small = fits_broadcast(lookup if source is None else source)
+    hot = {} if is_small else hot_keys(pairs, F.explode(F.array(*(F.xxhash64(f"{key}_{side}") for side in SIDES))))
+    for side in SIDES:
+        suffixed, on = lookup.toDF(*(f"{name}_{side}" for name in lookup.columns)), [f"{key}_{side}"]
+        pairs = pairs.join(F.broadcast(suffixed), on, how) if is_small else salted_join(pairs, suffixed, on, how, hot)
+    return pairs
+
+
+def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """For the `xxhash64` of each very common key, the number of pieces to cut its rows into. Takes one pass."""
+    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    common = top_values(rows.select(key_hash.alias("key")), "key", _HOT_KEYS, max_error=0.001).collect()
+    shares = {key: min(count, math.floor(pieces * count / total)) for key, count, total in common}
+    return {key: share for key, share in shares.items() if share > 1}
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hot: Mapping[int, int]) -> DataFrame:
+    """A shuffle join that spreads the keys found by `hot_keys`."""
+    if not hot:
+        return rows.join(lookup, list(key), how)
+    by_hash = F.expr(f"map({', '.join(f'{key_hash}L, {count}' for key_hash, count in hot.items())})")
     pieces = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*key)), F.lit(1))
     # The partition number separates identical rows. Unlike a random number, it is the same when a task is retried.
     numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
     salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), pieces)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return rows.withColumn("salt", salt).join(copies, [*key, "salt"], how).drop("salt")
-
-
-def attach_sides(pairs: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Look up `<key>_1` and `<key>_2`, adding the lookup's other columns with the suffixes `_1` and `_2`.
-
-    Both sides use the same salts, so Spark shuffles or broadcasts the lookup only once.
-    """
-    either_side = F.explode(F.array(*(F.xxhash64(f"{key}_{side}") for side in SIDES)))
-    salts = {} if fits_broadcast(lookup) else hot_key_salts(pairs, either_side)
-    for side in SIDES:
-        suffixed = lookup.toDF(*(f"{name}_{side}" for name in lookup.columns))
-        pairs = join_lookup(pairs, suffixed, [f"{key}_{side}"], how, salts)
-    return pairs

@@ -1,14 +1,22 @@
 """How work is spread over tasks, and how it is kept from being done twice."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SPLIT_BYTES = 128 << 20
-_BYTES_WORTH_A_TASK = 64 << 10
+_BYTES_WORTH_A_TASK = 128 << 10
+# By default Spark cuts files into splits between these sizes.
+_SMALLEST_SPLIT = 4 << 20
+_LARGEST_SPLIT = 128 << 20
+
+Result = TypeVar("Result")
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -17,16 +25,18 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a stored table to all cores ahead of heavy work per row, if it is too small to have a split for each.
+    """Deal a stored table to all cores ahead of heavy work per row, if its own splits would leave most of them idle.
 
-    Large tables and streams are left as they are.
+    That happens to small tables and to those with few Parquet row groups. Large tables are never shuffled.
     """
-    if table.isStreaming:
-        return table
     cores = table.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(table)
     tasks = min(cores, math.ceil(size / _BYTES_WORTH_A_TASK))
-    return table.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else table
+    if tasks <= 1 or size >= cores * _LARGEST_SPLIT:
+        return table
+    if size >= _SMALLEST_SPLIT and 2 * table.select(F.spark_partition_id()).distinct().count() > tasks:
+        return table
+    return table.repartition(tasks)
 
 
 def with_columns_once(table: DataFrame, **columns: Column) -> DataFrame:
@@ -47,3 +57,13 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table
     finally:
         table.unpersist()
+
+
+def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]], limit: int = 8) -> list[Result]:
+    """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
+    with ThreadPoolExecutor(limit) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        try:
+            return [action.result() for action in running]
+        finally:
+            pool.shutdown(cancel_futures=True)

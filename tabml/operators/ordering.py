@@ -42,7 +42,8 @@ def running_totals(
     per_range = ranged.groupBy(_RANGE).agg(*(F.sum(column).alias(name) for name, column in summed.items())).collect()
     totals = {name: {row[_RANGE]: row[name] or 0 for row in per_range} for name in summed}
     running = {name: F.sum(column).over(so_far) + _total_before(totals[name]) for name, column in summed.items()}
-    return ranged.withColumns(running).drop(_RANGE), {name: sum(totals[name].values()) for name in summed}
+    one_task_per_range = ranged.repartitionById(max((row[_RANGE] for row in per_range), default=0) + 1, _RANGE)
+    return one_task_per_range.withColumns(running).drop(_RANGE), {name: sum(totals[name].values()) for name in summed}
 
 
 def _total_before(totals: dict[int, int]) -> Column:

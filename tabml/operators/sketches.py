@@ -21,7 +21,8 @@ def top_values(rows: DataFrame, column: str, limit: int, max_error: float) -> Da
     partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = partial.agg(
+    # Without a grouping key, `approx_top_k_combine` fails on any partition that is empty.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_count")
     )
     return merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {limit}))"), "total_count").select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.vectors import slot_metadata
+from tabml.sources.tables import small_table
 
 MAX_CATEGORIES = 100
 
@@ -63,4 +64,4 @@ def category_table(spark: SparkSession, categories: VectorIndexerModel) -> DataF
         for slot, numbering in categories.categoryMaps.items()
         for value, index in numbering.items()
     ]
-    return spark.createDataFrame(entries, "slot int, slot_value double, category_index int")
+    return small_table(spark, entries, "slot int, slot_value double, category_index int")

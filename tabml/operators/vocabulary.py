@@ -1,22 +1,27 @@
 """Frequency indexes for categorical columns.
 
 `StringIndexer` gathers every distinct value in one process, which fails for columns such as addresses. A `Vocabulary`
-gives the same numbering but stays a table, and encodes by joining.
+gives the same numbering but stays a table. Only short lists of values are collected; longer ones are joined.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.histograms import count_values
-from tabml.operators.joins import fits_broadcast, hot_key_salts, join_lookup
+from tabml.operators.joins import join_lookup
 from tabml.operators.ordering import with_row_ids
 from tabml.sources.tables import save_table
 
-Unseen = Literal["null", "last", "error"]
+# Searching a list this short, commonest value first, is quicker than a hash join.
+SHORT_LIST = 256
+
+_SCHEMA = "column_name string, column_value string, row_count bigint, value_index double"
 
 
 @dataclass(frozen=True)
@@ -37,57 +42,72 @@ class Vocabulary:
     @classmethod
     def from_counts(cls, counts: DataFrame) -> "Vocabulary":
         """Number the values of a histogram like that of `count_values`. Further columns are kept."""
-        present = counts.where(F.col("column_value").isNotNull())
+        present = counts.where("column_value is not null")
         numbered = with_row_ids(present, ["column_name", F.desc("row_count"), "column_value"])
         spans = numbered.groupBy("column_name").agg(F.min("row_id"), F.count("*")).collect()
-        first_id = F.lit(0)
-        for name, start, _ in spans:
-            first_id = F.when(F.col("column_name") == name, start).otherwise(first_id)
-        table = numbered.withColumn("value_index", (F.col("row_id") - first_id).cast("double")).drop("row_id")
+        first_ids = _literal({name: first for name, first, _ in spans}, "map<string, bigint>")
+        index = F.col("row_id") - first_ids[F.col("column_name")]
+        table = numbered.withColumn("value_index", index.cast("double")).drop("row_id")
         return cls(table, {name: size for name, _, size in spans})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """Read a saved vocabulary."""
-        table = spark.read.parquet(path)
+        table = spark.read.schema(_SCHEMA).parquet(path)
         return cls(table, dict(table.groupBy("column_name").count().collect()))
 
     def save(self, path: str) -> None:
         """Store the vocabulary as a Parquet table."""
         save_table(self.table, path, max_files=0)
 
-    def values(self, column: str) -> DataFrame:
-        """One column's list of values, in order: `value_index, column_value`."""
-        return self._entries(column, "column_value", "value_index").orderBy("value_index")
-
-    def encode(self, rows: DataFrame, outputs: Mapping[str, str], unseen: Unseen = "null") -> DataFrame:
+    @cached_property
+    def lists(self) -> dict[str, list[str]]:
+        """The values in index order, for each column that has at most `SHORT_LIST` of them."""
+        lists = {name: [""] * size for name, size in self.sizes.items() if size <= SHORT_LIST}
+        for entry in self.table.where(F.col("column_name").isin(list(lists))).collect():
+            lists[entry.column_name][int(entry.value_index)] = entry.column_value
+        return lists
+
+    def encode(
+        self, rows: DataFrame, outputs: Mapping[str, str], unseen: Literal["null", "last", "error"] = "null"
+    ) -> DataFrame:
         """Add, for each `column: output` of `outputs`, the index of the row's value.
 
         A null or unseen value gets a null index, the index after the `last` one, or fails the query with an `error`.
         """
-        encoded = rows
+        types, joined, indexes = dict(rows.dtypes), rows, []
         for column, output in outputs.items():
-            text = F.col(column).cast("string")
-            entries = self._entries(column, "encoded_value", output)
-            salts = {} if fits_broadcast(entries) else hot_key_salts(rows, F.xxhash64(text))
-            encoded = join_lookup(encoded.withColumn("encoded_value", text), entries, ["encoded_value"], "left", salts)
-        encoded = encoded.select(*rows.columns, *outputs.values())
+            if column in self.lists:
+                values = _literal(self.lists[column], "array<string>").cast(f"array<{types[column]}>")
+                index = F.nullifzero(F.array_position(values, F.col(column))) - 1.0
+            else:
+                joined = join_lookup(joined, self._entries(column, output, column, types[column]), [column], "left")
+                index = F.col(output)
+            indexes.append(F.coalesce(index, self._fallback(column, unseen)).alias(output))
+        return joined.select(*rows.columns, *indexes)
+
+    def decode(self, rows: DataFrame, column: str, index: str, output: str) -> DataFrame:
+        """Add `output`, the value of `column` that the number in `index` stands for, as text."""
+        if column in self.lists:
+            values = _literal(self.lists[column], "array<string>")
+            return rows.withColumn(output, F.get(values, F.col(index).cast("int")))
+        entries = self._entries(column, index, output, "string")
+        return join_lookup(rows, entries, [index], "left").select(*rows.columns, output)
+
+    def _entries(self, column: str, index: str, value: str, value_type: str) -> DataFrame:
+        entries = self.table.where(F.col("column_name") == column)
+        return entries.selectExpr(f"value_index as `{index}`", f"cast(column_value as {value_type}) as `{value}`")
+
+    def _fallback(self, column: str, unseen: str) -> Column:
         if unseen == "null":
-            return encoded
+            return F.lit(None)
         if unseen == "last":
-            return encoded.fillna({output: float(self.sizes.get(column, 0)) for column, output in outputs.items()})
+            return F.lit(float(self.sizes.get(column, 0)))
         if unseen == "error":
-            complaints = {
-                output: F.raise_error(F.format_string(f"unseen value in {column}: %s", F.col(column).cast("string")))
-                for column, output in outputs.items()
-            }
-            return encoded.withColumns({output: F.coalesce(output, fail) for output, fail in complaints.items()})
+            return F.raise_error(F.format_string(f"unseen value in {column}: %s", F.col(column)))
         raise ValueError(f"unseen must be null, last or error, not {unseen!r}")
 
-    def decode(self, rows: DataFrame, column: str, index: str, output: str) -> DataFrame:
-        """Add `output`, the value of `column` that the number in `index` stands for."""
-        return join_lookup(rows, self._entries(column, output, index), [index], "left").select(*rows.columns, output)
 
-    def _entries(self, column: str, value: str, index: str) -> DataFrame:
-        entries = self.table.where(F.col("column_name") == column)
-        return entries.selectExpr(f"value_index as `{index}`", f"column_value as `{value}`")
+def _literal(value: list | dict, data_type: str) -> Column:
+    """A constant array or map, sent to the JVM in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

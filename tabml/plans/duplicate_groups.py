@@ -18,9 +18,8 @@ def group_conflicts(pairs: DataFrame) -> DataFrame:
     """Unordered pairs that some row calls different although they are in one group, with the counts of both labels."""
     groups = duplicate_groups(pairs).select("item_id", "group_id")
     within = attach_sides(pairs, groups, "item_id").where("group_id_1 = group_id_2")
-    counts = within.groupBy(
-        F.least(*PAIR_IDS).alias("low_id"), F.greatest(*PAIR_IDS).alias("high_id"), F.col("group_id_1").alias("group_id")
-    ).agg(
+    unordered = F.least(*PAIR_IDS).alias("low_id"), F.greatest(*PAIR_IDS).alias("high_id")
+    counts = within.groupBy(*unordered, F.col("group_id_1").alias("group_id")).agg(
         F.count_if(F.col("is_duplicate") == 0).alias("denied_count"),
         F.count_if(F.col("is_duplicate") == 1).alias("confirmed_count"),
     )

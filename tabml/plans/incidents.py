@@ -76,7 +76,8 @@ class IncidentFieldExtractor(Transformer, DefaultParamsReadable, DefaultParamsWr
         if not self.getOrDefault(self.strict) and not {"fields", "status"} <= set(dataset.columns):
             return dataset
         header = self.getOrDefault(self.header)
-        dates, district, weekday, x, y = (_field(header, name) for name in ("Dates", "PdDistrict", "DayOfWeek", "X", "Y"))
+        names = ("Dates", "PdDistrict", "DayOfWeek", "X", "Y")
+        dates, district, weekday, x, y = (_field(header, name) for name in names)
         parsed, derived = _features(dates, district, weekday, parse_decimal(x), parse_decimal(y))
         status = (
             F.when(F.col("status") != "ok", F.col("status"))
@@ -121,11 +122,18 @@ def prepare_to_stage(lines: DataFrame, stage: int) -> tuple[DataFrame, DataFrame
     return vectors.select("line_id", "label", "features"), rejected
 
 
+def latest_versions(reports: DataFrame) -> DataFrame:
+    """For each incident, the report with the latest `filed_at`."""
+    newest = F.max_by(F.struct(*reports.columns), "filed_at")
+    return reports.groupBy("incident_id").agg(newest.alias("report")).select("report.*")
+
+
 def report_features(reports: DataFrame) -> DataFrame:
     """Add the columns of `LAYOUT` to reports from the live feed, and a `status`: `bad_date`, `bad_number` or `ok`."""
     x, y = F.col("x"), F.col("y")
     parsed, derived = _features(F.col("dates"), F.col("pd_district"), F.col("day_of_week"), x, y)
-    status = F.when(F.col("moment").isNull(), "bad_date").when(is_finite(x) & is_finite(y), "ok").otherwise("bad_number")
+    has_place = is_finite(x) & is_finite(y)
+    status = F.when(F.col("moment").isNull(), "bad_date").when(~has_place, "bad_number").otherwise("ok")
     return with_columns_once(reports, **parsed).withColumns({**derived, "status": status}).drop("moment")
 
 

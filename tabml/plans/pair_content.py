@@ -28,7 +28,8 @@ class Comparison:
     def apply(self, pairs: DataFrame, ads: DataFrame) -> DataFrame:
         """Add the measures to the pairs whose two adverts exist."""
         prepared = self.prepare(spread(ads.select("item_id", *self.inputs)))
-        return self.compare(attach_sides(spread(pairs), prepared, "item_id")).select(*pairs.columns, *self.measures)
+        joined = attach_sides(spread(pairs), prepared, "item_id", source=ads)
+        return self.compare(joined).select(*pairs.columns, *self.measures)
 
 
 def _sides(name: str) -> tuple:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions.numbers import log10_or_zero, number_or_default
-from tabml.models.encoding import SlotLayout
-from tabml.models.forest import Forest
+from tabml.models.encoding import FeatureEncoder, SlotLayout
+from tabml.models.forest import Forest, fit_forest
 from tabml.operators.joins import SIDES
-from tabml.operators.layout import spread, with_columns_once
+from tabml.operators.layout import spread
 from tabml.plans.pair_content import COMPARISONS
 from tabml.plans.pairs import ATTRIBUTES, MATCH_FLAGS, PAIR_IDS, Catalog, join_catalog, match_count, match_flags
 from tabml.sources.scratch import materialize
@@ -28,32 +28,21 @@ _MEASURES = [measure for comparison in COMPARISONS for measure in comparison.mea
 WITH_CONTENT = SlotLayout(RICH.indexed, [*RICH.numeric, *_MEASURES])
 
 
-def _with_numbers(rows: DataFrame, defaults: dict[str, float], strict: bool = False) -> DataFrame:
-    raw = rows.withColumnsRenamed({name: f"{name}_raw" for name in defaults})
-    numbers = {name: number_or_default(F.col(f"{name}_raw"), default, strict) for name, default in defaults.items()}
-    readable = F.expr(" and ".join(f"{name} is not null" for name in defaults))
-    return with_columns_once(raw, **numbers).withColumn("readable", readable)
+def with_numbers(rows: DataFrame, suffix: str = "", strict: bool = False) -> DataFrame:
+    """Turn `price`, `lat` and `lon` into numbers, for adverts or, with a `suffix`, for one side of a master.
 
-
-def ad_numbers(ads: DataFrame, strict: bool = False) -> DataFrame:
-    """Turn `price`, `lat` and `lon` into numbers, keep the texts as `*_raw`, and add `price_log` and `readable`.
-
-    Unreadable text gives null, or fails the query if `strict` is set.
+    The texts stay as `*_raw`. Also adds `price_log`, and `unreadable`, which holds the three texts if one of them is no
+    number and is null otherwise. Such a text gives a null number, or fails the query if `strict` is set.
     """
-    return _with_numbers(ads, NUMBER_DEFAULTS, strict).withColumn("price_log", log10_or_zero(F.col("price")))
-
-
-def with_rich_columns(master: DataFrame) -> DataFrame:
-    """Add the input columns of `RICH`, and `readable`, which is false if a price or coordinate is no number."""
-    defaults = {f"{name}_{side}": default for side in SIDES for name, default in NUMBER_DEFAULTS.items()}
-    return _with_numbers(master, defaults).withColumns(
-        {
-            **match_flags(),
-            **{f"price_log_{side}": log10_or_zero(F.col(f"price_{side}")) for side in SIDES},
-            "lat_diff": F.expr("lat_1 - lat_2"),
-            "lon_diff": F.expr("lon_1 - lon_2"),
-        }
-    )
+    texts = {name: F.col(f"{name}_raw{suffix}") for name in NUMBER_DEFAULTS}
+    numbers = {name + suffix: number_or_default(text, NUMBER_DEFAULTS[name], strict) for name, text in texts.items()}
+    is_unreadable = F.expr(" or ".join(f"{name} is null" for name in numbers))
+    derived = {
+        f"price_log{suffix}": log10_or_zero(F.col(f"price{suffix}")),
+        f"unreadable{suffix}": F.when(is_unreadable, F.struct(*(text.alias(name) for name, text in texts.items()))),
+    }
+    renamed = rows.withColumnsRenamed({name + suffix: f"{name}_raw{suffix}" for name in NUMBER_DEFAULTS})
+    return renamed.withColumns(numbers).withColumns(derived)
 
 
 def _identity(master: DataFrame) -> list[str | Column]:
@@ -67,23 +56,38 @@ def basic_rows(master: DataFrame) -> DataFrame:
     return materialize(master.select(*_identity(master), *BASIC.columns))
 
 
-def rich_rows(master: DataFrame, layout: SlotLayout = RICH) -> tuple[DataFrame, DataFrame]:
-    """Like `basic_rows` for `RICH`. The second table has the pairs left out, with their unreadable `numbers`."""
-    raw = [F.col(f"{name}_{side}_raw").alias(f"{name}_{side}") for side in SIDES for name in NUMBER_DEFAULTS]
-    numbers = F.when(~F.col("readable"), F.struct(*raw)).alias("numbers")
-    rows = materialize(with_rich_columns(master).select(*_identity(master), "readable", numbers, *layout.columns))
-    return rows.where("readable").drop("readable", "numbers"), rows.where("not readable").drop("readable", *layout.columns)
+def _readable_rows(joined: DataFrame, layout: SlotLayout) -> tuple[DataFrame, DataFrame]:
+    comparisons = {**match_flags(), "lat_diff": F.expr("lat_1 - lat_2"), "lon_diff": F.expr("lon_1 - lon_2")}
+    evidence = [f"unreadable_{side}" for side in SIDES]
+    rows = materialize(joined.withColumns(comparisons).select(*_identity(joined), *evidence, *layout.columns))
+    is_readable = F.coalesce(*evidence).isNull()
+    return rows.where(is_readable).drop(*evidence), rows.where(~is_readable).drop(*layout.columns)
+
+
+def rich_rows(pairs: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
+    """Like `basic_rows` for `RICH`. The second table has the pairs that are left out for an unreadable number."""
+    return _readable_rows(join_catalog(spread(pairs), replace(catalog, ads=with_numbers(catalog.ads))), RICH)
+
+
+def rich_rows_of_master(master: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`rich_rows` from a stored master, in which an advert's numbers have to be parsed again for each of its pairs."""
+    return _readable_rows(with_numbers(with_numbers(master, "_1"), "_2"), RICH)
 
 
 def content_rows(pairs: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
-    """Like `rich_rows` for `WITH_CONTENT`. It starts from the adverts, so that each one's texts are parsed once."""
-    ads = spread(catalog.ads)
+    """Like `rich_rows` for `WITH_CONTENT`."""
+    ads = with_numbers(spread(catalog.ads))
     for comparison in COMPARISONS:
         ads = comparison.prepare(ads)
     joined = join_catalog(spread(pairs), replace(catalog, ads=ads))
     for comparison in COMPARISONS:
         joined = comparison.compare(joined)
-    return rich_rows(joined.fillna(UNKNOWN_MEASURE, _MEASURES), WITH_CONTENT)
+    return _readable_rows(joined.fillna(UNKNOWN_MEASURE, _MEASURES), WITH_CONTENT)
+
+
+def fit_pair_forest(rows: DataFrame, layout: SlotLayout, **settings) -> Forest:
+    """Fit vocabularies and a forest on all of `rows`. `settings` are those of `fit_forest`."""
+    return fit_forest(rows, FeatureEncoder.fit(layout, rows), PAIR_IDS, **settings)
 
 
 def score_pairs(forest: Forest, rows: DataFrame) -> DataFrame:

@@ -50,14 +50,18 @@ class Catalog:
         if fits_broadcast(self.ads):
             return self
         wanted = materialize(pairs.select(F.explode(F.array(*PAIR_IDS)).alias("item_id")).distinct())
-        return replace(self, ads=materialize(join_lookup(self.ads, wanted, ["item_id"], "left_semi", salts={})))
+        return replace(self, ads=materialize(self.ads.join(wanted, "item_id", "left_semi")))
 
 
-def join_catalog(pairs: DataFrame, catalog: Catalog, how: str = "inner") -> DataFrame:
-    """Add each side's advert, region and parent category. An inner join drops pairs with a null or unknown key."""
-    joined = attach_sides(pairs, catalog.ads.withColumn("i_item_id", F.col("item_id")), "item_id", how)
-    joined = attach_sides(joined, catalog.locations, "location_id", how)
-    return attach_sides(joined, catalog.categories, "category_id", how)
+def join_catalog(pairs: DataFrame, catalog: Catalog, ad_join: str = "inner", lookup_join: str = "inner") -> DataFrame:
+    """Add each side's advert, region and parent category. An inner join drops pairs with a null or unknown key.
+
+    Regions and parents are looked up once per advert, before the adverts meet the far more numerous pairs.
+    """
+    ads = catalog.ads.withColumn("i_item_id", F.col("item_id"))
+    ads = join_lookup(ads, catalog.locations, ["location_id"], lookup_join)
+    ads = join_lookup(ads, catalog.categories, ["category_id"], lookup_join)
+    return attach_sides(pairs, ads, "item_id", ad_join, source=catalog.ads)
 
 
 def pair_master(pairs: DataFrame, catalog: Catalog) -> DataFrame:
@@ -77,16 +81,14 @@ def match_count() -> Column:
 
 def with_match_flags(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the match flags to the pairs whose adverts exist, also where a category or location is not listed."""
-    joined = attach_sides(pairs, catalog.narrowed().ads, "item_id")
-    joined = attach_sides(joined, catalog.locations, "location_id", "left")
-    joined = attach_sides(joined, catalog.categories, "category_id", "left")
+    joined = join_catalog(pairs, catalog.narrowed(), lookup_join="left")
     return joined.withColumns(match_flags()).select(*pairs.columns, *MATCH_FLAGS)
 
 
 def _with_lookups_passed(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     failures = " ".join(f"when {proof} is null then {passed}" for passed, (_, _, proof) in enumerate(LOOKUPS))
     passed = F.expr(f"case {failures} else {len(LOOKUPS)} end")
-    return join_catalog(pairs, catalog.narrowed(), "left").withColumn("passed", passed)
+    return join_catalog(pairs, catalog.narrowed(), "left", "left").withColumn("passed", passed)
 
 
 def dropped_pairs(pairs: DataFrame, catalog: Catalog) -> DataFrame:

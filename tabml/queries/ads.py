@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabml.jobs.ad_export import clean_ad_export, import_ad_export, upsert_ads
 from tabml.operators.layout import spread
 from tabml.operators.sketches import bin_boundaries
-from tabml.plans.pair_features import NUMBER_DEFAULTS, ad_numbers
+from tabml.plans.pair_features import NUMBER_DEFAULTS, with_numbers
 from tabml.sources.inference import read_csv_inferred
 from tabml.sources.scratch import new_folder
 from tabml.sources.tables import open_table, save_table, table_path
@@ -37,10 +37,10 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_numeric_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's price and coordinates as text and as numbers, with defaults for missing ones."""
     raw = [f"{name}_raw" for name in NUMBER_DEFAULTS]
-    numbers = ad_numbers(open_table(spark, data_dir, "ad_info"))
-    return numbers.select("item_id", *raw, *NUMBER_DEFAULTS, "price_log", "readable")
+    numbers = with_numbers(open_table(spark, data_dir, "ad_info"))
+    return numbers.selectExpr("item_id", *raw, *NUMBER_DEFAULTS, "price_log", "unreadable is null as readable")
 
 
 def approx_split_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boundaries of 100 about equally filled bins for price, latitude and longitude."""
-    return bin_boundaries(ad_numbers(open_table(spark, data_dir, "ad_info")), list(NUMBER_DEFAULTS))
+    return bin_boundaries(with_numbers(open_table(spark, data_dir, "ad_info")), list(NUMBER_DEFAULTS))

@@ -9,7 +9,9 @@ body AS (
            first_value(len(string_split(line, ','))) OVER file AS width
     FROM ad_export_lines WINDOW file AS (PARTITION BY file_name ORDER BY line_id) QUALIFY row_number() OVER file > 1
 ),
-flagged AS (SELECT *, (sum(quotes) OVER (PARTITION BY file_name ORDER BY line_id) - quotes) % 2 = 0 AS starts FROM body),
+flagged AS (
+    SELECT *, (sum(quotes) OVER (PARTITION BY file_name ORDER BY line_id) - quotes) % 2 = 0 AS starts FROM body
+),
 record_lines AS (
     SELECT *, max(line_id) FILTER (starts) OVER (PARTITION BY file_name ORDER BY line_id) AS first_id FROM flagged
 )"""

@@ -65,7 +65,8 @@ def job_incident_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_incident_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """`job_incident_forest` with the mean accuracy of ten folds."""
     run = jobs.incident_forest_cv(*_job_arguments(spark, data_dir))
-    return run.predictions.select("*", score_of_split(run.scores, "accuracy"), number(run.selection.score, "cv_accuracy"))
+    accuracies = score_of_split(run.scores, "accuracy"), number(run.selection.score, "cv_accuracy")
+    return run.predictions.select("*", *accuracies)
 
 
 def incident_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +140,8 @@ def index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact count and frequency rank of every value of five report columns."""
-    counts = count_values(_reports(spark, data_dir), ["category", "day_of_week", "pd_district", "resolution", "address"])
-    return with_frequency_rank(counts, ["column_name"])
+    columns = ["category", "day_of_week", "pd_district", "resolution", "address"]
+    return with_frequency_rank(count_values(_reports(spark, data_dir), columns), ["column_name"])
 
 
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from tabml.jobs.export_to_model import export_to_model
 from tabml.jobs.forest_outputs import write_forest_description
 from tabml.models import inspection
 from tabml.models.encoding import FeatureEncoder
-from tabml.models.forest import Forest, fit_forest, train_and_test_forest
-from tabml.models.tuning import Metric, Selection
-from tabml.plans.pair_features import BASIC, NUMBER_DEFAULTS, RICH, WITH_CONTENT, basic_rows, content_rows, rich_rows
+from tabml.models.forest import Forest, ForestRun, train_and_test_forest
+from tabml.models.tuning import Metric
+from tabml.plans import pair_features
+from tabml.plans.pair_features import BASIC, NUMBER_DEFAULTS, RICH, WITH_CONTENT
 from tabml.plans.pairs import PAIR_IDS
 from tabml.queries.pairs import CATALOG_TABLES, narrow_master, open_catalog
 from tabml.queries.results import forest_search_table, number, score_of_split
@@ -27,6 +28,11 @@ def _master_csv(spark: SparkSession, data_dir: str, table: str = "ad_pairs", *ad
     return path
 
 
+def _validated_predictions(run: ForestRun) -> DataFrame:
+    areas = score_of_split(run.scores, "area"), number(run.selection.score, "cv_area")
+    return run.predictions.select(*_PREDICTIONS, *areas)
+
+
 def job_pair_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline forest's prediction for each labelled pair, with the ROC area of the pair's split."""
     run = pair_models.pair_forest(spark, _master_csv(spark, data_dir))
@@ -36,13 +42,13 @@ def job_pair_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_pair_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """`job_pair_forest` with the mean area of five folds."""
     run = pair_models.pair_forest_cv(spark, _master_csv(spark, data_dir))
-    return run.predictions.select(*_PREDICTIONS, score_of_split(run.scores, "area"), number(run.selection.score, "cv_area"))
+    return _validated_predictions(run)
 
 
 def job_pair_rich_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """`job_pair_forest_cv` on the 22 features."""
     run = pair_models.pair_rich_cv(spark, _master_csv(spark, data_dir, "ad_pairs", *NUMBER_DEFAULTS))
-    return run.predictions.select(*_PREDICTIONS, score_of_split(run.scores, "area"), number(run.selection.score, "cv_area"))
+    return _validated_predictions(run)
 
 
 def pair_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,34 +74,25 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_forest_with_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities from a forest that also compares texts, images and attributes, with each split's exact ROC area."""
-    rows, _ = content_rows(open_table(spark, data_dir, "ad_pairs"), open_catalog(spark, data_dir))
+    rows, _ = pair_features.content_rows(open_table(spark, data_dir, "ad_pairs"), open_catalog(spark, data_dir))
     run = train_and_test_forest(rows, FeatureEncoder.fit(WITH_CONTENT, rows), PAIR_IDS, Metric.ranking())
     return run.predictions.select(*PAIR_IDS, "label", "split", "probability", score_of_split(run.scores, "area"))
 
 
-def _baseline_forest(spark: SparkSession, data_dir: str) -> tuple[Forest, Selection]:
-    rows = basic_rows(narrow_master(spark, data_dir))
-    return fit_forest(rows, FeatureEncoder.fit(BASIC, rows), PAIR_IDS)
-
-
-def rich_forest(spark: SparkSession, data_dir: str) -> tuple[Forest, DataFrame]:
-    """A forest on the 22 features of all readable labelled pairs, and those pairs."""
-    rows, _ = rich_rows(narrow_master(spark, data_dir, "ad_pairs", *NUMBER_DEFAULTS))
-    forest, _ = fit_forest(rows, FeatureEncoder.fit(RICH, rows), PAIR_IDS)
-    return forest, rows
+def _baseline_forest(spark: SparkSession, data_dir: str) -> Forest:
+    return pair_features.fit_pair_forest(pair_features.basic_rows(narrow_master(spark, data_dir)), BASIC)
 
 
 def forest_tree_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of the baseline forest, fitted on all labelled pairs."""
-    forest, _ = _baseline_forest(spark, data_dir)
+    forest = _baseline_forest(spark, data_dir)
     return inspection.tree_table(spark, forest).withColumnRenamed("positive_share", "duplicate_share")
 
 
 def forest_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the baseline forest's trees and explained parameters; the files as `report, line_number, line`."""
-    _, selection = _baseline_forest(spark, data_dir)
     folder = new_folder(spark, "forest-report")
-    write_forest_description(spark, selection, folder)
+    write_forest_description(spark, _baseline_forest(spark, data_dir).selection, folder)
     lines = spark.read.text(f"{folder}/*", wholetext=True).select(
         F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("report"),
         F.posexplode(F.split(F.rtrim("value", F.lit("\n")), "\n")).alias("position", "line"),
@@ -105,7 +102,8 @@ def forest_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a forest on all readable labelled pairs relies on each of the 22 features."""
-    forest, rows = rich_forest(spark, data_dir)
+    rows, _ = pair_features.rich_rows(open_table(spark, data_dir, "ad_pairs"), open_catalog(spark, data_dir))
+    forest = pair_features.fit_pair_forest(rows, RICH)
     row_count = F.lit(rows.count()).cast("bigint").alias("row_count")
     return inspection.feature_importances(spark, forest).select("slot", "feature", row_count, "importance")
 

@@ -1,5 +1,7 @@
 """Queries on advert pairs: master tables, features, label statistics and baselines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tabml.models.encoding import FeatureEncoder
 from tabml.operators import curves
 from tabml.operators.histograms import count_values_by_table
 from tabml.operators.joins import SIDES
-from tabml.operators.layout import spread
+from tabml.operators.layout import concurrently, spread
 from tabml.operators.metrics import binary_metrics
 from tabml.operators.sketches import digest, distinct_estimates
 from tabml.operators.vocabulary import Vocabulary
@@ -31,7 +33,8 @@ def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 def narrow_master(spark: SparkSession, data_dir: str, table: str = "ad_pairs", *ad_columns: str) -> DataFrame:
     """The master rows of a pair table, with only the adverts' keys and `ad_columns`."""
-    return pairs.join_catalog(open_table(spark, data_dir, table), open_catalog(spark, data_dir).narrowed(*ad_columns))
+    catalog = open_catalog(spark, data_dir).narrowed(*ad_columns)
+    return pairs.join_catalog(spread(open_table(spark, data_dir, table)), catalog)
 
 
 def _labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +44,8 @@ def _labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _master_through_csv(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     folder = new_folder(spark, "master")
     inputs = {name: f"{folder}/{name}" for name in (table, *CATALOG_TABLES)}
-    for name, path in inputs.items():
-        save_table(spread(open_table(spark, data_dir, name)), path, "csv", max_files=0)
+    tables = {path: spread(open_table(spark, data_dir, name)) for name, path in inputs.items()}
+    concurrently(spark, [partial(save_table, rows, path, "csv", max_files=0) for path, rows in tables.items()])
     return build_pair_master(spark, *inputs.values(), f"{folder}/master")
 
 
@@ -119,9 +122,8 @@ def shared_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         train_count=narrow_master(spark, data_dir),
         candidate_count=narrow_master(spark, data_dir, "ad_candidates"),
     )
-    return Vocabulary.from_counts(counts).table.selectExpr(
-        "column_name as feature", "bigint(column_value) as feature_value", "train_count", "candidate_count", "value_index"
-    )
+    value = "column_name as feature", "bigint(column_value) as feature_value"
+    return Vocabulary.from_counts(counts).table.selectExpr(*value, "train_count", "candidate_count", "value_index")
 
 
 def apply_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +152,7 @@ def candidate_features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_features_rich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the 22 slots of each labelled pair whose numbers are readable."""
-    rows, unreadable = rich_rows(narrow_master(spark, data_dir, "ad_pairs", *NUMBER_DEFAULTS))
+    rows, unreadable = rich_rows(_labelled_pairs(spark, data_dir), open_catalog(spark, data_dir))
     set_aside(unreadable, new_folder(spark, "pair-features"))
     return _slots(FeatureEncoder.fit(RICH, rows), rows, *PAIR_IDS, "label")
 

@@ -25,6 +25,15 @@ def _master(pairs: str, ads: str = "ad_info", ad_join: str = "JOIN", lookup_join
     {lookup_join} ad_categories c2 ON c2.category_id = a2.category_id"""
 
 
+def _with_first_failure(pairs: str) -> str:
+    return f"""
+    SELECT *, CASE WHEN i_item_id_1 IS NULL THEN 1 WHEN i_item_id_2 IS NULL THEN 2
+                   WHEN region_id_1 IS NULL THEN 3 WHEN region_id_2 IS NULL THEN 4
+                   WHEN parent_category_id_1 IS NULL THEN 5 WHEN parent_category_id_2 IS NULL THEN 6
+                   ELSE 7 END AS failure
+    FROM ({_master(pairs, ad_join="LEFT JOIN", lookup_join="LEFT JOIN")})"""
+
+
 def _indexes(slots: Mapping[str, str], fitted_on: str, row: str) -> str:
     return ", ".join(f"{frequency_index(column, fitted_on, row)} AS {slot}" for column, slot in slots.items())
 
@@ -41,10 +50,6 @@ CANDIDATE_MASTER = _master("ad_candidates")
 
 _FLAGS = ", ".join(f"{name}_id_1 = {name}_id_2 AS {name}_match" for name in ATTRIBUTES)
 _RATES = "count(*) AS pair_count, sum(is_duplicate)::BIGINT AS duplicate_count, avg(is_duplicate) AS duplicate_rate"
-_FIRST_FAILURE = """
-    CASE WHEN i_item_id_1 IS NULL THEN 1 WHEN i_item_id_2 IS NULL THEN 2
-         WHEN region_id_1 IS NULL THEN 3 WHEN region_id_2 IS NULL THEN 4
-         WHEN parent_category_id_1 IS NULL THEN 5 WHEN parent_category_id_2 IS NULL THEN 6 ELSE 7 END"""
 _LOOKUP_NAMES = "['ad_1', 'ad_2', 'location_1', 'location_2', 'category_1', 'category_2']"
 
 CHANGED_PAIRS = f"""
@@ -60,7 +65,7 @@ LEFT JOIN later n ON (n.item_id_1, n.item_id_2) = (p.item_id_1, p.item_id_2)
 WHERE o IS DISTINCT FROM n"""
 
 JOIN_FUNNEL = f"""
-WITH tried AS (SELECT is_duplicate, {_FIRST_FAILURE} AS failure FROM ({_master("ad_pairs", "ad_info", "LEFT JOIN", "LEFT JOIN")}))
+WITH tried AS ({_with_first_failure("ad_pairs")})
 SELECT stage::INTEGER AS stage, coalesce({_LOOKUP_NAMES}[stage], 'pairs') AS stage_name,
        (SELECT count(*) FROM tried WHERE failure > stage) AS pair_count,
        (SELECT count(*) FROM tried WHERE failure > stage AND is_duplicate = 1) AS duplicate_count,
@@ -68,7 +73,7 @@ SELECT stage::INTEGER AS stage, coalesce({_LOOKUP_NAMES}[stage], 'pairs') AS sta
 FROM range(7) stages(stage)"""
 
 DROPPED_CANDIDATES = f"""
-WITH tried AS (SELECT *, {_FIRST_FAILURE} AS failure FROM ({_master("ad_candidates", "ad_info", "LEFT JOIN", "LEFT JOIN")}))
+WITH tried AS ({_with_first_failure("ad_candidates")})
 SELECT pair_id, item_id_1, item_id_2, {_LOOKUP_NAMES}[failure] AS reason,
        [item_id_1, item_id_2, location_id_1, location_id_2, category_id_1, category_id_2][failure] AS missing_key
 FROM tried WHERE failure < 7"""
@@ -102,7 +107,7 @@ WITH members AS ({DUPLICATE_GROUPS})
 SELECT least(item_id_1, item_id_2) AS low_id, greatest(item_id_1, item_id_2) AS high_id, a.group_id,
        count(*) FILTER (is_duplicate = 0) AS denied_count, count(*) FILTER (is_duplicate = 1) AS confirmed_count
 FROM ad_pairs JOIN members a ON a.item_id = item_id_1 JOIN members b ON b.item_id = item_id_2
-WHERE a.group_id - b.group_id = 0 GROUP BY ALL HAVING denied_count > 0"""
+GROUP BY ALL HAVING denied_count > 0 AND bool_and(a.group_id = b.group_id)"""
 
 _BOTH_MASTERS = f"""
 labelled AS ({PAIR_MASTER}),

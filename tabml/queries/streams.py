@@ -1,74 +1,63 @@
-"""Queries that run a streaming job over a stored table, and return the table that the job keeps."""
+"""Queries that run a streaming job over stored tables, and return the table that the job keeps."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tabml.plans import digits
-from tabml.queries.pair_models import rich_forest
-from tabml.queries.pairs import open_catalog
-from tabml.schemas import TABLES
+from tabml.jobs import streams as jobs
+from tabml.queries.pairs import CATALOG_TABLES
 from tabml.sources.scratch import new_folder
-from tabml.sources.tables import open_table, table_path
+from tabml.sources.tables import table_path
 from tabml.streaming import ad_export, incidents, scoring
-from tabml.streaming.common import read_stream
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, table), TABLES[table])
+def _run(job: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Run a job until the first table, its stream, is worked off. Returns the job's output folder."""
+    output = new_folder(spark, job.__name__)
+    job(spark, *(table_path(data_dir, name) for name in tables), output).awaitTermination()
+    return output
 
 
 def stream_clean_ad_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's good records, one per line."""
-    output = new_folder(spark, "clean-export")
-    ad_export.stream_clean(_stream(spark, data_dir, "ad_export_lines"), output).awaitTermination()
-    return ad_export.record_table(spark, output).read()
+    return ad_export.record_table(spark, _run(jobs.stream_clean_ad_export, spark, data_dir, "ad_export_lines")).read()
 
 
 def stream_incident_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label, place and calendar fields of each readable incident line."""
-    output = new_folder(spark, "incident-fields")
-    incidents.stream_fields(_stream(spark, data_dir, "incident_lines"), output).awaitTermination()
-    return incidents.read_fields(spark, output)
+    return incidents.read_fields(spark, _run(jobs.stream_incident_fields, spark, data_dir, "incident_lines"))
 
 
 def stream_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports, incidents and late reports per three-hour window and district."""
-    output = new_folder(spark, "incident-windows")
-    incidents.stream_windows(_stream(spark, data_dir, "incident_reports"), output).awaitTermination()
-    return incidents.window_table(spark, output).read()
+    return incidents.window_table(spark, _run(jobs.stream_incident_windows, spark, data_dir, "incident_reports")).read()
 
 
 def stream_incident_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every incident."""
-    output = new_folder(spark, "incident-latest")
-    incidents.stream_latest(_stream(spark, data_dir, "incident_reports"), output).awaitTermination()
-    return incidents.latest_table(spark, output).read()
+    return incidents.latest_table(spark, _run(jobs.stream_incident_latest, spark, data_dir, "incident_reports")).read()
 
 
 def stream_vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and frequency index of each category, district and weekday."""
-    output = new_folder(spark, "incident-vocabulary")
-    incidents.stream_value_counts(_stream(spark, data_dir, "incident_reports"), output).awaitTermination()
+    output = _run(jobs.stream_value_counts, spark, data_dir, "incident_reports")
     return incidents.current_vocabulary(spark, output).table
 
 
 def stream_candidate_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master rows of the new pairs."""
-    candidates, output = _stream(spark, data_dir, "ad_candidates"), new_folder(spark, "candidate-master")
-    scoring.stream_master(candidates, open_catalog(spark, data_dir), output).awaitTermination()
+    output = _run(jobs.stream_candidate_master, spark, data_dir, "ad_candidates", *CATALOG_TABLES)
     return scoring.read_master(spark, output)
 
 
 def stream_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new pair's probability of being a duplicate, from a forest trained beforehand."""
-    candidates, output = _stream(spark, data_dir, "ad_candidates"), new_folder(spark, "candidate-scores")
-    catalog = open_catalog(spark, data_dir)
-    scoring.stream_pair_scores(candidates, catalog, lambda: rich_forest(spark, data_dir)[0], output).awaitTermination()
+    output = _run(jobs.stream_score_candidates, spark, data_dir, "ad_candidates", "ad_pairs", *CATALOG_TABLES)
     return scoring.read_pair_scores(spark, output)
 
 
 def stream_score_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable scan's digit, from a network trained beforehand."""
-    scans, output = _stream(spark, data_dir, "digit_scan_lines"), new_folder(spark, "scan-labels")
-    labelled = open_table(spark, data_dir, "digit_lines")
-    scoring.stream_scan_labels(scans, lambda: digits.fit(labelled), output).awaitTermination()
+    output = _run(jobs.stream_score_digits, spark, data_dir, "digit_scan_lines", "digit_lines")
     return scoring.read_scan_labels(spark, output)

@@ -39,13 +39,14 @@ def read_csv_inferred(spark: SparkSession, path: str, partitions: int = 0) -> In
 
 
 def _profile(texts: DataFrame, values: list[Column], names: list[str]) -> DataFrame:
+    types = F.lit(list(TYPES))
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("column_position"),
             F.count_if(value.isNull()).alias("missing_count"),
             F.count(value).alias("present_count"),
-            F.coalesce(F.get(F.lit(list(TYPES)), F.max(_narrowest_type(value))), F.lit("string")).alias("inferred_type"),
+            F.coalesce(F.get(types, F.max(_narrowest_type(value))), F.lit("string")).alias("inferred_type"),
         )
         for position, (name, value) in enumerate(zip(names, values))
     ]

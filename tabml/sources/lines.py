@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.operators.joins import join_lookup
 from tabml.operators.ordering import running_totals, with_row_ids
 from tabml.schemas import LINES, ddl
 from tabml.sources.scratch import materialize
@@ -34,9 +33,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     sizes = scanned.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
     ends, _ = running_totals(sizes, split, lines_so_far="lines")
     shifts = materialize(ends.select(*split, (F.col("lines_so_far") - 1 - F.col("last_position")).alias("shift")))
-    return join_lookup(scanned, shifts, split, salts={}).select(
-        (F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line"
-    )
+    return scanned.join(shifts, split).selectExpr("position + shift as line_id", "file_name", "line")
 
 
 def first_line(lines: DataFrame) -> str | None:

@@ -12,7 +12,7 @@ from tabml.functions.vectors import vector_text
 from tabml.sources.tables import save_table
 
 MAX_ROWS_SETTING = "spark.tabml.singleFile.maxRows"
-DEFAULT_MAX_ROWS = 50_000_000
+DEFAULT_MAX_ROWS = 10_000_000
 
 
 def output_folder(data: str, output: str | None) -> str:

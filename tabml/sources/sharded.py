@@ -12,6 +12,8 @@ from tabml.sources.tables import empty_table
 
 SHARDS = 1024
 IDS_PER_RUN = 1 << 20
+# How many tasks share the writing of a shard of moderate size.
+_LANES = 16
 
 
 def shard_by_id(name: str, ids_per_run: int = IDS_PER_RUN) -> Column:
@@ -24,8 +26,8 @@ class ShardedTable:
     """Plain Parquet under `path/shard=N`, where `shard` gives each row a number below `SHARDS`.
 
     An update rewrites only the shards it touches. Replacing several folders is not atomic, so their new content is
-    first stored under `_staged` and announced in `_pending.json`. If the writer stops while replacing them, the next
-    read or update finishes the replacement. There must be one writer at a time.
+    first stored under `_staged` and announced in `_pending.json`. If the writer stops while replacing them, `read`
+    takes them from there and the next update finishes the replacement. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -44,8 +46,11 @@ class ShardedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame is valid until the next update."""
-        self._finish_pending()
-        return self._scan(self.path, self._shards_in(self.path)).drop("shard")
+        pending, staged = self._pending(), f"{self.path}/_staged"
+        rows = self._scan(self.path, self._shards_in(self.path) - pending)
+        if pending:
+            rows = rows.unionByName(self._scan(staged, self._shards_in(staged)))
+        return rows.drop("shard")
 
     def update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the shards that the rows of `touching` belong to by `change(their current rows)`.
@@ -73,14 +78,17 @@ class ShardedTable:
             lambda stored: stored.join(arriving, F.struct(*key) == F.col("arriving"), "left_anti").unionByName(rows),
         )
 
+    def _pending(self) -> set[int]:
+        return set(read_note(self.spark, f"{self.path}/_pending.json") or ())
+
     def _finish_pending(self) -> None:
-        shards = read_note(self.spark, f"{self.path}/_pending.json")
+        shards = self._pending()
         if not shards:
             return
         staged = f"{self.path}/_staged"
         filled = self._shards_in(staged)
         self._write(self._scan(staged, filled), self.path, "dynamic")
-        for emptied in set(shards) - filled:
+        for emptied in shards - filled:
             self._scan(staged, ()).drop("shard").write.mode("overwrite").parquet(f"{self.path}/shard={emptied}")
         write_note(self.spark, f"{self.path}/_pending.json", [])
 
@@ -95,8 +103,10 @@ class ShardedTable:
         return self.spark.read.schema(ddl(schema)).option("basePath", folder).parquet(*folders)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Group rows by shard for few, large files. Rebalancing splits a shard that is too big for one task."""
-        return rows.select(*self.schema, self.shard.cast("int").alias("shard")).hint("rebalance", "shard")
+        """Group rows into a few files per shard. Rebalancing merges small groups and splits those that are too big."""
+        sharded = rows.select(*self.schema, self.shard.cast("int").alias("shard"))
+        lane = F.pmod(F.hash(sharded.columns[0]), _LANES)
+        return sharded.withColumn("lane", lane).hint("rebalance", "shard", "lane").drop("lane")
 
     @staticmethod
     def _write(rows: DataFrame, folder: str, overwrite: str) -> None:

@@ -2,10 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabml.schemas import TABLES, Schema, ddl
@@ -47,7 +50,7 @@ def save_table(
     The limit also bounds the number of writing tasks. Zero or less means none, which suits very large tables.
     """
     limited = table.coalesce(max_files) if max_files > 0 else table
-    limited.write.format(file_format).mode(mode).options(**{**_WRITE_OPTIONS.get(file_format, {}), **options}).save(path)
+    limited.write.save(path, format=file_format, mode=mode, **{**_WRITE_OPTIONS.get(file_format, {}), **options})
 
 
 def load_table(
@@ -66,6 +69,13 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"select {', '.join(f'cast(null as {kind}) as {name}' for name, kind in schema.items())} limit 0")
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of a few local rows. Sent as Arrow, it needs no Python worker and has a known size."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of input tables keeps the one called `name`."""
     return f"{data_dir}/{name}.parquet"

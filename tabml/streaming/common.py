@@ -4,8 +4,9 @@ Every job keeps its table and its `checkpoint` under one output folder, and retu
 `interval` such as "1 minute" it runs until stopped; without one it works off what has arrived and ends.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,8 +14,11 @@ from tabml.schemas import Schema, ddl
 from tabml.sources.filesystem import exists
 from tabml.sources.tables import empty_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
@@ -39,14 +43,30 @@ def start_updates(
     The state can outgrow the executors' memory, so it is kept in RocksDB unless the session names another store.
     """
     settings = aggregates.sparkSession.conf
-    is_unset = settings.get(_STATE_STORE, None) is None
-    if is_unset:
-        settings.set(_STATE_STORE, _ON_DISK_STATE)
+    defaults = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_SETTINGS.items()}
+    unset = [name for name in defaults if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, defaults[name])
     try:
         return start(aggregates.writeStream.outputMode("update").foreachBatch(store), output, interval)
     finally:
-        if is_unset:
-            settings.unset(_STATE_STORE)
+        for name in unset:
+            settings.unset(name)
+
+
+def distinct_in_stream(rows: DataFrame) -> DataFrame:
+    """Drop every row that has come before.
+
+    On a stream, `dropDuplicates` sends all copies of a row to one task, as it has no step before its shuffle. So each
+    task first drops the copies within its own Arrow batches.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:

@@ -12,7 +12,7 @@ from tabml.plans import incidents
 from tabml.schemas import REPORTS, Schema
 from tabml.sources.lines import damaged_lines
 from tabml.sources.sharded import SHARDS, ShardedTable, shard_by_id
-from tabml.streaming.common import append_batch, read_appended, start, start_updates
+from tabml.streaming.common import append_batch, distinct_in_stream, read_appended, start, start_updates
 
 VOCABULARY_COLUMNS = ("category", "pd_district", "day_of_week")
 LATE_AFTER_HOURS = 24
@@ -64,8 +64,7 @@ def stream_latest(reports: DataFrame, output: str, interval: str | None = None)
     table = latest_table(reports.sparkSession, output)
 
     def store(batch: DataFrame, _: int) -> None:
-        newest = F.max_by(F.struct(*REPORTS), "filed_at").alias("report")
-        table.update(batch, lambda stored: stored.unionByName(batch).groupBy("incident_id").agg(newest).select("report.*"))
+        table.update(batch, lambda stored: incidents.latest_versions(stored.unionByName(batch)))
 
     return start(reports.writeStream.foreachBatch(store), output, interval)
 
@@ -77,20 +76,18 @@ def window_counts(reports: DataFrame) -> DataFrame:
     one pass that drops duplicates leaves each report and each incident once.
     """
     dated = reports.withColumn("moment", parse_date_time(F.col("dates"))).where("moment is not null")
-    entries = dated.select(
-        slot_start(F.col("moment")).alias("window_start"),
-        "pd_district",
-        "incident_id",
-        F.explode(F.array("filed_at", F.lit(None))).alias("filed_at"),
-        F.expr(f"moment + interval {LATE_AFTER_HOURS} hours").alias("deadline"),
+    window = slot_start(F.col("moment")).alias("window_start")
+    is_late = F.expr(f"filed_at > moment + interval {LATE_AFTER_HOURS} hours").alias("is_late")
+    entries = dated.withColumn("filed_at", F.explode(F.array("filed_at", F.lit(None)))).select(
+        window, "pd_district", "incident_id", "filed_at", is_late
     )
     return (
-        entries.dropDuplicates(["window_start", "pd_district", "incident_id", "filed_at"])
+        distinct_in_stream(entries)
         .groupBy("window_start", "pd_district")
         .agg(
             F.count("filed_at").alias("report_count"),
             F.count_if(F.col("filed_at").isNull()).alias("incident_count"),
-            F.count_if(F.col("filed_at") > F.col("deadline")).alias("late_count"),
+            F.count_if("is_late").alias("late_count"),
         )
     )
 

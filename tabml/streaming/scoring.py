@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabml.models.forest import Forest
+from tabml.operators.layout import spread
 from tabml.plans import digits
 from tabml.plans.pair_features import NUMBER_DEFAULTS, rich_rows, score_pairs
-from tabml.plans.pairs import CANDIDATE_MASTER, Catalog, join_catalog, pair_master
+from tabml.plans.pairs import CANDIDATE_MASTER, Catalog, pair_master
 from tabml.schemas import Schema
 from tabml.sources.filesystem import read_note, write_note
 from tabml.sources.lines import damaged_lines
@@ -25,7 +26,7 @@ def stream_master(candidates: DataFrame, catalog: Catalog, output: str, interval
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            append_batch(pair_master(batch, catalog.restricted_to(batch)), f"{output}/table", batch_id)
+            append_batch(pair_master(spread(batch), catalog.restricted_to(batch)), f"{output}/table", batch_id)
 
     return start(candidates.writeStream.foreachBatch(store), output, interval)
 
@@ -49,7 +50,7 @@ def stream_pair_scores(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            rows, unreadable = rich_rows(join_catalog(batch, narrow.restricted_to(batch)))
+            rows, unreadable = rich_rows(batch, narrow.restricted_to(batch))
             append_batch(score_pairs(forest, rows), f"{output}/table", batch_id)
             append_batch(unreadable, f"{output}/rejected", batch_id)
 
@@ -75,7 +76,7 @@ def stream_scan_labels(
     network = Network.load(f"{model}/network")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_batch(digits.label_scans(network, batch), f"{output}/table", batch_id)
+        append_batch(digits.label_scans(network, spread(batch)), f"{output}/table", batch_id)
         append_batch(damaged_lines(digits.check_scans(batch, network.numFeatures)), f"{output}/rejected", batch_id)
 
     return start(lines.writeStream.foreachBatch(store), output, interval)

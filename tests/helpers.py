@@ -1,6 +1,7 @@
-"""Comparing Spark results with DuckDB's."""
+"""Helpers to compare Spark results with DuckDB's, and to look at written files."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -47,3 +48,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_same, found, wanted)), f"{found} != {wanted}"
+
+
+def part_files(folder: Path | str) -> list[Path]:
+    """The data files that Spark wrote in or below a folder, in name order, leaving out rejects."""
+    return sorted(path for path in Path(folder).rglob("part-*") if path.parent.name != "_rejected")
+
+
+def only_file(folder: Path | str) -> list[str]:
+    """The lines of the single text file that a folder must hold."""
+    (path,) = part_files(folder)
+    return path.read_text().splitlines()
+
+
+def write_text(path: Path, lines: list[str]) -> str:
+    """Write lines as a text file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return str(path)
