@@ -36,11 +36,12 @@ def clean_ad_export(
     `_rejected` inside it. Returns every record with its status.
     """
     output = output or f"{input.rstrip('/')}.clean.csv"
-    assembled = assemble_records(read_lines(spark, input))
+    lines = read_lines(spark, input)
+    assembled = assemble_records(lines)
     records = materialize(flatten_records(assembled, max_lines, joiner))
     bad = records.where("status != 'ok'")
-    if fail_on_bad_record and (first := bad.drop("record").orderBy("line_id").first()):
-        raise BadRecordError(f"{first.file_name}: the record at line_id {first.line_id} is {first.status}")
+    if fail_on_bad_record:
+        _fail_at_first(bad, lines)
     as_lines = ("line_id", "file_name", "record as line")
     headers, good = assembled.where("is_header"), records.where("status = 'ok'")
     write_lines(headers.selectExpr(*as_lines), good.selectExpr(*as_lines), output)
@@ -48,6 +49,12 @@ def clean_ad_export(
     return records
 
 
+def _fail_at_first(bad: DataFrame, lines: DataFrame) -> None:
+    if first := bad.drop("record").orderBy("line_id").first():
+        number = lines.where((F.col("file_name") == first.file_name) & (F.col("line_id") <= first.line_id)).count()
+        raise BadRecordError(f"{first.file_name}, line {number} (line_id {first.line_id}): {first.status}")
+
+
 def import_ad_export(spark: SparkSession, input: str, output: str) -> DataFrame:
     """Read multi-line CSV files into a typed Parquet table, keeping every quote and line break.
 

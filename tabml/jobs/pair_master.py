@@ -3,13 +3,12 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabml.jobs.ad_export import read_export
-from tabml.operators.joins import attach_sides, join_lookup
+from tabml.jobs.ad_export import ad_table, read_export
+from tabml.operators.joins import join_lookup
 from tabml.operators.layout import spread
 from tabml.plans.ad_export import merge_ads
-from tabml.plans.pairs import PAIR_IDS, PAIR_MASTER, SIDE_COLUMNS, Catalog, pair_master
+from tabml.plans.pairs import PAIR_IDS, PAIR_MASTER, Catalog, master_changes, pair_master, split_by_ads
 from tabml.schemas import ADS, CANDIDATES, CATEGORIES, LOCATIONS, PAIRS
 from tabml.sources.scratch import materialize
 from tabml.sources.sharded import ShardedTable, shard_by_id
@@ -62,34 +61,20 @@ def refresh_pair_master(
 ) -> DataFrame:
     """Bring the stored master up to date with an export of new and edited adverts; build it from `info` at first.
 
-    Only pairs with an exported advert are joined again. Returns the pairs whose master row differs from the stored
-    one, with their `change_kind`: `added`, `removed` or `changed`. The same export changes nothing a second time.
+    Only pairs with an exported advert are joined again. Exported adverts are kept under `_exported` inside `table`, so
+    `info` need not change between exports. Returns the pairs whose master row differs from the stored one, with their
+    `change_kind`: `added`, `removed` or `changed`. The same export changes nothing a second time.
     """
     catalog, all_pairs = read_catalog(spark, info, category, location), read_pairs(spark, pairs)
-    stored = master_table(spark, table)
+    stored, exported = master_table(spark, table), ad_table(spark, f"{table}/_exported")
     if not stored.exists():
-        stored.create(pair_master(all_pairs, catalog))
+        stored.create(pair_master(spread(all_pairs), catalog))
     arriving = read_export(spark, export, table)
-
-    def having_exported_ad(rows: DataFrame, wanted: bool = True) -> DataFrame:
-        marked = attach_sides(rows, arriving.select("item_id", F.lit(True).alias("exported")), "item_id", "left")
-        return marked.where(F.coalesce("exported_1", "exported_2", F.lit(False)) == wanted).select(*rows.columns)
-
-    affected = materialize(having_exported_ad(all_pairs))
-    rebuilt = materialize(pair_master(spread(affected), replace(catalog, ads=merge_ads(catalog.ads, arriving))))
-    kinds = materialize(_change_kinds(having_exported_ad(stored.read()), rebuilt))
-    changed_shards = kinds.select(stored.shard.alias("shard")).distinct()
-    incoming = rebuilt.join(changed_shards, stored.shard == F.col("shard"), "left_semi")
-    stored.update(kinds, lambda rows: having_exported_ad(rows, wanted=False).unionByName(incoming))
-    return join_lookup(affected, kinds, PAIR_IDS).select(*affected.columns, "change_kind")
-
-
-def _change_kinds(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The id pairs that differ between two masters. Digests are compared, so the texts are not shuffled."""
-    digest = F.sha2(F.to_json(F.struct(*SIDE_COLUMNS)), 256)
-    versions = old.select(*PAIR_IDS, digest.alias("old")).unionByName(
-        new.select(*PAIR_IDS, digest.alias("new")), allowMissingColumns=True
-    )
-    both = versions.groupBy(*PAIR_IDS).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    kind = "case when old is null then 'added' when new is null then 'removed' else 'changed' end as change_kind"
-    return both.where("old is distinct from new").selectExpr(*PAIR_IDS, kind)
+    exported.upsert(arriving, ["item_id"])
+    current = replace(catalog, ads=merge_ads(catalog.ads, exported.read()))
+
+    affected = materialize(split_by_ads(all_pairs, arriving)[0])
+    rebuilt = materialize(pair_master(spread(affected), current.restricted_to(affected)))
+    changes = materialize(master_changes(split_by_ads(stored.read(), arriving)[0], rebuilt))
+    stored.update(changes, lambda rows: split_by_ads(rows, arriving)[1].unionByName(rebuilt))
+    return join_lookup(affected, changes, PAIR_IDS).select(*affected.columns, "change_kind")

@@ -69,6 +69,24 @@ def pair_master(pairs: DataFrame, catalog: Catalog) -> DataFrame:
     return join_catalog(pairs, catalog).select(*pairs.columns, *SIDE_COLUMNS)
 
 
+def split_by_ads(pairs: DataFrame, ads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs that have one of `ads` on either side, and the other pairs."""
+    marked = attach_sides(pairs, ads.select("item_id", F.lit(True).alias("listed")), "item_id", "left")
+    is_listed = F.expr("coalesce(listed_1, listed_2, false)")
+    return marked.where(is_listed).select(*pairs.columns), marked.where(~is_listed).select(*pairs.columns)
+
+
+def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The id pairs that differ between two masters, with their `change_kind`. Only digests of the rows are shuffled."""
+    digest = F.sha2(F.to_json(F.struct(*SIDE_COLUMNS)), 256)
+    versions = old.select(*PAIR_IDS, digest.alias("old")).unionByName(
+        new.select(*PAIR_IDS, digest.alias("new")), allowMissingColumns=True
+    )
+    both = versions.groupBy(*PAIR_IDS).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    kind = "case when old is null then 'added' when new is null then 'removed' else 'changed' end as change_kind"
+    return both.where("old is distinct from new").selectExpr(*PAIR_IDS, kind)
+
+
 def match_flags() -> dict[str, Column]:
     """For each attribute, whether both sides agree; null if either is unknown."""
     return {f"{name}_match": F.expr(f"{name}_id_1 = {name}_id_2") for name in ATTRIBUTES}

@@ -55,14 +55,16 @@ class ShardedTable:
     def update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the shards that the rows of `touching` belong to by `change(their current rows)`.
 
-        A stopped update may be run again, so `change` must leave rows alone that it has changed before.
+        Result rows that belong to other shards are ignored. A stopped update may be run again, so `change` must leave
+        rows alone that it has changed before.
         """
         self._finish_pending()
         shards = {row[0] for row in touching.select(self.shard).distinct().collect()}
         if not shards:
             return
         replaced = shards & self._shards_in(self.path)
-        rows = self._arranged(change(self._scan(self.path, replaced).drop("shard")))
+        changed = change(self._scan(self.path, replaced).drop("shard"))
+        rows = self._arranged(changed.where(self.shard.isin(shards)))
         if replaced:
             self._write(rows, f"{self.path}/_staged", "static")
             write_note(self.spark, f"{self.path}/_pending.json", sorted(shards))

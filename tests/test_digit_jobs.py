@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tabml.jobs import digits as jobs
-from tabml.models.network import NetworkGrid
+from tabml.models.network import ONE_BLOCK_PER_TASK, NetworkGrid
+from tabml.models.tuning import Experiment
 from tabml.plans import digits as plans
 from tabml.queries import digits, digits_sql, streams
 from tabml.sources.lines import read_lines
@@ -71,7 +72,8 @@ def test_confusion_table_of_a_deeper_network(spark, medium_dir, usable):
     for label in range(10):
         cells, total = [row for row in rows if row.label == label], sum(row["label"] == label for row in usable)
         assert sum(row.train_count + row.test_count for row in cells) == total == cells[0].label_total
-    assert sum(row.test_count for row in rows if row.label == row.prediction) >= 0.7 * sum(row.test_count for row in rows)
+    right = sum(row.test_count for row in rows if row.label == row.prediction)
+    assert right >= 0.7 * sum(row.test_count for row in rows)
 
 
 def test_loss_falls(spark, medium_dir, usable):
@@ -82,7 +84,7 @@ def test_loss_falls(spark, medium_dir, usable):
 
 def test_loss_is_the_mean_over_the_lines(spark, labelled):
     lines = read_lines(spark, labelled)
-    network = plans.fit(lines, NetworkGrid(max_iterations=[3]), pixels=PIXELS)
+    network = plans.fit(lines, NetworkGrid([[64]], [3], [ONE_BLOCK_PER_TASK]), Experiment(1.0, partitions=3), PIXELS)
     scored = network.transform(plans.as_vectors(plans.labelled_vectors(lines, PIXELS), PIXELS)).collect()
     loss = fmean(-math.log(row.probability[int(row.label)]) for row in scored)
     assert network.summary().objectiveHistory[-1] == pytest.approx(loss, rel=0.002)
@@ -101,7 +103,7 @@ def test_tuning_writes_its_reports_once(spark, labelled, tmp_path):
     rng = random.Random(3)
     images = [digit_line(rng, None, PIXELS, digit) for digit in (4, 0, 9)]
     scans, output = write_text(tmp_path / "scans.csv", ["pixel0", images[0], "1,?", *images[1:]]), tmp_path / "out"
-    settings = {"hidden_units": [16], "iterations": [1, 30], "block_size": [64], "seed": 5, "pixels": PIXELS}
+    settings = {"hidden_units": [1, 16], "iterations": [30], "block_size": [64], "seed": 5, "pixels": PIXELS}
     run, _ = jobs.digit_mlp_cv(spark, labelled, scans, str(output), folds=2, **settings)
     assert only_file(output / "ModelDetails") == [
         "Blocksize : 64",

@@ -19,7 +19,9 @@ SCORES = "segment int, label int, score double"
 def scored():
     rng = random.Random(5)
     labels = [int(rng.random() < 0.4) for _ in range(600)]
-    return [(rng.randrange(4), label, rng.choice([0.5, round(rng.gauss(label, 1), 1), rng.random()])) for label in labels]
+    return [
+        (rng.randrange(4), label, rng.choice([0.5, round(rng.gauss(label, 1), 1), rng.random()])) for label in labels
+    ]
 
 
 def compare_all(rows):
@@ -45,7 +47,9 @@ def test_areas_of_probability_vectors_equal_the_unbinned_evaluator(spark, scored
     assert area(table).first().area == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("schema", ["label int, score string", "label int, score array<int>", "label string, score int"])
+@pytest.mark.parametrize(
+    "schema", ["label int, score string", "label int, score array<double>", "label string, score int"]
+)
 def test_other_types_are_rejected(spark, schema):
     with pytest.raises(TypeError, match="must be a number"):
         curves.area_under_pr(small_table(spark, [], schema))

@@ -60,7 +60,7 @@ def test_content_features_rank_held_out_pairs_well(spark, medium_dir):
 
 
 def test_grid_search_tests_only_its_winner(spark, medium_dir):
-    *losers, winner = sorted(pair_models.pair_forest_grid_search(spark, medium_dir).collect(), key=lambda row: row.cv_area)
+    *losers, winner = pair_models.pair_forest_grid_search(spark, medium_dir).orderBy("cv_area").collect()
     assert {row[:3] for row in [*losers, winner]} == {(10, 5, 100), (10, 8, 100), (20, 5, 100), (20, 8, 100)}
     assert winner.is_best and winner.test_area >= 0.8
     assert all(row.cv_area >= 0.8 and not row.is_best and row.test_area is None for row in losers)
@@ -146,7 +146,8 @@ def test_submission_file(spark, masters, tmp_path, column):
     _, scored = jobs.pair_submit(spark, *map(str, masters), str(tmp_path), submit_probability=column == "probability")
     header, *written = only_file(tmp_path / "SubmitPredictions")
     assert header == "id,probability"
-    assert [tuple(map(float, line.split(","))) for line in written] == sorted(scored.select("pair_id", column).collect())
+    expected = sorted(scored.select("pair_id", column).collect())
+    assert [tuple(map(float, line.split(","))) for line in written] == expected
 
 
 def test_new_pairs_without_a_key_are_numbered_in_file_order(spark, masters, tmp_path):
