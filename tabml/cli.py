@@ -1,17 +1,27 @@
 """The command line. Each job is a command, and each of its parameters an option."""
 
 import argparse
+import importlib
 import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabml.jobs import ad_export, digits, incidents, pair_master, pair_models, streams
 from tabml.jobs.export_to_model import export_to_model
 from tabml.session import build_session
+from tabml.sources.tables import save_table
+
+
+def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
+    """Save the result of a query from `tabml.queries`, such as `pairs.duplicate_ad_groups`, as Parquet."""
+    module, _, function = name.rpartition(".")
+    result = getattr(importlib.import_module(f"tabml.queries.{module}"), function)(spark, data_dir)
+    save_table(result, output, max_files=0, mode="errorifexists")
+
 
 JOBS = (
     ad_export.clean_ad_export,
@@ -22,6 +32,7 @@ JOBS = (
     pair_models.pair_forest,
     pair_models.pair_forest_cv,
     pair_models.pair_rich_cv,
+    pair_models.pair_content_forest,
     pair_models.pair_submit,
     pair_models.save_pair_model,
     pair_models.score_with_saved_model,
@@ -43,6 +54,7 @@ JOBS = (
     streams.stream_candidate_master,
     streams.stream_score_candidates,
     streams.stream_score_digits,
+    query,
 )
 # Jobs whose result is a short table for the terminal.
 _PRINTED = (incidents.incident_profile, export_to_model)

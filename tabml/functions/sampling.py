@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The seed of every split and model, unless a job is given another.
 DEFAULT_SEED = 13309
 
 _FRACTION_BITS = 53

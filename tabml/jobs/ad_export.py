@@ -7,11 +7,12 @@ from tabml.operators.layout import concurrently
 from tabml.operators.records import DEFAULT_MAX_LINES, assemble_records, flatten_records
 from tabml.plans.ad_export import exported_ads, last_versions
 from tabml.schemas import ADS, ddl
+from tabml.sources.inputs import read_input
 from tabml.sources.lines import read_lines, write_lines
 from tabml.sources.reports import set_aside
 from tabml.sources.scratch import materialize
 from tabml.sources.sharded import ShardedTable, shard_by_id
-from tabml.sources.tables import load_table, read_input, save_table
+from tabml.sources.tables import load_table, save_table
 
 # Spark's readers skip folders that start with an underscore, so rejects can sit inside a table's own folder.
 REJECTED = "_rejected"
@@ -28,17 +29,18 @@ def clean_ad_export(
     max_lines: int = DEFAULT_MAX_LINES,
     fail_on_bad_record: bool = False,
     joiner: str = "",
+    keep_quotes: bool = False,
 ) -> DataFrame:
     """Rewrite multi-line CSV files with one record per line, so that any reader can split them.
 
-    A record's lines are joined by `joiner`, and its doubled quotes are deleted; `import_ad_export` keeps both. Each
-    file's header and good records go to `output` (by default `<input>.clean.csv`) in their order, and bad records to
-    `_rejected` inside it. Returns every record with its status.
+    A record's lines are joined by `joiner`. Its doubled quotes are deleted, which breaks JSON values, unless
+    `keep_quotes` is set. Each file's header and good records go to `output` (by default `<input>.clean.csv`) in their
+    order, and bad records to `_rejected` inside it. Returns every record with its status.
     """
     output = output or f"{input.rstrip('/')}.clean.csv"
     lines = read_lines(spark, input)
     assembled = assemble_records(lines)
-    records = materialize(flatten_records(assembled, max_lines, joiner))
+    records = materialize(flatten_records(assembled, max_lines, joiner, keep_quotes))
     bad = records.where("status != 'ok'")
     if fail_on_bad_record:
         _fail_at_first(bad, lines)

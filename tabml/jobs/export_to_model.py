@@ -13,9 +13,10 @@ from tabml.plans.ad_export import last_versions, merge_ads, parse_ads
 from tabml.plans.pairs import pair_master
 from tabml.schemas import ADS
 from tabml.sources.filesystem import read_note, write_note
+from tabml.sources.inputs import read_input
 from tabml.sources.lines import read_lines
 from tabml.sources.reports import set_aside
-from tabml.sources.tables import load_table, read_input, save_table, small_table
+from tabml.sources.tables import load_table, save_table, small_table
 
 log = logging.getLogger(__name__)
 

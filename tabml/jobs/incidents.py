@@ -19,9 +19,10 @@ from tabml.models.tuning import Experiment, Metric
 from tabml.operators.layout import concurrently, spread
 from tabml.plans import incidents
 from tabml.schemas import REPORTS
+from tabml.sources.inputs import read_input
 from tabml.sources.lines import read_lines
 from tabml.sources.reports import output_folder, save_parquet, save_single_csv, set_aside
-from tabml.sources.tables import load_table, read_input, save_table
+from tabml.sources.tables import load_table, save_table
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +123,7 @@ def score_incident_reports(spark: SparkSession, data: str, reports: str, output:
     features = incidents.report_features(spread(read_input(spark, reports, REPORTS)))
     category = F.replace("predicted_label", F.lit(QUOTED_COMMA), F.lit(",")).alias("predicted_category")
     scored = forest.predict(features.where("status = 'ok'"))
-    predictions = scored.select("incident_id", "filed_at", "category", category)
+    predictions = scored.select("report.incident_id", "report.filed_at", "report.category", category)
     save_table(predictions, f"{output}/Predictions", max_files=0)
-    set_aside(features.where("status != 'ok'").select(*REPORTS, "status"), output, "RejectedReports")
+    set_aside(features.where("status != 'ok'").select("report.*", "status"), output, "RejectedReports")
     return load_table(spark, f"{output}/Predictions", schema=predictions.schema)

@@ -10,9 +10,10 @@ from tabml.operators.layout import spread
 from tabml.plans.ad_export import merge_ads
 from tabml.plans.pairs import PAIR_IDS, PAIR_MASTER, Catalog, master_changes, pair_master, split_by_ads
 from tabml.schemas import ADS, CANDIDATES, CATEGORIES, LOCATIONS, PAIRS
+from tabml.sources.inputs import read_input
 from tabml.sources.scratch import materialize
 from tabml.sources.sharded import ShardedTable, shard_by_id
-from tabml.sources.tables import is_parquet, load_table, read_input, save_table
+from tabml.sources.tables import is_parquet, load_table, save_table
 
 
 def read_catalog(spark: SparkSession, info: str, category: str, location: str, multi_line: bool = True) -> Catalog:

@@ -1,7 +1,7 @@
 """Jobs that train, save and apply the duplicate classifier. They read master tables from `build_pair_master`.
 
 Training jobs write their reports to `output`, by default `<data>.out.<epoch ms>`; a blank `output` writes nothing.
-Their `metric`, `areaUnderROC` or `areaUnderPR`, is measured on the predicted labels.
+Their `metric` is `areaUnderROC` or `areaUnderPR`, both measured on the predicted labels, or `probabilityROC`.
 """
 
 from collections.abc import Sequence
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from tabml.functions.sampling import DEFAULT_SEED
 from tabml.jobs.forest_outputs import write_forest_outputs
+from tabml.jobs.pair_master import read_catalog, read_pairs
 from tabml.models.encoding import FeatureEncoder
 from tabml.models.forest import Forest, ForestGrid, ForestRun, train_and_test_forest
 from tabml.models.tuning import Experiment, Metric
 from tabml.operators.ordering import with_row_ids
-from tabml.plans.pair_features import BASIC, RICH, basic_rows, fit_pair_forest, rich_rows_of_master, score_pairs
+from tabml.plans import pair_features as features
+from tabml.plans.pair_features import BASIC, RICH, WITH_CONTENT
 from tabml.plans.pairs import CANDIDATE_MASTER, PAIR_IDS, PAIR_MASTER
+from tabml.sources.inputs import read_input
 from tabml.sources.reports import output_folder, save_single_csv, set_aside
 from tabml.sources.scratch import materialize
-from tabml.sources.tables import load_table, read_input, save_table
+from tabml.sources.tables import load_table, save_table
 
 
 def _read_labelled(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +64,7 @@ def pair_forest(
     measure = Metric.binary(metric)
     grid = ForestGrid([num_trees], [max_depth], [max_bins])
     experiment = Experiment(train_ratio, seed=seed, partitions=partitions)
-    rows = basic_rows(_read_labelled(spark, data))
+    rows = features.basic_rows(_read_labelled(spark, data))
     return _train(rows, FeatureEncoder.fit(BASIC, rows), measure, grid, experiment, output_folder(data, output))
 
 
@@ -82,7 +85,7 @@ def pair_forest_cv(
     measure = Metric.binary(metric)
     grid = ForestGrid(num_trees, max_depth, max_bins)
     experiment = Experiment(train_ratio, folds, seed=seed, partitions=partitions)
-    rows = basic_rows(_read_labelled(spark, data))
+    rows = features.basic_rows(_read_labelled(spark, data))
     return _train(rows, FeatureEncoder.fit(BASIC, rows), measure, grid, experiment, output_folder(data, output))
 
 
@@ -107,11 +110,39 @@ def pair_rich_cv(
     grid = ForestGrid(num_trees, max_depth, max_bins)
     experiment = Experiment(train_ratio, folds, seed=seed, partitions=partitions)
     output = output_folder(data, output)
-    rows, unreadable = rich_rows_of_master(_read_labelled(spark, data))
+    rows, unreadable = features.rich_rows_of_master(_read_labelled(spark, data))
     set_aside(unreadable, output)
     return _train(rows, FeatureEncoder.fit(RICH, rows), measure, grid, experiment, output)
 
 
+def pair_content_forest(
+    spark: SparkSession,
+    pairs: str,
+    info: str,
+    category: str,
+    location: str,
+    output: str | None = None,
+    train_ratio: float = 0.8,
+    num_trees: int = 10,
+    max_depth: int = 5,
+    max_bins: int = 100,
+    metric: str = "probabilityROC",
+    seed: int = DEFAULT_SEED,
+    partitions: int = 0,
+) -> ForestRun:
+    """Train and test a forest that adds text, image and attribute comparisons to the features of `pair_rich_cv`.
+
+    It reads the master's inputs rather than the master, so that each advert's content is parsed only once.
+    """
+    measure = Metric.binary(metric)
+    grid = ForestGrid([num_trees], [max_depth], [max_bins])
+    experiment = Experiment(train_ratio, seed=seed, partitions=partitions)
+    output = output_folder(pairs, output)
+    rows, unreadable = features.content_rows(read_pairs(spark, pairs), read_catalog(spark, info, category, location))
+    set_aside(unreadable, output)
+    return _train(rows, FeatureEncoder.fit(WITH_CONTENT, rows), measure, grid, experiment, output)
+
+
 def pair_submit(
     spark: SparkSession,
     train_data: str,
@@ -135,11 +166,11 @@ def pair_submit(
     grid = ForestGrid([num_trees], [max_depth], [max_bins])
     experiment = Experiment(train_ratio, seed=seed, partitions=partitions)
     output = output_folder(train_data, output)
-    rows = basic_rows(_read_labelled(spark, train_data))
+    rows = features.basic_rows(_read_labelled(spark, train_data))
     if not submit_data:
         return _train(rows, FeatureEncoder.fit(BASIC, rows), measure, grid, experiment, output), None
 
-    candidates = basic_rows(_read_candidates(spark, submit_data))
+    candidates = features.basic_rows(_read_candidates(spark, submit_data))
     run = _train(rows, FeatureEncoder.fit(BASIC, rows, candidates), measure, grid, experiment, output)
     scored = materialize(run.forest.predict(candidates).select("pair_id", *PAIR_IDS, "probability", "predicted_label"))
     if output:
@@ -158,8 +189,8 @@ def save_pair_model(
     seed: int = DEFAULT_SEED,
 ) -> Forest:
     """Fit a forest with the features of `pair_rich_cv` on all readable pairs, and save it in the folder `model`."""
-    rows, _ = rich_rows_of_master(_read_labelled(spark, data))
-    forest = fit_pair_forest(rows, RICH, grid=ForestGrid([num_trees], [max_depth], [max_bins]), seed=seed)
+    rows, _ = features.rich_rows_of_master(_read_labelled(spark, data))
+    forest = features.fit_pair_forest(rows, RICH, grid=ForestGrid([num_trees], [max_depth], [max_bins]), seed=seed)
     forest.save(model)
     return forest
 
@@ -169,8 +200,8 @@ def score_with_saved_model(spark: SparkSession, data: str, model: str, output: s
 
     Writes `pair_id, match_count, probability` as Parquet to `Scores`, and pairs with unreadable numbers to `Rejected`.
     """
-    rows, unreadable = rich_rows_of_master(_read_candidates(spark, data))
-    scores = score_pairs(Forest.load(spark, model), rows)
+    rows, unreadable = features.rich_rows_of_master(_read_candidates(spark, data))
+    scores = features.score_pairs(Forest.load(spark, model), rows)
     save_table(scores, f"{output}/Scores", max_files=0)
     set_aside(unreadable, output)
     return load_table(spark, f"{output}/Scores", schema=scores.schema)

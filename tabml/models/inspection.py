@@ -41,7 +41,8 @@ def tree_table(spark: SparkSession, forest: Forest) -> DataFrame:
             else:
                 left_values = sorted(slot_values[slot][int(index)] for index in bounds)
         weight = sum(node.impurityStats)
-        rows.append((tree, number, weight, node.impurityStats[1] / weight, slot, threshold, left_values))
+        positive_share = node.impurityStats[1] / weight if weight else None
+        rows.append((tree, number, weight, positive_share, slot, threshold, left_values))
     return small_table(spark, sorted(rows), _NODE_SCHEMA)
 
 

@@ -26,19 +26,16 @@ class Metric:
 
     @classmethod
     def binary(cls, name: str = "areaUnderROC") -> "Metric":
-        """An area under the curve of the predicted labels."""
-        return cls(name, binary_metrics, _look_up(BINARY_METRICS, name))
+        """An area under the curve of the predicted labels, or with `probabilityROC` that of the probabilities."""
+        column = _look_up({**BINARY_METRICS, "probabilityROC": "area"}, name)
+        summarize = binary_metrics if name in BINARY_METRICS else partial(area_under_roc, score="probability")
+        return cls(name, summarize, column)
 
     @classmethod
     def multiclass(cls, name: str = "precision") -> "Metric":
         """Accuracy, or a per-class measure weighted by class size."""
         return cls(name, multiclass_metrics, _look_up(MULTICLASS_METRICS, name))
 
-    @classmethod
-    def ranking(cls) -> "Metric":
-        """The exact ROC area of the predicted probabilities."""
-        return cls("areaUnderROC", lambda rows, by: area_under_roc(rows, "probability", by), "area")
-
     def of(self, predictions: DataFrame) -> float | None:
         """The value over all rows; None where it is undefined."""
         return self.summarize(predictions, by=()).collect()[0][self.column]

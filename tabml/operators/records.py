@@ -16,8 +16,9 @@ IDS_PER_BLOCK = 1 << 14
 MAX_RECORD_BYTES = 256 << 20
 DEFAULT_MAX_LINES = 1000
 
-_QUOTED = r'"[^"]*+"'
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_PLAINLY_QUOTED = r'"[^"]*+"'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 _BLOCK = ["file_name", "block"]
 _RECORD = ["line_id", "file_name", "record", "closed", "is_header", "width"]
 
@@ -86,17 +87,20 @@ def _join_lines(parts: DataFrame, within: str) -> DataFrame:
     return joined.withColumn("closed", (F.col("line_id") == F.col("start")) & (F.col("toggle") % 2 == 0))
 
 
-def flatten_records(records: DataFrame, max_lines: int = DEFAULT_MAX_LINES, joiner: str = "") -> DataFrame:
+def flatten_records(
+    records: DataFrame, max_lines: int = DEFAULT_MAX_LINES, joiner: str = "", keep_quotes: bool = False
+) -> DataFrame:
     """Rewrite assembled records as one line each, and check them. Headers and blank lines give no row.
 
-    Doubled quotes and empty lines are deleted, and the other lines are joined by `joiner`. Returns `line_id, file_name,
-    record, status`, where the status is the first that applies of `unclosed`, `too_long` (more than `max_lines` lines),
-    `bad_quote` (quotes that do not wrap a whole field), `bad_width` and `ok`.
+    Doubled quotes are deleted unless `keep_quotes` is set, and the non-empty lines are joined by `joiner`. Returns
+    `line_id, file_name, record, status`, where the status is the first that applies of `unclosed`, `too_long` (more
+    than `max_lines` lines), `bad_quote` (quotes that do not wrap a whole field), `bad_width` and `ok`.
     """
-    kept = F.array_remove(F.split(F.replace("record", F.lit('""')), "\n"), "")
-    rows = with_columns_once(records.where(~F.col("is_header")), kept=kept).where(F.size("kept") > 0)
-    rows = rows.withColumn("record", F.array_join("kept", joiner))
-    rows = rows.withColumn("outline", F.regexp_replace("record", _QUOTED, '"'))
+    text = F.col("record") if keep_quotes else F.replace("record", F.lit('""'))
+    rows = with_columns_once(records.where("not is_header"), kept=F.array_remove(F.split(text, "\n"), ""))
+    rows = rows.where(F.size("kept") > 0).withColumn("record", F.array_join("kept", joiner))
+    # The record with each quoted field shrunk to one quote, which must then stand alone between commas.
+    rows = rows.withColumn("outline", F.regexp_replace("record", _QUOTED if keep_quotes else _PLAINLY_QUOTED, '"'))
     status = (
         F.when(~F.col("closed"), "unclosed")
         .when(F.size("kept") > max_lines, "too_long")
@@ -107,12 +111,15 @@ def flatten_records(records: DataFrame, max_lines: int = DEFAULT_MAX_LINES, join
     return with_columns_once(rows, status=status).select("line_id", "file_name", "record", "status")
 
 
-def record_fields(record: Column) -> Column:
-    """The unquoted fields of an assembled record, with null for empty ones; null if its quotes break RFC 4180."""
+def record_fields(record: Column, quoted_empty: str | None = None) -> Column:
+    """The unquoted fields of an assembled record; null if its quotes break RFC 4180.
+
+    An empty field gives null, and `""` gives `quoted_empty`.
+    """
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        return F.when(field == '""', quoted_empty).when(field.startswith('"'), inner).when(field != "", field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(matches_whole(record, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(fields, unquote))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.dates import WEEKDAYS, calendar_parts, parse_date_time, weekend_flag
 from tabml.functions.numbers import is_finite, parse_decimal
-from tabml.functions.text import count_of, line_fault, protect_quoted_commas, replace_tokens, split_fields
+from tabml.functions.text import QUOTED_COMMA, count_of, line_fault, protect_quoted_commas, replace_tokens, split_fields
 from tabml.models.encoding import FeatureEncoder, SlotLayout
 from tabml.operators.histograms import with_frequency_rank
 from tabml.operators.layout import spread, with_columns_once
@@ -129,12 +129,17 @@ def latest_versions(reports: DataFrame) -> DataFrame:
 
 
 def report_features(reports: DataFrame) -> DataFrame:
-    """Add the columns of `LAYOUT` to reports from the live feed, and a `status`: `bad_date`, `bad_number` or `ok`."""
+    """For each `report` of the live feed, the columns of `LAYOUT` as a raw line would give them, and a `status`.
+
+    The status is `bad_date`, `bad_number` or `ok`.
+    """
     x, y = F.col("x"), F.col("y")
-    parsed, derived = _features(F.col("dates"), F.col("pd_district"), F.col("day_of_week"), x, y)
+    district, weekday = (F.replace(name, F.lit(","), F.lit(QUOTED_COMMA)) for name in ("pd_district", "day_of_week"))
+    parsed, derived = _features(F.col("dates"), district, weekday, x, y)
     has_place = is_finite(x) & is_finite(y)
     status = F.when(F.col("moment").isNull(), "bad_date").when(~has_place, "bad_number").otherwise("ok")
-    return with_columns_once(reports, **parsed).withColumns({**derived, "status": status}).drop("moment")
+    columns = {**derived, "status": status, "report": F.struct(*reports.columns)}
+    return with_columns_once(reports, **parsed).withColumns(columns).select("report", *LAYOUT.columns, "status")
 
 
 def field_count_profile(lines: DataFrame) -> DataFrame:

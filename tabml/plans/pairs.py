@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tabml.functions.numbers import parse_decimal
 from tabml.operators.joins import SIDES, attach_sides, fits_broadcast, join_lookup
+from tabml.operators.metrics import binary_metrics
 from tabml.schemas import ADS, CANDIDATES, PAIRS, Schema
 from tabml.sources.scratch import materialize
+from tabml.sources.tables import small_table
 
 PAIR_IDS = ("item_id_1", "item_id_2")
 ATTRIBUTES = ("category", "location", "region", "parent_category")
@@ -166,10 +168,14 @@ def duplicate_rate_by_segment(master: DataFrame) -> DataFrame:
     return _with_duplicate_rate(counts).select(*segment, "pair_count", "duplicate_count", "duplicate_rate", "ad_count")
 
 
-def match_rule_predictions(master: DataFrame) -> DataFrame:
-    """`rule_name, prediction, label` for the baselines that call a pair a duplicate when one attribute matches."""
+def match_rule_metrics(master: DataFrame) -> DataFrame:
+    """`binary_metrics` by `rule_name` for the four baselines that call a pair a duplicate if one attribute matches."""
     rules = ", ".join(f"'{name}', int({name}_id_1 = {name}_id_2)" for name in ATTRIBUTES)
-    return master.selectExpr(f"stack({len(ATTRIBUTES)}, {rules}) as (rule_name, prediction)", "is_duplicate as label")
+    predictions = master.selectExpr(f"stack({len(ATTRIBUTES)}, {rules})", "is_duplicate")
+    # These rows count for nothing, but give each rule its result row when there are no pairs.
+    blanks = [(name, None, None) for name in ATTRIBUTES]
+    every_rule = small_table(master.sparkSession, blanks, "rule_name string, prediction int, label int")
+    return binary_metrics(every_rule.union(predictions), by=["rule_name"])
 
 
 def price_closeness(pairs: DataFrame, ads: DataFrame) -> DataFrame:

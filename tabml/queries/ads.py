@@ -1,12 +1,15 @@
 """Queries on adverts and their raw exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabml.jobs.ad_export import clean_ad_export, import_ad_export, upsert_ads
 from tabml.operators.layout import spread
+from tabml.operators.ordering import with_row_ids
 from tabml.operators.sketches import bin_boundaries
 from tabml.plans.pair_features import NUMBER_DEFAULTS, with_numbers
 from tabml.sources.inference import read_csv_inferred
+from tabml.sources.lines import read_lines
 from tabml.sources.scratch import new_folder
 from tabml.sources.tables import open_table, save_table, table_path
 
@@ -16,6 +19,16 @@ def job_clean_ad_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ad_export(spark, table_path(data_dir, "ad_export_lines"), new_folder(spark, "clean-export"))
 
 
+def read_cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain line reader finds in the text files that cleaning writes: the records, numbered in file order."""
+    folder = new_folder(spark, "clean-export")
+    clean_ad_export(spark, table_path(data_dir, "ad_export_lines"), folder)
+    lines = read_lines(spark, folder)
+    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    records = lines.join(headers, "line_id", "left_anti").select("line_id", F.col("line").alias("record"))
+    return with_row_ids(records, ["line_id"]).select("row_id", "record")
+
+
 def read_ad_export_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's well-formed records as typed adverts, with their quotes and line breaks."""
     return import_ad_export(spark, table_path(data_dir, "ad_export_lines"), new_folder(spark, "imported-ads"))

@@ -7,11 +7,9 @@ from tabml.jobs import pair_models
 from tabml.jobs.export_to_model import export_to_model
 from tabml.jobs.forest_outputs import write_forest_description
 from tabml.models import inspection
-from tabml.models.encoding import FeatureEncoder
-from tabml.models.forest import Forest, ForestRun, train_and_test_forest
-from tabml.models.tuning import Metric
+from tabml.models.forest import Forest, ForestRun
 from tabml.plans import pair_features
-from tabml.plans.pair_features import BASIC, NUMBER_DEFAULTS, RICH, WITH_CONTENT
+from tabml.plans.pair_features import BASIC, NUMBER_DEFAULTS, RICH
 from tabml.plans.pairs import PAIR_IDS
 from tabml.queries.pairs import CATALOG_TABLES, narrow_master, open_catalog
 from tabml.queries.results import forest_search_table, number, score_of_split
@@ -74,8 +72,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_forest_with_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities from a forest that also compares texts, images and attributes, with each split's exact ROC area."""
-    rows, _ = pair_features.content_rows(open_table(spark, data_dir, "ad_pairs"), open_catalog(spark, data_dir))
-    run = train_and_test_forest(rows, FeatureEncoder.fit(WITH_CONTENT, rows), PAIR_IDS, Metric.ranking())
+    inputs = (table_path(data_dir, name) for name in ("ad_pairs", *CATALOG_TABLES))
+    run = pair_models.pair_content_forest(spark, *inputs, output="")
     return run.predictions.select(*PAIR_IDS, "label", "split", "probability", score_of_split(run.scores, "area"))
 
 

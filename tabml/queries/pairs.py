@@ -13,7 +13,6 @@ from tabml.operators import curves
 from tabml.operators.histograms import count_values_by_table
 from tabml.operators.joins import SIDES
 from tabml.operators.layout import concurrently, spread
-from tabml.operators.metrics import binary_metrics
 from tabml.operators.sketches import digest, distinct_estimates
 from tabml.operators.vocabulary import Vocabulary
 from tabml.plans import duplicate_groups, pair_content, pairs
@@ -203,4 +202,4 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hard_prediction_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both areas of each match flag, taken as a yes-or-no duplicate classifier."""
-    return binary_metrics(pairs.match_rule_predictions(narrow_master(spark, data_dir)), by=["rule_name"])
+    return pairs.match_rule_metrics(narrow_master(spark, data_dir))

@@ -1,7 +1,5 @@
 """Raw text files as a table of numbered lines, and back."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +11,16 @@ from tabml.sources.tables import is_parquet
 LINES_PER_PART = 1_000_000
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read text files as `line_id, file_name, line`. A `.parquet` path is a table that already has that form.
 
-    Lines are numbered from 0 through the files in name order, however Spark splits them. The scan is stored once, as
-    positions within a split are only fixed for one scan; after that only the splits, not the lines, are shuffled.
+    Lines end at `line_end`, by default at any line break, and are numbered from 0 through the files in name order. The
+    scan is stored, as a line's position in its split holds for one scan only. Splits are sorted; lines need not be.
     """
     if is_parquet(path):
         return spark.read.schema(ddl(LINES)).parquet(path)
     scanned = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
@@ -53,7 +51,7 @@ def write_lines(headers: DataFrame, body: DataFrame, path: str, lines_per_part:
     A long file is cut into parts that separate tasks write. Each part begins with the file's header, so that it is a
     valid CSV file by itself.
     """
-    if math.ceil(body.count() / lines_per_part) > 1:
+    if body.count() > lines_per_part:
         numbered = with_row_ids(body.select(*LINES), ["file_name", "line_id"])
         body = numbered.withColumn("part", F.floor(F.col("row_id") / lines_per_part))
         parts = body.select("file_name", "part").distinct()

@@ -1,13 +1,11 @@
 """Tables in any of Spark's file formats, with options that bring every value back unchanged."""
 
-import re
 import uuid
 from collections.abc import Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,21 +87,3 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def is_parquet(path: str) -> bool:
     """Jobs take a path that ends in `.parquet` for Parquet, and any other for text."""
     return path.rstrip("/").endswith(".parquet")
-
-
-def read_input(spark: SparkSession, path: str, types: Schema, multi_line: bool = True) -> DataFrame:
-    """Read a job's input table: CSV files with a header, or Parquet.
-
-    Headers such as `itemID_1` become `item_id_1`, and columns listed in `types` get that type, with null for text that
-    does not fit it. Spark can split a large CSV file between tasks only if `multi_line` is off.
-    """
-    if is_parquet(path):
-        table = spark.read.parquet(path)
-    else:
-        options = {"multiLine": multi_line, "recursiveFileLookup": True, "enforceSchema": False}
-        table = load_table(spark, path, "csv", **options)
-        if table.columns and table.columns[-1].endswith("\r"):
-            table = load_table(spark, path, "csv", lineSep="\r\n", **options)
-    table = table.toDF(*(re.sub("(?<=[a-z])(?=[A-Z])", "_", name).lower() for name in table.columns))
-    mistyped = [name for name, found in table.dtypes if types.get(name, found) != found]
-    return table.withColumns({name: F.col(name).try_cast(types[name]) for name in mistyped})

@@ -17,6 +17,7 @@ from tabml.sources.sharded import ShardedTable, shard_by_id
 from tabml.streaming.common import append_batch, read_appended, start
 
 _RECORDS: Schema = {"line_id": "bigint", "file_name": "string", "record": "string"}
+_EXTENTS: Schema = {"file_name": "string", "first_id": "bigint", "last_id": "bigint", "batch": "bigint"}
 
 
 def record_table(spark: SparkSession, output: str) -> ShardedTable:
@@ -39,8 +40,10 @@ def stream_clean(
     def store(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             append_batch(batch, f"{output}/lines", batch_id)
-            restarts = materialize(_restarts(batch, good.read()))
-            redone = _from_restart(read_appended(spark, f"{output}/lines", LINES), restarts)
+            append_batch(_extents(batch), f"{output}/extents", batch_id)
+            extents = read_appended(spark, f"{output}/extents", _EXTENTS)
+            restarts = materialize(_restarts(extents.where(F.col("batch") == batch_id), good.read()))
+            redone = _from_restart(_lines_near(restarts, extents, f"{output}/lines"), restarts)
             # A file's first line is taken for its header, so a file that is resumed gets an empty line in front.
             lead_ins = restarts.where("restart is not null").selectExpr("restart - 1", "file_name", "''")
             assembled = assemble_records(redone.union(lead_ins)).withColumn("width", F.lit(len(ADS)))
@@ -52,14 +55,24 @@ def stream_clean(
     return start(lines.writeStream.foreachBatch(store), output, interval)
 
 
-def _restarts(batch: DataFrame, records: DataFrame) -> DataFrame:
-    """For each file in the batch, the `restart` line; null to begin at the top."""
-    files = materialize(batch.groupBy("file_name").agg(F.min("line_id").alias("first_new")))
-    earlier = join_lookup(records.select("file_name", "line_id"), files, ["file_name"]).where("line_id < first_new")
-    starts = earlier.select("file_name", "line_id").union(files.select("file_name", F.lit(None)))
+def _extents(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
+
+
+def _restarts(arrived: DataFrame, records: DataFrame) -> DataFrame:
+    """For each file in the extents that have just `arrived`, the `restart` line; null to begin at the top."""
+    earlier = join_lookup(records.select("file_name", "line_id"), arrived, ["file_name"]).where("line_id < first_id")
+    starts = earlier.select("file_name", "line_id").union(arrived.select("file_name", F.lit(None)))
     return starts.groupBy("file_name").agg(F.max("line_id").alias("restart"))
 
 
+def _lines_near(restarts: DataFrame, extents: DataFrame, folder: str) -> DataFrame:
+    """The kept lines of only those batches that reach a restart, so that the work does not grow with the history."""
+    needed = _from_restart(extents.withColumnRenamed("last_id", "line_id"), restarts).agg(F.collect_set("batch"))
+    kept = read_appended(restarts.sparkSession, folder, {**LINES, "batch": "bigint"})
+    return kept.where(F.col("batch").isin(needed.first()[0])).drop("batch")
+
+
 def _from_restart(rows: DataFrame, restarts: DataFrame, wanted: bool = True) -> DataFrame:
     """The rows of restarted files from their restart on, or with `wanted` off all the others."""
     marked = join_lookup(rows, restarts.withColumn("restarted", F.lit(True)), ["file_name"], "left")

@@ -75,7 +75,7 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_appended(spark: SparkSession, table: str, schema: Schema) -> DataFrame:
-    """The rows of all batches written so far."""
+    """The rows of all batches written so far, with their `batch` number if `schema` asks for it."""
     if not exists(spark, table):
         return empty_table(spark, schema)
     return spark.read.schema(ddl(schema)).parquet(table).select(*schema)

@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tabml.schemas import TABLES
 from tabml.session import build_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_odd_tables, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,14 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in TABLES.items():
+        write_rows([], schema, folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

@@ -38,3 +38,8 @@ def test_a_report_is_printed(spark, tmp_path, capsys):
 def test_a_stream_is_awaited(spark, odd_dir, tmp_path):
     cli.main(["stream-incident-latest", "--data", table_path(odd_dir, "incident_reports"), "--output", str(tmp_path)])
     assert part_files(tmp_path / "table") and not spark.streams.active
+
+
+def test_any_query_can_be_saved(spark, odd_dir, tmp_path):
+    cli.main(["query", "--name", "pairs.pair_join_funnel", "--data-dir", odd_dir, "--output", f"{tmp_path}/funnel"])
+    assert spark.read.parquet(f"{tmp_path}/funnel").count() == 7

@@ -135,7 +135,8 @@ def test_reports_go_beside_the_data_unless_turned_off(spark, masters):
 
 
 def test_pairs_with_unreadable_numbers_are_set_aside(spark, odd_dir, masters, tmp_path, as_if_large):
-    run = jobs.pair_rich_cv(spark, str(masters[0]), str(tmp_path), folds=2, max_depth=[2, 3], max_bins=[4])
+    settings = {"folds": 2, "max_depth": [2, 3], "max_bins": [4], "metric": "probabilityROC"}
+    run = jobs.pair_rich_cv(spark, str(masters[0]), str(tmp_path), **settings)
     rejected = spark.read.parquet(f"{tmp_path}/Rejected").count()
     assert run.predictions.count() == run_sql(pairs_sql.RICH_PAIR_FEATURES, odd_dir).num_rows
     assert rejected and run.predictions.count() + rejected == run_sql(pairs_sql.PAIR_MASTER, odd_dir).num_rows

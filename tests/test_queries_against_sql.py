@@ -7,6 +7,7 @@ from tests.helpers import assert_same_rows, run_sql
 
 SQL_OF = {
     ads.job_clean_ad_export: ads_sql.CLEANED_RECORDS,
+    ads.read_cleaned_export: ads_sql.NUMBERED_GOOD_RECORDS,
     ads.read_ad_export_lossless: ads_sql.EXPORTED_ADS,
     ads.ad_info_upsert: ads_sql.MERGED_ADS,
     ads.infer_csv_schema: ads_sql.INFERRED_COLUMNS,
@@ -76,3 +77,8 @@ def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_dir, as_if_large,
     expected = run_sql(SQL_OF[query], odd_dir)
     assert expected.num_rows
     assert_same_rows(query(spark, odd_dir), expected)
+
+
+@every_query
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_same_rows(query(spark, empty_dir), run_sql(SQL_OF[query], empty_dir))

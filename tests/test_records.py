@@ -70,7 +70,8 @@ def test_flattening_checks_each_record(spark):
     records = assemble_records(line_table(spark, "\n".join(["id,t,p", "", '""', *cases]).split("\n")))
     found = flatten_records(records, max_lines=3).orderBy("line_id").select("record", "status").collect()
     assert found == list(cases.values())
-    assert flatten_records(records, joiner=" ").orderBy("line_id").first().record == '1,"a b",5'
+    gentle = flatten_records(records, joiner=" ", keep_quotes=True).orderBy("line_id").select("record", "status")
+    assert gentle.take(3) == [('""', "bad_width"), ('1,"a b",5', "ok"), ('2,"say ""hi"", ok",7', "ok")]
 
 
 def test_fields_equal_those_of_the_csv_module(spark):

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tabml.schemas import LINES, PAIRS, ddl
 from tabml.sources import reports, scratch
 from tabml.sources.inference import read_csv_inferred
+from tabml.sources.inputs import MAX_UNSPLIT_SETTING, read_input
 from tabml.sources.lines import first_line, read_lines, write_lines
-from tabml.sources.tables import load_table, open_table, read_input, save_table, small_table
+from tabml.sources.tables import load_table, open_table, save_table, small_table
 from tests.helpers import assert_same_rows, only_file, part_files, rows_of, write_text
 from tests.odd_tables import odd_text
 
@@ -52,6 +53,25 @@ def test_inputs_may_have_camel_case_headers(spark, tmp_path, line_end, multi_lin
     assert rows_of(pairs) == [(1, 5000000000, 1, 3), (2, 3, 0, None)]
 
 
+def test_a_large_multi_line_file_is_read_by_many_tasks_with_the_same_result(spark, tmp_path, configure, as_if_large):
+    rng = random.Random(2)
+    rows = [(odd_text(rng), number, odd_text(rng)) for number in range(40_000)]
+    table = small_table(spark, rows, "first string, number bigint, last string")
+    save_table(table, str(tmp_path), "csv", max_files=1)
+    configure(MAX_UNSPLIT_SETTING, 100_000)
+    configure("spark.sql.files.maxPartitionBytes", 100_000)
+    found = read_input(spark, str(tmp_path), {"number": "bigint"})
+    assert found.select(F.spark_partition_id()).distinct().count() > 2
+    assert_same_rows(found, table)
+
+
+@pytest.mark.parametrize("max_unsplit", [1, 1000])
+def test_a_malformed_input_fails_the_job(spark, tmp_path, configure, max_unsplit):
+    configure(MAX_UNSPLIT_SETTING, max_unsplit)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_input(spark, write_text(tmp_path / "short.csv", ["a,b", "1,2", "3"]), {}).collect()
+
+
 def test_types_are_inferred_from_every_row(spark, tmp_path):
     usual = ["1,1,1,1,1,,1"] * 3000
     odd = ["-2147483648,2147483648,9223372036854775808,1.5E3, 1,null,NaN", 'null,"",,null,,"",']
