@@ -14,6 +14,8 @@ PLAIN_DECIMAL = rf"{INTEGER}(?:\.[0-9]++)?+"
 # What some CSV writers put in place of a missing value.
 MISSING_TEXT = "null"
 
+_VERY_LARGE = 1e300
+
 
 def parse_decimal(text: Column) -> Column:
     """The value of a plain decimal as a double; null for any other text."""
@@ -25,9 +27,9 @@ def parse_integer(text: Column) -> Column:
     return F.when(matches_whole(text, INTEGER), text.try_cast("bigint"))
 
 
-def is_decimal_list(text: Column) -> Column:
-    """Whether the text is nothing but plain decimals with a comma between each two."""
-    return matches_whole(text, f"{PLAIN_DECIMAL}(?:,{PLAIN_DECIMAL})*+")
+def is_decimal_list(text: Column, length: int) -> Column:
+    """Whether the text is exactly `length` plain decimals with a comma between each two."""
+    return matches_whole(text, f"{PLAIN_DECIMAL}(?:,{PLAIN_DECIMAL}){{{length - 1}}}+")
 
 
 def parse_decimal_list(text: Column) -> Column:
@@ -59,3 +61,8 @@ def log10_or_zero(number: Column) -> Column:
 def is_finite(number: Column) -> Column:
     """False for null, NaN and the infinities."""
     return number.isNotNull() & (F.abs(number) < float("inf"))
+
+
+def made_finite(number: Column) -> Column:
+    """A number that `pyspark.ml` can train on: infinities and NaN become very large numbers, and -0.0 becomes 0.0."""
+    return F.greatest(F.lit(-_VERY_LARGE), F.least(F.lit(_VERY_LARGE), number)) + 0.0

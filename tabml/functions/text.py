@@ -45,8 +45,8 @@ def protect_quoted_commas(line: Column) -> Column:
 
 
 def drop_trailing_commas(line: Column) -> Column:
-    """The line without its trailing empty fields."""
-    return F.rtrim(line, F.lit(","))
+    """The line without its trailing empty fields. Trimming walks the whole line, so it is done only where needed."""
+    return F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:

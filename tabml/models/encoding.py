@@ -55,7 +55,7 @@ class FeatureEncoder:
         layout = {"indexed": dict(self.layout.indexed), "numeric": list(self.layout.numeric)}
         write_note(self.vocabulary.table.sparkSession, f"{path}/layout.json", layout)
 
-    def transform(self, rows: DataFrame, nominal: Collection[str] = ()) -> DataFrame:
-        """Add the index columns and `features`. A null or unseen value ranks after every known one."""
+    def transform(self, rows: DataFrame, nominal: Collection[str] = (), finite: bool = False) -> DataFrame:
+        """Add the index columns and, by `SlotAssembler`, `features`. Null and unseen values rank after known ones."""
         indexed = self.vocabulary.encode(rows, self.layout.indexed, unseen="last")
-        return SlotAssembler(self.layout.slots, nominalCols=list(nominal)).transform(indexed)
+        return SlotAssembler(self.layout.slots, nominalCols=list(nominal), finite=finite).transform(indexed)

@@ -23,7 +23,6 @@ from tabml.sources.filesystem import read_note, write_note
 from tabml.sources.scratch import materialize
 
 _ROWS_PER_TASK = {"min_rows": 5_000, "max_rows": 500_000}
-_LARGEST_FEATURE = 1e300
 # In deeper trees it pays to remember each row's node instead of walking down from the root at every level.
 _SHALLOW_DEPTH = 5
 
@@ -69,7 +68,8 @@ class Forest:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_label`, and for labels 0 and 1 also the `probability` of 1."""
-        return _decode(self.encoder, self.pipeline.transform(_encode(self.encoder, rows)), rows.columns)
+        scored = self.pipeline.transform(self.encoder.transform(rows, finite=True))
+        return _decode(self.encoder, scored, rows.columns)
 
     def save(self, path: str) -> None:
         """Store the forest with its vocabularies under `path`."""
@@ -144,7 +144,7 @@ class _Training:
     def __init__(self, rows: DataFrame, encoder: FeatureEncoder, key: Sequence[str], experiment: Experiment) -> None:
         self.encoder, self.seed, self.holdouts = encoder, experiment.seed, experiment.holdouts(key)
         self.sizing = TaskSizing.of(rows, **_ROWS_PER_TASK, partitions=experiment.partitions)
-        encoded = _encode(encoder, self.sizing.arrange(rows, key))
+        encoded = encoder.transform(self.sizing.arrange(rows, key), finite=True)
         if _has_text_labels(encoder):
             encoded = encoder.vocabulary.encode(encoded, {"label": "class_number"})
         else:
@@ -177,15 +177,6 @@ def _has_text_labels(encoder: FeatureEncoder) -> bool:
     return "label" in encoder.vocabulary.sizes
 
 
-def _encode(encoder: FeatureEncoder, rows: DataFrame) -> DataFrame:
-    """Encode rows without the two numbers that `pyspark.ml` fails on: -0.0, and infinity from overlong decimals."""
-    finite = {
-        name: F.expr(f"greatest(-{_LARGEST_FEATURE}, least({_LARGEST_FEATURE}, `{name}`)) + 0D")
-        for name in encoder.layout.numeric
-    }
-    return encoder.transform(rows.withColumns(finite))
-
-
 def _decode(encoder: FeatureEncoder, scored: DataFrame, keep: Sequence[str]) -> DataFrame:
     if _has_text_labels(encoder):
         decoded = encoder.vocabulary.decode(scored, "label", "prediction", "predicted_label")

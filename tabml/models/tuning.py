@@ -101,7 +101,12 @@ class TaskSizing:
             return cls(partitions, partitions)
         count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
         fewest = max(1, math.ceil(count / max_rows))
-        return cls(fewest, max(fewest, min(cores, count // min_rows)))
+        full_waves = math.ceil(fewest / cores) * cores
+        return cls(fewest, max(fewest, min(full_waves, count // min_rows)))
+
+    def sharing(self, cores: int, fits: int) -> int:
+        """The tasks of each of several fits. A table that fills the cluster by itself keeps its arrangement."""
+        return self.most if self.most > cores else min(self.most, max(self.fewest, math.ceil(cores / fits)))
 
     def arrange(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Deal rows evenly to the tasks, copies too, and fix their order so that a seed gives the same model again."""
@@ -142,7 +147,7 @@ def select_model(
         raise ValueError("give one combination of settings, or several and a way to validate them")
     spark = train.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    tasks = min(sizing.most, max(sizing.fewest, math.ceil(cores / (len(candidates) * len(holdouts)))))
+    tasks = sizing.sharing(cores, fits=len(candidates) * len(holdouts))
     shared = train.coalesce(tasks)
 
     def validate(candidate: Estimator, held_out: Column) -> float | None:

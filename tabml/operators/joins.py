@@ -5,7 +5,6 @@ shuffled with salt: the rows of each hot key are cut into pieces, and its lookup
 type `how` is inner, left, left_semi or left_anti.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +29,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     """Join `rows` to a lookup on the `key` columns, which both have."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how, hot_keys(rows, F.xxhash64(*key)))
+    other_ids = [name for name, kind in rows.dtypes if kind == "bigint" and name not in key]
+    return _salted_join(rows, lookup, list(key), how, _hot_keys(rows, F.xxhash64(*key)), other_ids[:1])
 
 
 def attach_sides(
@@ -41,30 +41,34 @@ def attach_sides(
     Both sides use the same salts, so that Spark can shuffle the lookup once. If the lookup was derived row by row from
     a stored `source` table, that table's size decides on broadcasting, as Spark can only guess at the derived one's.
     """
+    keys = [f"{key}_{side}" for side in SIDES]
     is_small = fits_broadcast(lookup if source is None else source)
-    hot = {} if is_small else hot_keys(pairs, F.explode(F.array(*(F.xxhash64(f"{key}_{side}") for side in SIDES))))
-    for side in SIDES:
-        suffixed, on = lookup.toDF(*(f"{name}_{side}" for name in lookup.columns)), [f"{key}_{side}"]
-        pairs = pairs.join(F.broadcast(suffixed), on, how) if is_small else salted_join(pairs, suffixed, on, how, hot)
+    hot = {} if is_small else _hot_keys(pairs, F.explode(F.array(*map(F.xxhash64, keys))))
+    for side, side_key in zip(SIDES, keys):
+        suffixed = lookup.toDF(*(f"{name}_{side}" for name in lookup.columns))
+        if is_small:
+            pairs = pairs.join(F.broadcast(suffixed), side_key, how)
+        else:
+            pairs = _salted_join(pairs, suffixed, [side_key], how, hot, keys)
     return pairs
 
 
-def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """For the `xxhash64` of each very common key, the number of pieces to cut its rows into. Takes one pass."""
     pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
     common = top_values(rows.select(key_hash.alias("key")), "key", _HOT_KEYS, max_error=0.001).collect()
-    shares = {key: min(count, math.floor(pieces * count / total)) for key, count, total in common}
+    shares = {key: min(count, pieces * count // total) for key, count, total in common}
     return {key: share for key, share in shares.items() if share > 1}
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hot: Mapping[int, int]) -> DataFrame:
-    """A shuffle join that spreads the keys found by `hot_keys`."""
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str, hot: Mapping[int, int], vary_by: Sequence[str]
+) -> DataFrame:
     if not hot:
-        return rows.join(lookup, list(key), how)
+        return rows.join(lookup, key, how)
     by_hash = F.expr(f"map({', '.join(f'{key_hash}L, {count}' for key_hash, count in hot.items())})")
     pieces = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*key)), F.lit(1))
     # The partition number separates identical rows. Unlike a random number, it is the same when a task is retried.
-    numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), pieces)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *vary_by), pieces)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return rows.withColumn("salt", salt).join(copies, [*key, "salt"], how).drop("salt")

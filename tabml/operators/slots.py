@@ -11,6 +11,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.functions.numbers import made_finite
 from tabml.functions.vectors import slot_metadata
 from tabml.sources.tables import small_table
 
@@ -25,6 +26,7 @@ class SlotAssembler(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadab
     """
 
     nominalCols = Param(Params._dummy(), "nominalCols", "slots to declare nominal", TypeConverters.toListString)
+    finite = Param(Params._dummy(), "finite", "pass every slot through `made_finite`", TypeConverters.toBoolean)
     strict = Param(
         Params._dummy(), "strict", "fail on a missing column instead of passing the table on", TypeConverters.toBoolean
     )
@@ -34,16 +36,20 @@ class SlotAssembler(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadab
         inputCols: Sequence[str] = (),
         outputCol: str = "features",
         nominalCols: Sequence[str] = (),
+        finite: bool = False,
         strict: bool = True,
     ) -> None:
         super().__init__()
-        self._set(inputCols=list(inputCols), outputCol=outputCol, nominalCols=list(nominalCols), strict=strict)
+        self._set(inputCols=list(inputCols), outputCol=outputCol, nominalCols=list(nominalCols))
+        self._set(finite=finite, strict=strict)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         slots, output = self.getInputCols(), self.getOutputCol()
         if not self.getOrDefault(self.strict) and not set(slots) <= set(dataset.columns):
             return dataset
         values = F.expr(f"array({', '.join(f'cast(`{slot}` as double)' for slot in slots)})")
+        if self.getOrDefault(self.finite):
+            values = F.transform(values, made_finite)
         metadata = slot_metadata(slots, self.getOrDefault(self.nominalCols))
         return dataset.select("*", array_to_vector(values).alias(output, metadata=metadata))
 

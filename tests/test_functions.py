@@ -66,8 +66,8 @@ def test_integers_fit_64_bits(spark):
 
 
 def test_decimal_lists(spark):
-    cases = {"1,2.5,-3": True, "1": True, "1,,2": False, ",1": False, "1,?": False, "1.2.3": False, "": False}
-    check(spark, numbers.is_decimal_list, cases)
+    refused = ["1,2", "1,2,3,4", "1,,2", ",1,2", "1,2,?", "1,2,1.2.3", ""]
+    check(spark, lambda value: numbers.is_decimal_list(value, 3), {"1,2.5,-3": True, **dict.fromkeys(refused, False)})
     long_decimal = "0." + "3" * 2000
     check(spark, numbers.parse_decimal_list, {"1,2.5": [1.0, 2.5], "1,007,2": [1.0, 7.0, 2.0], long_decimal: [1 / 3]})
     assert [math.copysign(1, zero) for zero in evaluate(spark, numbers.parse_decimal_list, ["-0,-0.0"])[0]] == [1, 1]
