@@ -1,6 +1,6 @@
 """Lookups that stay balanced when one key holds a large share of the rows.
 
-A lookup is a table with few rows per key. One within the broadcast threshold is broadcast. Otherwise both sides are
+A lookup is a table with few rows per key. One that `fits_broadcast` is broadcast. Otherwise both sides are
 shuffled with salt: the rows of each hot key are cut into pieces, and its lookup row is copied to each piece. The join
 type `how` is inner, left, left_semi or left_anti.
 """
@@ -18,11 +18,24 @@ SIDES = (1, 2)
 # Every key beyond these holds under 1% of the rows, and adaptive execution splits what skew is left.
 _HOT_KEYS = 100
 _PIECES_PER_PARTITION = 64
+_UNPACKED_FACTOR = 8
+_TOO_SMALL_TO_MEASURE = 8 << 10
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a table is within `spark.sql.autoBroadcastJoinThreshold` and stays small when unpacked.
+
+    Repeated texts can shrink a thousandfold in Parquet, so their true size is measured.
+    """
+    threshold, stored = _threshold(lookup), estimated_bytes(lookup)
+    texts = [F.sum(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
+    if texts and _TOO_SMALL_TO_MEASURE < stored <= threshold:
+        return sum(size or 0 for size in lookup.agg(*texts).collect()[0]) <= _UNPACKED_FACTOR * threshold
+    return stored <= threshold
+
+
+def _threshold(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,6 +77,9 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, key: list[str], how: str, hot: Mapping[int, int], vary_by: Sequence[str]
 ) -> DataFrame:
+    if estimated_bytes(lookup) <= _threshold(lookup):
+        # Going by the stored size alone, Spark would broadcast it after all.
+        rows = rows.hint("merge")
     if not hot:
         return rows.join(lookup, key, how)
     by_hash = F.expr(f"map({', '.join(f'{key_hash}L, {count}' for key_hash, count in hot.items())})")

@@ -40,7 +40,8 @@ def assemble_records(
 
     earlier = Window.partitionBy("start").orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     piece = F.floor(F.sum(F.octet_length("record")).over(earlier) / max_record_bytes)
-    stitched = _join_lines(fragments.where(~F.col("closed")).withColumn("piece", piece), "piece")
+    stitched = _join_lines(fragments.where("not closed").withColumn("piece", piece), "piece")
+    stitched = stitched.withColumn("is_header", F.lit(False))
     return fragments.where("closed").select(*_RECORD).unionByName(stitched.select(*_RECORD))
 
 

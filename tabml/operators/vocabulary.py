@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabml.operators.histograms import count_values
 from tabml.operators.joins import join_lookup
 from tabml.operators.ordering import with_row_ids
-from tabml.sources.tables import save_table
+from tabml.sources.tables import load_table, save_table
 
 # Searching a list this short, commonest value first, is quicker than a hash join.
 SHORT_LIST = 256
@@ -53,12 +53,13 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """Read a saved vocabulary."""
-        table = spark.read.schema(_SCHEMA).parquet(path)
+        table = load_table(spark, path, schema=_SCHEMA)
         return cls(table, dict(table.groupBy("column_name").count().collect()))
 
-    def save(self, path: str) -> None:
-        """Store the vocabulary as a Parquet table."""
+    def save(self, path: str) -> "Vocabulary":
+        """Store the vocabulary as a Parquet table for `load`, and return that copy."""
         save_table(self.table, path, max_files=0)
+        return Vocabulary(load_table(self.table.sparkSession, path, schema=self.table.schema), self.sizes)
 
     @cached_property
     def lists(self) -> dict[str, list[str]]:

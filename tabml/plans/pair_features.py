@@ -1,7 +1,5 @@
 """The duplicate classifier's three feature sets."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +64,7 @@ def _readable_rows(joined: DataFrame, layout: SlotLayout) -> tuple[DataFrame, Da
 
 def rich_rows(pairs: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     """Like `basic_rows` for `RICH`. The second table has the pairs that are left out for an unreadable number."""
-    return _readable_rows(join_catalog(spread(pairs), replace(catalog, ads=with_numbers(catalog.ads))), RICH)
+    return _readable_rows(join_catalog(spread(pairs), catalog.narrowed(*NUMBER_DEFAULTS), prepare=with_numbers), RICH)
 
 
 def rich_rows_of_master(master: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,10 +74,14 @@ def rich_rows_of_master(master: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def content_rows(pairs: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     """Like `rich_rows` for `WITH_CONTENT`."""
-    ads = with_numbers(spread(catalog.ads))
-    for comparison in COMPARISONS:
-        ads = comparison.prepare(ads)
-    joined = join_catalog(spread(pairs), replace(catalog, ads=ads))
+
+    def prepare(ads: DataFrame) -> DataFrame:
+        ads = with_numbers(spread(ads))
+        for comparison in COMPARISONS:
+            ads = comparison.prepare(ads)
+        return ads
+
+    joined = join_catalog(spread(pairs), catalog, prepare=prepare)
     for comparison in COMPARISONS:
         joined = comparison.compare(joined)
     return _readable_rows(joined.fillna(UNKNOWN_MEASURE, _MEASURES), WITH_CONTENT)

@@ -1,5 +1,6 @@
 """Pairs of adverts, joined to what is known about both sides."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -55,12 +56,18 @@ class Catalog:
         return replace(self, ads=materialize(self.ads.join(wanted, "item_id", "left_semi")))
 
 
-def join_catalog(pairs: DataFrame, catalog: Catalog, ad_join: str = "inner", lookup_join: str = "inner") -> DataFrame:
+def join_catalog(
+    pairs: DataFrame,
+    catalog: Catalog,
+    ad_join: str = "inner",
+    lookup_join: str = "inner",
+    prepare: Callable[[DataFrame], DataFrame] = lambda ads: ads,
+) -> DataFrame:
     """Add each side's advert, region and parent category. An inner join drops pairs with a null or unknown key.
 
-    Regions and parents are looked up once per advert, before the adverts meet the far more numerous pairs.
+    `prepare` and the two lookups work once per advert, before the adverts meet the far more numerous pairs.
     """
-    ads = catalog.ads.withColumn("i_item_id", F.col("item_id"))
+    ads = prepare(catalog.ads).withColumn("i_item_id", F.col("item_id"))
     ads = join_lookup(ads, catalog.locations, ["location_id"], lookup_join)
     ads = join_lookup(ads, catalog.categories, ["category_id"], lookup_join)
     return attach_sides(pairs, ads, "item_id", ad_join, source=catalog.ads)

@@ -106,9 +106,9 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_and_decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each readable line's class number, and the label that the number alone leads back to."""
+    """Each readable line's class number, and the label that this number has in the saved list of labels."""
     labels = scratch.materialize(_parsed_lines(spark, data_dir).where("status = 'ok'").select("line_id", "label"))
-    classes = Vocabulary.fit(labels, ["label"])
+    classes = Vocabulary.fit(labels, ["label"]).save(scratch.new_folder(spark, "labels"))
     numbered = classes.encode(labels, {"label": "label_index"}).drop("label")
     return classes.decode(numbered, "label", "label_index", "decoded_label")
 
@@ -131,11 +131,11 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report's district, weekday and address as frequency indexes."""
+    """Each report's district, weekday and address as frequency indexes. The vocabularies are saved for reuse."""
     reports = _reports(spark, data_dir)
     outputs = {name: f"{name}_index" for name in ("pd_district", "day_of_week", "address")}
-    encoded = Vocabulary.fit(reports, list(outputs)).encode(reports, outputs)
-    return encoded.select("incident_id", "filed_at", *outputs.values())
+    vocabulary = Vocabulary.fit(reports, list(outputs)).save(scratch.new_folder(spark, "vocabulary"))
+    return vocabulary.encode(reports, outputs).select("incident_id", "filed_at", *outputs.values())
 
 
 def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

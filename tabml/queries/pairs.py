@@ -115,14 +115,15 @@ def approx_feature_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight vocabularies fitted on labelled and new pairs together, with each table's counts."""
+    """Fit and save the eight vocabularies of labelled and new pairs together; their values with each table's counts."""
     counts = count_values_by_table(
         BASIC.columns,
         train_count=narrow_master(spark, data_dir),
         candidate_count=narrow_master(spark, data_dir, "ad_candidates"),
     )
     value = "column_name as feature", "bigint(column_value) as feature_value"
-    return Vocabulary.from_counts(counts).table.selectExpr(*value, "train_count", "candidate_count", "value_index")
+    vocabulary = Vocabulary.from_counts(counts).save(new_folder(spark, "vocabulary"))
+    return vocabulary.table.selectExpr(*value, "train_count", "candidate_count", "value_index")
 
 
 def apply_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

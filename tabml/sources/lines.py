@@ -1,6 +1,8 @@
 """Raw text files as a table of numbered lines, and back."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os.path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.ordering import running_totals, with_row_ids
@@ -21,19 +23,27 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
         return spark.read.schema(ddl(LINES)).parquet(path)
     scanned = materialize(
         spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_path").alias("url"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
     )
-    split = ["file_name", "split_start"]
+    split = ["url", "split_start"]
     sizes = scanned.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
     ends, _ = running_totals(sizes, split, lines_so_far="lines")
-    shifts = materialize(ends.select(*split, (F.col("lines_so_far") - 1 - F.col("last_position")).alias("shift")))
+    shift = F.col("lines_so_far") - 1 - F.col("last_position")
+    shifts = materialize(ends.select(*split, _relative_name(ends).alias("file_name"), shift.alias("shift")))
     return scanned.join(shifts, split).selectExpr("position + shift as line_id", "file_name", "line")
 
 
+def _relative_name(files: DataFrame) -> Column:
+    """Each `url` as a path below the deepest folder that holds all the files."""
+    first, last = files.agg(F.min("url"), F.max("url")).first()
+    folder_length = os.path.commonprefix([first or "", last or ""]).rfind("/") + 1
+    return F.expr(f"url_decode(replace(substr(url, {folder_length + 1}), '+', '%2B'))")
+
+
 def first_line(lines: DataFrame) -> str | None:
     """The line with the lowest id, found without reading the text of the others; None if there are no lines."""
     lowest = lines.agg(F.min("line_id")).first()[0]

@@ -1,5 +1,6 @@
 """Intermediate tables in shared storage, where they outlive any executor."""
 
+import logging
 import tempfile
 import time
 import uuid
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabml.sources.filesystem import locate
 from tabml.sources.tables import load_table, save_table
 
+log = logging.getLogger(__name__)
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -28,7 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
+    """An unused path inside the shared folder, for something that is to be kept."""
+    path = _unused_path(spark, purpose)
+    log.info("%s goes to %s", purpose, path)
+    return path
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -38,7 +47,7 @@ def materialize(table: DataFrame) -> DataFrame:
     Later plans see the copy's true size and read only the columns they need.
     """
     spark = table.sparkSession
-    path = new_folder(spark, "intermediate")
+    path = _unused_path(spark, "intermediate")
     table.write.parquet(path)
     files, location = locate(spark, path)
     if (cleanup := _cleanup.get()) is None:

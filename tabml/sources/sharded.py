@@ -40,8 +40,8 @@ class ShardedTable:
         return read_note(self.spark, f"{self.path}/_created.json") is not None
 
     def create(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content."""
-        self._write(self._arranged(rows), self.path, "static")
+        """Write the first content of a table that does not exist yet. After a stop, call it again."""
+        self._write(self._arranged(rows), self.path, "dynamic")
         write_note(self.spark, f"{self.path}/_created.json", dict(self.schema))
 
     def read(self) -> DataFrame:
@@ -63,14 +63,13 @@ class ShardedTable:
         if not shards:
             return
         replaced = shards & self._shards_in(self.path)
-        changed = change(self._scan(self.path, replaced).drop("shard"))
-        rows = self._arranged(changed.where(self.shard.isin(shards)))
-        if replaced:
-            self._write(rows, f"{self.path}/_staged", "static")
-            write_note(self.spark, f"{self.path}/_pending.json", sorted(shards))
-            self._finish_pending()
-        else:
-            self._write(rows, self.path, "dynamic")
+        rows = change(self._scan(self.path, replaced).drop("shard")).where(self.shard.isin(shards))
+        if not replaced and not self.exists():
+            self.create(rows)
+            return
+        self._write(self._arranged(rows), f"{self.path}/_staged", "static")
+        write_note(self.spark, f"{self.path}/_pending.json", sorted(shards))
+        self._finish_pending()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add `rows`, which have one row per key, in place of stored rows with the same key. Null keys are equal."""

@@ -80,8 +80,9 @@ def test_merging_again_completes_a_stopped_merge_and_then_changes_nothing(spark,
     write = ShardedTable._write
 
     def stop_while_replacing(rows, folder, overwrite):
-        write(rows.limit(3) if overwrite == "dynamic" else rows, folder, overwrite)
-        if overwrite == "dynamic":
+        is_replacing = (tmp_path / "_pending.json").exists()
+        write(rows.limit(3) if is_replacing else rows, folder, overwrite)
+        if is_replacing:
             raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):

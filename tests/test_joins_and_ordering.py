@@ -48,6 +48,17 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(skewed, lookup, configu
     assert "Broadcast" not in plan_of(join_lookup(skewed, lookup, ["key"]), capsys)
 
 
+def test_a_small_file_of_long_repeated_texts_is_not_broadcast(spark, skewed, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "200k")
+    short, long = (
+        materialize(spark.range(5000, numPartitions=1).selectExpr("id as key", f"repeat('a', {size}) as text"))
+        for size in (10, 10_000)
+    )
+    assert "Broadcast" in plan_of(skewed.join(long, "key", "left"), capsys)
+    assert "Broadcast" not in plan_of(join_lookup(skewed, long, ["key"], "left"), capsys)
+    assert "Broadcast" in plan_of(join_lookup(skewed, short, ["key"], "left"), capsys)
+
+
 def test_both_sides_share_one_shuffle_of_the_lookup(spark, lookup, as_if_large, capsys):
     pairs = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) as key_1", "id * 10 as key_2")
     joined = attach_sides(pairs, lookup, "key").select("key_1", "key_2", "value_1", "value_2")

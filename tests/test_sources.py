@@ -85,15 +85,14 @@ def test_types_are_inferred_from_every_row(spark, tmp_path):
 
 
 def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path, configure, as_if_large):
-    files = {"b.csv": [f"b {number}" for number in range(3000)], "a.csv": ["header", "", "é"], "sub/a.csv": ["last"]}
+    files = {"b.csv": [f"b {number}" for number in range(3000)], "a.csv": ["header", "", "é"], "s + t/a.csv": ["z"]}
     for name, lines in files.items():
         write_text(tmp_path / name, lines)
     configure("spark.sql.files.maxPartitionBytes", 3000)
     lines = read_lines(spark, str(tmp_path))
     found = lines.orderBy("line_id").collect()
     assert [row.line_id for row in found] == list(range(3004))
-    assert [row.line for row in found] == [line for name in sorted(files) for line in files[name]]
-    assert len({row.file_name for row in found}) == 3
+    assert [row[1:] for row in found] == [(name, line) for name in sorted(files) for line in files[name]]
     assert first_line(lines) == "header"
     assert first_line(lines.limit(0)) is None
 
