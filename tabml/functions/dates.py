@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabml.functions.text import matches_whole
 
+# The names of the days as the incident files spell them.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 WEEKEND = ("Saturday", "Sunday")
 SLOT_HOURS = 3

@@ -6,6 +6,7 @@ even a long chain loses a fixed share of its nodes each time (Bögeholz, Brand a
 component analysis", 2020). No task ever needs a whole component, or all the links of one node.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tabml.operators.joins import join_lookup
 from tabml.sources.scratch import materialize
 
-LINKS_IN_MEMORY = 4_000_000
+LINKS_IN_MEMORY = 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,9 +35,11 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
         chosen = F.min("centre").over(Window.partitionBy("node"))
         ties = stars.select(F.col("centre").alias("left"), chosen.alias("right")).where("left != right")
         ties = materialize(ties.distinct())
-        if ties.isEmpty():
+        tasks = math.ceil(ties.count() / links_in_memory)
+        if not tasks:
             break
-        edges = ties.repartitionByRange("left", "right")
+        # Ranges keep a node's links together where they fit one task, and cut them apart where they do not.
+        edges = ties.repartitionByRange(tasks, "left", "right")
 
     labels = materialize(levels.pop())
     for centres in reversed(levels):

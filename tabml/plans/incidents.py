@@ -18,6 +18,7 @@ from tabml.operators.vocabulary import Vocabulary
 from tabml.sources.lines import first_line
 from tabml.sources.scratch import materialize
 
+# The fields of an incident file in their usual order, for streams and for inputs without any line.
 USUAL_HEADER = "Dates,Category,Descript,DayOfWeek,PdDistrict,Resolution,Address,X,Y"
 COORDINATES = ("x_coord", "y_coord")
 LAYOUT = SlotLayout(

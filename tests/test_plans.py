@@ -56,3 +56,8 @@ def test_long_results_never_pass_through_one_task(spark, small_dir, as_if_large,
 def test_adverts_are_read_once_for_both_sides_and_only_in_part(spark, small_dir, as_if_large, capsys, query, columns):
     scans = re.findall(r"FileScan parquet \[(item_id#.*?)\]", final_plan(query(spark, small_dir), capsys))
     assert [re.findall(r"(\w+)#", scan) for scan in scans] == [columns]
+
+
+@pytest.mark.parametrize("query", [incidents.value_histograms, incidents.multiclass_metrics])
+def test_reports_are_scanned_once(spark, small_dir, capsys, query):
+    assert final_plan(query(spark, small_dir), capsys).count("FileScan") == 1
