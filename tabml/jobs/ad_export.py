@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tabml.operators.layout import concurrently
 from tabml.operators.records import DEFAULT_MAX_LINES, assemble_records, flatten_records
 from tabml.plans.ad_export import exported_ads, last_versions
-from tabml.schemas import ADS, ddl
+from tabml.schemas import ADS
 from tabml.sources.inputs import read_input
 from tabml.sources.lines import read_lines, write_lines
 from tabml.sources.reports import set_aside
 from tabml.sources.scratch import materialize
 from tabml.sources.sharded import ShardedTable, shard_by_id
-from tabml.sources.tables import load_table, save_table
+from tabml.sources.tables import save_and_reload
 
 # Spark's readers skip folders that start with an underscore, so rejects can sit inside a table's own folder.
 REJECTED = "_rejected"
@@ -63,9 +63,9 @@ def import_ad_export(spark: SparkSession, input: str, output: str) -> DataFrame:
     Malformed records go to `_rejected` inside `output`. Returns the written table.
     """
     ads, malformed = exported_ads(assemble_records(read_lines(spark, input)))
-    save_table(ads, output, max_files=0)
+    written = save_and_reload(ads, output)
     set_aside(malformed, output, REJECTED)
-    return load_table(spark, output, schema=ddl({"line_id": "bigint", **ADS}))
+    return written
 
 
 def read_export(spark: SparkSession, export: str, output: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tabml.sources.filesystem import read_note, write_note
 from tabml.sources.inputs import read_input
 from tabml.sources.lines import read_lines
 from tabml.sources.reports import set_aside
-from tabml.sources.tables import load_table, save_table, small_table
+from tabml.sources.tables import load_table, save_and_reload, small_table
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,7 @@ def export_to_model(
     folders = {stage: f"{output}/{name}" for stage, name in FOLDERS.items()}
 
     def store(stage: str, rows: DataFrame) -> dict:
-        save_table(rows, folders[stage], max_files=0)
-        return {"row_count": load_table(spark, folders[stage], schema=rows.schema).count()}
+        return {"row_count": save_and_reload(rows, folders[stage]).count()}
 
     def clean() -> dict:
         records = flatten_records(assemble_records(read_lines(spark, export)))

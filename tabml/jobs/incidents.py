@@ -22,7 +22,7 @@ from tabml.schemas import REPORTS
 from tabml.sources.inputs import read_input
 from tabml.sources.lines import read_lines
 from tabml.sources.reports import output_folder, save_parquet, save_single_csv, set_aside
-from tabml.sources.tables import load_table, save_table
+from tabml.sources.tables import save_and_reload
 
 log = logging.getLogger(__name__)
 
@@ -124,6 +124,5 @@ def score_incident_reports(spark: SparkSession, data: str, reports: str, output:
     category = F.replace("predicted_label", F.lit(QUOTED_COMMA), F.lit(",")).alias("predicted_category")
     scored = forest.predict(features.where("status = 'ok'"))
     predictions = scored.select("report.incident_id", "report.filed_at", "report.category", category)
-    save_table(predictions, f"{output}/Predictions", max_files=0)
     set_aside(features.where("status != 'ok'").select("report.*", "status"), output, "RejectedReports")
-    return load_table(spark, f"{output}/Predictions", schema=predictions.schema)
+    return save_and_reload(predictions, f"{output}/Predictions")

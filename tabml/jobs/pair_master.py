@@ -13,7 +13,7 @@ from tabml.schemas import ADS, CANDIDATES, CATEGORIES, LOCATIONS, PAIRS
 from tabml.sources.inputs import read_input
 from tabml.sources.scratch import materialize
 from tabml.sources.sharded import ShardedTable, shard_by_id
-from tabml.sources.tables import is_parquet, load_table, save_table
+from tabml.sources.tables import is_parquet, save_and_reload
 
 
 def read_catalog(spark: SparkSession, info: str, category: str, location: str, multi_line: bool = True) -> Catalog:
@@ -47,9 +47,7 @@ def build_pair_master(
     """
     catalog = read_catalog(spark, info, category, location, multi_line)
     master = pair_master(spread(read_pairs(spark, pairs)), catalog)
-    file_format = "parquet" if is_parquet(output) else "csv"
-    save_table(master, output, file_format, max_files)
-    return load_table(spark, output, file_format, master.schema)
+    return save_and_reload(master, output, "parquet" if is_parquet(output) else "csv", max_files)
 
 
 def master_table(spark: SparkSession, path: str) -> ShardedTable:
@@ -64,7 +62,8 @@ def refresh_pair_master(
 
     Only pairs with an exported advert are joined again. Exported adverts are kept under `_exported` inside `table`, so
     `info` need not change between exports. Returns the pairs whose master row differs from the stored one, with their
-    `change_kind`: `added`, `removed` or `changed`. The same export changes nothing a second time.
+    `change_kind` (`added`, `removed` or `changed`), and leaves them under `_changes`. The same export changes nothing a
+    second time.
     """
     catalog, all_pairs = read_catalog(spark, info, category, location), read_pairs(spark, pairs)
     stored, exported = master_table(spark, table), ad_table(spark, f"{table}/_exported")
@@ -76,6 +75,8 @@ def refresh_pair_master(
 
     affected = materialize(split_by_ads(all_pairs, arriving)[0])
     rebuilt = materialize(pair_master(spread(affected), current.restricted_to(affected)))
-    changes = materialize(master_changes(split_by_ads(stored.read(), arriving)[0], rebuilt))
-    stored.update(changes, lambda rows: split_by_ads(rows, arriving)[1].unionByName(rebuilt))
-    return join_lookup(affected, changes, PAIR_IDS).select(*affected.columns, "change_kind")
+    kinds = materialize(master_changes(split_by_ads(stored.read(), arriving)[0], rebuilt))
+    changes = join_lookup(affected, kinds, PAIR_IDS).select(*affected.columns, "change_kind")
+    changes = save_and_reload(changes, f"{table}/_changes")
+    stored.update(kinds, lambda rows: split_by_ads(rows, arriving)[1].unionByName(rebuilt))
+    return changes

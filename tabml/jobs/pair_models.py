@@ -22,7 +22,7 @@ from tabml.plans.pairs import CANDIDATE_MASTER, PAIR_IDS, PAIR_MASTER
 from tabml.sources.inputs import read_input
 from tabml.sources.reports import output_folder, save_single_csv, set_aside
 from tabml.sources.scratch import materialize
-from tabml.sources.tables import load_table, save_table
+from tabml.sources.tables import save_and_reload
 
 
 def _read_labelled(spark: SparkSession, path: str) -> DataFrame:
@@ -201,7 +201,5 @@ def score_with_saved_model(spark: SparkSession, data: str, model: str, output: s
     Writes `pair_id, match_count, probability` as Parquet to `Scores`, and pairs with unreadable numbers to `Rejected`.
     """
     rows, unreadable = features.rich_rows_of_master(_read_candidates(spark, data))
-    scores = features.score_pairs(Forest.load(spark, model), rows)
-    save_table(scores, f"{output}/Scores", max_files=0)
     set_aside(unreadable, output)
-    return load_table(spark, f"{output}/Scores", schema=scores.schema)
+    return save_and_reload(features.score_pairs(Forest.load(spark, model), rows), f"{output}/Scores")

@@ -148,17 +148,22 @@ def select_model(
     spark = train.sparkSession
     cores = spark.sparkContext.defaultParallelism
     tasks = sizing.sharing(cores, fits=len(candidates) * len(holdouts))
-    shared = train.coalesce(tasks)
+    shared, side_by_side = train.coalesce(tasks), math.ceil(2 * cores / tasks)
 
     def validate(candidate: Estimator, held_out: Column) -> float | None:
         return metric.of(candidate.fit(shared.where(~held_out)).transform(shared.where(held_out)))
 
     actions = [partial(validate, candidate.copy(), held_out) for candidate in candidates for held_out in holdouts]
-    # A lone candidate is sure to win, so its final fit need not wait for its validations.
-    early_fit = [partial(candidates[0].fit, shared)] if len(candidates) == 1 else []
-    results = iter(concurrently(spark, early_fit + actions, limit=math.ceil(2 * cores / tasks)))
-    model = next(results) if early_fit else None
-    defined = [[value for _ in holdouts if (value := next(results)) is not None] for _ in candidates]
-    scores = [fmean(values) if values else None for values in defined]
+    if len(candidates) == 1:
+        # A lone candidate is sure to win, so its final fit need not wait for its validations.
+        model, *values = concurrently(spark, [partial(candidates[0].fit, shared), *actions], side_by_side)
+        return Selection(candidates, [_mean(values)], 0, model)
+    values = concurrently(spark, actions, side_by_side)
+    scores = [_mean(values[start : start + len(holdouts)]) for start in range(0, len(values), len(holdouts))]
     best = max(range(len(scores)), key=lambda index: -math.inf if scores[index] is None else scores[index])
-    return Selection(candidates, scores, best, model or candidates[best].fit(train))
+    return Selection(candidates, scores, best, candidates[best].fit(train))
+
+
+def _mean(values: Sequence[float | None]) -> float | None:
+    defined = [value for value in values if value is not None]
+    return fmean(defined) if defined else None

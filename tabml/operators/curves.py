@@ -7,7 +7,7 @@ and no sort in one task, however many distinct scores there are.
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabml.operators.ordering import running_totals
-from tabml.sources.scratch import materialize
+from tabml.operators.sketches import quantiles, summarize
+from tabml.sources.tables import small_table
 
 
 def _score(rows: DataFrame, name: str) -> Column:
@@ -89,16 +90,20 @@ def area_under_pr(rows: DataFrame, score: str = "score") -> DataFrame:
 
 
 def approx_area_under_roc(rows: DataFrame, score: str = "score", max_error: float = 0.001) -> DataFrame:
-    """`area_under_roc` to within `max_error`, shuffling only bin counts and no scores.
+    """`area_under_roc` to within `max_error`, in one pass and without shuffling any score.
 
-    Bins are cut at quantiles of the positives' scores, and each cut is a bin of its own so that heavy ties stay exact.
-    Only combinations inside one of the other bins are misjudged, by a half each, and no such bin holds more than
-    `2 * max_error` of the positives.
+    Each class is summarised by evenly spaced quantiles of its scores, and the curve is drawn through those. The share
+    of a class below any score is then off by at most a quarter of `max_error` through the sketch and another quarter
+    through the spacing, however the scores crowd or tie. The area is off by at most the sum for both classes.
     """
-    scores = materialize(rows.select("label", _score(rows, score).alias("score")))
-    steps = math.ceil(1 / max_error)
-    quantiles = [step / steps for step in range(steps + 1)]
-    cuts = scores.where(F.col("label") == 1).approxQuantile("score", quantiles, max_error / 2)
-    splits = sorted({-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-    binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin", handleInvalid="keep").transform(scores)
-    return area_under_roc(binned, "bin")
+    steps = math.ceil(2 / max_error)
+    fractions = [(step + 0.5) / steps for step in range(steps)]
+    classes = [F.when(is_member, _score(rows, score)) for is_member in (F.col("label") == 1, F.col("label") != 1)]
+    aggregates = [*map(F.count, classes), *(quantiles(scores, fractions, max_error / 4) for scores in classes)]
+    positives, negatives, positive_points, negative_points = summarize(rows, *aggregates).collect()[0]
+    area = None
+    if positives and negatives:
+        beaten = sum(np.searchsorted(negative_points, positive_points, side) for side in ("left", "right")) / 2
+        area = float(beaten.mean() / steps)
+    schema = "positives bigint, negatives bigint, area double"
+    return small_table(rows.sparkSession, [(positives, negatives, area)], schema)

@@ -1,33 +1,40 @@
 """Approximate summaries that take one pass and a fixed amount of memory."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sketches are merged in two steps, so that no task receives one from every input partition.
-_MERGE_GROUPS = 256
+_MAX_PARTIAL_SKETCHES = 4096
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 
+def summarize(rows: DataFrame, *sketches: Column) -> DataFrame:
+    """Aggregate a whole table into one row.
+
+    One task merges the partial sketches of all partitions. A table with very many splits therefore gives several of
+    them to each partition, which needs no shuffle.
+    """
+    return rows.coalesce(_MAX_PARTIAL_SKETCHES).agg(*sketches)
+
+
+def quantiles(value: Column | str, fractions: Iterable[float], max_error: float) -> Column:
+    """The aggregate of the values at these fractions of the non-null values, each off by at most `max_error`."""
+    wanted = F.expr(f"array({', '.join(f'{fraction}D' for fraction in fractions)})")
+    return F.percentile_approx(value, wanted, math.ceil(1 / max_error))
+
+
 def top_values(rows: DataFrame, column: str, limit: int, max_error: float) -> DataFrame:
     """The `limit` commonest values, with `estimated_count` and the exact `total_count` of rows.
 
     Each estimate is within `max_error * total_count` of the true count.
     """
     tracked = max(limit, math.ceil(3 / max_error))
-    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"), F.count("*").alias("rows")
-    )
-    # Without a grouping key, `approx_top_k_combine` fails on any partition that is empty.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_count")
-    )
-    return merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {limit}))"), "total_count").select(
-        F.col("item").alias(column), F.col("count").alias("estimated_count"), "total_count"
-    )
+    top = F.expr(f"approx_top_k(`{column}`, {limit}, {tracked})")
+    summary = summarize(rows, top.alias("top"), F.count("*").alias("total"))
+    return summary.select(F.inline("top"), "total").toDF(column, "estimated_count", "total_count")
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
@@ -44,33 +51,33 @@ def digest(value: Column) -> Column:
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, named in `feature`: its exact `present_count` and its `distinct_estimate`."""
-    summaries = []
-    for name in columns:
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(digest(F.col(name)), _REGISTER_BITS))
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("feature"), F.count(name).alias("present_count"), estimate.alias("distinct_estimate")
-            )
+    summaries = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count(name).alias("present_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(digest(F.col(name)), _REGISTER_BITS)).alias("distinct_estimate"),
         )
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+        for name in columns
+    ]
+    return summarize(rows, F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def bin_boundaries(rows: DataFrame, columns: Sequence[str], bins: int = 100, accuracy: int = 10_000) -> DataFrame:
+def bin_boundaries(rows: DataFrame, columns: Sequence[str], bins: int = 100, max_error: float = 0.0005) -> DataFrame:
     """For each numeric column, the `bins - 1` values that cut it into about equally filled bins.
 
-    A threshold's rank is off by at most `value_count / accuracy`. Nulls are left out.
+    A threshold's rank is off by at most `max_error * value_count`. Nulls are left out.
     """
     fractions = [boundary / bins for boundary in range(1, bins)]
     summaries = [
         F.struct(
             F.lit(name).alias("feature"),
             F.count(name).alias("value_count"),
-            F.percentile_approx(name, fractions, accuracy).alias("thresholds"),
+            quantiles(name, fractions, max_error).alias("thresholds"),
         )
         for name in columns
     ]
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
+        summarize(rows, F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("feature", "value_count", F.posexplode("thresholds").alias("position", "threshold"))
         .select("feature", (F.col("position") + 1).alias("boundary"), "value_count", "threshold")

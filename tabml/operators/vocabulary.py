@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabml.operators.histograms import count_values
 from tabml.operators.joins import join_lookup
 from tabml.operators.ordering import with_row_ids
-from tabml.sources.tables import load_table, save_table
+from tabml.sources.tables import load_table, save_and_reload
 
 # Searching a list this short, commonest value first, is quicker than a hash join.
 SHORT_LIST = 256
@@ -58,8 +58,7 @@ class Vocabulary:
 
     def save(self, path: str) -> "Vocabulary":
         """Store the vocabulary as a Parquet table for `load`, and return that copy."""
-        save_table(self.table, path, max_files=0)
-        return Vocabulary(load_table(self.table.sparkSession, path, schema=self.table.schema), self.sizes)
+        return Vocabulary(save_and_reload(self.table, path), self.sizes)
 
     @cached_property
     def lists(self) -> dict[str, list[str]]:

@@ -99,9 +99,8 @@ def keep_and_reject(parsed: DataFrame, columns: Sequence[str] = FIELDS) -> tuple
     """Store parsed lines once, and return the `columns` of the good ones and the raw text of the damaged ones."""
     damaged = F.when(F.col("status") != "ok", F.struct("file_name", "line")).alias("damaged")
     stored = materialize(parsed.where("status not in ('header', 'empty')").select(*columns, "status", damaged))
-    return stored.where("status = 'ok'").select(*columns), stored.where("status != 'ok'").select(
-        "line_id", "damaged.*", "status"
-    )
+    kept, rejected = stored.where("status = 'ok'"), stored.where("status != 'ok'")
+    return kept.select(*columns), rejected.select("line_id", "damaged.*", "status")
 
 
 def prepare_to_stage(lines: DataFrame, stage: int) -> tuple[DataFrame, DataFrame]:

@@ -62,6 +62,12 @@ def load_table(
     return spark.read.load(path, format=file_format, schema=schema, **{**_READ_OPTIONS.get(file_format, {}), **options})
 
 
+def save_and_reload(table: DataFrame, path: str, file_format: str = "parquet", max_files: int = 0) -> DataFrame:
+    """Save a table in place of what `path` held, and carry on from the written files."""
+    save_table(table, path, file_format, max_files)
+    return load_table(table.sparkSession, path, file_format, table.schema)
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     return spark.sql(f"select {', '.join(f'cast(null as {kind}) as {name}' for name, kind in schema.items())} limit 0")

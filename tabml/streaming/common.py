@@ -23,9 +23,9 @@ _STATE_SETTINGS = {
 
 def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in the folder `path`, or that one file, as a stream."""
-    parent, _, name = path.rstrip("/").rpartition("/")
+    parent, slash, name = path.rstrip("/").rpartition("/")
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
-    pattern = f"{parent or '.'}/{{{name}}}"
+    pattern = parent + slash + "{" + name + "}"
     return spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 

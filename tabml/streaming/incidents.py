@@ -11,6 +11,7 @@ from tabml.operators.vocabulary import Vocabulary
 from tabml.plans import incidents
 from tabml.schemas import REPORTS, Schema
 from tabml.sources.lines import damaged_lines
+from tabml.sources.scratch import materialize, scratch_scope
 from tabml.sources.sharded import SHARDS, ShardedTable, shard_by_id
 from tabml.streaming.common import append_batch, distinct_in_stream, read_appended, start, start_updates
 
@@ -72,8 +73,8 @@ def stream_latest(reports: DataFrame, output: str, interval: str | None = None)
 def window_counts(reports: DataFrame) -> DataFrame:
     """Distinct reports, distinct incidents and late reports per three-hour window of `dates` and district.
 
-    Streams have no distinct count. So each report is joined by a stand-in for its incident that has no `filed_at`, and
-    one pass that drops duplicates leaves each report and each incident once.
+    Streams have no distinct count. So each report also gives a stand-in for its incident, without a `filed_at`, and one
+    step that drops duplicates leaves each report and each incident once.
     """
     dated = reports.withColumn("moment", parse_date_time(F.col("dates"))).where("moment is not null")
     window = slot_start(F.col("moment")).alias("window_start")
@@ -129,7 +130,7 @@ def _keep_current(
     """A batch carries totals, not increments, so storing it twice does no harm."""
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            table.upsert(batch, key)
+        with scratch_scope():
+            table.upsert(materialize(batch), key)
 
     return start_updates(totals, store, output, interval)

@@ -61,6 +61,13 @@ def test_areas_without_positives_are_null(spark, area):
     assert area(small_table(spark, [(0, 0, 0.3)], SCORES)).collect() == [(0, 1, None)]
 
 
+@pytest.mark.parametrize("size", [3, 4, 10, 57, 600])
+def test_estimated_area_of_few_rows_in_many_partitions(spark, scored, size):
+    rows = [(0, 1, 0.5), (0, 0, 0.4), *scored[: size - 2]]
+    estimate = curves.approx_area_under_roc(small_table(spark, rows, SCORES).repartition(7))
+    assert estimate.first() == pytest.approx(compare_all(rows), abs=0.001)
+
+
 def test_estimated_area_stays_close_with_heavy_ties_and_crowded_scores(spark):
     table = spark.range(60_000).selectExpr(
         "int(id % 5 = 0) as label",
