@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tabml.schemas import TABLES
 from tabml.session import build_session
+from tests.helpers import AS_IF_LARGE, settings
 from tests.odd_tables import write_odd_tables, write_rows
 
 
@@ -55,19 +57,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    changed = []
-
-    def change(name: str, value: object) -> None:
-        changed.append(name)
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(settings(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Make small tables take the paths of large ones: no broadcasts, and no merging of shuffle partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with settings(spark, AS_IF_LARGE):
+        yield

@@ -1,15 +1,32 @@
 """Helpers to compare Spark results with DuckDB's, and to look at written files."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabml.schemas import TABLES
 from tabml.sources.tables import table_path
 
+# With these, small tables take the paths of large ones: no broadcasts, and no merging of shuffle partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB's SQL over a folder of tables."""

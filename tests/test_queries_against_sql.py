@@ -1,9 +1,14 @@
-"""Every exactly defined query gives the same rows as its SQL in DuckDB."""
+"""Every exactly defined query gives the same rows as its SQL in DuckDB.
+
+Each runs on the usual tables, on empty ones, and on odd rows with the plans that large tables would get.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tabml.queries import ads, ads_sql, digits, digits_sql, incidents, incidents_sql, pairs, pairs_sql, streams
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql, settings
 
 SQL_OF = {
     ads.job_clean_ad_export: ads_sql.CLEANED_RECORDS,
@@ -64,21 +69,29 @@ SQL_OF = {
     streams.stream_vocabulary_counts: incidents_sql.REPORT_VOCABULARY,
     streams.stream_candidate_master: pairs_sql.CANDIDATE_MASTER,
 }
-every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
 
-@every_query
-def test_on_the_usual_tables(spark, small_dir, query):
-    assert_same_rows(query(spark, small_dir), run_sql(SQL_OF[query], small_dir))
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries' rows. On tables this small they mostly wait, so several run side by side."""
+    data_dir = request.getfixturevalue(tables)
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
 
+    def rows(query):
+        return query(spark, data_dir).toArrow()
 
-@every_query
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_dir, as_if_large, query):
-    expected = run_sql(SQL_OF[query], odd_dir)
-    assert expected.num_rows
-    assert_same_rows(query(spark, odd_dir), expected)
+    with settings(spark, AS_IF_LARGE if tables == "odd_dir" else {}), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(rows, query) for query in SQL_OF if query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_same_rows(query(spark, empty_dir), run_sql(SQL_OF[query], empty_dir))
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(request, tables, results, query):
+    expected = run_sql(SQL_OF[query], request.getfixturevalue(tables))
+    assert expected.num_rows or tables == "empty_dir"
+    assert_same_rows(results[query].result(), expected)
