@@ -15,8 +15,10 @@ from tabml.jobs.pair_master import read_catalog, read_pairs
 from tabml.models.encoding import FeatureEncoder
 from tabml.models.forest import Forest, ForestGrid, ForestRun, train_and_test_forest
 from tabml.models.tuning import Experiment, Metric
+from tabml.operators.joins import SIDES
 from tabml.operators.ordering import with_row_ids
 from tabml.plans import pair_features as features
+from tabml.plans.pair_content import COMPARISONS
 from tabml.plans.pair_features import BASIC, RICH, WITH_CONTENT
 from tabml.plans.pairs import CANDIDATE_MASTER, PAIR_IDS, PAIR_MASTER
 from tabml.sources.inputs import read_input
@@ -37,7 +39,8 @@ def _read_candidates(spark: SparkSession, path: str) -> DataFrame:
     if "id" in master.columns:
         return master.withColumnRenamed("id", "pair_id")
     place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    return with_row_ids(master.withColumn("place", place), ["place"], "pair_id").drop("place")
+    content = [f"{name}_{side}" for comparison in COMPARISONS for name in comparison.inputs for side in SIDES]
+    return with_row_ids(master.drop(*content).withColumn("place", place), ["place"], "pair_id").drop("place")
 
 
 def _train(

@@ -32,6 +32,8 @@ def assemble_records(
     (false if the file ends first), `is_header` (the file's first line, always a record by itself) and `width` (the
     header's number of fields). A stray quote can swallow more text than one value can hold: a record that grows beyond
     `max_record_bytes` comes out whole but as several unclosed rows.
+
+    One task adds up a file's blocks, so raise `ids_per_block` for tables whose ids are typically thousands apart.
     """
     blocked = lines.withColumns(
         {"block": F.expr(f"line_id div {ids_per_block}"), "toggle": count_of(F.col("line"), '"') % 2}
@@ -52,7 +54,7 @@ def _block_states(blocked: DataFrame) -> DataFrame:
         F.max(F.when(F.col("toggle") == 1, F.col("line_id"))).alias("last_toggle"),
         F.min("line_id").alias("first_id"),
         F.min_by("toggle", "line_id").alias("first_toggle"),
-        F.min_by(count_of(F.col("line"), ",") + 1, "line_id").alias("first_width"),
+        F.min_by(count_of(F.regexp_replace("line", _PLAINLY_QUOTED, ""), ",") + 1, "line_id").alias("first_width"),
     )
     in_file = Window.partitionBy("file_name").orderBy("block")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)

@@ -34,7 +34,7 @@ def header_of(lines: DataFrame) -> str:
 
 
 def _field(header: str, name: str) -> Column:
-    names = header.split(",")
+    names = header.replace('"', "").split(",")
     if name not in names:
         raise ValueError(f"the header {header!r} has no field {name}")
     return F.get("fields", names.index(name))
@@ -50,7 +50,7 @@ def _features(
 
 
 def label_lines(lines: DataFrame, header: str) -> DataFrame:
-    """Add the repaired line as `row_text`, its `fields`, its `label`, and a `status` that judges its shape."""
+    """Add the repaired line as `row_text`, its `fields`, its `label`, and a `status` for its shape."""
     line = F.col("line")
     repaired = with_columns_once(lines, row_text=protect_quoted_commas(line))
     split = with_columns_once(repaired, fields=split_fields(F.col("row_text")))

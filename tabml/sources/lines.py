@@ -5,6 +5,7 @@ import os.path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.functions.text import matches_whole
 from tabml.operators.ordering import running_totals, with_row_ids
 from tabml.schemas import LINES, ddl
 from tabml.sources.scratch import materialize
@@ -12,6 +13,9 @@ from tabml.sources.tables import is_parquet
 
 LINES_PER_PART = 1_000_000
 
+# Escaping can triple a name, and a folder name may have 255 bytes.
+_LONGEST_NAME = 64
+
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read text files as `line_id, file_name, line`. A `.parquet` path is a table that already has that form.
@@ -68,7 +72,7 @@ def write_lines(headers: DataFrame, body: DataFrame, path: str, lines_per_part:
         headers = headers.join(parts, "file_name", "left").fillna({"part": 0})
     else:
         headers, body = (table.withColumn("part", F.lit(0)) for table in (headers, body))
-    columns = [*LINES, F.format_string("%08d", "part").alias("part")]
+    columns = ["line_id", "line", _folder_name().alias("file_name"), F.format_string("%08d", "part").alias("part")]
     (
         headers.select(*columns)
         .unionByName(body.select(*columns))
@@ -80,3 +84,10 @@ def write_lines(headers: DataFrame, body: DataFrame, path: str, lines_per_part:
         .mode("overwrite")
         .text(path)
     )
+
+
+def _folder_name() -> Column:
+    """The `file_name`, or a plain stand-in if it is too long or too unusual for some file systems."""
+    name = F.col("file_name")
+    stand_in = F.concat_ws("-", F.right(F.regexp_replace(name, "[^ -~]", "_"), F.lit(_LONGEST_NAME)), F.md5(name))
+    return F.when(matches_whole(name, f"[ -~]{{1,{_LONGEST_NAME}}}"), name).otherwise(stand_in)

@@ -40,7 +40,8 @@ def stream_fields(
     """Repair and parse raw lines, appending their fields to `table` and damaged lines to `rejected`."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(incidents.parse_lines(batch, header).drop("row_text", "fields")) as parsed:
+        columns = [*_FIELDS, "status", "file_name", "if(status = 'ok', null, line) as line"]
+        with cached(incidents.parse_lines(batch, header).selectExpr(*columns)) as parsed:
             append_batch(parsed.where("status = 'ok'").select(*_FIELDS), f"{output}/table", batch_id)
             append_batch(damaged_lines(parsed), f"{output}/rejected", batch_id)
 

@@ -14,7 +14,7 @@ from tabml.sources.tables import open_table, table_path
 from tests.helpers import assert_same_rows, only_file, part_files, rows_of, run_sql, write_text
 
 # Made-up lines with the fields in an unusual order. The last three are damaged on purpose.
-HEADER = "X,Y,Category,Dates,PdDistrict,DayOfWeek"
+HEADER = 'X,Y,"Category",Dates,PdDistrict,DayOfWeek'
 LINES = [
     HEADER,
     '1.5,2,"FIRE, SMALL",2024-01-06 23:59:59,NORTH,Saturday',

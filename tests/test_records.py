@@ -67,7 +67,7 @@ def test_flattening_checks_each_record(spark):
         '9,"a\nb\nc\nd"x': ('9,"abcd"x', "too_long"),
         '10,"a\nb\nc\nd': ('10,"abcd', "unclosed"),
     }
-    records = assemble_records(line_table(spark, "\n".join(["id,t,p", "", '""', *cases]).split("\n")))
+    records = assemble_records(line_table(spark, "\n".join(['id,"t, or title",p', "", '""', *cases]).split("\n")))
     found = flatten_records(records, max_lines=3).orderBy("line_id").select("record", "status").collect()
     assert found == list(cases.values())
     gentle = flatten_records(records, joiner=" ", keep_quotes=True).orderBy("line_id").select("record", "status")

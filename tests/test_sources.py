@@ -107,6 +107,13 @@ def test_long_files_are_written_in_ordered_parts_with_a_header_each(spark, tmp_p
     assert only_file(tmp_path / "file_name=none") == ["H2"]
 
 
+def test_any_file_name_gets_a_folder_of_its_own_inside_the_output(spark, tmp_path):
+    names = ["", "../up", "дом.csv", "сад.csv", "nul\x00", "/" * 500, "x" + "/" * 500]
+    headers = small_table(spark, [(number, name, str(number)) for number, name in enumerate(names)], ddl(LINES))
+    write_lines(headers, headers.limit(0), str(tmp_path))
+    assert sorted(only_file(folder) for folder in tmp_path.glob("file_name=*")) == [[digit] for digit in "0123456"]
+
+
 def test_text_report_keeps_its_order(spark, tmp_path):
     reports.write_text_report(spark, ["b : 2", "", "a : 1"], str(tmp_path))
     assert only_file(tmp_path) == ["b : 2", "", "a : 1"]
