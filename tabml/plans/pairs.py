@@ -87,7 +87,9 @@ def split_by_ads(pairs: DataFrame, ads: DataFrame) -> tuple[DataFrame, DataFrame
 
 def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The id pairs that differ between two masters, with their `change_kind`. Only digests of the rows are shuffled."""
-    digest = F.sha2(F.to_json(F.struct(*SIDE_COLUMNS)), 256)
+    # Adding zero gives -0.0 the same digest as 0.0.
+    values = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in SIDE_COLUMNS.items()]
+    digest = F.sha2(F.to_json(F.struct(*values)), 256)
     versions = old.select(*PAIR_IDS, digest.alias("old")).unionByName(
         new.select(*PAIR_IDS, digest.alias("new")), allowMissingColumns=True
     )

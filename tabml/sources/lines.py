@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     """Read text files as `line_id, file_name, line`. A `.parquet` path is a table that already has that form.
 
     Lines end at `line_end`, by default at any line break, and are numbered from 0 through the files in name order. The
-    scan is stored, as a line's position in its split holds for one scan only. Splits are sorted; lines need not be.
+    scan is stored first, as a line's position within its split holds for one scan only. Only the splits are sorted.
     """
     if is_parquet(path):
         return spark.read.schema(ddl(LINES)).parquet(path)

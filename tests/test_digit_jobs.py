@@ -124,6 +124,16 @@ def test_tuning_writes_its_reports_once(spark, labelled, tmp_path):
         jobs.digit_mlp_tv(spark, labelled, output=str(output), **settings)
 
 
+def test_a_few_wild_values_do_not_spoil_training(spark, tmp_path):
+    rng = random.Random(4)
+    lines = [digit_line(rng, label, PIXELS) for label in list(range(10)) * 30]
+    # Made-up damage: values of up to 400 digits, which is more than a double can hold.
+    wild = [",".join(["3", *["9" * length] * PIXELS]) for length in (9, 9, 30, 30, 400, 400)]
+    run = jobs.digit_mlp(spark, write_text(tmp_path / "wild.csv", wild + lines), iterations=20, pixels=PIXELS)
+    assert run.predictions.where("line_id in (4, 5) and split = 'train'").count()
+    assert run.predictions.where("prediction between 0 and 9").count() == 306 and run.scores["test"] >= 0.9
+
+
 def test_one_network_only_logs(spark, labelled, tmp_path, caplog):
     caplog.set_level("INFO", "tabml")
     run = jobs.digit_mlp(spark, labelled, hidden_layers=[8, 4], iterations=2, pixels=PIXELS)
