@@ -39,7 +39,7 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
         if not tasks:
             break
         # Ranges keep a node's links together where they fit one task, and cut them apart where they do not.
-        edges = ties.repartitionByRange(tasks, "left", "right")
+        edges = ties.repartitionByRange(tasks, "left", "right") if tasks > 1 else ties.coalesce(1)
 
     labels = materialize(levels.pop())
     for centres in reversed(levels):

@@ -4,9 +4,9 @@ import logging
 import tempfile
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,20 +41,33 @@ def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder. It is removed when the `scratch_scope` or the application ends."""
+    parent = _unused_path(spark, purpose)
+    files, location = locate(spark, parent)
+    files.mkdirs(location)
+    if (cleanup := _cleanup.get()) is None:
+        files.deleteOnExit(location)
+    else:
+        cleanup.callback(files.delete, location, True)
+    return f"{parent}/data"
+
+
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and return its stored copy, which lasts until the application ends.
+    """Compute a table once and return its copy in a `scratch_folder`.
 
     Later plans see the copy's true size and read only the columns they need.
     """
-    spark = table.sparkSession
-    path = _unused_path(spark, "intermediate")
+    path = scratch_folder(table.sparkSession, "intermediate")
     table.write.parquet(path)
-    files, location = locate(spark, path)
-    if (cleanup := _cleanup.get()) is None:
-        files.deleteOnExit(location)
-    else:
-        cleanup.callback(files.delete, location, True)
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the table that `build` returns, and remove the tables that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
 
 
 @contextmanager
