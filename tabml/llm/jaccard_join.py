@@ -1,8 +1,9 @@
 """An exact self-join of texts on the Jaccard similarity of their word n-grams, by prefix trees.
 
 1. Every n-gram becomes a token, and all tokens get one global order, with those common in the corpus last.
-2. Two similar sets must share a token in their short prefixes. All sets with such a token join the cell named after
-   the first of them. Near copies mostly name the same cell, so a set travels a few times, not once per token.
+2. Two similar sets must share several tokens of their short prefixes. All sets with such a token belong in the cell
+   named after the first of them. Near copies mostly name the same cell, so a set travels a few times, not once per
+   token, and it stays away from cells to which only a few chance tokens tie it.
 3. Each cell, in tiles if it is crowded, is joined with itself in a `PrefixTree`. A pair that meets in several cells is
    compared in the first only, so every link counts once.
 
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.llm.batches import Batches, Columns, add_columns, from_lists, map_batches, map_groups, text_bytes, to_lists
@@ -38,6 +39,8 @@ _COMMONNESS_SHIFT = 58
 _SHORTNESS_SHIFT = 52
 # Repeats are counted in this many counters, whatever the size of the corpus.
 _COUNTERS = 1 << 22
+# Prefixes are longer than they must be by one token in this many, each of which similar sets must then also share.
+_TOKENS_PER_SPARE = 32
 # The bucket of rows that pair sets, rather than tokens, with their anchors.
 _FOLLOWERS = -1
 # The two halves of a set's 128-bit digest. The first alone is enough to route it.
@@ -119,7 +122,7 @@ def _join(
     commonness = _commonness(rows)
     members = materialize_alone(lambda: _cell_members(texts, nodes, width, threshold, commonness))
 
-    routed = join_lookup(texts, _routes(members, nodes, sets_per_part), ["row_key"]).dropDuplicates(["node"])
+    routed = join_lookup(texts, _routes(members, nodes, threshold, sets_per_part), ["row_key"]).dropDuplicates(["node"])
     tokenise = partial(_ordered_sets, width, commonness)
     sets = add_columns(routed, F.col("text"), lambda: tokenise, "tokens array<bigint>")
     in_cells = sets.select("node", "copies", "tokens", F.col("cells.cell").alias("all_cells"), F.inline("cells"))
@@ -170,7 +173,7 @@ def _commonness(rows: DataFrame) -> Broadcast:
 def _cell_members(
     texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction, commonness: Broadcast
 ) -> DataFrame:
-    """`cell, set_key` such that any two sets of compatible size with a common prefix token share a cell.
+    """`cell, set_key, ties`: the cells of each set's shared prefix tokens, and at most how many tokens lead to each.
 
     Within a batch, the holders of a token follow one of them, its anchor, and only the anchor is shuffled. However many
     texts have a token, its bucket therefore gets at most two postings per batch.
@@ -183,11 +186,12 @@ def _cell_members(
     posted = materialize(map_batches(texts.select("text"), post, "bucket int, keys array<bigint>, anchors array<bigint>"))
 
     is_followers = F.col("bucket") == _FOLLOWERS
-    leaders = map_groups(posted.where(~is_followers), ["bucket"], _name_cells, "cell bigint, anchor bigint")
-    leaders = materialize(leaders.distinct())
+    leaders = map_groups(posted.where(~is_followers), ["bucket"], _name_cells, "cell bigint, anchor bigint, ties bigint")
+    leaders = materialize(leaders.groupBy("cell", "anchor").agg(F.sum("ties").alias("ties")))
     followers = posted.where(is_followers).select(F.inline(F.arrays_zip("keys", "anchors"))).toDF("set_key", "anchor")
-    followed = join_lookup(followers, leaders, ["anchor"]).select("cell", "set_key")
-    return leaders.toDF("cell", "set_key").union(followed).distinct()
+    followed = join_lookup(materialize(followers.groupBy("set_key", "anchor").count()), leaders, ["anchor"])
+    members = followed.select("cell", "set_key", F.least("count", "ties").alias("ties")).union(leaders)
+    return members.groupBy("cell", "set_key").agg(F.sum("ties").alias("ties"))
 
 
 def _prefix(tokens: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -196,8 +200,9 @@ def _prefix(tokens: np.ndarray, threshold: Fraction) -> np.ndarray:
     A partner that is larger needs a larger overlap, so a shorter prefix will do for the bands above the set's own.
     """
     size, above, below = len(tokens), threshold.numerator, threshold.denominator
-    own = tokens[: size * (below - above) // below + 1] ^ size.bit_length()
-    short = tokens[: size * (below - above) // (below + above) + 1]
+    in_common = 1 + size // _TOKENS_PER_SPARE
+    own = tokens[: size * (below - above) // below + in_common] ^ size.bit_length()
+    short = tokens[: size * (below - above) // (below + above) + in_common]
     larger_bands = range(size.bit_length() + 1, (size * below // above).bit_length() + 1)
     return np.concatenate([own, *(short ^ band for band in larger_bands)])
 
@@ -213,7 +218,7 @@ def _post_prefixes(
         prefixes = [_prefix(_in_global_order(sets[row], commonness.value), threshold) for row in distinct]
         tokens, holders, anchors = _anchored(np.concatenate(prefixes), np.repeat(keys, list(map(len, prefixes))))
         follows = holders != anchors
-        yield [_FOLLOWERS], *([side] for side in _distinct_pairs(holders[follows], anchors[follows]))
+        yield [_FOLLOWERS], [holders[follows]], [anchors[follows]]
 
         # A second posting tells the bucket that the token is shared, even if no other batch has it.
         is_first = run_starts(tokens)
@@ -229,7 +234,8 @@ def _name_cells(bucket: pa.Table) -> Columns:
     tokens, anchors, cells = _anchored(*postings)
     is_repeat = ~run_starts(tokens)
     is_shared = is_repeat | np.roll(is_repeat, -1)
-    return _distinct_pairs(cells[is_shared], anchors[is_shared])
+    pairs, ties = np.unique([cells[is_shared], anchors[is_shared]], axis=1, return_counts=True)
+    return *pairs, ties
 
 
 def _anchored(tokens: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -240,15 +246,18 @@ def _anchored(tokens: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.n
     return tokens, holders, np.minimum.reduceat(holders, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort([left, right])
-    distinct = order[run_starts(left[order]) | run_starts(right[order])]
-    return left[distinct], right[distinct]
+def _routes(members: DataFrame, nodes: DataFrame, threshold: Fraction, sets_per_part: int) -> DataFrame:
+    """For each node that must meet others: a row that holds its text, and its `cells` with their `parts`.
 
-
-def _routes(members: DataFrame, nodes: DataFrame, sets_per_part: int) -> DataFrame:
-    """For each node that shares a cell with another: a row that holds its text, and its `cells` with their `parts`."""
-    sized = materialize(members.join(nodes, "set_key").select("cell", "node", "n_shingles", "copies", "row_key"))
+    Similar sets have at least `needed` prefix tokens in common. If each gives up fewer than half that many, both still
+    go to the cell of one of them.
+    """
+    smallest_partner = f"n_shingles * {threshold.numerator} div {threshold.denominator}"
+    needed = F.expr(f"1 + {smallest_partner} div {_TOKENS_PER_SPARE}")
+    own = Window.partitionBy("set_key", "node")
+    is_kept = (F.sum("ties").over(own) >= needed) & (2 * F.sum("ties").over(own.orderBy("ties", "cell")) >= needed)
+    tied = members.join(nodes, "set_key").withColumn("is_kept", is_kept).where("is_kept")
+    sized = materialize(tied.select("cell", "node", "n_shingles", "copies", "row_key"))
     parts = F.ceil(F.greatest(F.count("*") / sets_per_part, F.sum("n_shingles") / _TOKENS_PER_PART))
     cells = sized.groupBy("cell").agg(F.count("*").alias("sets"), parts.alias("parts")).where("sets > 1")
     placed = join_lookup(sized, materialize(cells.drop("sets")), ["cell"])
