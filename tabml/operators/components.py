@@ -27,9 +27,12 @@ Batches = Iterator[pa.RecordBatch]
 def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """`node, component, component_size` for a table of two id columns. A component is named after its smallest node."""
     edges = links.toDF("left", "right").selectExpr("cast(left as bigint)", "cast(right as bigint)")
-    levels = []
+    levels, tasks = [], None
     for level in count():
         stars = materialize(edges.mapInArrow(_star_finder(level, links_in_memory), "node bigint, centre bigint"))
+        if tasks == 1:
+            labels = stars
+            break
         levels.append(stars.groupBy("node").agg(F.min("centre").alias("centre")))
         # A node has at most one row per task here, so this window is small even for a much-linked node.
         chosen = F.min("centre").over(Window.partitionBy("node"))
@@ -37,11 +40,11 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
         ties = materialize(ties.distinct())
         tasks = math.ceil(ties.count() / links_in_memory)
         if not tasks:
+            labels = materialize(levels.pop())
             break
         # Ranges keep a node's links together where they fit one task, and cut them apart where they do not.
         edges = ties.repartitionByRange(tasks, "left", "right") if tasks > 1 else ties.coalesce(1)
 
-    labels = materialize(levels.pop())
     for centres in reversed(levels):
         merged = join_lookup(centres, labels.toDF("centre", "merged_centre"), ["centre"], "left")
         labels = materialize(merged.select("node", F.coalesce("merged_centre", "centre").alias("centre")))

@@ -5,6 +5,7 @@ shuffled with salt: the rows of each hot key are cut into pieces, and its lookup
 type `how` is inner, left, left_semi or left_anti.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,30 +21,44 @@ _HOT_KEYS = 100
 _PIECES_PER_PARTITION = 64
 _UNPACKED_FACTOR = 8
 _TOO_SMALL_TO_MEASURE = 8 << 10
+_VARIABLE_SIZE = "string|binary|array|map"
+_BYTES_PER_ELEMENT = 12
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
+def fits_broadcast(lookup: DataFrame, source: DataFrame | None = None) -> bool:
     """Whether a table is within `spark.sql.autoBroadcastJoinThreshold` and stays small when unpacked.
 
-    Repeated texts can shrink a thousandfold in Parquet, so their true size is measured.
+    Repeated values can shrink a thousandfold in Parquet, so the true size of texts and nested values is measured. Spark
+    can only guess at the stored size of a table derived row by row, so that is taken from its `source`.
     """
-    threshold, stored = _threshold(lookup), estimated_bytes(lookup)
-    texts = [F.sum(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
-    if texts and _TOO_SMALL_TO_MEASURE < stored <= threshold:
-        return sum(size or 0 for size in lookup.agg(*texts).collect()[0]) <= _UNPACKED_FACTOR * threshold
+    threshold, stored = _threshold(lookup), estimated_bytes(lookup if source is None else source)
+    sizes = [F.sum(_unpacked_bytes(name, kind)) for name, kind in lookup.dtypes if re.search(_VARIABLE_SIZE, kind)]
+    if sizes and _TOO_SMALL_TO_MEASURE < stored <= threshold:
+        return sum(size or 0 for size in lookup.agg(*sizes).collect()[0]) <= _UNPACKED_FACTOR * threshold
     return stored <= threshold
 
 
+def _unpacked_bytes(name: str, kind: str) -> Column:
+    as_text = F.octet_length(F.col(name).cast("string"))
+    return as_text + _BYTES_PER_ELEMENT * F.array_size(name) if kind.startswith("array") else as_text
+
+
 def _threshold(table: DataFrame) -> int:
     return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a lookup on the `key` columns, which both have."""
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to a lookup on the `key` columns, which both have.
+
+    Finding the hot keys takes a pass over `rows`, unless `counts` already lists the keys with their `row_count`.
+    """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
     other_ids = [name for name, kind in rows.dtypes if kind == "bigint" and name not in key]
-    return _salted_join(rows, lookup, list(key), how, _hot_keys(rows, F.xxhash64(*key)), other_ids[:1])
+    hot = _hot_keys(rows, F.xxhash64(*key)) if counts is None else _counted_hot_keys(counts, F.xxhash64(*key))
+    return _salted_join(rows, lookup, list(key), how, hot, other_ids[:1])
 
 
 def attach_sides(
@@ -51,11 +66,10 @@ def attach_sides(
 ) -> DataFrame:
     """Look up `<key>_1` and `<key>_2`, adding the lookup's other columns with the suffixes `_1` and `_2`.
 
-    Both sides use the same salts, so that Spark can shuffle the lookup once. If the lookup was derived row by row from
-    a stored `source` table, that table's size decides on broadcasting, as Spark can only guess at the derived one's.
+    Both sides use the same salts, so that Spark can shuffle the lookup once. `source` is as for `fits_broadcast`.
     """
     keys = [f"{key}_{side}" for side in SIDES]
-    is_small = fits_broadcast(lookup if source is None else source)
+    is_small = fits_broadcast(lookup, source)
     hot = {} if is_small else _hot_keys(pairs, F.explode(F.array(*map(F.xxhash64, keys))))
     for side, side_key in zip(SIDES, keys):
         suffixed = lookup.toDF(*(f"{name}_{side}" for name in lookup.columns))
@@ -68,9 +82,17 @@ def attach_sides(
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """For the `xxhash64` of each very common key, the number of pieces to cut its rows into. Takes one pass."""
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
-    common = top_values(rows.select(key_hash.alias("key")), "key", _HOT_KEYS, max_error=0.001).collect()
-    shares = {key: min(count, pieces * count // total) for key, count, total in common}
+    return _pieces(top_values(rows.select(key_hash.alias("key")), "key", _HOT_KEYS, max_error=0.001))
+
+
+def _counted_hot_keys(counts: DataFrame, key_hash: Column) -> dict[int, int]:
+    total = F.lit(counts.agg(F.sum("row_count")).first()[0])
+    return _pieces(counts.orderBy(F.desc("row_count")).limit(_HOT_KEYS).select(key_hash, "row_count", total))
+
+
+def _pieces(common: DataFrame) -> dict[int, int]:
+    pieces = int(common.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    shares = {key: min(count, pieces * count // total) for key, count, total in common.collect()}
     return {key: share for key, share in shares.items() if share > 1}
 
 
