@@ -50,6 +50,11 @@ _FURNITURE_WORDS = _names(
 )
 _ARTICLE_WORDS = _names("article content entry main post story")
 
+# The regions of a page: what is marked as a menu, header, footer, sidebar, notice, advert, form or comment; what lies
+# outside a marked article; and what lies inside it. On a page that marks no article, the container that directly holds
+# most of the plain text is the centre. If that is the body itself, the page is flat.
+FURNITURE, OUTSIDE_ARTICLE, OFF_CENTRE, FLAT, IN_CENTRE, IN_ARTICLE = range(6)
+
 
 class Block(NamedTuple):
     """A run of text between two block-level tags."""
@@ -62,13 +67,9 @@ class Block(NamedTuple):
     heading: int
     # 1 in a paragraph, list, table or the like; 0 if it stands bare in a container.
     prose: int
-    # 1 inside something marked as a menu, header, footer, sidebar, notice, advert, form or comment.
-    furniture: int
-    # 1 inside what the page marks as its article, -1 outside it, 0 if the page marks none.
-    marked: int
-    # 1 inside the container that directly holds most of the page's plain text.
-    central: int
-    # The share of the page's plain text that lies in the block's container.
+    # Where it lies, from `FURNITURE` to `IN_ARTICLE`.
+    region: int
+    # The share of the page's plain text that lies directly in the block's container; 0 for furniture.
     container_share: float
 
 
@@ -86,7 +87,7 @@ class _Element:
         self.holds_title = tag in ("h1", "main")
         self.in_article = tag == "article" or parent and parent.in_article
         self.all_words = self.plain_words = self.own_words = 0.0
-        self.is_furniture = self.is_marked = self.is_central = False
+        self.is_furniture = self.is_marked = False
 
 
 class _Page:
@@ -150,7 +151,7 @@ def page_blocks(source: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space collapsed."""
     page = _Page(source.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     _mark_furniture(page)
-    has_article = _mark_article(page)
+    inside, outside = _mark_main_region(page)
     total = page.elements[0].plain_words or 1
     return [
         Block(
@@ -159,10 +160,8 @@ def page_blocks(source: str) -> list[Block]:
             link_density,
             heading=(element.block.tag in _HEADINGS) + (element.block.tag == "h1"),
             prose=int(element.block.tag in _PROSE),
-            furniture=int(element.is_furniture),
-            marked=(1 if element.is_marked else -1) if has_article else 0,
-            central=int(element.is_central),
-            container_share=element.container.plain_words / total,
+            region=FURNITURE if element.is_furniture else inside if element.is_marked else outside,
+            container_share=0.0 if element.is_furniture else element.container.own_words / total,
         )
         for text, words, link_density, element in page.runs
     ]
@@ -184,8 +183,8 @@ def _mark_furniture(page: _Page) -> None:
         element.is_furniture = element.parent.is_furniture or bool(signs) and not is_excused
 
 
-def _mark_article(page: _Page) -> bool:
-    """Count the plain words, those outside links and furniture, and say whether the page marks an article."""
+def _mark_main_region(page: _Page) -> tuple[int, int]:
+    """Mark the article or the centre by its plain words, those outside links and furniture, and name both regions."""
     for _, words, link_density, element in page.runs:
         if not element.is_furniture:
             element.plain_words += words * (1 - link_density)
@@ -200,8 +199,10 @@ def _mark_article(page: _Page) -> bool:
     least = max((article.plain_words for article in articles), default=0) / 2
     for article in articles:
         article.is_marked = article.holds_title or article.plain_words >= least
-    max(page.elements, key=lambda element: element.own_words * (3 if element.holds_title else 1)).is_central = True
+    fullest = max(page.elements, key=lambda element: element.own_words * (3 if element.holds_title else 1))
+    fullest.is_marked |= not articles
     for element in page.elements:
         element.is_marked |= element.parent.is_marked
-        element.is_central |= element.parent.is_central
-    return bool(articles)
+    if articles:
+        return IN_ARTICLE, OUTSIDE_ARTICLE
+    return (FLAT, FLAT) if fullest.tag in ("html", "body") else (IN_CENTRE, OFF_CENTRE)

@@ -11,8 +11,12 @@ MAIN_WORD = "story"
 
 # `{main 5-9}` stands for 5 to 9 words of main text, and `{other 5-9}` for any other words.
 _SLOT = re.compile(r"\{(main|other) (\d+)-(\d+)\}")
+_ANONYMOUS = 2
 _LINK = '<a href="#">{other 1-3}</a>'
 _LINKS = "<ul>" + '<li><a href="#">{other 1-8}</a></li>' * 3 + "</ul>"
+_LINK_ROW = f"<p>{_LINK} {_LINK} {_LINK}</p>"
+# Without any container, only their neighbours give these short lines away.
+_BARE_PARTS = [_LINKS, _LINK_ROW, "<h3>{other 1-3}</h3>" + _LINKS, _LINK_ROW + "<p>{other 2-12}</p>" + _LINK_ROW]
 _COMMENT = "<div><div>" + _LINK + " {other 2-4}</div><p>{other 3-70}</p></div>"
 
 # What surrounds an article: its HTML5 element, its class name, and possible contents.
@@ -61,14 +65,18 @@ def _layout(chance: random.Random) -> str:
     def some(*parts: tuple) -> str:
         return "".join(wrap(*part) for part in parts if chance.random() < 0.6)
 
-    body = chance.choices(_PARAGRAPHS * 4 + _OTHER_MAIN_PARTS, k=chance.choice([1, 2, 4, 6, 10]))
+    # Nothing tells a very short article in an anonymous container from a comment, so there is no example of that.
+    lengths = [4, 6, 10] if usual_style == _ANONYMOUS else [1, 2, 4, 6, 10]
+    body = chance.choices(_PARAGRAPHS * 4 + _OTHER_MAIN_PARTS, k=chance.choice(lengths))
     for intruder in (wrap(*_ADVERT, chance.randrange(2)), wrap(*_FORM, chance.randrange(2)), wrap(*_MENU)):
         if chance.random() < 0.2:
             body.insert(chance.randint(1, len(body)), intruder)
     title, text = "<h1>{main 1-14}</h1>", "".join(body)
-    article = wrap("article", "post", [title + text, title + text, f"{title}<div>{text}</div>", text])
-    if chance.random() < 0.1:
-        article = f"<div>{title}{wrap('article', 'post-body', [text])}</div>"
-    teasers = _TEASERS if article.startswith("<article") and len(body) > 3 and chance.random() < 0.3 else ""
+    article = wrap("article", "post", [title + text, title + text, f"{title}<div>{text}</div>", text], usual_style)
+    if chance.random() < 0.3:
+        title_apart = f"<div>{title}{wrap('article', 'post-body', [text], usual_style)}</div>"
+        article = chance.choice([title_apart, f"<article><header>{title}</header>{text}</article>", title + text])
+    teasers = _TEASERS if article.startswith("<article") and len(body) > 5 and chance.random() < 0.3 else ""
     before, after = some(_NOTICE, _HEADER, _MENU, _ADVERT), some(_COMMENTS, _ADVERT, _SIDEBAR, _FORM, _FOOTER)
-    return f"<html><body>{before}{article}{teasers}{after}</body></html>"
+    first, last = chance.choices(["", "", *_BARE_PARTS], k=2)
+    return f"<html><body>{first}{before}{article}{teasers}{after}{last}</body></html>"

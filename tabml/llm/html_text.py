@@ -47,13 +47,13 @@ def block_table(pages: DataFrame, html_column: str = "html") -> DataFrame:
     return _with_blocks(pages, html_column).select("page", F.inline(F.transform("blocks", describe)))
 
 
-def example_blocks(spark: SparkSession, pages: int = 400, seed: int = DEFAULT_SEED) -> DataFrame:
+def example_blocks(spark: SparkSession, pages: int = 800, seed: int = DEFAULT_SEED) -> DataFrame:
     """A small labelled table: the blocks of the built-in example pages, with `is_main`."""
     examples = small_table(spark, list(enumerate(example_pages(pages, seed))), "number int, html string")
     return block_table(examples.coalesce(1)).withColumn("is_main", F.col("text").contains(MAIN_WORD))
 
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 8, min_blocks: int = 5) -> Split | bool:
+def train_block_tree(labelled: DataFrame, max_depth: int = 8, min_blocks: int = 15) -> Split | bool:
     """Fit a tree on rows of `block_table` with a boolean `is_main`. Without any labelled row it keeps every block."""
     vector = array_to_vector(F.array(*FEATURES)).alias("features")
     rows = labelled.dropna(subset=["is_main", *FEATURES]).select(F.col("is_main").cast("double").alias("label"), vector)
@@ -87,9 +87,9 @@ def extract_main_text(pages: DataFrame, tree: Split | bool, html_column: str = "
         return F.when(is_low, is_main(node.at_most, position)).otherwise(is_main(node.above, position))
 
     kept = F.filter("blocks.text", lambda _, position: is_main(tree, position))
-    split = _with_blocks(spread(pages), html_column)
-    others = (F.col("page")[name].alias(name) for name in split.schema["page"].dataType.names if name.lower() != "text")
-    return split.select(*others, F.array_join(kept, "\n\n").alias("text"))
+    split = _with_blocks(spread(pages), html_column).select("page", F.array_join(kept, "\n\n").alias("text"))
+    others = (split.page[name].alias(name) for name in split.schema["page"].dataType.names if name.lower() != "text")
+    return split.select(*others, "text")
 
 
 def _with_blocks(pages: DataFrame, html_column: str) -> DataFrame:
