@@ -34,6 +34,7 @@ SETS_PER_PART = 512
 
 _TOKENS_PER_PART = 1 << 20
 _POSTINGS_PER_BUCKET = 1 << 20
+_BITMAP_WORDS = 1 << 20
 # From its highest bits down, a token holds how common it is, how short its words are, and their hash.
 _COMMONNESS_SHIFT = 58
 _SHORTNESS_SHIFT = 52
@@ -41,7 +42,8 @@ _SHORTNESS_SHIFT = 52
 _COUNTERS = 1 << 22
 # Prefixes are longer than they must be by one token in this many, each of which similar sets must then also share.
 _TOKENS_PER_SPARE = 32
-# The bucket of rows that pair sets, rather than tokens, with their anchors.
+_POSTED = "bucket int, keys array<bigint>, anchors array<bigint>, counts array<bigint>"
+# The bucket whose keys are not tokens but sets, each with the count of tokens by which it follows its anchor.
 _FOLLOWERS = -1
 # The two halves of a set's 128-bit digest. The first alone is enough to route it.
 _SET = ["set_key", "set_check"]
@@ -84,11 +86,13 @@ def drop_near_duplicates(
     chosen = linked.groupBy("component").agg(_first_row_key()).select("row_key", F.lit(True).alias("chosen"))
     # Rows that agree in id and text cannot be told apart, so all of them go and one of the chosen kind comes back.
     leaving = materialize(linked.join(chosen, "row_key", "left").where("chosen is null or count > 1"))
-    rows = docs.select(_row_key(id_column, text_column), F.struct("*").alias("row"))
-    kept = join_lookup(rows, leaving.select("row_key"), ["row_key"], "left_anti")
+    rows = _maybe_among(docs.select(_row_key(id_column, text_column), F.struct("*").alias("row")), leaving)
+    doubtful, counts = rows.where("maybe"), leaving.withColumnRenamed("count", "row_count")
+    kept = rows.where("not maybe").union(join_lookup(doubtful, leaving.select("row_key"), ["row_key"], "anti", counts))
+    kept = kept.drop("maybe")
     returning = leaving.where("chosen").select("row_key")
     if not returning.isEmpty():
-        repeated = join_lookup(rows, returning, ["row_key"], "left_semi")
+        repeated = join_lookup(doubtful, returning, ["row_key"], "semi", counts)
         kept = kept.unionByName(repeated.groupBy("row_key").agg(F.first("row").alias("row")))
     return kept.select("row.*")
 
@@ -102,6 +106,19 @@ def _first_row_key() -> Column:
     return F.min(F.struct(F.col("row_key.id").isNull(), "row_key"))["row_key"].alias("row_key")
 
 
+def _maybe_among(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add `maybe`, which is false only for rows whose `row_key` is not listed. Their texts then need no shuffle.
+
+    The listed keys set bits in a bitmap of fixed size, which is broadcast.
+    """
+    hashed = F.xxhash64("row_key")
+    word, bit = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
+    one_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = listed.groupBy(word.alias("word")).agg(F.bit_or(one_bit).alias("bits"))
+    probed = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    return probed.select(*rows.columns, F.bit_get("bits", bit).eqNullSafe(1).alias("maybe"))
+
+
 def _join(
     docs: DataFrame, width: int, similarity: float, id_column: str, text_column: str, sets_per_part: int
 ) -> DataFrame:
@@ -120,9 +137,10 @@ def _join(
         .withColumns({"first_id": F.col("row_key.id"), "node": F.monotonically_increasing_id()})
     )
     commonness = _commonness(rows)
-    members = materialize_alone(lambda: _cell_members(texts, nodes, width, threshold, commonness))
+    members = materialize_alone(lambda: _members(_ties(texts, nodes, width, threshold, commonness), nodes, threshold))
 
-    routed = join_lookup(texts, _routes(members, nodes, threshold, sets_per_part), ["row_key"]).dropDuplicates(["node"])
+    wanted = _maybe_among(texts, members).where("maybe").drop("maybe").dropDuplicates(["row_key"])
+    routed = wanted.join(_routes(members, sets_per_part), "row_key")
     tokenise = partial(_ordered_sets, width, commonness)
     sets = add_columns(routed, F.col("text"), lambda: tokenise, "tokens array<bigint>")
     in_cells = sets.select("node", "copies", "tokens", F.col("cells.cell").alias("all_cells"), F.inline("cells"))
@@ -170,10 +188,8 @@ def _commonness(rows: DataFrame) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(levels)
 
 
-def _cell_members(
-    texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction, commonness: Broadcast
-) -> DataFrame:
-    """`cell, set_key, ties`: the cells of each set's shared prefix tokens, and at most how many tokens lead to each.
+def _ties(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction, commonness: Broadcast) -> DataFrame:
+    """`cell, set_key, ties`: the cells of each set's shared prefix tokens. The ties add up to no fewer than those tokens.
 
     Within a batch, the holders of a token follow one of them, its anchor, and only the anchor is shuffled. However many
     texts have a token, its bucket therefore gets at most two postings per batch.
@@ -183,15 +199,14 @@ def _cell_members(
     buckets = max(4 * tasks, math.ceil(prefix_tokens / _POSTINGS_PER_BUCKET))
     post = partial(_post_prefixes, width, threshold, commonness, buckets)
     # Anchors depend on how rows fall into batches, so they are stored before two readers rely on them.
-    posted = materialize(map_batches(texts.select("text"), post, "bucket int, keys array<bigint>, anchors array<bigint>"))
+    posted = materialize(map_batches(texts.select("text"), post, _POSTED))
 
     is_followers = F.col("bucket") == _FOLLOWERS
     leaders = map_groups(posted.where(~is_followers), ["bucket"], _name_cells, "cell bigint, anchor bigint, ties bigint")
     leaders = materialize(leaders.groupBy("cell", "anchor").agg(F.sum("ties").alias("ties")))
-    followers = posted.where(is_followers).select(F.inline(F.arrays_zip("keys", "anchors"))).toDF("set_key", "anchor")
-    followed = join_lookup(materialize(followers.groupBy("set_key", "anchor").count()), leaders, ["anchor"])
-    members = followed.select("cell", "set_key", F.least("count", "ties").alias("ties")).union(leaders)
-    return members.groupBy("cell", "set_key").agg(F.sum("ties").alias("ties"))
+    followers = posted.where(is_followers).select(F.inline(F.arrays_zip("keys", "anchors", "counts")))
+    followed = join_lookup(followers.toDF("set_key", "anchor", "count"), leaders, ["anchor"])
+    return followed.select("cell", "set_key", F.least("count", "ties").alias("ties")).union(leaders)
 
 
 def _prefix(tokens: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -218,7 +233,7 @@ def _post_prefixes(
         prefixes = [_prefix(_in_global_order(sets[row], commonness.value), threshold) for row in distinct]
         tokens, holders, anchors = _anchored(np.concatenate(prefixes), np.repeat(keys, list(map(len, prefixes))))
         follows = holders != anchors
-        yield [_FOLLOWERS], [holders[follows]], [anchors[follows]]
+        yield [_FOLLOWERS], *([column] for column in _count_pairs(holders[follows], anchors[follows]))
 
         # A second posting tells the bucket that the token is shared, even if no other batch has it.
         is_first = run_starts(tokens)
@@ -226,7 +241,8 @@ def _post_prefixes(
         posted = posted[np.argsort(tokens[posted] % buckets)]
         bucket = tokens[posted] % buckets
         cuts = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
-        yield bucket[cuts[:-1]], *(pa.ListArray.from_arrays(cuts, values[posted]) for values in (tokens, anchors))
+        lists = (pa.ListArray.from_arrays(cuts, values[posted]) for values in (tokens, anchors))
+        yield bucket[cuts[:-1]], *lists, [None] * (len(cuts) - 1)
 
 
 def _name_cells(bucket: pa.Table) -> Columns:
@@ -234,8 +250,13 @@ def _name_cells(bucket: pa.Table) -> Columns:
     tokens, anchors, cells = _anchored(*postings)
     is_repeat = ~run_starts(tokens)
     is_shared = is_repeat | np.roll(is_repeat, -1)
-    pairs, ties = np.unique([cells[is_shared], anchors[is_shared]], axis=1, return_counts=True)
-    return *pairs, ties
+    return _count_pairs(cells[is_shared], anchors[is_shared])
+
+
+def _count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    order = np.lexsort([left, right])
+    firsts = np.flatnonzero(run_starts(left[order]) | run_starts(right[order]))
+    return left[order[firsts]], right[order[firsts]], np.diff(firsts, append=len(order))
 
 
 def _anchored(tokens: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -246,8 +267,8 @@ def _anchored(tokens: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.n
     return tokens, holders, np.minimum.reduceat(holders, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
 
 
-def _routes(members: DataFrame, nodes: DataFrame, threshold: Fraction, sets_per_part: int) -> DataFrame:
-    """For each node that must meet others: a row that holds its text, and its `cells` with their `parts`.
+def _members(ties: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `cell` with the nodes that go there.
 
     Similar sets have at least `needed` prefix tokens in common. If each gives up fewer than half that many, both still
     go to the cell of one of them.
@@ -256,13 +277,18 @@ def _routes(members: DataFrame, nodes: DataFrame, threshold: Fraction, sets_per_
     needed = F.expr(f"1 + {smallest_partner} div {_TOKENS_PER_SPARE}")
     own = Window.partitionBy("set_key", "node")
     is_kept = (F.sum("ties").over(own) >= needed) & (2 * F.sum("ties").over(own.orderBy("ties", "cell")) >= needed)
-    tied = members.join(nodes, "set_key").withColumn("is_kept", is_kept).where("is_kept")
-    sized = materialize(tied.select("cell", "node", "n_shingles", "copies", "row_key"))
+    summed = ties.groupBy("set_key", "cell").agg(F.sum("ties").alias("ties"))
+    kept = summed.join(nodes, "set_key").withColumn("is_kept", is_kept).where("is_kept")
+    return kept.select("cell", "node", "n_shingles", "copies", "row_key")
+
+
+def _routes(members: DataFrame, sets_per_part: int) -> DataFrame:
+    """For each node that must meet others: a row that holds its text, and its `cells` with their `parts`."""
     parts = F.ceil(F.greatest(F.count("*") / sets_per_part, F.sum("n_shingles") / _TOKENS_PER_PART))
-    cells = sized.groupBy("cell").agg(F.count("*").alias("sets"), parts.alias("parts")).where("sets > 1")
-    placed = join_lookup(sized, materialize(cells.drop("sets")), ["cell"])
+    cells = members.groupBy("cell").agg(F.count("*").alias("sets"), parts.alias("parts")).where("sets > 1")
+    placed = join_lookup(members, materialize(cells.drop("sets")), ["cell"])
     listed = F.collect_list(F.struct("cell", "parts")).alias("cells")
-    return materialize(placed.groupBy("node", "copies", "row_key").agg(listed))
+    return placed.groupBy("row_key").agg(F.first("node").alias("node"), F.first("copies").alias("copies"), listed)
 
 
 def _join_tile(threshold: Fraction, tile: pa.Table) -> Columns:

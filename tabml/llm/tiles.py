@@ -60,14 +60,11 @@ def attach_groups(rows: DataFrame, key: Sequence[str], nodes: DataFrame, summari
     """
     summaries = materialize(summaries)
     components = connected_components(summaries.select("node", "centre"))
-    links = summaries.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = materialize(
-        nodes.select(*key, "node", "copies", "first_id")
-        .join(links, "node", "left")
-        .where("copies > 1 or links > 0")
-        .join(components.select("node", "component"), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
+    facts = nodes.select("node", *key, "copies", "first_id").unionByName(summaries.drop("centre"), True)
+    facts = facts.unionByName(components.select("node", "component"), True)
+    single = (F.first(name, ignorenulls=True).alias(name) for name in (*key, "copies", "first_id", "component"))
+    linked = facts.groupBy("node").agg(F.sum("links").alias("links"), *single).where("copies > 1 or links > 0")
+    linked = materialize(linked.withColumn("component", F.coalesce("component", "node")))
     names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     named = join_lookup(linked, names, ["component"])
