@@ -40,8 +40,10 @@ JOBS = (
     incidents.incident_profile,
     incidents.incident_stages,
     incidents.incident_features,
+    incidents.incident_resume,
     incidents.incident_forest,
     incidents.incident_forest_cv,
+    incidents.incident_submit,
     incidents.score_incident_reports,
     digits.digit_mlp,
     digits.digit_mlp_tv,

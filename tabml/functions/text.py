@@ -44,6 +44,12 @@ def protect_quoted_commas(line: Column) -> Column:
     )
 
 
+def quoted_if_needed(field: Column) -> Column:
+    """A CSV field, in quotes if it holds a comma, a quote or a line break."""
+    quote = F.lit('"')
+    return F.when(field.rlike('[,"\r\n]'), F.concat(quote, F.replace(field, quote, F.lit('""')), quote)).otherwise(field)
+
+
 def drop_trailing_commas(line: Column) -> Column:
     """The line without its trailing empty fields. Trimming walks the whole line, so it is done only where needed."""
     return F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)

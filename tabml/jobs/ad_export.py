@@ -1,5 +1,8 @@
 """Jobs on raw advert exports: CSV files whose quoted fields span lines."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +11,11 @@ from tabml.operators.records import DEFAULT_MAX_LINES, assemble_records, flatten
 from tabml.plans.ad_export import exported_ads, last_versions
 from tabml.schemas import ADS
 from tabml.sources.inputs import read_input
-from tabml.sources.lines import read_lines, write_lines
+from tabml.sources.lines import LINES_PER_PART, read_lines, write_lines
 from tabml.sources.reports import set_aside
 from tabml.sources.scratch import materialize
-from tabml.sources.sharded import ShardedTable, shard_by_id
-from tabml.sources.tables import save_and_reload
+from tabml.sources.sharded import ShardedTable, run_of_id
+from tabml.sources.tables import save_and_reload, save_table
 
 # Spark's readers skip folders that start with an underscore, so rejects can sit inside a table's own folder.
 REJECTED = "_rejected"
@@ -30,12 +33,14 @@ def clean_ad_export(
     fail_on_bad_record: bool = False,
     joiner: str = "",
     keep_quotes: bool = False,
+    lines_per_part: int = LINES_PER_PART,
 ) -> DataFrame:
     """Rewrite multi-line CSV files with one record per line, so that any reader can split them.
 
     A record's lines are joined by `joiner`. Its doubled quotes are deleted, which breaks JSON values, unless
     `keep_quotes` is set. Each file's header and good records go to `output` (by default `<input>.clean.csv`) in their
-    order, and bad records to `_rejected` inside it. Returns every record with its status.
+    order, cut into a part for every `lines_per_part` of its raw lines. Bad records go to `_rejected` inside `output`.
+    Returns every record with its status.
     """
     output = output or f"{input.rstrip('/')}.clean.csv"
     lines = read_lines(spark, input)
@@ -46,7 +51,7 @@ def clean_ad_export(
         _fail_at_first(bad, lines)
     as_lines = ("line_id", "file_name", "record as line")
     headers, good = assembled.where("is_header"), records.where("status = 'ok'")
-    write_lines(headers.selectExpr(*as_lines), good.selectExpr(*as_lines), output)
+    write_lines(headers.selectExpr(*as_lines), good.selectExpr(*as_lines), output, lines_per_part)
     set_aside(bad, output, REJECTED)
     return records
 
@@ -62,22 +67,63 @@ def import_ad_export(spark: SparkSession, input: str, output: str) -> DataFrame:
 
     Malformed records go to `_rejected` inside `output`. Returns the written table.
     """
-    ads, malformed = exported_ads(assemble_records(read_lines(spark, input)))
+    ads, malformed = exported_ads(read_lines(spark, input))
     written = save_and_reload(ads, output)
     set_aside(malformed, output, REJECTED)
     return written
 
 
-def read_export(spark: SparkSession, export: str, output: str) -> DataFrame:
-    """The last version of each advert in a raw export. Malformed records go to `_rejected` inside `output`."""
-    ads, malformed = exported_ads(assemble_records(read_lines(spark, export)))
-    writes = [lambda: materialize(last_versions(ads)), lambda: set_aside(malformed, output, REJECTED)]
-    return concurrently(spark, writes)[0]
+@dataclass(frozen=True)
+class Export:
+    """The last version of each advert in a raw export, and a `digest` of all its records."""
+
+    ads: DataFrame
+    digest: str
+
+
+@dataclass(frozen=True)
+class Update:
+    """A `report` of what an export changes in a table, the `rows` to put in, and the keys that it is `removing`."""
+
+    report: DataFrame
+    rows: DataFrame
+    removing: DataFrame | None = None
+
+
+def read_export(spark: SparkSession, path: str, output: str) -> Export:
+    """Read a raw export. Its malformed records go to a folder of their own under `_rejected` inside `output`."""
+    ads, malformed = exported_ads(read_lines(spark, path))
+
+    def reject() -> str:
+        hashes = ads.select(F.xxhash64("*").alias("hash")).union(malformed.select(F.xxhash64("*")))
+        digest = f"x{(hashes.agg(F.bit_xor('hash')).first()[0] or 0) % (1 << 64):016x}"
+        set_aside(malformed, output, f"{REJECTED}/export={digest}")
+        return digest
+
+    return Export(*concurrently(spark, [lambda: materialize(last_versions(ads)), reject]))
+
+
+def apply_export(table: ShardedTable, export: Export, plan: Callable[[], Update]) -> DataFrame:
+    """Make the update that `plan` works out, and return its report, which stays under `_changes` inside the table.
+
+    The report is committed together with the update. A run that resumes a stopped one therefore returns the same
+    report, whether or not the stopped one had changed the table.
+    """
+    note = table.note()
+    if not note or note["export"] != export.digest:
+        update, note = plan(), {"export": export.digest, "report": f"_changes/version={table.version() + 1}"}
+        save_table(update.report, f"{table.path}/{note['report']}", max_files=0)
+        if not table.spark.read.parquet(f"{table.path}/{note['report']}").isEmpty():
+            table.upsert(update.rows, update.removing, note)
+    report = table.spark.read.parquet(f"{table.path}/{note['report']}")
+    if table.note():
+        table.leave_note(None)
+    return report
 
 
 def ad_table(spark: SparkSession, path: str) -> ShardedTable:
     """The stored adverts that `upsert_ads` maintains."""
-    return ShardedTable(spark, path, ADS, shard_by_id("item_id"))
+    return ShardedTable(spark, path, ADS, ["item_id"], run_of_id("item_id"))
 
 
 def upsert_ads(spark: SparkSession, export: str, table: str, info: str | None = None) -> DataFrame:
@@ -88,9 +134,12 @@ def upsert_ads(spark: SparkSession, export: str, table: str, info: str | None =
     """
     stored = ad_table(spark, table)
     if info and not stored.exists():
-        stored.create(read_input(spark, info, ADS))
+        stored.upsert(read_input(spark, info, ADS))
     arriving = read_export(spark, export, table)
-    known = stored.read().select("item_id", F.lit("replaced").alias("origin"))
-    origins = materialize(arriving.select("item_id").join(known, "item_id", "left").fillna({"origin": "added"}))
-    stored.upsert(arriving, ["item_id"])
+
+    def plan() -> Update:
+        known = stored.read_near(arriving.ads).select("item_id", F.lit("replaced").alias("origin"))
+        return Update(arriving.ads.select("item_id").join(known, "item_id", "left").fillna("added"), arriving.ads)
+
+    origins = apply_export(stored, arriving, plan)
     return stored.read().join(origins, "item_id", "left").fillna({"origin": "kept"})

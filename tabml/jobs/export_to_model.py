@@ -13,10 +13,11 @@ from tabml.plans.ad_export import last_versions, merge_ads, parse_ads
 from tabml.plans.pairs import pair_master
 from tabml.schemas import ADS
 from tabml.sources.filesystem import read_note, write_note
-from tabml.sources.inputs import read_input
+from tabml.sources.inputs import load_table, read_input
 from tabml.sources.lines import read_lines
 from tabml.sources.reports import set_aside
-from tabml.sources.tables import load_table, save_and_reload, small_table
+from tabml.sources.scratch import materialize_alone, scratch_scope
+from tabml.sources.tables import save_and_reload, small_table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def export_to_model(
         return {"row_count": save_and_reload(rows, folders[stage]).count()}
 
     def clean() -> dict:
-        records = flatten_records(assemble_records(read_lines(spark, export)))
+        records = materialize_alone(lambda: flatten_records(assemble_records(read_lines(spark, export))))
         result = store("clean", records.where("status = 'ok'").drop("status"))
         set_aside(records.where("status != 'ok'"), folders["clean"], REJECTED)
         return result
@@ -65,7 +66,8 @@ def export_to_model(
             log.info("running stage %s", stage)
             for outdated in notes[position + 1 :]:
                 write_note(spark, outdated, None)
-            result = run_stage()
+            with scratch_scope():
+                result = run_stage()
             write_note(spark, notes[position], result)
         summary.append((stage, result["row_count"], result.get("test_area")))
     return small_table(spark, summary, "stage string, row_count bigint, test_area double")

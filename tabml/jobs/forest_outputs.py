@@ -10,10 +10,12 @@ from tabml.models.forest import ForestRun
 from tabml.models.inspection import forest_parameters
 from tabml.models.tuning import Selection
 from tabml.operators.layout import concurrently
-from tabml.sources.reports import save_single_csv, write_text_report
+from tabml.sources.reports import save_csv, write_text_report
 
 log = logging.getLogger(__name__)
 
+_SPLITS = ("train", "test")
+
 
 def write_forest_description(spark: SparkSession, selection: Selection, output: str) -> None:
     """Write the trees to `RfModel` and the explained parameters to `RfModelParams`."""
@@ -21,7 +23,7 @@ def write_forest_description(spark: SparkSession, selection: Selection, output:
     write_text_report(spark, forest_parameters(selection), f"{output}/RfModelParams")
 
 
-def write_forest_outputs(run: ForestRun, output: str, splits: Sequence[str] = ("train", "test")) -> None:
+def write_forest_outputs(run: ForestRun, output: str, one_file: bool, splits: Sequence[str] = _SPLITS) -> None:
     """Write the description, `TrainMetric_<name>` and `TestMetric_<name>` for `splits`, and `TestPredictions`."""
     name = run.metric.name
     log.info("%s: validation %s, train %s, test %s", name, run.selection.score, run.scores["train"], run.scores["test"])
@@ -30,7 +32,7 @@ def write_forest_outputs(run: ForestRun, output: str, splits: Sequence[str] = ("
     spark = run.predictions.sparkSession
     test = run.predictions.where("split = 'test'").selectExpr("predicted_label as predictedLabel", "label")
     writes = [
-        partial(save_single_csv, test, f"{output}/TestPredictions"),
+        partial(save_csv, test, f"{output}/TestPredictions", one_file=one_file),
         partial(write_forest_description, spark, run.selection, output),
     ]
     for split in splits:

@@ -1,7 +1,7 @@
 """Jobs on raw incident files.
 
 Outputs go to `output`, by default `<data>.out.<epoch ms>`; a blank `output` writes nothing. Lines of the wrong width or
-with an unreadable date or number go to `Rejected` there.
+with an unreadable date or number go to `Rejected` there. Turn `one_file` off to write tables in parallel.
 """
 
 import logging
@@ -16,12 +16,14 @@ from tabml.jobs.forest_outputs import write_forest_outputs
 from tabml.models.encoding import FeatureEncoder
 from tabml.models.forest import ForestGrid, ForestRun, fit_forest, train_and_test_forest
 from tabml.models.tuning import Experiment, Metric
-from tabml.operators.layout import concurrently, spread
+from tabml.operators.layout import at_least, concurrently, spread
+from tabml.operators.slots import MAX_CATEGORIES
 from tabml.plans import incidents
 from tabml.schemas import REPORTS
-from tabml.sources.inputs import read_input
-from tabml.sources.lines import read_lines
-from tabml.sources.reports import output_folder, save_parquet, save_single_csv, set_aside
+from tabml.sources.inputs import load_table, read_input
+from tabml.sources.lines import read_lines, read_text
+from tabml.sources.reports import output_folder, save_csv, save_fields, save_parquet, set_aside
+from tabml.sources.scratch import materialize
 from tabml.sources.tables import save_and_reload
 
 log = logging.getLogger(__name__)
@@ -31,35 +33,60 @@ VECTOR_STAGE = 4
 
 def incident_profile(spark: SparkSession, data: str) -> DataFrame:
     """Find where stray commas sit: four histograms of field counts around the weekday, each commonest first."""
-    profile = incidents.field_count_profile(read_lines(spark, data))
+    profile = incidents.field_count_profile(read_text(spark, data))
     return profile.orderBy("stage", F.desc("side"), "frequency_rank", "field_count")
 
 
 def incident_stages(
-    spark: SparkSession, data: str, output: str | None = None, stage: int = 0, one_file: bool = True
+    spark: SparkSession, data: str, output: str | None = None, stage: int = 0, one_file: bool = True, partitions: int = 0
 ) -> DataFrame:
     """Run preparation up to a stage and save that table to `parquet`, which must not exist yet, and to `csv`.
 
     Stage 0 gives labelled lines, 1 their fields, 2 adds the district index, 3 the weekday index, and higher stages
-    give vectors. `one_file` applies to the Parquet copy.
+    give vectors. Lines are parsed in at least `partitions` tasks.
     """
-    table, rejected = incidents.prepare_to_stage(read_lines(spark, data), stage)
+    table, rejected = incidents.prepare_to_stage(at_least(read_lines(spark, data), partitions), stage)
     log.info("stage %d has %d rows", stage, table.count())
     if output := output_folder(data, output):
         save_parquet(table, f"{output}/parquet", one_file)
-        concurrently(spark, [lambda: save_single_csv(table, f"{output}/csv"), lambda: set_aside(rejected, output)])
+        _export(table, "csv", rejected, output, one_file)
     return table
 
 
-def incident_features(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Export the training table, a label and a vector of nine slots per line, as one CSV file in `df`."""
-    table, rejected = incidents.prepare_to_stage(read_lines(spark, data), VECTOR_STAGE)
+def incident_features(
+    spark: SparkSession, data: str, output: str | None = None, one_file: bool = True, partitions: int = 0
+) -> DataFrame:
+    """Export the training table, a label and a vector of nine slots per line, as CSV in `df`."""
+    table, rejected = incidents.prepare_to_stage(at_least(read_lines(spark, data), partitions), VECTOR_STAGE)
     if output := output_folder(data, output):
-        exported = table.select("label", "features")
-        concurrently(spark, [lambda: save_single_csv(exported, f"{output}/df"), lambda: set_aside(rejected, output)])
+        _export(table.select("label", "features"), "df", rejected, output, one_file)
     return table
 
 
+def incident_resume(
+    spark: SparkSession,
+    saved: str,
+    header: str,
+    output: str | None = None,
+    saved_format: str = "parquet",
+    one_file: bool = True,
+    partitions: int = 9,
+) -> DataFrame:
+    """Finish `incident_features` from a saved table of `label` and `row_text`, such as stage 0, and the `header` line.
+
+    Returns every saved row with its further columns and a `status`, and where that is `ok` its fields and `features`.
+    """
+    table, rejected = incidents.resume_preparation(at_least(load_table(spark, saved, saved_format), partitions), header)
+    if output := output_folder(saved, output):
+        _export(table.select("label", "features"), "df", rejected, output, one_file)
+    return table.unionByName(rejected.drop("row_text"), allowMissingColumns=True)
+
+
+def _export(table: DataFrame, name: str, rejected: DataFrame, output: str, one_file: bool) -> None:
+    writes = [lambda: save_csv(table, f"{output}/{name}", one_file=one_file), lambda: set_aside(rejected, output)]
+    concurrently(table.sparkSession, writes)
+
+
 def _training_rows(spark: SparkSession, data: str, output: str) -> tuple[DataFrame, FeatureEncoder]:
     fields, rejected = incidents.prepare_to_stage(read_lines(spark, data), stage=1)
     set_aside(rejected, output)
@@ -67,10 +94,11 @@ def _training_rows(spark: SparkSession, data: str, output: str) -> tuple[DataFra
 
 
 def _train(
-    spark: SparkSession, data: str, output: str, metric: Metric, grid: ForestGrid, experiment: Experiment
+    spark: SparkSession, data: str, output: str, metric: str, grid: ForestGrid, experiment: Experiment, one_file: bool
 ) -> ForestRun:
-    run = train_and_test_forest(*_training_rows(spark, data, output), ["line_id"], metric, grid, experiment)
-    write_forest_outputs(run, output, splits=["test"])
+    measure = Metric.multiclass(metric)
+    run = train_and_test_forest(*_training_rows(spark, data, output), ["line_id"], measure, grid, experiment)
+    write_forest_outputs(run, output, one_file, splits=["test"])
     return run
 
 
@@ -85,14 +113,16 @@ def incident_forest(
     metric: str = "precision",
     seed: int = DEFAULT_SEED,
     partitions: int = 0,
+    max_categories: int = MAX_CATEGORIES,
+    one_file: bool = True,
 ) -> ForestRun:
     """Train and test a forest that predicts an incident's category from its place and time.
 
     `metric` is `precision` or `recall`, which both mean accuracy, or `f1`, `weightedPrecision` or `weightedRecall`.
     """
-    grid = ForestGrid([num_trees], [max_depth], [max_bins])
+    grid = ForestGrid([num_trees], [max_depth], [max_bins], max_categories)
     experiment = Experiment(train_ratio, seed=seed, partitions=partitions)
-    return _train(spark, data, output_folder(data, output), Metric.multiclass(metric), grid, experiment)
+    return _train(spark, data, output_folder(data, output), metric, grid, experiment, one_file)
 
 
 def incident_forest_cv(
@@ -107,11 +137,49 @@ def incident_forest_cv(
     metric: str = "precision",
     seed: int = DEFAULT_SEED,
     partitions: int = 0,
+    max_categories: int = MAX_CATEGORIES,
+    one_file: bool = True,
 ) -> ForestRun:
     """Cross-validate every combination of settings for `incident_forest`, then refit and test the best."""
-    grid = ForestGrid(num_trees, max_depth, max_bins)
+    grid = ForestGrid(num_trees, max_depth, max_bins, max_categories)
     experiment = Experiment(train_ratio, folds, seed=seed, partitions=partitions)
-    return _train(spark, data, output_folder(data, output), Metric.multiclass(metric), grid, experiment)
+    return _train(spark, data, output_folder(data, output), metric, grid, experiment, one_file)
+
+
+def incident_submit(
+    spark: SparkSession,
+    data: str,
+    unlabelled: str,
+    output: str | None = None,
+    train_ratio: float = 0.8,
+    num_trees: int = 10,
+    max_depth: int = 5,
+    max_bins: int = 100,
+    metric: str = "precision",
+    seed: int = DEFAULT_SEED,
+    partitions: int = 0,
+    max_categories: int = MAX_CATEGORIES,
+    one_file: bool = True,
+    smoothing: float = 0.01,
+) -> DataFrame:
+    """Run `incident_forest`, then give each incident of the `unlabelled` files a probability for every category.
+
+    Those files have a header of their own, with an `Id`. The share `smoothing` is spread over all categories, so that
+    none is ruled out. `SubmitPredictions` is CSV with `Id` and a column per category, and unusable lines go to
+    `RejectedUnlabelled`. Returns `id`, `probabilities` in the text order of the categories, and `predicted_label`.
+    """
+    grid = ForestGrid([num_trees], [max_depth], [max_bins], max_categories)
+    experiment = Experiment(train_ratio, seed=seed, partitions=partitions)
+    output = output_folder(data, output)
+    parsed = incidents.parse_unlabelled(read_lines(spark, unlabelled))
+    fields, rejected = incidents.keep_and_reject(parsed, ["line_id", "id", *incidents.LAYOUT.columns])
+    forest = _train(spark, data, output, metric, grid, experiment, one_file).forest
+    scored = materialize(forest.probabilities(fields, smoothing).select("id", "probabilities", "predicted_label"))
+    if output:
+        values = F.concat(F.array("id"), F.col("probabilities").cast("array<string>"))
+        save_fields(scored.select(values.alias("fields")), ["Id", *forest.labels()], f"{output}/SubmitPredictions", one_file)
+        set_aside(rejected, output, "RejectedUnlabelled")
+    return scored
 
 
 def score_incident_reports(spark: SparkSession, data: str, reports: str, output: str) -> DataFrame:

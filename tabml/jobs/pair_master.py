@@ -1,19 +1,20 @@
 """Jobs that build the master table of advert pairs and keep it current."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabml.jobs.ad_export import ad_table, read_export
+from tabml.jobs.ad_export import Update, ad_table, apply_export, read_export
 from tabml.operators.joins import join_lookup
 from tabml.operators.layout import spread
 from tabml.plans.ad_export import merge_ads
-from tabml.plans.pairs import PAIR_IDS, PAIR_MASTER, Catalog, master_changes, pair_master, split_by_ads
+from tabml.plans.pairs import CANDIDATE_MASTER, PAIR_IDS, PAIR_MASTER, Catalog, master_changes, pair_master, split_by_ads
 from tabml.schemas import ADS, CANDIDATES, CATEGORIES, LOCATIONS, PAIRS
-from tabml.sources.inputs import read_input
+from tabml.sources.inputs import Input, read_input, read_related
 from tabml.sources.scratch import materialize
-from tabml.sources.sharded import ShardedTable, shard_by_id
-from tabml.sources.tables import is_parquet, save_and_reload
+from tabml.sources.sharded import ShardedTable, run_of_id
+from tabml.sources.tables import is_parquet, save_table
 
 
 def read_catalog(spark: SparkSession, info: str, category: str, location: str, multi_line: bool = True) -> Catalog:
@@ -30,6 +31,25 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     return read_input(spark, path, {**PAIRS, **CANDIDATES}, multi_line=False)
 
 
+def read_master_inputs(
+    spark: SparkSession, pairs: str, info: str, category: str, location: str, multi_line: bool = True
+) -> tuple[DataFrame, Catalog]:
+    """Pairs and their catalog, whose keys and labels may be text as well as numbers."""
+    all_pairs, *catalog = read_related(
+        spark,
+        Input(pairs, {**PAIRS, **CANDIDATES}, multi_line=False),
+        Input(info, ADS, multi_line),
+        Input(category, CATEGORIES, multi_line=False),
+        Input(location, LOCATIONS, multi_line=False),
+    )
+    return all_pairs, Catalog(*catalog)
+
+
+def read_master(spark: SparkSession, path: str, columns: Collection[str] | None = None) -> DataFrame:
+    """What `build_pair_master` wrote, or those of the `columns` that it has."""
+    return read_related(spark, Input(path, {"id": "bigint", **PAIR_MASTER, **CANDIDATE_MASTER}, columns=columns))[0]
+
+
 def build_pair_master(
     spark: SparkSession,
     pairs: str,
@@ -39,20 +59,19 @@ def build_pair_master(
     output: str,
     max_files: int = 128,
     multi_line: bool = True,
-) -> DataFrame:
+) -> None:
     """Join labelled or unlabelled pairs to both adverts, their regions and their parent categories.
 
     The master replaces `output`, as at most `max_files` CSV files (0 for no limit), or as Parquet if the path ends in
-    `.parquet`. Turn `multi_line` off if `info` was cleaned, so that its files can be split. Returns the written rows.
+    `.parquet`. Keys and labels may be numbers or text. Turn `multi_line` off if `info` was cleaned, which saves a shuffle.
     """
-    catalog = read_catalog(spark, info, category, location, multi_line)
-    master = pair_master(spread(read_pairs(spark, pairs)), catalog)
-    return save_and_reload(master, output, "parquet" if is_parquet(output) else "csv", max_files)
+    all_pairs, catalog = read_master_inputs(spark, pairs, info, category, location, multi_line)
+    save_table(pair_master(spread(all_pairs), catalog), output, "parquet" if is_parquet(output) else "csv", max_files)
 
 
 def master_table(spark: SparkSession, path: str) -> ShardedTable:
     """The stored master that `refresh_pair_master` maintains."""
-    return ShardedTable(spark, path, PAIR_MASTER, shard_by_id("item_id_1"))
+    return ShardedTable(spark, path, PAIR_MASTER, PAIR_IDS, run_of_id("item_id_1"))
 
 
 def refresh_pair_master(
@@ -62,21 +81,25 @@ def refresh_pair_master(
 
     Only pairs with an exported advert are joined again. Exported adverts are kept under `_exported` inside `table`, so
     `info` need not change between exports. Returns the pairs whose master row differs from the stored one, with their
-    `change_kind` (`added`, `removed` or `changed`), and leaves them under `_changes`. The same export changes nothing a
-    second time.
+    `change_kind` (`added`, `removed` or `changed`), and keeps each such list under `_changes`. Only those pairs' rows
+    are written. Running the job again completes a stopped refresh and otherwise changes nothing.
     """
     catalog, all_pairs = read_catalog(spark, info, category, location), read_pairs(spark, pairs)
     stored, exported = master_table(spark, table), ad_table(spark, f"{table}/_exported")
     if not stored.exists():
-        stored.create(pair_master(spread(all_pairs), catalog))
+        stored.upsert(pair_master(spread(all_pairs), catalog))
     arriving = read_export(spark, export, table)
-    exported.upsert(arriving, ["item_id"])
-    current = replace(catalog, ads=merge_ads(catalog.ads, exported.read()))
-
-    affected = materialize(split_by_ads(all_pairs, arriving)[0])
-    rebuilt = materialize(pair_master(spread(affected), current.restricted_to(affected)))
-    kinds = materialize(master_changes(split_by_ads(stored.read(), arriving)[0], rebuilt))
-    changes = join_lookup(affected, kinds, PAIR_IDS).select(*affected.columns, "change_kind")
-    changes = save_and_reload(changes, f"{table}/_changes")
-    stored.update(kinds, lambda rows: split_by_ads(rows, arriving)[1].unionByName(rebuilt))
-    return changes
+
+    def plan() -> Update:
+        exported.upsert(arriving.ads)
+        current = replace(catalog, ads=merge_ads(catalog.ads, exported.read()))
+        affected = materialize(split_by_ads(all_pairs, arriving.ads)[0])
+        rebuilt = materialize(pair_master(spread(affected), current.restricted_to(affected)))
+        kinds = materialize(master_changes(split_by_ads(stored.read_near(affected), arriving.ads)[0], rebuilt))
+        return Update(
+            report=join_lookup(affected, kinds, PAIR_IDS).select(*affected.columns, "change_kind"),
+            rows=join_lookup(rebuilt, kinds, PAIR_IDS, "left_semi"),
+            removing=kinds.where("change_kind = 'removed'"),
+        )
+
+    return apply_export(stored, arriving, plan)

@@ -1,7 +1,8 @@
 """Jobs that train, save and apply the duplicate classifier. They read master tables from `build_pair_master`.
 
 Training jobs write their reports to `output`, by default `<data>.out.<epoch ms>`; a blank `output` writes nothing.
-Their `metric` is `areaUnderROC` or `areaUnderPR`, both measured on the predicted labels, or `probabilityROC`.
+Their `metric` is `areaUnderROC` or `areaUnderPR`, both measured on the predicted labels, or `probabilityROC`. Labels
+are 1, true or yes and 0, false or no; any other is an error. Turn `one_file` off to write predictions in parallel.
 """
 
 from collections.abc import Sequence
@@ -11,43 +12,54 @@ from pyspark.sql import functions as F
 
 from tabml.functions.sampling import DEFAULT_SEED
 from tabml.jobs.forest_outputs import write_forest_outputs
-from tabml.jobs.pair_master import read_catalog, read_pairs
+from tabml.jobs.pair_master import read_master, read_master_inputs
 from tabml.models.encoding import FeatureEncoder
 from tabml.models.forest import Forest, ForestGrid, ForestRun, train_and_test_forest
 from tabml.models.tuning import Experiment, Metric
 from tabml.operators.joins import SIDES
 from tabml.operators.ordering import with_row_ids
+from tabml.operators.slots import MAX_CATEGORIES
 from tabml.plans import pair_features as features
-from tabml.plans.pair_content import COMPARISONS
-from tabml.plans.pair_features import BASIC, RICH, WITH_CONTENT
-from tabml.plans.pairs import CANDIDATE_MASTER, PAIR_IDS, PAIR_MASTER
-from tabml.sources.inputs import read_input
-from tabml.sources.reports import output_folder, save_single_csv, set_aside
+from tabml.plans.pair_features import BASIC, NUMBER_DEFAULTS, RICH, WITH_CONTENT
+from tabml.plans.pairs import PAIR_IDS
+from tabml.sources.inputs import PLACE
+from tabml.sources.reports import output_folder, save_csv, set_aside
 from tabml.sources.scratch import materialize
 from tabml.sources.tables import save_and_reload
 
+_NUMBERS = [f"{name}_{side}" for side in SIDES for name in NUMBER_DEFAULTS]
+_COLUMNS = ["pair_id", "id", *PAIR_IDS, "is_duplicate", *BASIC.columns, *_NUMBERS]
+
 
 def _read_labelled(spark: SparkSession, path: str) -> DataFrame:
-    return read_input(spark, path, PAIR_MASTER)
+    master = read_master(spark, path, _COLUMNS)
+    text = F.lower(F.col("is_duplicate").cast("string"))
+    complaint = F.raise_error(F.format_string("column is_duplicate holds %s, which is no label", text))
+    label = F.when(text.isin("1", "true", "yes"), 1).when(text.isin("0", "false", "no"), 0).otherwise(complaint)
+    return master.withColumn("is_duplicate", label)
 
 
 def _read_candidates(spark: SparkSession, path: str) -> DataFrame:
     """A master of new pairs. Their key is `pair_id` or `id`; without either they are numbered from 0 in file order."""
-    master = read_input(spark, path, {"id": "bigint", **CANDIDATE_MASTER})
+    master = read_master(spark, path, [*_COLUMNS, PLACE])
     if "pair_id" in master.columns:
         return master
     if "id" in master.columns:
         return master.withColumnRenamed("id", "pair_id")
-    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    content = [f"{name}_{side}" for comparison in COMPARISONS for name in comparison.inputs for side in SIDES]
-    return with_row_ids(master.drop(*content).withColumn("place", place), ["place"], "pair_id").drop("place")
+    return with_row_ids(master, [PLACE], "pair_id")
 
 
 def _train(
-    rows: DataFrame, encoder: FeatureEncoder, metric: Metric, grid: ForestGrid, experiment: Experiment, output: str
+    rows: DataFrame,
+    encoder: FeatureEncoder,
+    metric: Metric,
+    grid: ForestGrid,
+    experiment: Experiment,
+    output: str,
+    one_file: bool,
 ) -> ForestRun:
     run = train_and_test_forest(rows, encoder, PAIR_IDS, metric, grid, experiment)
-    write_forest_outputs(run, output)
+    write_forest_outputs(run, output, one_file)
     return run
 
 
@@ -62,13 +74,16 @@ def pair_forest(
     metric: str = "areaUnderROC",
     seed: int = DEFAULT_SEED,
     partitions: int = 0,
+    max_categories: int = MAX_CATEGORIES,
+    one_file: bool = True,
 ) -> ForestRun:
     """Train and test a forest on both sides' category, location, region and parent category."""
     measure = Metric.binary(metric)
-    grid = ForestGrid([num_trees], [max_depth], [max_bins])
+    grid = ForestGrid([num_trees], [max_depth], [max_bins], max_categories)
     experiment = Experiment(train_ratio, seed=seed, partitions=partitions)
+    output = output_folder(data, output)
     rows = features.basic_rows(_read_labelled(spark, data))
-    return _train(rows, FeatureEncoder.fit(BASIC, rows), measure, grid, experiment, output_folder(data, output))
+    return _train(rows, FeatureEncoder.fit(BASIC, rows), measure, grid, experiment, output, one_file)
 
 
 def pair_forest_cv(
@@ -83,13 +98,16 @@ def pair_forest_cv(
     metric: str = "areaUnderROC",
     seed: int = DEFAULT_SEED,
     partitions: int = 0,
+    max_categories: int = MAX_CATEGORIES,
+    one_file: bool = True,
 ) -> ForestRun:
     """Cross-validate every combination of settings on the features of `pair_forest`, then refit and test the best."""
     measure = Metric.binary(metric)
-    grid = ForestGrid(num_trees, max_depth, max_bins)
+    grid = ForestGrid(num_trees, max_depth, max_bins, max_categories)
     experiment = Experiment(train_ratio, folds, seed=seed, partitions=partitions)
+    output = output_folder(data, output)
     rows = features.basic_rows(_read_labelled(spark, data))
-    return _train(rows, FeatureEncoder.fit(BASIC, rows), measure, grid, experiment, output_folder(data, output))
+    return _train(rows, FeatureEncoder.fit(BASIC, rows), measure, grid, experiment, output, one_file)
 
 
 def pair_rich_cv(
@@ -104,18 +122,20 @@ def pair_rich_cv(
     metric: str = "areaUnderROC",
     seed: int = DEFAULT_SEED,
     partitions: int = 0,
+    max_categories: int = MAX_CATEGORIES,
+    one_file: bool = True,
 ) -> ForestRun:
     """Like `pair_forest_cv`, with match flags, prices and coordinates too.
 
     Pairs with an unreadable price or coordinate go to `Rejected`.
     """
     measure = Metric.binary(metric)
-    grid = ForestGrid(num_trees, max_depth, max_bins)
+    grid = ForestGrid(num_trees, max_depth, max_bins, max_categories)
     experiment = Experiment(train_ratio, folds, seed=seed, partitions=partitions)
     output = output_folder(data, output)
     rows, unreadable = features.rich_rows_of_master(_read_labelled(spark, data))
     set_aside(unreadable, output)
-    return _train(rows, FeatureEncoder.fit(RICH, rows), measure, grid, experiment, output)
+    return _train(rows, FeatureEncoder.fit(RICH, rows), measure, grid, experiment, output, one_file)
 
 
 def pair_content_forest(
@@ -132,18 +152,20 @@ def pair_content_forest(
     metric: str = "probabilityROC",
     seed: int = DEFAULT_SEED,
     partitions: int = 0,
+    max_categories: int = MAX_CATEGORIES,
+    one_file: bool = True,
 ) -> ForestRun:
     """Train and test a forest that adds text, image and attribute comparisons to the features of `pair_rich_cv`.
 
     It reads the master's inputs rather than the master, so that each advert's content is parsed only once.
     """
     measure = Metric.binary(metric)
-    grid = ForestGrid([num_trees], [max_depth], [max_bins])
+    grid = ForestGrid([num_trees], [max_depth], [max_bins], max_categories)
     experiment = Experiment(train_ratio, seed=seed, partitions=partitions)
     output = output_folder(pairs, output)
-    rows, unreadable = features.content_rows(read_pairs(spark, pairs), read_catalog(spark, info, category, location))
+    rows, unreadable = features.content_rows(*read_master_inputs(spark, pairs, info, category, location))
     set_aside(unreadable, output)
-    return _train(rows, FeatureEncoder.fit(WITH_CONTENT, rows), measure, grid, experiment, output)
+    return _train(rows, FeatureEncoder.fit(WITH_CONTENT, rows), measure, grid, experiment, output, one_file)
 
 
 def pair_submit(
@@ -158,6 +180,8 @@ def pair_submit(
     metric: str = "areaUnderROC",
     seed: int = DEFAULT_SEED,
     partitions: int = 0,
+    max_categories: int = MAX_CATEGORIES,
+    one_file: bool = True,
     submit_probability: bool = False,
 ) -> tuple[ForestRun, DataFrame | None]:
     """Run `pair_forest` with vocabularies that also cover the new pairs in `submit_data`, then score those.
@@ -166,19 +190,19 @@ def pair_submit(
     the probability of a duplicate. Returns the run and the scored pairs, or None for them without `submit_data`.
     """
     measure = Metric.binary(metric)
-    grid = ForestGrid([num_trees], [max_depth], [max_bins])
+    grid = ForestGrid([num_trees], [max_depth], [max_bins], max_categories)
     experiment = Experiment(train_ratio, seed=seed, partitions=partitions)
     output = output_folder(train_data, output)
     rows = features.basic_rows(_read_labelled(spark, train_data))
     if not submit_data:
-        return _train(rows, FeatureEncoder.fit(BASIC, rows), measure, grid, experiment, output), None
+        return _train(rows, FeatureEncoder.fit(BASIC, rows), measure, grid, experiment, output, one_file), None
 
     candidates = features.basic_rows(_read_candidates(spark, submit_data))
-    run = _train(rows, FeatureEncoder.fit(BASIC, rows, candidates), measure, grid, experiment, output)
+    run = _train(rows, FeatureEncoder.fit(BASIC, rows, candidates), measure, grid, experiment, output, one_file)
     scored = materialize(run.forest.predict(candidates).select("pair_id", *PAIR_IDS, "probability", "predicted_label"))
     if output:
         submitted = scored.select("pair_id", "probability" if submit_probability else "predicted_label")
-        save_single_csv(submitted.toDF("id", "probability"), f"{output}/SubmitPredictions", order_by="id")
+        save_csv(submitted.toDF("id", "probability"), f"{output}/SubmitPredictions", "id", one_file)
     return run, scored
 
 
@@ -190,10 +214,12 @@ def save_pair_model(
     max_depth: int = 5,
     max_bins: int = 100,
     seed: int = DEFAULT_SEED,
+    max_categories: int = MAX_CATEGORIES,
 ) -> Forest:
     """Fit a forest with the features of `pair_rich_cv` on all readable pairs, and save it in the folder `model`."""
     rows, _ = features.rich_rows_of_master(_read_labelled(spark, data))
-    forest = features.fit_pair_forest(rows, RICH, grid=ForestGrid([num_trees], [max_depth], [max_bins]), seed=seed)
+    grid = ForestGrid([num_trees], [max_depth], [max_bins], max_categories)
+    forest = features.fit_pair_forest(rows, RICH, grid=grid, seed=seed)
     forest.save(model)
     return forest
 

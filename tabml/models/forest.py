@@ -29,11 +29,15 @@ _SHALLOW_DEPTH = 5
 
 @dataclass(frozen=True)
 class ForestGrid:
-    """Forest settings; every combination is a candidate."""
+    """Forest settings; every combination is a candidate.
+
+    For all of them, a feature is categorical if it has at most `max_categories` values.
+    """
 
     num_trees: Sequence[int] = (10,)
     max_depth: Sequence[int] = (5,)
     max_bins: Sequence[int] = (100,)
+    max_categories: int = MAX_CATEGORIES
 
     def estimators(self, seed: int) -> list[RandomForestClassifier]:
         """The candidates, with the last setting varying fastest."""
@@ -71,6 +75,27 @@ class Forest:
         scored = self.pipeline.transform(self.encoder.transform(rows, finite=True))
         return _decode(self.encoder, scored, rows.columns)
 
+    def labels(self) -> list[str]:
+        """The text labels in text order."""
+        return sorted(self._class_numbers())
+
+    def probabilities(self, rows: DataFrame, smoothing: float = 0.0) -> DataFrame:
+        """Add `probabilities`, one for each of the `labels`, and the first likeliest as `predicted_label`.
+
+        The share `smoothing` is spread evenly, as trees give 0 to a label that their leaves happened not to see.
+        """
+        numbers, labels = self._class_numbers(), self.labels()
+        scored = self.pipeline.transform(self.encoder.transform(rows, finite=True))
+        scored = scored.withColumn("by_class", vector_to_array(F.col("probability")))
+        in_order = F.lit([numbers[label] for label in labels])
+        smoothed = F.transform(in_order, lambda number: (1 - smoothing) * F.get("by_class", number) + smoothing / len(labels))
+        likeliest = F.element_at(F.lit(labels), F.expr("int(array_position(probabilities, array_max(probabilities)))"))
+        return scored.select(*rows.columns, smoothed.alias("probabilities")).withColumn("predicted_label", likeliest)
+
+    def _class_numbers(self) -> dict[str, int]:
+        classes = self.encoder.vocabulary.table.where("column_name = 'label'")
+        return dict(classes.selectExpr("column_value", "int(value_index)").collect())
+
     def save(self, path: str) -> None:
         """Store the forest with its vocabularies under `path`."""
         spark = self.encoder.vocabulary.table.sparkSession
@@ -164,8 +189,14 @@ class _Training:
         fewest_rows = min(self.examples.agg(*map(F.count_if, fitted_sets)).collect()[0])
         if not fewest_rows:
             raise ValueError("there are no usable rows to train on")
-        # A categorical slot needs a bin per value, and a fit has no more bins than rows.
-        categories = fit_slot_categories(self.examples, max(2, min(MAX_CATEGORIES, fewest_rows, *grid.max_bins)))
+        categories = fit_slot_categories(self.examples, grid.max_categories)
+        for slot, values in categories.categoryMaps.items():
+            if len(values) > min(fewest_rows, *grid.max_bins):
+                raise ValueError(
+                    f"the categorical feature {self.encoder.layout.slots[slot]} has {len(values)} values and needs as "
+                    f"many bins and training rows, but a fit has {min(grid.max_bins)} bins and {fewest_rows} rows; "
+                    "raise max_bins or lower max_categories"
+                )
         train = categories.transform(self.examples.where(is_train))
         selection = select_model(grid.estimators(self.seed), train, self.holdouts, metric, self.sizing)
         # Only scoring can meet a new value. Trees send it down one of their branches, so they need no bin for it.

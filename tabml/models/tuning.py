@@ -109,7 +109,11 @@ class TaskSizing:
         return self.most if self.most > cores else min(self.most, max(self.fewest, math.ceil(cores / fits)))
 
     def arrange(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Deal rows evenly to the tasks, copies too, and fix their order so that a seed gives the same model again."""
+        """Deal rows evenly to the tasks, copies too, and fix their order within each.
+
+        A seed then gives the same model for the same files and number of tasks. Another layout deals the rows
+        differently, which changes the trees' random draws but not the splits and folds.
+        """
         return rows.repartition(self.most).sortWithinPartitions(F.xxhash64(*key))
 
 

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabml.operators.joins import join_lookup
+from tabml.sources.scratch import materialize
+
 
 def stack_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: `column_name`, and `column_value` as text, after the columns to `keep`."""
@@ -29,8 +32,8 @@ def count_values_by_table(columns: Sequence[str], **tables: DataFrame) -> DataFr
 def with_frequency_rank(histogram: DataFrame, by: Sequence[str], count: str = "row_count") -> DataFrame:
     """Add `frequency_rank`: 1 plus the number of rows in the same `by` group that have a larger count.
 
-    Only the distinct counts are sorted and broadcast. Counts that add up to n take fewer than sqrt(2n) distinct values,
-    which is 1.5 million per group for a trillion rows, however long the histogram is. Meant for a handful of groups.
+    Only the distinct counts are sorted. Counts that add up to n take fewer than sqrt(2n) distinct values, which is
+    1.5 million per group for a trillion rows, however long the histogram is. Meant for a handful of groups.
     """
     larger = Window.partitionBy(*by).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (
@@ -38,7 +41,7 @@ def with_frequency_rank(histogram: DataFrame, by: Sequence[str], count: str = "r
         .agg(F.count("*").alias("ties"))
         .select(*by, count, (F.coalesce(F.sum("ties").over(larger), F.lit(0)) + 1).alias("frequency_rank"))
     )
-    return histogram.join(F.broadcast(ranks), [*by, count]).select(*histogram.columns, "frequency_rank")
+    return join_lookup(histogram, materialize(ranks), [*by, count]).select(*histogram.columns, "frequency_rank")
 
 
 def status_counts(checked: DataFrame) -> DataFrame:

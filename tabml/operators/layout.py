@@ -39,6 +39,12 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(tasks)
 
 
+def at_least(table: DataFrame, partitions: int) -> DataFrame:
+    """A stored table in `partitions` tasks or more. Zero leaves it to Spark."""
+    is_narrow = partitions > 0 and table._jdf.rdd().getNumPartitions() < partitions
+    return table.repartition(partitions) if is_narrow else table
+
+
 def with_columns_once(table: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that a later filter will test.
 

@@ -18,13 +18,17 @@ _RANGE = "key_range"
 _POSITION_MASK = (1 << 33) - 1
 
 
+def position_in_partition() -> Column:
+    """A row's number, from 0, among the rows of its task."""
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+
+
 def with_row_ids(rows: DataFrame, order: Sequence[str | Column], name: str = "row_id") -> DataFrame:
     """Number the rows from 0, without gaps, in the given order."""
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({_RANGE: F.spark_partition_id(), name: position})
+        .withColumns({_RANGE: F.spark_partition_id(), name: position_in_partition()})
     )
     sizes = dict(ranged.groupBy(_RANGE).count().collect())
     return ranged.withColumn(name, F.col(name) + _total_before(sizes)).drop(_RANGE)
@@ -49,3 +53,15 @@ def running_totals(
 def _total_before(totals: dict[int, int]) -> Column:
     offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
     return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_RANGE}]")
+
+
+def with_copy_numbers(rows: DataFrame, name: str = "copy", copies_per_task: int = 1 << 20) -> DataFrame:
+    """Number the copies of each row from 0, which gives a table without a key one that no layout affects.
+
+    Copies are counted before the shuffle and written out again in pieces, so a row may have any number of them.
+    """
+    counted = rows.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").alias("copies"))
+    pieces = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(copies_per_task))))
+    dealt = pieces.where("first = 0").union(pieces.where("first > 0").repartition("row", "first"))
+    numbers = F.sequence("first", F.least(F.col("first") + copies_per_task, F.col("copies")) - 1)
+    return dealt.select("row.*", F.explode(numbers).alias(name))

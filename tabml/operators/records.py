@@ -5,22 +5,25 @@ spread over the cluster. A line with an odd number of quotes toggles between ins
 of lines only needs to know how many toggles came before it in its file, and where the last one was.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.text import count_of, matches_whole
+from tabml.operators.joins import join_lookup
 from tabml.operators.layout import with_columns_once
 from tabml.sources.scratch import materialize
 
 IDS_PER_BLOCK = 1 << 14
-MAX_RECORD_BYTES = 256 << 20
+# The most that one Spark value can hold, less some room for the rest of its row.
+MAX_RECORD_BYTES = (2 << 30) - (1 << 20)
 DEFAULT_MAX_LINES = 1000
 
 _PLAINLY_QUOTED = r'"[^"]*+"'
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 _BLOCK = ["file_name", "block"]
-_RECORD = ["line_id", "file_name", "record", "closed", "is_header", "width"]
+_RECORD = ["line_id", "file_name", "record", "closed", "is_header"]
 
 
 def assemble_records(
@@ -29,21 +32,22 @@ def assemble_records(
     """Group a line table into records. A record ends at the first line end where it holds an even number of quotes.
 
     One row per record: `line_id` of its first line, `file_name`, `record` (its lines joined by line feeds), `closed`
-    (false if the file ends first), `is_header` (the file's first line, always a record by itself) and `width` (the
-    header's number of fields). A stray quote can swallow more text than one value can hold: a record that grows beyond
-    `max_record_bytes` comes out whole but as several unclosed rows.
+    (false if the file ends first) and `is_header` (the file's first line, always a record by itself). A stray quote can
+    swallow more text than one value can hold: a record beyond `max_record_bytes` is an error that names its place.
 
     One task adds up a file's blocks, so raise `ids_per_block` for tables whose ids are typically thousands apart.
     """
     blocked = lines.withColumns(
         {"block": F.expr(f"line_id div {ids_per_block}"), "toggle": count_of(F.col("line"), '"') % 2}
     )
-    fragments = materialize(_fragments(blocked.join(_block_states(blocked).hint("shuffle_hash"), _BLOCK)))
-
-    earlier = Window.partitionBy("start").orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    piece = F.floor(F.sum(F.octet_length("record")).over(earlier) / max_record_bytes)
-    stitched = _join_lines(fragments.where("not closed").withColumn("piece", piece), "piece")
-    stitched = stitched.withColumn("is_header", F.lit(False))
+    fragments = _fragments(blocked.join(_block_states(blocked).hint("shuffle_hash"), _BLOCK))
+    fragments = materialize(fragments.withColumn("bytes", F.octet_length("record") + 1))
+
+    unfinished = fragments.where("not closed")
+    sizes = unfinished.groupBy("file_name", "start").agg(F.sum("bytes").alias("bytes"))
+    if huge := sizes.where(F.col("bytes") - 1 > max_record_bytes).orderBy("start").first():
+        raise ValueError(f"{huge.file_name}: the record at line_id {huge.start} has over {max_record_bytes} bytes")
+    stitched = _join_lines(unfinished).withColumn("is_header", F.lit(False))
     return fragments.where("closed").select(*_RECORD).unionByName(stitched.select(*_RECORD))
 
 
@@ -54,7 +58,6 @@ def _block_states(blocked: DataFrame) -> DataFrame:
         F.max(F.when(F.col("toggle") == 1, F.col("line_id"))).alias("last_toggle"),
         F.min("line_id").alias("first_id"),
         F.min_by("toggle", "line_id").alias("first_toggle"),
-        F.min_by(count_of(F.regexp_replace("line", _PLAINLY_QUOTED, ""), ",") + 1, "line_id").alias("first_width"),
     )
     in_file = Window.partitionBy("file_name").orderBy("block")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
@@ -62,7 +65,6 @@ def _block_states(blocked: DataFrame) -> DataFrame:
     return summaries.select(
         *_BLOCK,
         F.first("first_id").over(in_file).alias("header_id"),
-        F.first("first_width").over(in_file).alias("width"),
         F.coalesce(body_toggles, F.lit(0)).alias("toggles_before"),
         F.max("last_toggle").over(before).alias("last_toggle_before"),
     )
@@ -79,10 +81,10 @@ def _fragments(lines: DataFrame) -> DataFrame:
     return _join_lines(body.withColumns({"start": start, "record": F.col("line")}), "block")
 
 
-def _join_lines(parts: DataFrame, within: str) -> DataFrame:
-    """Join the parts that share a record's `start` and the `within` column, in order."""
+def _join_lines(parts: DataFrame, *within: str) -> DataFrame:
+    """Join the parts that share a record's `start` and the `within` columns, in order."""
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "record")))
-    joined = parts.groupBy("file_name", within, "start", "is_header", "width").agg(
+    joined = parts.groupBy("file_name", *within, "start", "is_header").agg(
         F.min("line_id").alias("line_id"),
         F.array_join(in_order["record"], "\n").alias("record"),
         F.sum("toggle").alias("toggle"),
@@ -91,16 +93,28 @@ def _join_lines(parts: DataFrame, within: str) -> DataFrame:
 
 
 def flatten_records(
-    records: DataFrame, max_lines: int = DEFAULT_MAX_LINES, joiner: str = "", keep_quotes: bool = False
+    records: DataFrame,
+    max_lines: int = DEFAULT_MAX_LINES,
+    joiner: str = "",
+    keep_quotes: bool = False,
+    width: int | None = None,
 ) -> DataFrame:
     """Rewrite assembled records as one line each, and check them. Headers and blank lines give no row.
 
     Doubled quotes are deleted unless `keep_quotes` is set, and the non-empty lines are joined by `joiner`. Returns
     `line_id, file_name, record, status`, where the status is the first that applies of `unclosed`, `too_long` (more
-    than `max_lines` lines), `bad_quote` (quotes that do not wrap a whole field), `bad_width` and `ok`.
+    than `max_lines` lines), `bad_quote` (quotes that do not wrap a whole field), `bad_width` (another number of fields
+    than `width`, by default that of the file's header) and `ok`.
     """
+    body = records.where("not is_header")
+    if width is None:
+        fields = count_of(F.regexp_replace("record", _PLAINLY_QUOTED, ""), ",") + 1
+        widths = materialize(records.where("is_header").select("file_name", fields.alias("width")))
+        body = join_lookup(body, widths, ["file_name"])
+    else:
+        body = body.withColumn("width", F.lit(width))
     text = F.col("record") if keep_quotes else F.replace("record", F.lit('""'))
-    rows = with_columns_once(records.where("not is_header"), kept=F.array_remove(F.split(text, "\n"), ""))
+    rows = with_columns_once(body, kept=F.array_remove(F.split(text, "\n"), ""))
     rows = rows.where(F.size("kept") > 0).withColumn("record", F.array_join("kept", joiner))
     # The record with each quoted field shrunk to one quote, which must then stand alone between commas.
     rows = rows.withColumn("outline", F.regexp_replace("record", _QUOTED if keep_quotes else _PLAINLY_QUOTED, '"'))
@@ -114,7 +128,7 @@ def flatten_records(
     return with_columns_once(rows, status=status).select("line_id", "file_name", "record", "status")
 
 
-def record_fields(record: Column, quoted_empty: str | None = None) -> Column:
+def record_fields(record: Column, quoted_empty: str | None = None, separator: str = ",") -> Column:
     """The unquoted fields of an assembled record; null if its quotes break RFC 4180.
 
     An empty field gives null, and `""` gives `quoted_empty`.
@@ -124,5 +138,7 @@ def record_fields(record: Column, quoted_empty: str | None = None) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field == '""', quoted_empty).when(field.startswith('"'), inner).when(field != "", field)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(matches_whole(record, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(fields, unquote))
+    between = re.escape(separator)
+    one_field = f'(?:{_QUOTED}|[^"{between}]*+)'
+    fields = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({one_field}){between}"), 1)
+    return F.when(matches_whole(record, f"{one_field}(?:{between}{one_field})*+"), F.transform(fields, unquote))

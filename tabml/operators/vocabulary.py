@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabml.operators.histograms import count_values
 from tabml.operators.joins import join_lookup
 from tabml.operators.ordering import with_row_ids
-from tabml.sources.tables import load_table, save_and_reload
+from tabml.sources.tables import read_with_spark, save_and_reload
 
 # Searching a list this short, commonest value first, is quicker than a hash join.
 SHORT_LIST = 256
@@ -53,7 +53,7 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """Read a saved vocabulary."""
-        table = load_table(spark, path, schema=_SCHEMA)
+        table = read_with_spark(spark, path, schema=_SCHEMA)
         return cls(table, dict(table.groupBy("column_name").count().collect()))
 
     def save(self, path: str) -> "Vocabulary":
@@ -81,7 +81,8 @@ class Vocabulary:
                 values = _literal(self.lists[column], "array<string>").cast(f"array<{types[column]}>")
                 index = F.nullifzero(F.array_position(values, F.col(column))) - 1.0
             else:
-                joined = join_lookup(joined, self._entries(column, output, column, types[column]), [column], "left")
+                entries = self._entries(column, output, column, types[column])
+                joined = join_lookup(joined, entries.drop("row_count"), [column], "left", counts=entries)
                 index = F.col(output)
             indexes.append(F.coalesce(index, self._fallback(column, unseen)).alias(output))
         return joined.select(*rows.columns, *indexes)
@@ -92,11 +93,12 @@ class Vocabulary:
             values = _literal(self.lists[column], "array<string>")
             return rows.withColumn(output, F.get(values, F.col(index).cast("int")))
         entries = self._entries(column, index, output, "string")
-        return join_lookup(rows, entries, [index], "left").select(*rows.columns, output)
+        return join_lookup(rows, entries.drop("row_count"), [index], "left", entries).select(*rows.columns, output)
 
     def _entries(self, column: str, index: str, value: str, value_type: str) -> DataFrame:
         entries = self.table.where(F.col("column_name") == column)
-        return entries.selectExpr(f"value_index as `{index}`", f"cast(column_value as {value_type}) as `{value}`")
+        typed_value = F.col("column_value").cast(value_type).alias(value)
+        return entries.select(F.col("value_index").alias(index), typed_value, "row_count")
 
     def _fallback(self, column: str, unseen: str) -> Column:
         if unseen == "null":

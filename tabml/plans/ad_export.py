@@ -1,12 +1,13 @@
-"""Advert exports: from assembled CSV records to typed adverts."""
+"""Advert exports: from raw CSV lines to typed adverts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions.numbers import parse_decimal, parse_integer
 from tabml.operators.layout import with_columns_once
-from tabml.operators.records import record_fields
+from tabml.operators.records import assemble_records, record_fields
 from tabml.schemas import ADS
+from tabml.sources.scratch import materialize_alone
 
 _PARSERS = {"bigint": parse_integer, "double": parse_decimal, "string": lambda text: text}
 
@@ -27,12 +28,16 @@ def parse_ads(records: DataFrame) -> DataFrame:
     return split.withColumns({**values, "status": status}).drop("fields")
 
 
-def exported_ads(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the result of `assemble_records` into adverts with their `line_id`, and malformed records."""
-    parsed = parse_ads(records.where(~F.col("is_header") & (F.col("record") != "")))
-    status = F.when(F.col("closed"), F.col("status")).otherwise("unclosed")
-    ads = parsed.where(status == "ok").select("line_id", *ADS)
-    return ads, parsed.where(status != "ok").select("line_id", "file_name", "record", status.alias("status"))
+def exported_ads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The adverts of an export with their `line_id`, and its malformed records. Each record is parsed once."""
+
+    def parse() -> DataFrame:
+        parsed = parse_ads(assemble_records(lines).where(~F.col("is_header") & (F.col("record") != "")))
+        checked = parsed.withColumn("status", F.when(F.col("closed"), F.col("status")).otherwise("unclosed"))
+        return checked.selectExpr("line_id", "file_name", "if(status = 'ok', null, record) as record", "status", *ADS)
+
+    stored = materialize_alone(parse)
+    return stored.where("status = 'ok'").select("line_id", *ADS), stored.where("status != 'ok'").drop(*ADS)
 
 
 def last_versions(ads: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tabml.sources.scratch import materialize
 
 # The fields of an incident file in their usual order, for streams and for inputs without any line.
 USUAL_HEADER = "Dates,Category,Descript,DayOfWeek,PdDistrict,Resolution,Address,X,Y"
+UNLABELLED_HEADER = "Id,Dates,DayOfWeek,PdDistrict,Address,X,Y"
 COORDINATES = ("x_coord", "y_coord")
 LAYOUT = SlotLayout(
     {"district": "district_num", "day_of_week": "day_of_week_num"},
@@ -49,19 +50,24 @@ def _features(
     return parsed, {**derived, **calendar_parts(F.col("moment"))}
 
 
-def label_lines(lines: DataFrame, header: str) -> DataFrame:
-    """Add the repaired line as `row_text`, its `fields`, its `label`, and a `status` for its shape."""
+def repair_lines(lines: DataFrame, header: str) -> DataFrame:
+    """Add the repaired line as `row_text`, its `fields`, and a `status` for its shape."""
     line = F.col("line")
     repaired = with_columns_once(lines, row_text=protect_quoted_commas(line))
     split = with_columns_once(repaired, fields=split_fields(F.col("row_text")))
     fault = line_fault(line, line == header, F.size("fields"), len(header.rstrip(",").split(",")))
-    return split.withColumns({"label": _field(header, "Category"), "status": F.coalesce(fault, F.lit("ok"))})
+    return split.withColumn("status", F.coalesce(fault, F.lit("ok")))
+
+
+def label_lines(lines: DataFrame, header: str) -> DataFrame:
+    """`repair_lines` with each line's `label`."""
+    return repair_lines(lines, header).withColumn("label", _field(header, "Category"))
 
 
 class IncidentFieldExtractor(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage that adds the columns of `LAYOUT` to the result of `label_lines`, finding fields by name.
+    """A pipeline stage that adds the columns of `LAYOUT` to a table with repaired lines in `row_text`.
 
-    The `status` of a well-shaped line becomes `bad_date` or `bad_number` if a value is unreadable.
+    Fields are found by name. `status` becomes `ok`, `bad_date` or `bad_number`, unless `repair_lines` found a fault.
     """
 
     header = Param(Params._dummy(), "header", "the header line that names the fields", TypeConverters.toString)
@@ -74,8 +80,10 @@ class IncidentFieldExtractor(Transformer, DefaultParamsReadable, DefaultParamsWr
         self._set(header=header, strict=strict)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if not self.getOrDefault(self.strict) and not {"fields", "status"} <= set(dataset.columns):
+        if not self.getOrDefault(self.strict) and "row_text" not in dataset.columns:
             return dataset
+        if not {"fields", "status"} <= set(dataset.columns):
+            dataset = with_columns_once(dataset, fields=F.split("row_text", ","), status=F.lit("ok"))
         header = self.getOrDefault(self.header)
         names = ("Dates", "PdDistrict", "DayOfWeek", "X", "Y")
         dates, district, weekday, x, y = (_field(header, name) for name in names)
@@ -95,6 +103,13 @@ def parse_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     return IncidentFieldExtractor(header).transform(label_lines(spread(lines), header))
 
 
+def parse_unlabelled(lines: DataFrame) -> DataFrame:
+    """`parse_lines` for files with an `Id` field, which becomes `id`, instead of a category."""
+    header = first_line(lines) or UNLABELLED_HEADER
+    repaired = repair_lines(spread(lines), header).withColumn("id", _field(header, "Id"))
+    return IncidentFieldExtractor(header).transform(repaired)
+
+
 def keep_and_reject(parsed: DataFrame, columns: Sequence[str] = FIELDS) -> tuple[DataFrame, DataFrame]:
     """Store parsed lines once, and return the `columns` of the good ones and the raw text of the damaged ones."""
     damaged = F.when(F.col("status") != "ok", F.struct("file_name", "line")).alias("damaged")
@@ -117,9 +132,25 @@ def prepare_to_stage(lines: DataFrame, stage: int) -> tuple[DataFrame, DataFrame
     if stage <= 3:
         indexed = dict(list(LAYOUT.indexed.items())[: stage - 1])
         return Vocabulary.fit(fields, list(indexed)).encode(fields, indexed), rejected
+    return _with_vectors(fields).select("line_id", "label", "features"), rejected
+
+
+def _with_vectors(fields: DataFrame) -> DataFrame:
     nominal = [slot for slot in LAYOUT.slots if slot not in COORDINATES]
-    vectors = FeatureEncoder.fit(LAYOUT, fields).transform(fields, nominal)
-    return vectors.select("line_id", "label", "features"), rejected
+    return FeatureEncoder.fit(LAYOUT, fields).transform(fields, nominal)
+
+
+def resume_preparation(saved: DataFrame, header: str) -> tuple[DataFrame, DataFrame]:
+    """From a table with `label` and `row_text`: its readable rows with their fields and `features`, and the others.
+
+    Both have a `status`, and the table's further columns.
+    """
+    carried = [name for name in saved.columns if name not in ("row_text", "status", "fields", *LAYOUT.columns)]
+    parsed = IncidentFieldExtractor(header).transform(saved.select(*carried, "row_text"))
+    unreadable_text = F.when(F.col("status") != "ok", F.col("row_text")).alias("row_text")
+    stored = materialize(parsed.select(*carried, "status", unreadable_text, *LAYOUT.columns))
+    vectors = _with_vectors(stored.where("status = 'ok'")).select(*carried, "status", *LAYOUT.columns, "features")
+    return vectors, stored.where("status != 'ok'").drop(*LAYOUT.columns)
 
 
 def latest_versions(reports: DataFrame) -> DataFrame:

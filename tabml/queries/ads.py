@@ -1,17 +1,14 @@
 """Queries on adverts and their raw exports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabml.jobs.ad_export import clean_ad_export, import_ad_export, upsert_ads
-from tabml.operators.layout import spread
 from tabml.operators.ordering import with_row_ids
 from tabml.operators.sketches import bin_boundaries
 from tabml.plans.pair_features import NUMBER_DEFAULTS, with_numbers
-from tabml.sources.inference import read_csv_inferred
-from tabml.sources.lines import read_lines
+from tabml.sources.lines import number_lines
 from tabml.sources.scratch import new_folder
-from tabml.sources.tables import open_table, save_table, table_path
+from tabml.sources.tables import open_table, table_path
 
 
 def job_clean_ad_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +20,7 @@ def read_cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a plain line reader finds in the text files that cleaning writes: the records, numbered in file order."""
     folder = new_folder(spark, "clean-export")
     clean_ad_export(spark, table_path(data_dir, "ad_export_lines"), folder)
-    lines = read_lines(spark, folder)
-    headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
-    records = lines.join(headers, "line_id", "left_anti").select("line_id", F.col("line").alias("record"))
+    records = number_lines(spark, folder).where("not is_first").selectExpr("line_id", "line as record")
     return with_row_ids(records, ["line_id"]).select("row_id", "record")
 
 
@@ -40,13 +35,6 @@ def ad_info_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_ads(spark, export, new_folder(spark, "ads"), info)
 
 
-def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The types and missing values that someone finds who receives the adverts as CSV, without a schema."""
-    folder = new_folder(spark, "ads-csv")
-    save_table(spread(open_table(spark, data_dir, "ad_info")), folder, "csv", max_files=0)
-    return read_csv_inferred(spark, folder).profile
-
-
 def ad_numeric_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's price and coordinates as text and as numbers, with defaults for missing ones."""
     raw = [f"{name}_raw" for name in NUMBER_DEFAULTS]

@@ -63,19 +63,6 @@ SELECT *, 'kept' AS origin FROM ad_info WHERE item_id NOT IN (SELECT item_id FRO
 UNION ALL
 SELECT *, CASE WHEN item_id IN (SELECT item_id FROM ad_info) THEN 'replaced' ELSE 'added' END FROM arriving"""
 
-INFERRED_COLUMNS = " UNION ALL ".join(
-    rf"""
-    SELECT '{name}' AS column_name, {position} AS column_position,
-           count(*) - count(v) AS missing_count, count(v) AS present_count,
-           CASE WHEN count(v) = 0 THEN 'string'
-                WHEN count(TRY_CAST({integer("v")} AS INTEGER)) = count(v) THEN 'int'
-                WHEN count({integer("v")}) = count(v) THEN 'bigint'
-                WHEN bool_and(regexp_full_match(v, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')) THEN 'double'
-                ELSE 'string' END AS inferred_type
-    FROM (SELECT nullif(nullif({name}::VARCHAR, ''), 'null') AS v FROM ad_info)"""
-    for position, name in enumerate(ADS)
-)
-
 AD_NUMBERS = f"""
 SELECT *, {log10_or_zero("price")} AS price_log, price IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AS readable
 FROM (

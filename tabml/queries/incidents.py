@@ -1,5 +1,6 @@
 """Queries on the raw incident files and on the feed of incident reports."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,16 @@ def job_incident_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("line_id", "label", *slot_columns(F.col("features"), incidents.LAYOUT.slots))
 
 
+def job_incident_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop after stage 0 and carry on from its saved table alone; each saved row's status and, if readable, its vector."""
+    _, lines, folder = _job_arguments(spark, data_dir)
+    jobs.incident_stages(spark, lines, f"{folder}/stage-0", stage=0, one_file=False)
+    header = incidents.header_of(open_table(spark, data_dir, "incident_lines"))
+    rows = jobs.incident_resume(spark, f"{folder}/stage-0/parquet", header, f"{folder}/resumed")
+    features = F.when(F.col("status") == "ok", vector_to_array(F.col("features"))).alias("features")
+    return rows.select("line_id", "label", "status", "district", "day_of_week", features)
+
+
 def job_incident_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's category for each readable line, with the accuracy of the line's split."""
     run = jobs.incident_forest(*_job_arguments(spark, data_dir))
@@ -141,7 +152,7 @@ def index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact count and frequency rank of every value of five report columns."""
     columns = ["category", "day_of_week", "pd_district", "resolution", "address"]
-    return with_frequency_rank(count_values(_reports(spark, data_dir), columns), ["column_name"])
+    return with_frequency_rank(scratch.materialize(count_values(_reports(spark, data_dir), columns)), ["column_name"])
 
 
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,16 @@ LINE_FEATURES = f"""
 WITH {_PARSED_LINES}
 SELECT line_id, label, {_INDEXES}, x_coord, y_coord, day_of_month, month, hr, quarter, weekend FROM kept k"""
 
+RESUMED_LINES = f"""
+WITH {_PARSED_LINES},
+vectors AS (
+    SELECT line_id, district, day_of_week,
+           [district_num, day_of_week_num, x_coord, y_coord, day_of_month, month, hr, quarter, weekend] AS features
+    FROM (SELECT *, {_INDEXES} FROM kept k)
+)
+SELECT line_id, label, status, v.district, v.day_of_week, features
+FROM parsed LEFT JOIN vectors v USING (line_id) WHERE status IN ('ok', 'bad_date', 'bad_number')"""
+
 LINE_AUDIT = f"""
 WITH {_PARSED_LINES}
 SELECT file_name, status, count(*) AS line_count, min(line_id) AS first_line_id FROM parsed GROUP BY ALL"""

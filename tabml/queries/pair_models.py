@@ -6,74 +6,45 @@ from pyspark.sql import functions as F
 from tabml.jobs import pair_models
 from tabml.jobs.export_to_model import export_to_model
 from tabml.jobs.forest_outputs import write_forest_description
+from tabml.jobs.pair_master import build_pair_master
 from tabml.models import inspection
-from tabml.models.forest import Forest, ForestRun
+from tabml.models.forest import Forest
 from tabml.plans import pair_features
-from tabml.plans.pair_features import BASIC, NUMBER_DEFAULTS, RICH
+from tabml.plans.pair_features import BASIC, RICH
 from tabml.plans.pairs import PAIR_IDS
 from tabml.queries.pairs import CATALOG_TABLES, narrow_master, open_catalog
-from tabml.queries.results import forest_search_table, number, score_of_split
+from tabml.queries.results import forest_search_table, score_of_split
 from tabml.sources.scratch import new_folder
-from tabml.sources.tables import open_table, save_table, table_path
+from tabml.sources.tables import open_table, table_path
 
-_PREDICTIONS = (*PAIR_IDS, "label", "split", "predicted_label")
 
-
-def _master_csv(spark: SparkSession, data_dir: str, table: str = "ad_pairs", *ad_columns: str) -> str:
-    """Hand a master to a job as CSV files, leaving out the advert columns that the job does not read."""
-    path = new_folder(spark, "master")
-    save_table(narrow_master(spark, data_dir, table, *ad_columns), path, "csv", max_files=0)
-    return path
-
-
-def _validated_predictions(run: ForestRun) -> DataFrame:
-    areas = score_of_split(run.scores, "area"), number(run.selection.score, "cv_area")
-    return run.predictions.select(*_PREDICTIONS, *areas)
-
-
-def job_pair_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline forest's prediction for each labelled pair, with the ROC area of the pair's split."""
-    run = pair_models.pair_forest(spark, _master_csv(spark, data_dir))
-    return run.predictions.select(*_PREDICTIONS, score_of_split(run.scores, "area"))
+def _inputs(data_dir: str, pairs: str = "ad_pairs") -> list[str]:
+    return [table_path(data_dir, name) for name in (pairs, *CATALOG_TABLES)]
 
 
-def job_pair_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`job_pair_forest` with the mean area of five folds."""
-    run = pair_models.pair_forest_cv(spark, _master_csv(spark, data_dir))
-    return _validated_predictions(run)
-
-
-def job_pair_rich_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`job_pair_forest_cv` on the 22 features."""
-    run = pair_models.pair_rich_cv(spark, _master_csv(spark, data_dir, "ad_pairs", *NUMBER_DEFAULTS))
-    return _validated_predictions(run)
+def _built_master(spark: SparkSession, data_dir: str, pairs: str) -> str:
+    path = f"{new_folder(spark, 'master')}/master.parquet"
+    build_pair_master(spark, *_inputs(data_dir, pairs), path, max_files=0)
+    return path
 
 
 def pair_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated areas of 10 and 20 trees of depth 5 and 8 on the 22 features, and the winner's test area."""
-    master = _master_csv(spark, data_dir, "ad_pairs", *NUMBER_DEFAULTS)
+    master = _built_master(spark, data_dir, "ad_pairs")
     return forest_search_table(pair_models.pair_rich_cv(spark, master, num_trees=(10, 20), max_depth=(5, 8)), "area")
 
 
-def job_pair_submit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline forest's probability and label for each new pair."""
-    labelled, new = _master_csv(spark, data_dir), _master_csv(spark, data_dir, "ad_candidates")
-    _, scored = pair_models.pair_submit(spark, labelled, new)
-    return scored
-
-
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new pair's probability from a forest on the 22 features that was saved and loaded again."""
     folder = new_folder(spark, "saved-model")
-    labelled, new = (_master_csv(spark, data_dir, table, *NUMBER_DEFAULTS) for table in ("ad_pairs", "ad_candidates"))
+    labelled, new = (_built_master(spark, data_dir, pairs) for pairs in ("ad_pairs", "ad_candidates"))
     pair_models.save_pair_model(spark, labelled, f"{folder}/model")
     return pair_models.score_with_saved_model(spark, new, f"{folder}/model", folder)
 
 
 def pair_forest_with_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities from a forest that also compares texts, images and attributes, with each split's exact ROC area."""
-    inputs = (table_path(data_dir, name) for name in ("ad_pairs", *CATALOG_TABLES))
-    run = pair_models.pair_content_forest(spark, *inputs, output="")
+    run = pair_models.pair_content_forest(spark, *_inputs(data_dir), output="")
     return run.predictions.select(*PAIR_IDS, "label", "split", "probability", score_of_split(run.scores, "area"))
 
 
@@ -88,7 +59,7 @@ def forest_tree_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the baseline forest's trees and explained parameters; the files as `report, line_number, line`."""
+    """Write the baseline forest's trees and explained parameters; the files as `report, line_line`."""
     folder = new_folder(spark, "forest-report")
     write_forest_description(spark, _baseline_forest(spark, data_dir).selection, folder)
     lines = spark.read.text(f"{folder}/*", wholetext=True).select(

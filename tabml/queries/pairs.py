@@ -1,18 +1,17 @@
 """Queries on advert pairs: master tables, features, label statistics and baselines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.sampling import split_of
 from tabml.functions.vectors import slot_columns
-from tabml.jobs.pair_master import build_pair_master, refresh_pair_master
+from tabml.jobs.pair_master import refresh_pair_master
 from tabml.models.encoding import FeatureEncoder
 from tabml.operators import curves
 from tabml.operators.histograms import count_values_by_table
 from tabml.operators.joins import SIDES
-from tabml.operators.layout import concurrently, spread
+from tabml.operators.layout import spread
+from tabml.operators.ordering import with_copy_numbers
 from tabml.operators.sketches import digest, distinct_estimates
 from tabml.operators.vocabulary import Vocabulary
 from tabml.plans import duplicate_groups, pair_content, pairs
@@ -20,7 +19,7 @@ from tabml.plans.pair_features import BASIC, NUMBER_DEFAULTS, RICH, basic_rows,
 from tabml.plans.pairs import PAIR_IDS, Catalog
 from tabml.sources.reports import set_aside
 from tabml.sources.scratch import new_folder
-from tabml.sources.tables import open_table, save_table, table_path
+from tabml.sources.tables import open_table, table_path
 
 CATALOG_TABLES = ("ad_info", "ad_categories", "ad_locations")
 
@@ -40,24 +39,6 @@ def _labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_table(spark, data_dir, "ad_pairs").select(*PAIR_IDS, "is_duplicate")
 
 
-def _master_through_csv(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    folder = new_folder(spark, "master")
-    inputs = {name: f"{folder}/{name}" for name in (table, *CATALOG_TABLES)}
-    tables = {path: spread(open_table(spark, data_dir, name)) for name, path in inputs.items()}
-    concurrently(spark, [partial(save_table, rows, path, "csv", max_files=0) for path, rows in tables.items()])
-    return build_pair_master(spark, *inputs.values(), f"{folder}/master")
-
-
-def job_pair_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30-column master of the labelled pairs, built from CSV files and read back from the CSV files written."""
-    return _master_through_csv(spark, data_dir, "ad_pairs")
-
-
-def job_candidate_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`job_pair_master` for the pairs that are to be scored."""
-    return _master_through_csv(spark, data_dir, "ad_candidates")
-
-
 def pair_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master, apply the advert export to it, and list the pairs that were added, removed or changed."""
     inputs = (table_path(data_dir, name) for name in ("ad_pairs", *CATALOG_TABLES))
@@ -100,9 +81,9 @@ def duplicate_group_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled pairs, which have no key, with a repeatable 80:20 split."""
-    labelled = open_table(spark, data_dir, "ad_pairs")
-    return labelled.withColumn("split", split_of(labelled.columns))
+    """The labelled pairs, which have no key, with a repeatable 80:20 split. Each copy of a row gets its own draw."""
+    labelled = with_copy_numbers(open_table(spark, data_dir, "ad_pairs"))
+    return labelled.withColumn("split", split_of(labelled.columns)).drop("copy")
 
 
 def approx_feature_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

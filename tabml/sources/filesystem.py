@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in and below a folder."""
+    files, location = locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of everything that a glob pattern matches."""
     files, location = locate(spark, pattern)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tabml.functions.numbers import INTEGER, MISSING_TEXT, PLAIN_DECIMAL
 from tabml.functions.text import matches_whole
+from tabml.sources.csv_files import read_csv
 from tabml.sources.scratch import materialize
-from tabml.sources.tables import load_table
 
 # From narrow to wide: each type holds every value of those before it.
 TYPES = ("int", "bigint", "double", "string")
@@ -28,7 +28,7 @@ def read_csv_inferred(spark: SparkSession, path: str, partitions: int = 0) -> In
     Null, empty text and `null` are missing values. Spark's own inference knows only one marker for those, and takes
     padded numbers, `NaN` and dates for other types than text. A positive `partitions` caps the table's partitions.
     """
-    raw = load_table(spark, path, "csv")
+    raw = read_csv(spark, path)
     names = raw.columns
     texts = raw.toDF(*(f"c{position}" for position in range(len(names))))
     values = [F.when(~texts[name].isin("", MISSING_TEXT), texts[name]) for name in texts.columns]

@@ -1,58 +1,138 @@
-"""The input tables of jobs: CSV files with a header, or Parquet."""
+"""The input tables of jobs: CSV files with a header, or Parquet. No value is ever lost because of its type."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabml.operators.layout import estimated_bytes
-from tabml.operators.records import assemble_records, record_fields
+from tabml.functions.numbers import INTEGER, MISSING_TEXT, PLAIN_DECIMAL
+from tabml.functions.text import matches_whole
+from tabml.operators.layout import concurrently
 from tabml.schemas import Schema
-from tabml.sources.lines import read_lines
-from tabml.sources.tables import is_parquet, load_table
+from tabml.sources.csv_files import read_csv
+from tabml.sources.inference import TYPES
+from tabml.sources.tables import is_parquet, read_with_spark
 
-MAX_UNSPLIT_SETTING = "spark.tabml.multiLineCsv.maxUnsplitBytes"
-DEFAULT_MAX_UNSPLIT = 2 << 30
+# A column that can be asked for, which rises in file order.
+PLACE = "place_in_files"
+
+_WHOLE_TYPES = ("int", "bigint")
+
+
+def load_table(
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    schema: StructType | str | None = None,
+    **options: Any,
+) -> DataFrame:
+    """Read what `save_table` wrote, or any other file source.
+
+    CSV goes to `read_csv`, which splits any file, unless there are `options` beyond a header and its `sep`. Those, and
+    all other formats, go to Spark's reader.
+    """
+    if file_format != "csv" or options.get("header", True) is not True or options.keys() - {"header", "sep"}:
+        return read_with_spark(spark, path, file_format, schema, **options)
+    texts = read_csv(spark, path, separator=options.get("sep", ","))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema or texts.schema
+    return texts.toDF(*fields.names).select(*(F.col(f"`{field.name}`").cast(field.dataType) for field in fields))
+
+
+@dataclass(frozen=True)
+class Input:
+    """Where a table is, the usual `types` of its columns, whether values hold line breaks, and which columns to keep."""
+
+    path: str
+    types: Schema
+    multi_line: bool = True
+    columns: Collection[str] | None = None
 
 
 def read_input(spark: SparkSession, path: str, types: Schema, multi_line: bool = True) -> DataFrame:
-    """Read a job's input table. Turn `multi_line` off for CSV whose values hold no line breaks, as that is cheaper.
+    """Read a table whose columns must have the `types` listed. A value that does not fit is an error that names it.
 
-    Headers such as `itemID_1` become `item_id_1`, and columns listed in `types` get that type, with null for text that
-    does not fit it. A malformed CSV record fails the job.
+    Headers such as `itemID_1` become `item_id_1`. In typed columns empty text and `null` are null, and `7.0` is 7.
     """
-    table = spark.read.parquet(path) if is_parquet(path) else _read_csv(spark, path, multi_line)
-    table = table.toDF(*(re.sub("(?<=[a-z])(?=[A-Z])", "_", name).lower() for name in table.columns))
-    mistyped = [name for name, found in table.dtypes if types.get(name, found) != found]
-    return table.withColumns({name: F.col(name).try_cast(types[name]) for name in mistyped})
-
-
-def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    options = {"multiLine": multi_line, "lineSep": "\n", "recursiveFileLookup": True, "enforceSchema": False}
-    table = load_table(spark, path, "csv", **options)
-    if table.columns and table.columns[-1].endswith("\r"):
-        options["lineSep"] = "\r\n"
-        table = load_table(spark, path, "csv", **options)
-    if multi_line and _has_file_too_large_for_one_task(table, path):
-        return _read_in_blocks(spark, path, table.columns, options["lineSep"])
-    return table
-
-
-def _has_file_too_large_for_one_task(table: DataFrame, path: str) -> bool:
-    spark = table.sparkSession
-    limit = int(spark.conf.get(MAX_UNSPLIT_SETTING, str(DEFAULT_MAX_UNSPLIT)))
-    if estimated_bytes(table) <= limit:
-        return False
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return not files.select("length").where(F.col("length") > limit).isEmpty()
-
-
-def _read_in_blocks(spark: SparkSession, path: str, names: Sequence[str], line_end: str) -> DataFrame:
-    """Spark gives a whole multi-line file to one task. Finding the records first costs a shuffle but uses all tasks."""
-    records = assemble_records(read_lines(spark, path, line_end)).where("not is_header and record != ''")
-    split = records.withColumn("fields", record_fields(F.col("record"), quoted_empty=""))
-    complaint = F.raise_error(F.format_string("%s: malformed CSV record at line_id %d", "file_name", "line_id"))
-    is_complete = F.array_size("fields") == len(names)
-    checked = split.select(F.when(is_complete, F.col("fields")).otherwise(complaint).alias("row"))
-    return checked.select(*(F.col("row")[position].alias(name) for position, name in enumerate(names)))
+    table = _read(spark, Input(path, types, multi_line))
+    return _typed(table, types, _narrowest_types(table, types, path, may_widen=False))
+
+
+def read_related(spark: SparkSession, *inputs: Input) -> list[DataFrame]:
+    """Like `read_input` for tables that are to be joined, with the types of keys and labels taken from all their rows.
+
+    A column that is usually a whole number widens as far as it must, up to text. Columns that name the same thing, such
+    as `item_id`, `item_id_1` and `i_item_id_2`, get the same type in all tables.
+    """
+
+    def examine(source: Input) -> tuple[DataFrame, Schema]:
+        table = _read(spark, source)
+        return table, _narrowest_types(table, source.types, source.path, may_widen=True)
+
+    examined = concurrently(spark, [partial(examine, source) for source in inputs])
+    needed = [(name, kind) for _, types in examined for name, kind in types.items()]
+    widest = {_subject(name): kind for name, kind in sorted(needed, key=lambda column: TYPES.index(column[1]))}
+    return [
+        _typed(table, source.types, {name: widest[_subject(name)] for name in types})
+        for source, (table, types) in zip(inputs, examined)
+    ]
+
+
+def _subject(column: str) -> str:
+    return re.sub("^i_|_[12]$", "", column)
+
+
+def _column_name(header: str) -> str:
+    return re.sub("(?<=[a-z])(?=[A-Z])", "_", header).lower()
+
+
+def _read(spark: SparkSession, source: Input) -> DataFrame:
+    def wanted(header: str) -> bool:
+        return source.columns is None or _column_name(header) in source.columns
+
+    place = PLACE if PLACE in (source.columns or ()) else None
+    if is_parquet(source.path):
+        table = spark.read.parquet(source.path)
+        if place:
+            table = table.withColumn(place, F.struct("_metadata.file_path", "_metadata.row_index"))
+        table = table.drop(*(name for name in table.columns if not wanted(name)))
+    else:
+        table = read_csv(spark, source.path, source.multi_line, wanted=wanted, line_id_as=place)
+    return table.toDF(*map(_column_name, table.columns))
+
+
+def _converted(name: str, kind: str) -> Column:
+    """A column in another type; null where the value is missing or does not fit."""
+    text = F.nullif(F.nullif(F.col(name).cast("string"), F.lit("")), F.lit(MISSING_TEXT))
+    if kind in _WHOLE_TYPES:
+        text = F.regexp_extract(text, rf"\A({INTEGER})(?:\.0++)?\z", 1)
+    return text.try_cast(kind)
+
+
+def _narrowest_types(table: DataFrame, types: Schema, path: str, may_widen: bool) -> Schema:
+    """For the columns that are usually whole numbers, the first of `TYPES` from the usual one on that fits all rows."""
+    found = {name: kind for name, kind in table.dtypes if name in types}
+    narrowest = {name: types[name] for name in found if types[name] in _WHOLE_TYPES}
+    doubtful = [name for name, kind in found.items() if kind != types[name]]
+    misfits = {name: F.when(_converted(name, types[name]).isNull(), _converted(name, "string")) for name in doubtful}
+    counts = table.agg(*map(F.count, misfits.values())).first() if misfits else ()
+    for name in (name for name, count in zip(misfits, counts) if count):
+        values = table.select(misfits[name].alias(name)).dropna()
+        if not (may_widen and name in narrowest):
+            raise ValueError(f"{path}: column {name} holds {values.first()[0]!r}, which is no {types[name]}")
+        # A double is exact only up to 15 digits, so longer numbers stay text.
+        is_short_number = matches_whole(F.col(name), PLAIN_DECIMAL) & (F.length(name) <= 15)
+        are_whole = F.every(_converted(name, "bigint").isNotNull())
+        present = table.select(_converted(name, "string").alias(name)).dropna()
+        whole, short = present.agg(are_whole, F.every(is_short_number)).first()
+        narrowest[name] = "bigint" if whole else "double" if short else "string"
+    return narrowest
+
+
+def _typed(table: DataFrame, usual: Schema, needed: Schema) -> DataFrame:
+    changing = [name for name, kind in table.dtypes if name in usual and {usual[name], needed.get(name, kind)} != {kind}]
+    return table.withColumns({name: _converted(name, needed.get(name, usual[name])) for name in changing})

@@ -1,57 +1,82 @@
 """Raw text files as a table of numbered lines, and back."""
 
 import os.path
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.text import matches_whole
-from tabml.operators.ordering import running_totals, with_row_ids
+from tabml.operators.joins import join_lookup
 from tabml.schemas import LINES, ddl
 from tabml.sources.scratch import materialize
-from tabml.sources.tables import is_parquet
+from tabml.sources.tables import is_parquet, small_table
 
 LINES_PER_PART = 1_000_000
 
 # Escaping can triple a name, and a folder name may have 255 bytes.
 _LONGEST_NAME = 64
+_WRITTEN_PART = re.compile(r"(.*/)file_name=([^/]*)/part=[0-9]+/[^/]*")
+# About 100 MB, for 128 TB of text in splits of the default size.
+_MOST_SPLITS_TO_BROADCAST = 1 << 20
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Read text files as `line_id, file_name, line`. A `.parquet` path is a table that already has that form.
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Just the `line` column of `read_lines`, in a single pass."""
+    if is_parquet(path):
+        return read_lines(spark, path).select("line")
+    return spark.read.text(path, recursiveFileLookup=True).toDF("line")
 
-    Lines end at `line_end`, by default at any line break, and are numbered from 0 through the files in name order. The
-    scan is stored first, as a line's position within its split holds for one scan only. Only the splits are sorted.
-    """
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as `line_id, file_name, line`. A `.parquet` path is a table that already has that form."""
     if is_parquet(path):
         return spark.read.schema(ddl(LINES)).parquet(path)
-    scanned = materialize(
-        spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("url"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-    )
-    split = ["url", "split_start"]
-    sizes = scanned.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-    ends, _ = running_totals(sizes, split, lines_so_far="lines")
-    shift = F.col("lines_so_far") - 1 - F.col("last_position")
-    shifts = materialize(ends.select(*split, _relative_name(ends).alias("file_name"), shift.alias("shift")))
-    return scanned.join(shifts, split).selectExpr("position + shift as line_id", "file_name", "line")
+    return number_lines(spark, path).select(*LINES)
 
 
-def _relative_name(files: DataFrame) -> Column:
-    """Each `url` as a path below the deepest folder that holds all the files."""
-    first, last = files.agg(F.min("url"), F.max("url")).first()
-    folder_length = os.path.commonprefix([first or "", last or ""]).rfind("/") + 1
-    return F.expr(f"url_decode(replace(substr(url, {folder_length + 1}), '+', '%2B'))")
+def number_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """`line_id, file_name, line, is_first` for text files whose lines end at `line_end`, by default at any line break.
+
+    Lines are numbered from 0 through the files in name order, and the parts that `write_lines` made of a file count as
+    that file. A first pass counts the lines of each split, so the numbers do not depend on how the files are split.
+    The text is neither copied nor shuffled.
+    """
+    scan = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("url"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
+    )
+    # Spark plans the splits anew for each action, by the cores it has then. Positions hold only if that plan is kept.
+    scan = DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+    splits = scan.groupBy("url", "split_start").agg(F.min("position"), F.count("*")).collect()
+    names = _file_names({split.url for split in splits})
+
+    shifts, first_ids, next_id = [], {}, 0
+    for url, start, position, count in sorted(splits, key=lambda split: (names[split.url], split)):
+        shifts.append((url, start, names[url], next_id - position, first_ids.setdefault(names[url], next_id)))
+        next_id += count
+    table = small_table(spark, shifts, "url string, split_start bigint, file_name string, shift bigint, first_id bigint")
+    numbered = scan.join(F.broadcast(table) if len(shifts) <= _MOST_SPLITS_TO_BROADCAST else table, ["url", "split_start"])
+    return numbered.selectExpr("position + shift as line_id", "file_name", "line", "line_id = first_id as is_first")
+
+
+def _file_names(urls: set[str]) -> dict[str, str]:
+    """Each file's path below the deepest folder that holds them all."""
+    paths = {url: unquote(url) for url in urls}
+    for url, path in paths.items():
+        if part := _WRITTEN_PART.fullmatch(path):
+            paths[url] = part[1] + unquote(part[2])
+    folder_length = os.path.commonprefix(list(paths.values())).rfind("/") + 1
+    return {url: path[folder_length:] for url, path in paths.items()}
 
 
 def first_line(lines: DataFrame) -> str | None:
-    """The line with the lowest id, found without reading the text of the others; None if there are no lines."""
-    lowest = lines.agg(F.min("line_id")).first()[0]
-    return None if lowest is None else lines.where(F.col("line_id") == lowest).select("line").collect()[0].line
+    """The line with the lowest id; None if there are no lines."""
+    lowest = lines.select("line_id", "line").orderBy("line_id").first()
+    return lowest and lowest.line
 
 
 def damaged_lines(checked: DataFrame) -> DataFrame:
@@ -60,22 +85,17 @@ def damaged_lines(checked: DataFrame) -> DataFrame:
 
 
 def write_lines(headers: DataFrame, body: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write line tables as text, in order, under `path/file_name=.../part=N`, replacing what `path` held.
+    """Write each file's header and body as text under `path/file_name=.../part=N`, replacing what `path` held.
 
-    A long file is cut into parts that separate tasks write. Each part begins with the file's header, so that it is a
-    valid CSV file by itself.
+    A part covers `lines_per_part` line ids, counted from the file's own header, and separate tasks write the parts.
+    Joined in the order of their names they give the file, with its header once.
     """
-    if body.count() > lines_per_part:
-        numbered = with_row_ids(body.select(*LINES), ["file_name", "line_id"])
-        body = numbered.withColumn("part", F.floor(F.col("row_id") / lines_per_part))
-        parts = body.select("file_name", "part").distinct()
-        headers = headers.join(parts, "file_name", "left").fillna({"part": 0})
-    else:
-        headers, body = (table.withColumn("part", F.lit(0)) for table in (headers, body))
-    columns = ["line_id", "line", _folder_name().alias("file_name"), F.format_string("%08d", "part").alias("part")]
+    headers = materialize(headers.select(*LINES))
+    tops = headers.select("file_name", F.col("line_id").alias("top"))
+    lines = join_lookup(headers.unionByName(body.select(*LINES)), tops, ["file_name"])
+    part = F.format_string("%019d", F.expr(f"(line_id - top) div {lines_per_part}"))
     (
-        headers.select(*columns)
-        .unionByName(body.select(*columns))
+        lines.select("line_id", "line", _folder_name().alias("file_name"), part.alias("part"))
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_id")
         .drop("line_id")

@@ -1,19 +1,17 @@
 """Outputs meant for people and single-machine tools: text reports and one-file tables."""
 
-import math
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.functions.text import quoted_if_needed
 from tabml.functions.vectors import vector_text
+from tabml.operators.ordering import position_in_partition
 from tabml.sources.tables import save_table
 
-MAX_ROWS_SETTING = "spark.tabml.singleFile.maxRows"
-DEFAULT_MAX_ROWS = 10_000_000
-
 
 def output_folder(data: str, output: str | None) -> str:
     """A job's output folder: `<data>.out.<epoch ms>` by default, and empty text, meaning no writes, for a blank one."""
@@ -25,35 +23,49 @@ def write_text_report(spark: SparkSession, lines: Iterable[str], path: str, mode
     spark.range(1, numPartitions=1).select(F.lit("\n".join(lines))).write.mode(mode).text(path)
 
 
-def as_one_file(table: DataFrame, order_by: str | None = None) -> DataFrame:
-    """Arrange a table for writing as one file, while the steps before the write stay parallel.
+def save_csv(
+    table: DataFrame,
+    path: str,
+    order_by: str | None = None,
+    one_file: bool = True,
+    separator: str = ",",
+    mode: str = "overwrite",
+) -> None:
+    """Write CSV with a header. Vectors become `[v0,v1,...]`.
 
-    One task writes one file, so a table with more rows than `MAX_ROWS_SETTING` allows gets as many files as it needs.
+    For `one_file`, only the write itself runs in one task. Otherwise all tasks write, each a file with a header.
     """
-    max_rows = int(table.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    files = max(1, math.ceil(table.count() / max_rows))
+    vectors = [field.name for field in table.schema if isinstance(field.dataType, VectorUDT)]
+    flat = table.withColumns({name: vector_text(F.col(name)) for name in vectors})
+    if one_file:
+        flat = flat.repartition(1)
     if order_by:
-        return table.repartitionByRange(files, order_by).sortWithinPartitions(order_by)
-    return table.repartition(files)
+        flat = flat.sortWithinPartitions(order_by) if one_file else flat.orderBy(order_by)
+    save_table(flat, path, "csv", max_files=0, mode=mode, sep=separator)
 
 
-def save_single_csv(
-    table: DataFrame, path: str, order_by: str | None = None, separator: str = ",", mode: str = "overwrite"
-) -> None:
-    """Write one CSV file with a header. Vectors become `[v0,v1,...]`."""
-    vectors = [field.name for field in table.schema if isinstance(field.dataType, VectorUDT)]
-    flat = table.withColumns({name: vector_text(F.col(name)) for name in vectors})
-    save_table(as_one_file(flat, order_by), path, "csv", max_files=0, mode=mode, sep=separator)
+def save_tsv(table: DataFrame, path: str, order_by: str | None = None, one_file: bool = True) -> None:
+    """`save_csv` with tabs. An existing path is an error."""
+    save_csv(table, path, order_by, one_file, separator="\t", mode="errorifexists")
+
+
+def save_fields(rows: DataFrame, header: Sequence[str], path: str, one_file: bool = True) -> None:
+    """`save_csv` for a column of text arrays, under a `header` whose names may be empty or differ only in case."""
 
+    def line(fields: Column) -> Column:
+        return F.array_join(F.transform(fields, quoted_if_needed), ",")
 
-def save_tsv(table: DataFrame, path: str, order_by: str | None = None) -> None:
-    """Write one tab-separated file with a header. An existing path is an error."""
-    save_single_csv(table, path, order_by, separator="\t", mode="errorifexists")
+    lines = rows.select(line(rows[0]).alias("line"))
+    placed = (lines.repartition(1) if one_file else lines).withColumn("position", position_in_partition())
+    headed = F.concat_ws("\n", F.when(F.col("position") == 0, line(F.lit(list(header)))), "line")
+    if rows.isEmpty():
+        placed, headed = rows.sparkSession.range(1, numPartitions=1), line(F.lit(list(header)))
+    placed.select(headed).write.mode("overwrite").text(path)
 
 
 def save_parquet(table: DataFrame, path: str, one_file: bool = True) -> None:
     """Write Parquet, by default as one file. An existing path is an error."""
-    save_table(as_one_file(table) if one_file else table, path, max_files=0, mode="errorifexists")
+    save_table(table.repartition(1) if one_file else table, path, max_files=0, mode="errorifexists")
 
 
 def set_aside(rows: DataFrame, output: str, name: str = "Rejected") -> None:

@@ -11,7 +11,7 @@ from contextvars import ContextVar, copy_context
 from pyspark.sql import DataFrame, SparkSession
 
 from tabml.sources.filesystem import locate
-from tabml.sources.tables import load_table, save_table
+from tabml.sources.tables import read_with_spark, save_table
 
 log = logging.getLogger(__name__)
 
@@ -87,4 +87,4 @@ def checkpoint_table(table: DataFrame, base: str | None = None, file_format: str
     file_format = "json" if file_format == "json" else "parquet"
     path = f"{base or shared_folder(spark)}/dfCp{time.time_ns() // 1_000_000}-{uuid.uuid4().hex[:8]}"
     save_table(table, path, file_format, max_files=0, mode="errorifexists")
-    return load_table(spark, path, file_format, schema=table.schema)
+    return read_with_spark(spark, path, file_format, schema=table.schema)

@@ -1,114 +1,153 @@
-"""A partitioned Parquet table that can be updated in place."""
+"""A stored table whose updates cost the size of the change, not that of the table."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.schemas import Schema, ddl
-from tabml.sources.filesystem import names_matching, read_note, write_note
+from tabml.sources.filesystem import read_note, stored_bytes, write_note
 from tabml.sources.tables import empty_table
 
-SHARDS = 1024
-IDS_PER_RUN = 1 << 20
-# How many tasks share the writing of a shard of moderate size.
+IDS_PER_RUN = 1 << 14
+
+_SHARDS_PER_FOLDER = 64
+# How many tasks share the writing of a folder of moderate size.
 _LANES = 16
 
 
-def shard_by_id(name: str, ids_per_run: int = IDS_PER_RUN) -> Column:
-    """Deal runs of neighbouring ids to the shards in turn, so that a batch of recent ids touches few shards."""
-    return F.expr(f"pmod({name} div {ids_per_run}, {SHARDS})")
+def run_of_id(name: str, ids_per_run: int = IDS_PER_RUN) -> Column:
+    """Runs of neighbouring ids, so that a batch of recent ids touches few shards."""
+    return F.expr(f"{name} div {ids_per_run}")
 
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """Plain Parquet under `path/shard=N`, where `shard` gives each row a number below `SHARDS`.
+    """Layers of Parquet files under `path`. The rows that a layer has for a `key` replace those of all older layers.
+
+    An update writes its rows once, as a new layer, and then switches a small state file, so a stop leaves the old or
+    the new table. The newest layers are merged into it when they have grown to half the size of the one below. There
+    are therefore only logarithmically many, and each row is rewritten only that often. Folders of merged layers are
+    used again. There must be one writer at a time.
 
-    An update rewrites only the shards it touches. Replacing several folders is not atomic, so their new content is
-    first stored under `_staged` and announced in `_pending.json`. If the writer stops while replacing them, `read`
-    takes them from there and the next update finishes the replacement. There must be one writer at a time.
+    `run` is a whole number that follows from the key. Runs are dealt to the `shards` in turn, and rows are stored by
+    shard, so that reading a few shards skips the rest.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
-    shard: Column
+    key: Sequence[str]
+    run: Column
+    shards: int = 1 << 16
 
     def exists(self) -> bool:
         """Whether a first write was completed."""
-        return read_note(self.spark, f"{self.path}/_created.json") is not None
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the first content of a table that does not exist yet. After a stop, call it again."""
-        self._write(self._arranged(rows), self.path, "dynamic")
-        write_note(self.spark, f"{self.path}/_created.json", dict(self.schema))
-
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame is valid until the next update."""
-        pending, staged = self._pending(), f"{self.path}/_staged"
-        rows = self._scan(self.path, self._shards_in(self.path) - pending)
-        if pending:
-            rows = rows.unionByName(self._scan(staged, self._shards_in(staged)))
-        return rows.drop("shard")
-
-    def update(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the shards that the rows of `touching` belong to by `change(their current rows)`.
-
-        Result rows that belong to other shards are ignored. A stopped update may be run again, so `change` must leave
-        rows alone that it has changed before.
+        return self.version() > 0
+
+    def version(self) -> int:
+        """A number that rises with every completed write."""
+        return self._state()["version"]
+
+    def note(self) -> Any:
+        """What the last update, or `leave_note` after it, left with the table."""
+        return self._state()["note"]
+
+    def leave_note(self, note: Any) -> None:
+        """Replace the note without changing any row."""
+        state = self._state()
+        self._switch(state, state["layers"], note)
+
+    def read(self, runs: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the shards that hold a column of `runs`. Valid until the next update."""
+        shards = None
+        if runs is not None:
+            shards = [shard for (shard,) in runs.select(self._shard(runs[0])).distinct().collect()]
+        return self._newest(self._state()["layers"], shards).where("not removed").select(*self.schema)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the shards that `rows` belong to."""
+        return self.read(rows.select(self.run))
+
+    def upsert(self, rows: DataFrame, removing: DataFrame | None = None, note: Any = None) -> None:
+        """Put `rows` in place of all stored rows with their keys, and drop those with a key in `removing`.
+
+        Null keys are equal. The small JSON value `note` is committed together with the rows.
         """
-        self._finish_pending()
-        shards = {row[0] for row in touching.select(self.shard).distinct().collect()}
-        if not shards:
-            return
-        replaced = shards & self._shards_in(self.path)
-        rows = change(self._scan(self.path, replaced).drop("shard")).where(self.shard.isin(shards))
-        if not replaced and not self.exists():
-            self.create(rows)
-            return
-        self._write(self._arranged(rows), f"{self.path}/_staged", "static")
-        write_note(self.spark, f"{self.path}/_pending.json", sorted(shards))
-        self._finish_pending()
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add `rows`, which have one row per key, in place of stored rows with the same key. Null keys are equal."""
-        arriving = rows.select(F.struct(*key).alias("arriving"))
-        self.update(
-            rows,
-            lambda stored: stored.join(arriving, F.struct(*key) == F.col("arriving"), "left_anti").unionByName(rows),
-        )
-
-    def _pending(self) -> set[int]:
-        return set(read_note(self.spark, f"{self.path}/_pending.json") or ())
-
-    def _finish_pending(self) -> None:
-        shards = self._pending()
-        if not shards:
-            return
-        staged = f"{self.path}/_staged"
-        filled = self._shards_in(staged)
-        self._write(self._scan(staged, filled), self.path, "dynamic")
-        for emptied in shards - filled:
-            self._scan(staged, ()).drop("shard").write.mode("overwrite").parquet(f"{self.path}/shard={emptied}")
-        write_note(self.spark, f"{self.path}/_pending.json", [])
-
-    def _shards_in(self, folder: str) -> set[int]:
-        return {int(name.removeprefix("shard=")) for name in names_matching(self.spark, f"{folder}/shard=*")}
-
-    def _scan(self, folder: str, shards: Collection[int]) -> DataFrame:
-        schema = {**self.schema, "shard": "int"}
-        if not shards:
-            return empty_table(self.spark, schema)
-        folders = (f"{folder}/shard={shard}" for shard in shards)
-        return self.spark.read.schema(ddl(schema)).option("basePath", folder).parquet(*folders)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Group rows into a few files per shard. Rebalancing merges small groups and splits those that are too big."""
-        sharded = rows.select(*self.schema, self.shard.cast("int").alias("shard"))
-        lane = F.pmod(F.hash(sharded.columns[0]), _LANES)
-        return sharded.withColumn("lane", lane).hint("rebalance", "shard", "lane").drop("lane")
-
-    @staticmethod
-    def _write(rows: DataFrame, folder: str, overwrite: str) -> None:
-        rows.write.partitionBy("shard").option("partitionOverwriteMode", overwrite).mode("overwrite").parquet(folder)
+        state = self._state()
+        change = rows.select(*self.schema, F.lit(False).alias("removed"))
+        if removing is not None:
+            change = change.unionByName(removing.select(*self.key, F.lit(True).alias("removed")), True)
+        kept, merged = _split_for_merging(state["layers"])
+        if merged:
+            older = self._newest(merged, None)
+            change = older.join(change.select(self._key()), F.struct(*self.key) == F.col("key"), "anti").union(change)
+        if not kept:
+            change = change.where("not removed")
+
+        slot = next(number for number in count() if number not in dict(state["layers"]))
+        self._write(change, self._folder(slot))
+        self._switch(state, [*kept, (slot, stored_bytes(self.spark, self._folder(slot)))], note)
+
+    def _state(self) -> dict:
+        """The newer of two files that are written in turn. Its `layers` are pairs of slot and bytes, oldest first."""
+        unwritten = {"version": 0, "shards": self.shards, "layers": [], "note": None}
+        states = (read_note(self.spark, f"{self.path}/_state-{number}.json") or unwritten for number in (0, 1))
+        state = max(states, key=lambda state: state["version"])
+        if state["shards"] != self.shards:
+            raise ValueError(f"{self.path} has {state['shards']} shards, not {self.shards}")
+        return state
+
+    def _switch(self, state: dict, layers: list, note: Any) -> None:
+        version = state["version"] + 1
+        changed = {"version": version, "layers": layers, "note": note}
+        write_note(self.spark, f"{self.path}/_state-{version % 2}.json", state | changed)
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/layer-{slot}"
+
+    def _key(self) -> Column:
+        return F.struct(*self.key).alias("key")
+
+    def _shard(self, run: Column) -> Column:
+        return F.pmod(F.coalesce(run, F.lit(0)), self.shards).cast("int").alias("shard")
+
+    def _newest(self, layers: list, shards: Collection[int] | None) -> DataFrame:
+        """Each key's rows, or its mark as `removed`, from the last of these layers that has it."""
+        columns = {**self.schema, "removed": "boolean"}
+        if not layers or shards is not None and not shards:
+            return empty_table(self.spark, columns)
+        reader = self.spark.read.schema(ddl({**columns, "shard": "int", "shards_from": "int"}))
+        scans = (reader.parquet(self._folder(slot)).withColumn("age", F.lit(-at)) for at, (slot, _) in enumerate(layers))
+        rows = reduce(DataFrame.union, scans)
+        if shards:
+            folders = {shard - shard % _SHARDS_PER_FOLDER for shard in shards}
+            rows = rows.where(f"shards_from in ({_listed(folders)}) and shard in ({_listed(shards)})")
+        # The oldest layer, which holds most rows, replaces nothing.
+        newer = rows.where("age < 0").groupBy(self._key()).agg(F.min("age").alias("least_age"))
+        is_replaced = (F.struct(*self.key) == F.col("key")) & (F.col("least_age") < F.col("age"))
+        return rows.join(newer, is_replaced, "anti").select(*columns)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Rebalancing merges small groups of rows into one file and splits those that are too big for one task."""
+        sharded = rows.select("*", self._shard(self.run), F.pmod(F.hash(*self.key), _LANES).alias("lane"))
+        grouped = sharded.withColumn("shards_from", F.col("shard") - F.col("shard") % _SHARDS_PER_FOLDER)
+        arranged = grouped.hint("rebalance", "shards_from", "lane").sortWithinPartitions("shards_from", "shard", *self.key)
+        writer = arranged.drop("lane").write.partitionBy("shards_from").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(folder)
+
+
+def _split_for_merging(layers: list) -> tuple[list, list]:
+    """The layers to keep, and the newest ones if they have caught up with each other in size."""
+    first = len(layers) - 1
+    while first > 0 and layers[first - 1][1] <= 2 * sum(size for _, size in layers[first:]):
+        first -= 1
+    return (layers[:first], layers[first:]) if first < len(layers) - 1 else (layers, [])
+
+
+def _listed(numbers: Collection[int]) -> str:
+    return ", ".join(map(str, numbers))

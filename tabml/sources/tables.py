@@ -45,27 +45,31 @@ def save_table(
 ) -> None:
     """Write a table as at most `max_files` files, replacing what the folder held.
 
-    The limit also bounds the number of writing tasks. Zero or less means none, which suits very large tables.
+    Zero or less means no limit, which suits very large tables. Only the write is held to that many tasks: where the
+    steps before it could be wider, a shuffle keeps them so.
     """
-    limited = table.coalesce(max_files) if max_files > 0 else table
+    spark, limited = table.sparkSession, table
+    if max_files > 0:
+        width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        limited = table.repartition(max_files) if max_files < width else table.coalesce(max_files)
     limited.write.save(path, format=file_format, mode=mode, **{**_WRITE_OPTIONS.get(file_format, {}), **options})
 
 
-def load_table(
+def read_with_spark(
     spark: SparkSession,
     path: str,
     file_format: str = "parquet",
     schema: StructType | str | None = None,
     **options: Any,
 ) -> DataFrame:
-    """Read what `save_table` wrote, or any other file source. `options` go to Spark's reader."""
+    """Read any file source with Spark's own reader and the options that match those of `save_table`."""
     return spark.read.load(path, format=file_format, schema=schema, **{**_READ_OPTIONS.get(file_format, {}), **options})
 
 
-def save_and_reload(table: DataFrame, path: str, file_format: str = "parquet", max_files: int = 0) -> DataFrame:
-    """Save a table in place of what `path` held, and carry on from the written files."""
-    save_table(table, path, file_format, max_files)
-    return load_table(table.sparkSession, path, file_format, table.schema)
+def save_and_reload(table: DataFrame, path: str) -> DataFrame:
+    """Save a table as Parquet in place of what `path` held, and carry on from the written files."""
+    save_table(table, path, max_files=0)
+    return read_with_spark(table.sparkSession, path, schema=table.schema)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Line ids have gaps, so no record is ever known to be final: a late line can land inside it, or turn the quotes of all
 later lines inside out. Arrived lines are therefore kept, and each batch redoes its files from the last good record that
-starts before the batch's first line. When lines come in order, that is the batch plus one record per file.
+starts before the batch's first line. A small table remembers that record for each file. When lines come in order, a
+batch reads only the shards at the ends of its files, however long the stream has run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +11,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabml.operators.joins import join_lookup
+from tabml.operators.layout import concurrently
 from tabml.operators.records import DEFAULT_MAX_LINES, assemble_records, flatten_records
 from tabml.schemas import ADS, LINES, Schema
 from tabml.sources.scratch import materialize, scratch_scope
-from tabml.sources.sharded import ShardedTable, shard_by_id
-from tabml.streaming.common import append_batch, read_appended, start
+from tabml.sources.sharded import ShardedTable, run_of_id
+from tabml.streaming.common import start
 
 _RECORDS: Schema = {"line_id": "bigint", "file_name": "string", "record": "string"}
-_EXTENTS: Schema = {"file_name": "string", "first_id": "bigint", "last_id": "bigint", "batch": "bigint"}
+# A file's lowest and highest line ids so far, and the start of its last good record.
+_FILES: Schema = {"file_name": "string", "first_id": "bigint", "last_id": "bigint", "restart": "bigint"}
+
+
+def _by_line(spark: SparkSession, path: str, schema: Schema) -> ShardedTable:
+    return ShardedTable(spark, path, schema, ["line_id"], run_of_id("line_id"))
 
 
 def record_table(spark: SparkSession, output: str) -> ShardedTable:
     """The good records that `stream_clean` has found."""
-    return ShardedTable(spark, f"{output}/table", _RECORDS, shard_by_id("line_id"))
+    return _by_line(spark, f"{output}/table", _RECORDS)
 
 
 def rejected_table(spark: SparkSession, output: str) -> ShardedTable:
     """The bad records with their status. An `unclosed` one may still be completed by later lines."""
-    return ShardedTable(spark, f"{output}/rejected", {**_RECORDS, "status": "string"}, shard_by_id("line_id"))
+    return _by_line(spark, f"{output}/rejected", {**_RECORDS, "status": "string"})
 
 
 def stream_clean(
@@ -35,53 +42,58 @@ def stream_clean(
 ) -> StreamingQuery:
     """Keep `record_table` and `rejected_table` equal to what batch cleaning gives for the lines so far."""
     spark = lines.sparkSession
-    good, bad = record_table(spark, output), rejected_table(spark, output)
+    good, bad, kept = record_table(spark, output), rejected_table(spark, output), _by_line(spark, f"{output}/lines", LINES)
+    known_files = ShardedTable(spark, f"{output}/files", _FILES, ["file_name"], F.hash("file_name"), shards=64)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         with scratch_scope():
-            append_batch(batch, f"{output}/lines", batch_id)
-            append_batch(_extents(batch), f"{output}/extents", batch_id)
-            extents = read_appended(spark, f"{output}/extents", _EXTENTS)
-            restarts = materialize(_restarts(extents.where(F.col("batch") == batch_id), good.read()))
-            redone = _from_restart(_lines_near(restarts, extents, f"{output}/lines"), restarts)
+            kept.upsert(batch)
+            files = materialize(_files_to_redo(batch, known_files, good))
             # A file's first line is taken for its header, so a file that is resumed gets an empty line in front.
-            lead_ins = restarts.where("restart is not null").selectExpr("restart - 1", "file_name", "''")
-            assembled = assemble_records(redone.union(lead_ins)).withColumn("width", F.lit(len(ADS)))
-            records = materialize(flatten_records(assembled, max_lines))
-            # Restart points come from the good records, so those are replaced last.
-            _replace_from(bad, restarts, records.where("status != 'ok'"))
-            _replace_from(good, restarts, records.where("status = 'ok'").drop("status"))
+            lead_ins = files.where("restart is not null").selectExpr("restart - 1", "file_name", "''")
+            assembled = assemble_records(_from_restart(kept, files).union(lead_ins))
+            records = materialize(flatten_records(assembled, max_lines, width=len(ADS)))
+            found = records.where("status = 'ok'")
+            updates = [
+                lambda: good.upsert(found, removing=_from_restart(good, files)),
+                lambda: bad.upsert(records.where("status != 'ok'"), removing=_from_restart(bad, files)),
+            ]
+            concurrently(spark, updates)
+            known_files.upsert(_restarting_at_last(files, found))
 
     return start(lines.writeStream.foreachBatch(store), output, interval)
 
 
-def _extents(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
-
-
-def _restarts(arrived: DataFrame, records: DataFrame) -> DataFrame:
-    """For each file in the extents that have just `arrived`, the `restart` line; null to begin at the top."""
-    earlier = join_lookup(records.select("file_name", "line_id"), arrived, ["file_name"]).where("line_id < first_id")
-    starts = earlier.select("file_name", "line_id").union(arrived.select("file_name", F.lit(None)))
-    return starts.groupBy("file_name").agg(F.max("line_id").alias("restart"))
+def _files_to_redo(batch: DataFrame, known_files: ShardedTable, good: ShardedTable) -> DataFrame:
+    """`_FILES` for the files of a batch, with a `restart` before their new lines; null to begin at the top."""
+    arrived = materialize(batch.groupBy("file_name").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")))
+    files = materialize(
+        arrived.join(known_files.read_near(arrived), "file_name", "left").selectExpr(
+            "file_name",
+            "least(first_id, low) as first_id",
+            "greatest(last_id, high) as last_id",
+            "if(restart < low, restart, null) as restart",
+            "restart >= low as is_late",
+            "low",
+        )
+    )
+    before_late_lines = files.where("is_late and first_id < low").selectExpr("file_name", "first_id", "low - 1")
+    return _restarting_at_last(files, _within(good, before_late_lines))
 
 
-def _lines_near(restarts: DataFrame, extents: DataFrame, folder: str) -> DataFrame:
-    """The kept lines of only those batches that reach a restart, so that the work does not grow with the history."""
-    needed = _from_restart(extents.withColumnRenamed("last_id", "line_id"), restarts).agg(F.collect_set("batch"))
-    kept = read_appended(restarts.sparkSession, folder, {**LINES, "batch": "bigint"})
-    return kept.where(F.col("batch").isin(needed.first()[0])).drop("batch")
+def _restarting_at_last(files: DataFrame, records: DataFrame) -> DataFrame:
+    last_starts = records.groupBy("file_name").agg(F.max("line_id").alias("last_start"))
+    joined = files.join(last_starts, "file_name", "left")
+    return joined.withColumn("restart", F.coalesce("last_start", "restart")).select(*_FILES)
 
 
-def _from_restart(rows: DataFrame, restarts: DataFrame, wanted: bool = True) -> DataFrame:
-    """The rows of restarted files from their restart on, or with `wanted` off all the others."""
-    marked = join_lookup(rows, restarts.withColumn("restarted", F.lit(True)), ["file_name"], "left")
-    is_redone = F.expr("restarted is not null and (restart is null or line_id >= restart)")
-    return marked.where(is_redone if wanted else ~is_redone).select(*rows.columns)
+def _from_restart(table: ShardedTable, files: DataFrame) -> DataFrame:
+    return _within(table, files.selectExpr("file_name", "coalesce(restart, first_id)", "last_id"))
 
 
-def _replace_from(table: ShardedTable, restarts: DataFrame, records: DataFrame) -> None:
-    outdated = _from_restart(table.read(), restarts)
-    table.update(
-        outdated.unionByName(records), lambda stored: _from_restart(stored, restarts, wanted=False).unionByName(records)
-    )
+def _within(table: ShardedTable, spans: DataFrame) -> DataFrame:
+    """The rows that lie in their file's span, given as its name and its lowest and highest line id."""
+    spans = spans.toDF("file_name", "low", "high")
+    runs = F.sequence(run_of_id("low"), F.least(run_of_id("high"), run_of_id("low") + table.shards))
+    near = table.read(spans.select(F.explode(runs)))
+    return join_lookup(near, spans, ["file_name"]).where("line_id between low and high").select(*table.schema)

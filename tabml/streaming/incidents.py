@@ -6,14 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabml.functions.dates import parse_date_time, slot_start
 from tabml.operators.histograms import count_values
+from tabml.operators.joins import join_lookup
 from tabml.operators.layout import cached
 from tabml.operators.vocabulary import Vocabulary
 from tabml.plans import incidents
 from tabml.schemas import REPORTS, Schema
 from tabml.sources.lines import damaged_lines
 from tabml.sources.scratch import materialize, scratch_scope
-from tabml.sources.sharded import SHARDS, ShardedTable, shard_by_id
-from tabml.streaming.common import append_batch, distinct_in_stream, read_appended, start, start_updates
+from tabml.sources.sharded import ShardedTable, run_of_id
+from tabml.streaming.common import append_batch, read_appended, start, start_updates
 
 VOCABULARY_COLUMNS = ("category", "pd_district", "day_of_week")
 LATE_AFTER_HOURS = 24
@@ -24,13 +25,9 @@ _FIELDS: Schema = {
     **dict.fromkeys(incidents.LAYOUT.indexed, "string"),
     **dict.fromkeys(incidents.LAYOUT.numeric, "double"),
 }
-_WINDOWS: Schema = {
-    "window_start": "timestamp_ntz",
-    "pd_district": "string",
-    "report_count": "bigint",
-    "incident_count": "bigint",
-    "late_count": "bigint",
-}
+_WINDOW: Schema = {"window_start": "timestamp_ntz", "pd_district": "string"}
+_WINDOWS: Schema = {**_WINDOW, "report_count": "bigint", "incident_count": "bigint", "late_count": "bigint"}
+_SEEN: Schema = {**_WINDOW, "incident_id": "bigint", "filed_at": "timestamp_ntz", "is_late": "boolean"}
 _COUNTS: Schema = {"column_name": "string", "column_value": "string", "row_count": "bigint"}
 
 
@@ -55,7 +52,7 @@ def read_fields(spark: SparkSession, output: str) -> DataFrame:
 
 def latest_table(spark: SparkSession, output: str) -> ShardedTable:
     """The current version of every incident, as `stream_latest` keeps it."""
-    return ShardedTable(spark, f"{output}/table", REPORTS, shard_by_id("incident_id"))
+    return ShardedTable(spark, f"{output}/table", REPORTS, ["incident_id"], run_of_id("incident_id"))
 
 
 def stream_latest(reports: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -66,72 +63,70 @@ def stream_latest(reports: DataFrame, output: str, interval: str | None = None)
     table = latest_table(reports.sparkSession, output)
 
     def store(batch: DataFrame, _: int) -> None:
-        table.update(batch, lambda stored: incidents.latest_versions(stored.unionByName(batch)))
+        with scratch_scope():
+            newest = materialize(incidents.latest_versions(batch))
+            stored = table.read_near(newest).select("incident_id", F.col("filed_at").alias("stored_at"))
+            table.upsert(newest.join(stored, "incident_id", "left").where("stored_at is null or stored_at < filed_at"))
 
     return start(reports.writeStream.foreachBatch(store), output, interval)
 
 
-def window_counts(reports: DataFrame) -> DataFrame:
-    """Distinct reports, distinct incidents and late reports per three-hour window of `dates` and district.
-
-    Streams have no distinct count. So each report also gives a stand-in for its incident, without a `filed_at`, and one
-    step that drops duplicates leaves each report and each incident once.
-    """
-    dated = reports.withColumn("moment", parse_date_time(F.col("dates"))).where("moment is not null")
-    window = slot_start(F.col("moment")).alias("window_start")
-    is_late = F.expr(f"filed_at > moment + interval {LATE_AFTER_HOURS} hours").alias("is_late")
-    entries = dated.withColumn("filed_at", F.explode(F.array("filed_at", F.lit(None)))).select(
-        window, "pd_district", "incident_id", "filed_at", is_late
-    )
-    return (
-        distinct_in_stream(entries)
-        .groupBy("window_start", "pd_district")
-        .agg(
-            F.count("filed_at").alias("report_count"),
-            F.count_if(F.col("filed_at").isNull()).alias("incident_count"),
-            F.count_if("is_late").alias("late_count"),
-        )
-    )
+def _by_day(spark: SparkSession, path: str, schema: Schema, key: Schema) -> ShardedTable:
+    return ShardedTable(spark, path, schema, list(key), F.unix_date(F.col("window_start").cast("date")))
 
 
 def window_table(spark: SparkSession, output: str) -> ShardedTable:
-    """The counts that `stream_windows` keeps, with one shard per month."""
-    month = F.expr(f"pmod(year(window_start) * 12 + month(window_start), {SHARDS})")
-    return ShardedTable(spark, f"{output}/table", _WINDOWS, month)
+    """The counts that `stream_windows` keeps."""
+    return _by_day(spark, f"{output}/table", _WINDOWS, _WINDOW)
 
 
 def stream_windows(reports: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `window_counts` current in a table.
+    """Keep the distinct reports, distinct incidents and late reports per three-hour window and district in a table.
 
-    There is no watermark, as reports come weeks late and none may be lost. The state holds the keys of every report.
+    There is no watermark, as reports come weeks late and none may be lost. Their keys are stored by day instead, and a
+    batch counts just the windows that it touches again. Storing a batch twice does no harm.
     """
-    table = window_table(reports.sparkSession, output)
-    return _keep_current(window_counts(reports), table, ["window_start", "pd_district"], output, interval)
+    spark = reports.sparkSession
+    table, seen = window_table(spark, output), _by_day(spark, f"{output}/seen", _SEEN, _SEEN)
+
+    def store(batch: DataFrame, _: int) -> None:
+        dated = batch.withColumn("moment", parse_date_time(F.col("dates"))).where("moment is not null")
+        is_late = F.expr(f"filed_at > moment + interval {LATE_AFTER_HOURS} hours")
+        windowed = dated.withColumns({"window_start": slot_start(F.col("moment")), "is_late": is_late})
+        with scratch_scope():
+            arrived = materialize(windowed.select(*_SEEN).distinct())
+            seen.upsert(arrived)
+            window = F.struct(*_WINDOW).alias("window")
+            touched = materialize(arrived.select(window).distinct())
+            counts = (
+                join_lookup(seen.read_near(arrived).select("*", window), touched, ["window"], "left_semi")
+                .groupBy(*_WINDOW)
+                .agg(F.count("*"), F.count_distinct("incident_id"), F.count_if("is_late"))
+            )
+            table.upsert(counts.toDF(*_WINDOWS))
+
+    return start(reports.writeStream.foreachBatch(store), output, interval)
 
 
 def _count_table(spark: SparkSession, output: str) -> ShardedTable:
-    return ShardedTable(spark, f"{output}/table", _COUNTS, F.pmod(F.hash("column_name"), SHARDS))
+    key = ["column_name", "column_value"]
+    return ShardedTable(spark, f"{output}/table", _COUNTS, key, F.hash(*key), shards=64)
 
 
 def stream_value_counts(reports: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the number of reports with each category, district and weekday current in a table."""
+    """Keep the number of reports with each category, district and weekday current in a table.
+
+    A batch carries totals, not increments, so storing it twice does no harm.
+    """
     table = _count_table(reports.sparkSession, output)
-    counts = count_values(reports, VOCABULARY_COLUMNS)
-    return _keep_current(counts, table, ["column_name", "column_value"], output, interval)
+
+    def store(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            table.upsert(materialize(batch))
+
+    return start_updates(count_values(reports, VOCABULARY_COLUMNS), store, output, interval)
 
 
 def current_vocabulary(spark: SparkSession, output: str) -> Vocabulary:
     """The vocabulary of all reports that `stream_value_counts` has seen."""
     return Vocabulary.from_counts(_count_table(spark, output).read())
-
-
-def _keep_current(
-    totals: DataFrame, table: ShardedTable, key: list[str], output: str, interval: str | None
-) -> StreamingQuery:
-    """A batch carries totals, not increments, so storing it twice does no harm."""
-
-    def store(batch: DataFrame, _: int) -> None:
-        with scratch_scope():
-            table.upsert(materialize(batch), key)
-
-    return start_updates(totals, store, output, interval)

@@ -1,11 +1,13 @@
 """Cleaning, importing and merging advert exports, and building the master from the result."""
 
+from functools import partial
+
 import pytest
 
 from tabml.jobs import export_to_model
 from tabml.jobs.ad_export import BadRecordError, ad_table, clean_ad_export, import_ad_export, upsert_ads
-from tabml.jobs.pair_master import build_pair_master, master_table, refresh_pair_master
-from tabml.queries import ads_sql
+from tabml.jobs.pair_master import build_pair_master, master_table, read_master, refresh_pair_master
+from tabml.queries import ads_sql, pairs_sql
 from tabml.queries.pairs import CATALOG_TABLES
 from tabml.sources.sharded import ShardedTable
 from tabml.sources.tables import save_table, table_path
@@ -60,7 +62,7 @@ def test_importing_loses_nothing(spark, tmp_path):
 
 
 def test_a_cleaned_export_feeds_the_master_job(spark, tmp_path):
-    clean_ad_export(spark, write_text(tmp_path / "ads.csv", EXPORT[:6]))
+    clean_ad_export(spark, write_text(tmp_path / "ads.csv", EXPORT[:6]), lines_per_part=2)
     pairs = ["itemID_1,itemID_2,isDuplicate,generationMethod", "1,2,0,1", "2,3,1,1"]
     inputs = (
         write_text(tmp_path / "pairs.csv", pairs),
@@ -69,30 +71,56 @@ def test_a_cleaned_export_feeds_the_master_job(spark, tmp_path):
         write_text(tmp_path / "location.csv", ["locationID,regionID", "5,50"]),
     )
     write_text(tmp_path / "master" / "part-earlier.csv", ["stale"])
-    (row,) = build_pair_master(spark, *inputs, str(tmp_path / "master"), max_files=1, multi_line=False).collect()
+    build_pair_master(spark, *inputs, str(tmp_path / "master"), max_files=1, multi_line=False)
+    (row,) = read_master(spark, str(tmp_path / "master")).collect()
     assert (row.title_1, row.price_2, row.region_id_2, row.parent_category_id_1) == ("Lamp", "null", 50, 90)
     header, _ = only_file(tmp_path / "master")
     assert len(header.split(",")) == 30
 
 
+@pytest.mark.parametrize(("pairs", "sql"), [("ad_pairs", "PAIR_MASTER"), ("ad_candidates", "CANDIDATE_MASTER")])
+def test_a_written_master_equals_its_sql(spark, odd_dir, tmp_path, as_if_large, pairs, sql):
+    build_pair_master(spark, *paths(odd_dir, pairs, *CATALOG_TABLES), str(tmp_path))
+    assert_same_rows(read_master(spark, str(tmp_path)), run_sql(getattr(pairs_sql, sql), odd_dir))
+
+
+def stop_before_and_after_the_commit(monkeypatch, job):
+    """Run a job twice, and let it die just before it switches to its update and then just after."""
+    switch = ShardedTable._switch
+    for commits in (False, True):
+
+        def switch_or_stop(table, state, layers, note):
+            if commits or not note:
+                switch(table, state, layers, note)
+            if note:
+                raise KeyboardInterrupt
+
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(ShardedTable, "_switch", switch_or_stop)
+            job()
+
+
 def test_merging_again_completes_a_stopped_merge_and_then_changes_nothing(spark, odd_dir, tmp_path, monkeypatch):
     export, info = paths(odd_dir, "ad_export_lines", "ad_info")
-    write = ShardedTable._write
-
-    def stop_while_replacing(rows, folder, overwrite):
-        is_replacing = (tmp_path / "_pending.json").exists()
-        write(rows.limit(3) if is_replacing else rows, folder, overwrite)
-        if is_replacing:
-            raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(ShardedTable, "_write", staticmethod(stop_while_replacing))
-        upsert_ads(spark, export, str(tmp_path), info)
-    expected = run_sql(ads_sql.MERGED_ADS, odd_dir).drop_columns("origin")
-    for _ in range(2):
-        upsert_ads(spark, export, str(tmp_path), info)
-        assert_same_rows(ad_table(spark, str(tmp_path)).read(), expected)
-    assert spark.read.parquet(f"{tmp_path}/_rejected").count()
+    merge, expected = partial(upsert_ads, spark, export, str(tmp_path), info), run_sql(ads_sql.MERGED_ADS, odd_dir)
+    stop_before_and_after_the_commit(monkeypatch, merge)
+    assert_same_rows(merge(), expected)
+    assert merge().where("origin = 'added'").isEmpty()
+    assert_same_rows(ad_table(spark, str(tmp_path)).read(), expected.drop_columns("origin"))
+
+
+def test_the_rejects_of_earlier_exports_stay(spark, tmp_path):
+    for damaged in ("1,too,few", "2,too,few", "2,too,few"):
+        upsert_ads(spark, write_text(tmp_path / "ads.csv", [AD_HEADER, damaged]), f"{tmp_path}/table")
+    rejected = spark.read.parquet(f"{tmp_path}/table/_rejected")
+    assert rows_of(rejected.select("record")) == [("1,too,few",), ("2,too,few",)]
+
+
+def test_a_resumed_refresh_lists_the_same_changes(spark, odd_dir, tmp_path, monkeypatch):
+    export, *inputs = paths(odd_dir, "ad_export_lines", "ad_pairs", *CATALOG_TABLES)
+    refresh = partial(refresh_pair_master, spark, export, str(tmp_path), *inputs)
+    stop_before_and_after_the_commit(monkeypatch, refresh)
+    assert_same_rows(refresh(), run_sql(pairs_sql.CHANGED_PAIRS, odd_dir))
 
 
 def test_a_refreshed_master_equals_a_rebuilt_one(spark, odd_dir, tmp_path):
@@ -103,8 +131,9 @@ def test_a_refreshed_master_equals_a_rebuilt_one(spark, odd_dir, tmp_path):
         assert refresh_pair_master(spark, applied, table, pairs, info, *lookups).count()
         merged = f"{tmp_path}/merged{number}.parquet"
         save_table(upsert_ads(spark, applied, str(tmp_path / "ads"), info).drop("origin"), merged)
-        rebuilt = build_pair_master(spark, pairs, merged, *lookups, f"{tmp_path}/rebuilt{number}.parquet")
-        assert_same_rows(master_table(spark, table).read(), rebuilt)
+        rebuilt = f"{tmp_path}/rebuilt{number}.parquet"
+        build_pair_master(spark, pairs, merged, *lookups, rebuilt)
+        assert_same_rows(master_table(spark, table).read(), read_master(spark, rebuilt))
 
     files = master_table(spark, table).read().inputFiles()
     assert refresh_pair_master(spark, later_export, table, pairs, info, *lookups).isEmpty()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tabml.jobs import incidents as jobs
-from tabml.plans.incidents import FIELDS
+from tabml.plans.incidents import FIELDS, IncidentFieldExtractor
 from tabml.queries import incidents, incidents_sql
 from tabml.sources.tables import open_table, table_path
 from tests.helpers import assert_same_rows, only_file, part_files, rows_of, run_sql, write_text
@@ -79,6 +79,35 @@ def test_feature_export(spark, data, tmp_path):
     assert dict(rows_of(rejected)) == dict(zip(LINES[-3:], ["bad_date", "bad_number", "too_few"]))
 
 
+def test_a_saved_first_stage_can_be_carried_on(spark, data, tmp_path):
+    jobs.incident_stages(spark, data, f"{tmp_path}/first", partitions=3)
+    saved = spark.read.parquet(f"{tmp_path}/first/parquet")
+    extracted = IncidentFieldExtractor(HEADER).transform(saved).where("status = 'ok'").select(*FIELDS)
+    assert_same_rows(extracted, jobs.incident_stages(spark, data, "", stage=1))
+
+    saved.drop("line_id").write.json(f"{tmp_path}/keyless")
+    resumed = jobs.incident_resume(spark, f"{tmp_path}/keyless", HEADER, f"{tmp_path}/resumed", saved_format="json")
+    assert Counter(row.status for row in resumed.collect()) == {"ok": 3, "bad_date": 1, "bad_number": 1}
+    jobs.incident_features(spark, data, f"{tmp_path}/direct")
+    assert sorted(only_file(tmp_path / "resumed" / "df")) == sorted(only_file(tmp_path / "direct" / "df"))
+    assert spark.read.parquet(f"{tmp_path}/resumed/Rejected").count() == 2
+
+
+def test_unlabelled_files_get_a_probability_for_every_category(spark, tmp_path):
+    labels = {"NORTH": "theft", "EAST": "THEFT", "WEST": '"FIRE, SMALL"'}
+    labelled = [f"1,2,{label},2024-01-06 10:00:00,{district},Saturday" for district, label in labels.items()] * 40
+    new = [f"{district},2024-01-06 10:00:00,Saturday,1,2,{number}" for number, district in enumerate([*labels, "NEW"])]
+    data = write_text(tmp_path / "labelled.csv", [HEADER, *labelled])
+    unlabelled = write_text(tmp_path / "new.csv", ["PdDistrict,Dates,DayOfWeek,X,Y,Id", *new, "NEW,soon,Monday,1,2,9"])
+    rows = sorted(jobs.incident_submit(spark, data, unlabelled, f"{tmp_path}/out", num_trees=30).collect())
+    assert [row.predicted_label for row in rows[:3]] == ["theft", "THEFT", "FIRE__OR__ SMALL"]
+    assert all(min(row.probabilities) > 0 and sum(row.probabilities) == pytest.approx(1) for row in rows)
+    header, *written = csv.reader(only_file(tmp_path / "out" / "SubmitPredictions"))
+    assert header == ["Id", "FIRE__OR__ SMALL", "THEFT", "theft"]
+    assert sorted((line[0], list(map(float, line[1:]))) for line in written) == [row[:2] for row in rows]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/RejectedUnlabelled").select("status")) == [("bad_date",)]
+
+
 def test_a_header_without_a_needed_field_is_a_clear_error(spark, tmp_path):
     with pytest.raises(ValueError, match="no field Category"):
         jobs.incident_features(spark, write_text(tmp_path / "other.csv", ["Id,Dates", "1,2"]), output="")

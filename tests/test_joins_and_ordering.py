@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators.joins import attach_sides, join_lookup
 from tabml.operators.layout import concurrently, spread, with_columns_once
-from tabml.operators.ordering import running_totals, with_row_ids
+from tabml.operators.ordering import running_totals, with_copy_numbers, with_row_ids
 from tabml.sources.scratch import materialize
 from tests.helpers import assert_same_rows, rows_of
 
@@ -114,3 +114,9 @@ def test_concurrent_actions_keep_order_job_group_and_errors(spark):
     assert concurrently(spark, [spark.range(5).count, lambda: context.getLocalProperty("owner")]) == [5, "test"]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1 / 0])
+
+
+def test_copies_are_numbered_in_pieces(spark):
+    rows = spark.range(60).selectExpr("if(id < 50, null, id % 5) as value")
+    expected = [(None, copy) for copy in range(50)] + [(value, copy) for value in range(5) for copy in range(2)]
+    assert with_copy_numbers(rows, copies_per_task=7).orderBy("value", "copy").collect() == expected

@@ -4,50 +4,71 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabml.jobs import pair_models as jobs
 from tabml.jobs.pair_master import build_pair_master
 from tabml.plans.pair_features import RICH
 from tabml.queries import pair_models, pairs_sql, streams
 from tabml.queries.pairs import CATALOG_TABLES
-from tabml.sources.tables import load_table, save_table, table_path
+from tabml.sources.inputs import load_table
+from tabml.sources.tables import read_with_spark, save_table, table_path
 from tests.helpers import assert_same_rows, only_file, run_sql
 
 PAIR_AND_LABEL = ["item_id_1", "item_id_2", "label"]
 
 
-@pytest.fixture(scope="module")
-def masters(spark, odd_dir, tmp_path_factory):
-    """Full CSV masters of the odd labelled and new pairs."""
-    folder = tmp_path_factory.mktemp("masters")
+def build_masters(spark, data_dir, folder):
+    """Full CSV masters of the labelled and the new pairs."""
     for name in ("ad_pairs", "ad_candidates"):
-        build_pair_master(spark, *(table_path(odd_dir, table) for table in (name, *CATALOG_TABLES)), f"{folder}/{name}")
+        build_pair_master(spark, *(table_path(data_dir, table) for table in (name, *CATALOG_TABLES)), f"{folder}/{name}")
     return folder / "ad_pairs", folder / "ad_candidates"
 
 
+@pytest.fixture(scope="module")
+def masters(spark, odd_dir, tmp_path_factory):
+    return build_masters(spark, odd_dir, tmp_path_factory.mktemp("masters"))
+
+
+@pytest.fixture(scope="module")
+def medium_masters(spark, medium_dir, tmp_path_factory):
+    return build_masters(spark, medium_dir, tmp_path_factory.mktemp("masters"))
+
+
 def mean_recall(rows):
     return fmean(fmean(row.predicted_label == label for row in rows if row.label == label) for label in (0, 1))
 
 
 @pytest.mark.parametrize(
-    ("query", "features", "floor"),
+    ("job", "features", "floor"),
     [
-        (pair_models.job_pair_forest, pairs_sql.BASIC_PAIR_FEATURES, 0.65),
-        (pair_models.job_pair_forest_cv, pairs_sql.BASIC_PAIR_FEATURES, 0.65),
-        (pair_models.job_pair_rich_cv, pairs_sql.RICH_PAIR_FEATURES, 0.8),
+        (jobs.pair_forest, pairs_sql.BASIC_PAIR_FEATURES, 0.65),
+        (jobs.pair_forest_cv, pairs_sql.BASIC_PAIR_FEATURES, 0.65),
+        (jobs.pair_rich_cv, pairs_sql.RICH_PAIR_FEATURES, 0.8),
     ],
     ids=["basic", "basic validated", "rich validated"],
 )
-def test_forests_beat_chance_on_held_out_pairs(spark, medium_dir, query, features, floor):
-    result = query(spark, medium_dir)
-    assert_same_rows(result.select(PAIR_AND_LABEL), run_sql(features, medium_dir).select(PAIR_AND_LABEL))
-    rows = result.collect()
+def test_forests_beat_chance_on_held_out_pairs(spark, medium_dir, medium_masters, job, features, floor):
+    run = job(spark, str(medium_masters[0]), output="")
+    assert_same_rows(run.predictions.select(PAIR_AND_LABEL), run_sql(features, medium_dir).select(PAIR_AND_LABEL))
+    rows = run.predictions.collect()
     assert fmean(row.split == "train" for row in rows) == pytest.approx(0.8, abs=0.03)
-    for split in ("train", "test"):
-        part = [row for row in rows if row.split == split]
-        (area,) = {row.area for row in part}
-        assert area == pytest.approx(mean_recall(part)) and area >= floor
-    assert "cv_area" not in result.columns or rows[0].cv_area >= floor
+    for split, area in run.scores.items():
+        assert area == pytest.approx(mean_recall([row for row in rows if row.split == split])) and area >= floor
+    assert job is jobs.pair_forest or run.selection.score >= floor
+
+
+def test_text_keys_and_labels_train_and_an_unknown_label_is_named(spark, masters, tmp_path):
+    master = load_table(spark, str(masters[0]), "csv")
+    keys = {name: F.concat(F.lit("x"), name) for name in ("item_id_1", "item_id_2", "region_id_1")}
+    for word in ("Yes", "maybe"):
+        label = F.when(F.col("is_duplicate") == "1", word).otherwise("no")
+        save_table(master.withColumns({**keys, "is_duplicate": label}), f"{tmp_path}/{word}.parquet")
+    predictions = jobs.pair_forest(spark, f"{tmp_path}/Yes.parquet", output="", num_trees=2).predictions
+    assert predictions.count() == master.count()
+    assert predictions.where("label = 1").count() == master.where("is_duplicate = '1'").count()
+    with pytest.raises(Exception, match="is_duplicate holds maybe"):
+        jobs.pair_forest(spark, f"{tmp_path}/maybe.parquet", output="")
 
 
 def test_content_features_rank_held_out_pairs_well(spark, medium_dir):
@@ -66,8 +87,8 @@ def test_grid_search_tests_only_its_winner(spark, medium_dir):
     assert all(row.cv_area >= 0.8 and not row.is_best and row.test_area is None for row in losers)
 
 
-def test_new_pairs_score_higher_in_categories_with_more_duplicates(spark, medium_dir):
-    scores = {row.pair_id: row for row in pair_models.job_pair_submit(spark, medium_dir).collect()}
+def test_new_pairs_score_higher_in_categories_with_more_duplicates(spark, medium_dir, medium_masters):
+    scores = {row.pair_id: row for row in jobs.pair_submit(spark, *map(str, medium_masters), output="")[1].collect()}
     sql = f"""WITH master AS ({pairs_sql.PAIR_MASTER})
         SELECT pair_id, parent_category_id_1 IN (
             SELECT parent_category_id_1 FROM master GROUP BY 1
@@ -135,7 +156,7 @@ def test_reports_go_beside_the_data_unless_turned_off(spark, masters):
 
 
 def test_pairs_with_unreadable_numbers_are_set_aside(spark, odd_dir, masters, tmp_path, as_if_large):
-    settings = {"folds": 2, "max_depth": [2, 3], "max_bins": [4], "metric": "probabilityROC"}
+    settings = {"folds": 2, "max_depth": [2, 3], "max_bins": [4], "max_categories": 4, "metric": "probabilityROC"}
     run = jobs.pair_rich_cv(spark, str(masters[0]), str(tmp_path), **settings)
     rejected = spark.read.parquet(f"{tmp_path}/Rejected").count()
     assert run.predictions.count() == run_sql(pairs_sql.RICH_PAIR_FEATURES, odd_dir).num_rows
@@ -155,7 +176,7 @@ def test_new_pairs_without_a_key_are_numbered_in_file_order(spark, masters, tmp_
     new = load_table(spark, str(masters[1]), "csv").drop("pair_id")
     save_table(new, str(tmp_path), "csv", max_files=1)
     _, scored = jobs.pair_submit(spark, str(masters[0]), str(tmp_path), output="")
-    in_order = [(int(row.item_id_1), int(row.item_id_2)) for row in load_table(spark, str(tmp_path), "csv").collect()]
+    in_order = [(int(row.item_id_1), int(row.item_id_2)) for row in read_with_spark(spark, str(tmp_path), "csv").collect()]
     assert [(row[0], row[1:3]) for row in sorted(scored.collect())] == list(enumerate(in_order))
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tabml.queries import ads, digits, incidents, pairs
 
@@ -17,7 +18,6 @@ def final_plan(table, capsys):
     "query",
     [
         ads.ad_numeric_defaults,
-        pairs.train_test_split,
         pairs.pair_match_flags,
         incidents.calendar_features,
         incidents.kfold_assignment,
@@ -31,6 +31,7 @@ def test_work_per_row_needs_no_shuffle_and_no_python(spark, small_dir, capsys, q
 @pytest.mark.parametrize(
     "query",
     [
+        pairs.train_test_split,
         pairs.threshold_curve,
         pairs.area_under_roc_by_category,
         pairs.duplicate_rate_by_segment,
@@ -59,5 +60,13 @@ def test_adverts_are_read_once_for_both_sides_and_only_in_part(spark, small_dir,
 
 
 @pytest.mark.parametrize("query", [incidents.value_histograms, incidents.multiclass_metrics])
-def test_reports_are_scanned_once(spark, small_dir, capsys, query):
-    assert final_plan(query(spark, small_dir), capsys).count("FileScan") == 1
+def test_reports_are_scanned_once(spark, small_dir, capsys, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(final_plan(writer._df, capsys))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plans.append(final_plan(query(spark, small_dir), capsys))
+    assert len(re.findall(r"FileScan parquet \[category#", "".join(plans))) == 1

@@ -15,10 +15,7 @@ SQL_OF = {
     ads.read_cleaned_export: ads_sql.NUMBERED_GOOD_RECORDS,
     ads.read_ad_export_lossless: ads_sql.EXPORTED_ADS,
     ads.ad_info_upsert: ads_sql.MERGED_ADS,
-    ads.infer_csv_schema: ads_sql.INFERRED_COLUMNS,
     ads.ad_numeric_defaults: ads_sql.AD_NUMBERS,
-    pairs.job_pair_master: pairs_sql.PAIR_MASTER,
-    pairs.job_candidate_master: pairs_sql.CANDIDATE_MASTER,
     pairs.pair_master_refresh: pairs_sql.CHANGED_PAIRS,
     pairs.pair_join_funnel: pairs_sql.JOIN_FUNNEL,
     pairs.dropped_candidates: pairs_sql.DROPPED_CANDIDATES,
@@ -45,6 +42,7 @@ SQL_OF = {
     incidents.job_incident_stage_fields: incidents_sql.LINE_FIELDS,
     incidents.job_incident_stage_indexes: incidents_sql.INDEXED_LINE_FIELDS,
     incidents.job_incident_features: incidents_sql.LINE_FEATURES,
+    incidents.job_incident_resume: incidents_sql.RESUMED_LINES,
     incidents.incident_line_audit: incidents_sql.LINE_AUDIT,
     incidents.incident_mix_by_place_and_time: incidents_sql.CATEGORY_MIX,
     incidents.assign_row_ids: incidents_sql.NUMBERED_LINES,

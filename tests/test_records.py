@@ -43,13 +43,13 @@ def test_block_size_does_not_matter(spark, as_if_large, ids_per_block):
     assert records.where("is_header").count() == 6
 
 
-def test_a_runaway_record_comes_out_whole_in_bounded_pieces(spark):
-    swallowed = ['1,"stray', *(f"line {number}" for number in range(200)), 'end"']
-    records = assemble_records(line_table(spark, ["id,t", *swallowed, "2,x"]), ids_per_block=5, max_record_bytes=200)
-    _, *pieces, last = records.orderBy("line_id").collect()
-    assert "\n".join(piece.record for piece in pieces) == "\n".join(swallowed)
-    assert all(len(piece.record) < 300 and not piece.closed for piece in pieces)
-    assert (last.record, last.closed) == ("2,x", True)
+def test_a_record_over_many_blocks_is_one_row_or_an_error_that_names_it(spark):
+    long_record = ['1,"opens', *(f"line {number}" for number in range(200)), 'end"']
+    lines, text = line_table(spark, ["id,t", *long_record, "2,x"]), "\n".join(long_record)
+    records = assemble_records(lines, ids_per_block=5, max_record_bytes=len(text)).where("not is_header")
+    assert records.orderBy("line_id").select("record", "closed").collect() == [(text, True), ("2,x", True)]
+    with pytest.raises(ValueError, match="file: the record at line_id 1 "):
+        assemble_records(lines, ids_per_block=5, max_record_bytes=len(text) - 1)
 
 
 def test_flattening_checks_each_record(spark):

@@ -1,9 +1,14 @@
-"""Updates of a stored table touch little, and survive a stop at any point."""
+"""Updates of a stored table write little, and survive a stop at any point."""
 
+import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tabml.schemas import ddl
-from tabml.sources.sharded import ShardedTable, shard_by_id
+from tabml.sources import sharded
+from tabml.sources.sharded import ShardedTable, run_of_id
 from tabml.sources.tables import small_table
 from tests.helpers import part_files, rows_of
 
@@ -12,39 +17,56 @@ SCHEMA = {"id": "bigint", "note": "string"}
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = ShardedTable(spark, str(tmp_path / "table"), SCHEMA, shard_by_id("id", ids_per_run=10))
+    stored = ShardedTable(spark, str(tmp_path / "table"), SCHEMA, ["id"], run_of_id("id", ids_per_run=10))
     assert not stored.exists() and stored.read().isEmpty()
-    stored.create(small_table(spark, [(1, "old"), (2, "old"), (11, "old")], ddl(SCHEMA)))
+    stored.upsert(spark.range(3000).selectExpr("id", "'old' as note"))
     assert stored.exists()
     return stored
 
 
-def test_upsert_rewrites_only_the_shards_it_touches(spark, table):
-    untouched = part_files(f"{table.path}/shard=1")
-    table.upsert(small_table(spark, [(2, None), (25, "new")], ddl(SCHEMA)), ["id"])
-    assert dict(rows_of(table.read())) == {1: "old", 2: None, 11: "old", 25: "new"}
-    assert part_files(f"{table.path}/shard=1") == untouched
-    assert rows_of(spark.read.parquet(table.path).drop("shard")) == rows_of(table.read())
+def test_an_update_writes_only_its_own_rows_and_only_once(spark, table):
+    before = set(part_files(table.path))
+    table.upsert(small_table(spark, [(2, None), (5000, "new")], ddl(SCHEMA)))
+    assert dict(rows_of(table.read())) == dict.fromkeys(range(3000), "old") | {2: None, 5000: "new"}
+    after = set(part_files(table.path))
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) == 2
+
 
+def test_reading_near_some_rows_leaves_other_folders_unopened(spark, table):
+    for path in part_files(f"{table.path}/layer-0/shards_from=0"):
+        path.write_text("unreadable on purpose")
+    assert sorted(row.id for row in table.read_near(spark.range(2004, 2006)).collect()) == list(range(2000, 2010))
 
-def test_a_shard_can_become_empty(table):
-    table.update(table.read(), lambda rows: rows.where("id = 1"))
-    assert rows_of(table.read()) == [(1, "old")]
 
+def test_many_updates_and_removals_leave_few_layers(spark, table):
+    chance, expected = random.Random(1), {number: ["old"] for number in range(3000)}
+    for step in range(12):
+        *changed, removed = chance.sample([None, *range(0, 3000, 400)], 1 + step % 4)
+        rows = [(key, f"{step}{copy}") for key in changed for copy in "ab"]
+        table.upsert(small_table(spark, rows, ddl(SCHEMA)), removing=small_table(spark, [(removed,)], "id bigint"))
+        expected |= {key: [f"{step}a", f"{step}b"] for key in changed} | {removed: []}
+        assert set(rows_of(table.read())) == {(key, note) for key, notes in expected.items() for note in notes}
+    assert table.read().count() == sum(map(len, expected.values()))
+    assert len(list(Path(table.path).glob("layer-*"))) <= 5
 
-@pytest.mark.parametrize(("stop_while", "note"), [("static", "old"), ("dynamic", "new")])
-def test_a_stopped_update_is_all_or_nothing(spark, table, monkeypatch, stop_while, note):
+
+@pytest.mark.parametrize("stop_in", ["rows", "state"])
+def test_a_stopped_update_leaves_the_old_table(spark, table, monkeypatch, stop_in):
     write = ShardedTable._write
 
-    def write_half_and_stop(rows, folder, overwrite):
-        write(rows.where("id = 1") if overwrite == stop_while else rows, folder, overwrite)
-        if overwrite == stop_while:
-            raise KeyboardInterrupt
+    def write_half_the_rows(stored, rows, folder):
+        write(stored, rows.where("id = 1"), folder)
+        raise KeyboardInterrupt
+
+    def write_half_the_state(_, path, __):
+        Path(path).write_text('{"vers')
+        raise KeyboardInterrupt
 
+    stops = {"rows": (ShardedTable, "_write", write_half_the_rows), "state": (sharded, "write_note", write_half_the_state)}
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(ShardedTable, "_write", staticmethod(write_half_and_stop))
-        table.upsert(small_table(spark, [(1, "new"), (11, "new")], ddl(SCHEMA)), ["id"])
-    assert dict(rows_of(table.read())) == {1: note, 2: "old", 11: note}
+        patch.setattr(*stops[stop_in])
+        table.upsert(small_table(spark, [(1, "new"), (11, "new")], ddl(SCHEMA)))
+    assert table.read().where("note = 'old'").count() == table.read().count() == 3000
 
-    table.upsert(small_table(spark, [(12, "later")], ddl(SCHEMA)), ["id"])
-    assert dict(rows_of(spark.read.parquet(table.path).drop("shard"))) == {1: note, 2: "old", 11: note, 12: "later"}
+    table.upsert(small_table(spark, [(12, "later")], ddl(SCHEMA)))
+    assert rows_of(table.read().where("note != 'old'")) == [(12, "later")]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tabml.schemas import LINES, PAIRS, ddl
 from tabml.sources import reports, scratch
 from tabml.sources.inference import read_csv_inferred
-from tabml.sources.inputs import MAX_UNSPLIT_SETTING, read_input
+from tabml.sources.inputs import Input, load_table, read_input, read_related
 from tabml.sources.lines import first_line, read_lines, write_lines
-from tabml.sources.tables import load_table, open_table, save_table, small_table
+from tabml.sources.tables import open_table, save_table, small_table
 from tests.helpers import assert_same_rows, only_file, part_files, rows_of, write_text
 from tests.odd_tables import odd_text
 
@@ -36,6 +36,14 @@ def test_saving_limits_files_and_replaces_the_folder(spark, tmp_path, max_files,
     assert_same_rows(load_table(spark, str(tmp_path)), spark.range(100))
 
 
+def test_a_file_limit_does_not_narrow_the_join_before_the_write(spark, tmp_path, as_if_large):
+    joined = spark.range(1000).selectExpr("id % 500 as id").join(spark.range(500), "id")
+    save_table(joined.withColumn("task", F.spark_partition_id()), str(tmp_path), max_files=2)
+    assert len(part_files(tmp_path)) == 2
+    for path in part_files(tmp_path):
+        assert spark.read.parquet(str(path)).select("task").distinct().count() == 8
+
+
 def test_options_reach_writer_and_reader(spark, tmp_path):
     table = small_table(spark, [(1, "a;b")], "id bigint, text string")
     save_table(table, str(tmp_path), "csv", sep=";")
@@ -58,18 +66,38 @@ def test_a_large_multi_line_file_is_read_by_many_tasks_with_the_same_result(spar
     rows = [(odd_text(rng), number, odd_text(rng)) for number in range(40_000)]
     table = small_table(spark, rows, "first string, number bigint, last string")
     save_table(table, str(tmp_path), "csv", max_files=1)
-    configure(MAX_UNSPLIT_SETTING, 100_000)
     configure("spark.sql.files.maxPartitionBytes", 100_000)
     found = read_input(spark, str(tmp_path), {"number": "bigint"})
-    assert found.select(F.spark_partition_id()).distinct().count() > 2
+    assert len(found.inputFiles()) > 2
     assert_same_rows(found, table)
 
 
-@pytest.mark.parametrize("max_unsplit", [1, 1000])
-def test_a_malformed_input_fails_the_job(spark, tmp_path, configure, max_unsplit):
-    configure(MAX_UNSPLIT_SETTING, max_unsplit)
-    with pytest.raises(Exception, match="(?i)malformed"):
-        read_input(spark, write_text(tmp_path / "short.csv", ["a,b", "1,2", "3"]), {}).collect()
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("damaged", ["3", '3,disk 5" wide'])
+def test_a_malformed_input_fails_the_job(spark, tmp_path, multi_line, damaged):
+    with pytest.raises(Exception, match="made-up.csv: malformed CSV record at line_id 2"):
+        read_input(spark, write_text(tmp_path / "made-up.csv", ["a,b", "1,2", damaged]), {}, multi_line)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path, multi_line):
+    write_text(tmp_path / "a.csv", ["item_id_1,item_id_2", "1,2"])
+    write_text(tmp_path / "b.csv", ["item_id_2,item_id_1", "1,2"])
+    with pytest.raises(ValueError, match="headers of a.csv and b.csv"):
+        read_input(spark, str(tmp_path), PAIRS, multi_line)
+
+
+def test_a_value_that_does_not_fit_its_column_is_named(spark, tmp_path):
+    path = write_text(tmp_path / "pairs.csv", ["item_id_1,item_id_2", "1.0,x7"])
+    with pytest.raises(ValueError, match="column item_id_2 holds 'x7'"):
+        read_input(spark, path, PAIRS, multi_line=False)
+
+
+def test_related_keys_widen_together(spark, tmp_path):
+    pairs = ["item_id_1,item_id_2,is_duplicate,generation_method", "007,x7,1.0,1.5", "null,7,0,2"]
+    ads = Input(write_text(tmp_path / "ads.csv", ["item_id", "007"]), {"item_id": "bigint"}, multi_line=False)
+    tables = read_related(spark, Input(write_text(tmp_path / "pairs.csv", pairs), PAIRS, multi_line=False), ads)
+    assert list(map(rows_of, tables)) == [[("007", "x7", 1, 1.5), (None, "7", 0, 2.0)], [("007",)]]
 
 
 def test_types_are_inferred_from_every_row(spark, tmp_path):
@@ -97,14 +125,22 @@ def test_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_pat
     assert first_line(lines.limit(0)) is None
 
 
-def test_long_files_are_written_in_ordered_parts_with_a_header_each(spark, tmp_path):
-    headers = small_table(spark, [(-1, "long", "H1"), (-2, "none", "H2")], ddl(LINES))
-    body = spark.range(25).selectExpr("id as line_id", "'long' as file_name", "string(id) as line").repartition(4)
-    write_lines(headers, body, str(tmp_path), lines_per_part=10)
-    parts = [path.read_text().splitlines() for path in part_files(tmp_path / "file_name=long")]
-    assert [part[0] for part in parts] == ["H1"] * 3
-    assert [line for part in parts for line in part[1:]] == [str(number) for number in range(25)]
-    assert only_file(tmp_path / "file_name=none") == ["H2"]
+def test_numbering_lines_neither_copies_nor_shuffles_them(spark, tmp_path, as_if_large, capsys):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    read_lines(spark, write_text(tmp_path / "a.csv", ["a", "b"])).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out and set(shared.iterdir()) == before
+
+
+def test_parts_come_from_each_file_alone_and_read_back_as_that_file(spark, tmp_path):
+    files = {"ads.csv": ["H1", *map(str, range(17))], "ads.csv.1": ["H2", "x", "y"], "in/a=b%": ["H3"]}
+    rows = [(number, *row) for number, row in enumerate((name, line) for name in files for line in files[name])]
+    lines = small_table(spark, rows, ddl(LINES)).repartition(4)
+    write_lines(lines.where("line like 'H%'"), lines.where("line not like 'H%'"), str(tmp_path), lines_per_part=10)
+    parts = [path.read_text().splitlines() for path in part_files(tmp_path / "file_name=ads.csv")]
+    assert parts == [files["ads.csv"][:10], files["ads.csv"][10:]]
+    assert only_file(tmp_path / "file_name=ads.csv.1") == files["ads.csv.1"]
+    assert sorted(read_lines(spark, str(tmp_path)).collect()) == rows
 
 
 def test_any_file_name_gets_a_folder_of_its_own_inside_the_output(spark, tmp_path):
@@ -121,15 +157,20 @@ def test_text_report_keeps_its_order(spark, tmp_path):
 
 def test_single_csv_writes_vectors_as_lists(spark, tmp_path):
     rows = [("b", Vectors.sparse(2, {1: 3.0})), ("a", Vectors.dense(1, 2.5))]
-    reports.save_single_csv(spark.createDataFrame(rows, ["label", "features"]), str(tmp_path), order_by="label")
+    reports.save_csv(spark.createDataFrame(rows, ["label", "features"]), str(tmp_path), order_by="label")
     assert only_file(tmp_path) == ["label,features", 'a,"[1.0,2.5]"', 'b,"[0.0,3.0]"']
 
 
-def test_a_table_too_long_for_one_task_gets_several_files(spark, tmp_path, configure):
-    configure(reports.MAX_ROWS_SETTING, 40)
-    reports.save_single_csv(spark.range(100), str(tmp_path))
-    assert len(part_files(tmp_path)) == 3
-    assert_same_rows(load_table(spark, str(tmp_path), "csv", "id bigint"), spark.range(100))
+@pytest.mark.parametrize(("one_file", "files"), [(True, 1), (False, 3)])
+def test_only_the_caller_decides_between_one_file_and_several(spark, tmp_path, one_file, files):
+    reports.save_csv(spark.range(100, numPartitions=3), f"{tmp_path}/ids", one_file=one_file)
+    assert len(part_files(tmp_path / "ids")) == files
+    assert_same_rows(load_table(spark, f"{tmp_path}/ids", "csv", "id bigint"), spark.range(100))
+
+    fields = spark.range(3, numPartitions=3).selectExpr("array('x', 'a,b', '')")
+    reports.save_fields(fields, ["Id", "id", ""], f"{tmp_path}/fields", one_file)
+    written = [path.read_text().splitlines() for path in part_files(tmp_path / "fields")]
+    assert written == [["Id,id,", *['x,"a,b",'] * (3 // files)]] * files
 
 
 @pytest.mark.parametrize("save", [reports.save_tsv, reports.save_parquet])
@@ -162,10 +203,14 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_scope(sp
     kept = scratch.materialize(spark.range(3).withColumn("drawn", F.rand()))
     with scratch.scratch_scope():
         passing = folder_of(scratch.materialize(kept))
-        assert passing.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+        assert passing.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not passing.exists()
     assert folder_of(kept).exists()
 
+    steps = []
+    result = scratch.materialize_alone(lambda: steps.append(scratch.materialize(kept)) or steps[0])
+    assert result.count() == 3 and not folder_of(steps[0]).exists()
+
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

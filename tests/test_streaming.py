@@ -12,6 +12,7 @@ from tabml.plans.pair_features import RICH, fit_pair_forest, rich_rows, score_pa
 from tabml.queries import ads_sql, incidents_sql, pairs_sql
 from tabml.queries.pairs import CATALOG_TABLES, open_catalog
 from tabml.schemas import CANDIDATES, LINES
+from tabml.sources.sharded import IDS_PER_RUN, ShardedTable
 from tabml.sources.tables import open_table, table_path
 from tabml.streaming import ad_export, incidents, scoring
 from tabml.streaming.common import read_stream
@@ -61,6 +62,24 @@ def test_a_late_line_can_take_records_back(spark, tmp_path):
     assert arrive("second.parquet", {20: '1,"opens and never closes'}) == []
 
 
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch):
+    read, rows_read = ShardedTable.read, []
+
+    def counted_read(table, runs=None):
+        rows_read[-1].append(read(table, runs).count())
+        return read(table, runs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ShardedTable, "read", counted_read)
+        for batch in range(5):
+            lines = [(batch * IDS_PER_RUN + number, "file", "," * 10) for number in range(50)]
+            write_rows(lines, LINES, tmp_path / "in" / f"{batch}.parquet")
+            rows_read.append([])
+            jobs.stream_clean_ad_export(spark, f"{tmp_path}/in", f"{tmp_path}/out").awaitTermination()
+    assert sum(rows_read[4]) == sum(rows_read[2]) < 160
+    assert ad_export.record_table(spark, f"{tmp_path}/out").read().count() == 249
+
+
 def test_incident_fields(spark, odd_dir, deliver):
     output = deliver("incident_lines", lambda *folders: jobs.stream_incident_fields(spark, *folders))
     assert_same_rows(incidents.read_fields(spark, output), run_sql(incidents_sql.LINE_FIELDS, odd_dir))
@@ -74,16 +93,16 @@ def test_latest_versions(spark, odd_dir, deliver):
 
 
 def test_window_counts(spark, odd_dir, deliver):
-    settings = spark.conf.getAll
     output = deliver("incident_reports", lambda *folders: jobs.stream_incident_windows(spark, *folders))
     assert_same_rows(incidents.window_table(spark, output).read(), run_sql(incidents_sql.REPORT_WINDOWS, odd_dir))
-    assert spark.conf.getAll == settings
 
 
 def test_vocabulary_counts(spark, odd_dir, deliver):
+    settings = spark.conf.getAll
     output = deliver("incident_reports", lambda *folders: jobs.stream_value_counts(spark, *folders))
     expected = run_sql(incidents_sql.REPORT_VOCABULARY, odd_dir)
     assert_same_rows(incidents.current_vocabulary(spark, output).table, expected)
+    assert spark.conf.getAll == settings
 
 
 def test_candidate_master(spark, odd_dir, deliver):
