@@ -47,7 +47,8 @@ def protect_quoted_commas(line: Column) -> Column:
 def quoted_if_needed(field: Column) -> Column:
     """A CSV field, in quotes if it holds a comma, a quote or a line break."""
     quote = F.lit('"')
-    return F.when(field.rlike('[,"\r\n]'), F.concat(quote, F.replace(field, quote, F.lit('""')), quote)).otherwise(field)
+    quoted = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
+    return F.when(field.rlike('[,"\r\n]'), quoted).otherwise(field)
 
 
 def drop_trailing_commas(line: Column) -> Column:

@@ -38,7 +38,12 @@ def incident_profile(spark: SparkSession, data: str) -> DataFrame:
 
 
 def incident_stages(
-    spark: SparkSession, data: str, output: str | None = None, stage: int = 0, one_file: bool = True, partitions: int = 0
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    stage: int = 0,
+    one_file: bool = True,
+    partitions: int = 0,
 ) -> DataFrame:
     """Run preparation up to a stage and save that table to `parquet`, which must not exist yet, and to `csv`.
 
@@ -177,7 +182,8 @@ def incident_submit(
     scored = materialize(forest.probabilities(fields, smoothing).select("id", "probabilities", "predicted_label"))
     if output:
         values = F.concat(F.array("id"), F.col("probabilities").cast("array<string>"))
-        save_fields(scored.select(values.alias("fields")), ["Id", *forest.labels()], f"{output}/SubmitPredictions", one_file)
+        lines = scored.select(values.alias("fields"))
+        save_fields(lines, ["Id", *forest.labels()], f"{output}/SubmitPredictions", one_file)
         set_aside(rejected, output, "RejectedUnlabelled")
     return scored
 

@@ -9,7 +9,15 @@ from tabml.jobs.ad_export import Update, ad_table, apply_export, read_export
 from tabml.operators.joins import join_lookup
 from tabml.operators.layout import spread
 from tabml.plans.ad_export import merge_ads
-from tabml.plans.pairs import CANDIDATE_MASTER, PAIR_IDS, PAIR_MASTER, Catalog, master_changes, pair_master, split_by_ads
+from tabml.plans.pairs import (
+    CANDIDATE_MASTER,
+    PAIR_IDS,
+    PAIR_MASTER,
+    Catalog,
+    master_changes,
+    pair_master,
+    split_by_ads,
+)
 from tabml.schemas import ADS, CANDIDATES, CATEGORIES, LOCATIONS, PAIRS
 from tabml.sources.inputs import Input, read_input, read_related
 from tabml.sources.scratch import materialize
@@ -63,7 +71,7 @@ def build_pair_master(
     """Join labelled or unlabelled pairs to both adverts, their regions and their parent categories.
 
     The master replaces `output`, as at most `max_files` CSV files (0 for no limit), or as Parquet if the path ends in
-    `.parquet`. Keys and labels may be numbers or text. Turn `multi_line` off if `info` was cleaned, which saves a shuffle.
+    `.parquet`. Keys and labels may be numbers or text. Turn `multi_line` off if `info` was cleaned, as that is cheaper.
     """
     all_pairs, catalog = read_master_inputs(spark, pairs, info, category, location, multi_line)
     save_table(pair_master(spread(all_pairs), catalog), output, "parquet" if is_parquet(output) else "csv", max_files)

@@ -88,7 +88,8 @@ class Forest:
         scored = self.pipeline.transform(self.encoder.transform(rows, finite=True))
         scored = scored.withColumn("by_class", vector_to_array(F.col("probability")))
         in_order = F.lit([numbers[label] for label in labels])
-        smoothed = F.transform(in_order, lambda number: (1 - smoothing) * F.get("by_class", number) + smoothing / len(labels))
+        even_share = smoothing / len(labels)
+        smoothed = F.transform(in_order, lambda number: (1 - smoothing) * F.get("by_class", number) + even_share)
         likeliest = F.element_at(F.lit(labels), F.expr("int(array_position(probabilities, array_max(probabilities)))"))
         return scored.select(*rows.columns, smoothed.alias("probabilities")).withColumn("predicted_label", likeliest)
 

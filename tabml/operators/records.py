@@ -6,6 +6,7 @@ of lines only needs to know how many toggles came before it in its file, and whe
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,20 +38,30 @@ def assemble_records(
 
     One task adds up a file's blocks, so raise `ids_per_block` for tables whose ids are typically thousands apart.
     """
-    blocked = lines.withColumns(
-        {"block": F.expr(f"line_id div {ids_per_block}"), "toggle": count_of(F.col("line"), '"') % 2}
-    )
-    fragments = _fragments(blocked.join(_block_states(blocked).hint("shuffle_hash"), _BLOCK))
-    fragments = materialize(fragments.withColumn("bytes", F.octet_length("record") + 1))
-
-    unfinished = fragments.where("not closed")
-    sizes = unfinished.groupBy("file_name", "start").agg(F.sum("bytes").alias("bytes"))
-    if huge := sizes.where(F.col("bytes") - 1 > max_record_bytes).orderBy("start").first():
-        raise ValueError(f"{huge.file_name}: the record at line_id {huge.start} has over {max_record_bytes} bytes")
-    stitched = _join_lines(unfinished).withColumn("is_header", F.lit(False))
+    block = F.expr(f"line_id div {ids_per_block}")
+    blocked = lines.withColumns({"block": block, "toggle": quote_toggle(F.col("line"))})
+    fragments = materialize(_fragments(blocked.join(_block_states(blocked).hint("shuffle_hash"), _BLOCK)))
+    is_closed = (F.sum("toggle") % 2 == 0).alias("closed")
+    record = ["file_name", "start", "is_header"]
+    stitched = stitch_fragments(fragments.where("not closed"), record, is_closed, max_record_bytes=max_record_bytes)
     return fragments.where("closed").select(*_RECORD).unionByName(stitched.select(*_RECORD))
 
 
+def quote_toggle(line: Column) -> Column:
+    """1 for a line that opens or closes a record of several lines, else 0."""
+    return count_of(line, '"') % 2
+
+
+def stitch_fragments(
+    fragments: DataFrame, record: Sequence[str], *more: Column, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """Join the pieces of text that agree in the `record` columns, with their first `line_id` and `more` aggregates."""
+    sizes = fragments.groupBy(*record).agg(F.min("line_id").alias("line_id"), F.sum(F.octet_length("record") + 1))
+    if huge := sizes.where(sizes[-1] - 1 > max_record_bytes).orderBy("line_id").first():
+        raise ValueError(f"{huge.file_name}: the record at line_id {huge.line_id} has over {max_record_bytes} bytes")
+    return _join_lines(fragments, record, *more)
+
+
 def _block_states(blocked: DataFrame) -> DataFrame:
     """Per block: its file's header, and the toggles between that header and the block."""
     summaries = blocked.groupBy(*_BLOCK).agg(
@@ -78,18 +89,15 @@ def _fragments(lines: DataFrame) -> DataFrame:
     inside = (F.col("toggles_before") + F.coalesce(F.sum("toggle").over(before), F.lit(0))) % 2 == 1
     last_toggle = F.max(F.when(F.col("toggle") == 1, F.col("line_id"))).over(before)
     start = F.when(inside, F.coalesce(last_toggle, "last_toggle_before")).otherwise(F.col("line_id"))
-    return _join_lines(body.withColumns({"start": start, "record": F.col("line")}), "block")
+    parts = body.withColumns({"start": start, "record": F.col("line")})
+    joined = _join_lines(parts, [*_BLOCK, "start", "is_header"], F.sum("toggle").alias("toggle"))
+    return joined.withColumn("closed", (F.col("line_id") == F.col("start")) & (F.col("toggle") % 2 == 0))
 
 
-def _join_lines(parts: DataFrame, *within: str) -> DataFrame:
-    """Join the parts that share a record's `start` and the `within` columns, in order."""
+def _join_lines(parts: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "record")))
-    joined = parts.groupBy("file_name", *within, "start", "is_header").agg(
-        F.min("line_id").alias("line_id"),
-        F.array_join(in_order["record"], "\n").alias("record"),
-        F.sum("toggle").alias("toggle"),
-    )
-    return joined.withColumn("closed", (F.col("line_id") == F.col("start")) & (F.col("toggle") % 2 == 0))
+    record = F.array_join(in_order["record"], "\n").alias("record")
+    return parts.groupBy(*key).agg(F.min("line_id").alias("line_id"), record, *more)
 
 
 def flatten_records(
@@ -128,17 +136,24 @@ def flatten_records(
     return with_columns_once(rows, status=status).select("line_id", "file_name", "record", "status")
 
 
-def record_fields(record: Column, quoted_empty: str | None = None, separator: str = ",") -> Column:
-    """The unquoted fields of an assembled record; null if its quotes break RFC 4180.
+def record_fields(record: Column) -> Column:
+    """The unquoted fields of an assembled record, with null for empty ones; null if its quotes break RFC 4180."""
+    is_sound = matches_whole(record, f"{_field(',')}(?:,{_field(',')})*+")
+    return F.when(is_sound, F.transform(leading_fields(record), lambda field: unquoted(field)))
 
-    An empty field gives null, and `""` gives `quoted_empty`.
-    """
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field == '""', quoted_empty).when(field.startswith('"'), inner).when(field != "", field)
+def leading_fields(record: Column, separator: str = ",") -> Column:
+    """A record's fields with their quotes, up to the first that breaks RFC 4180."""
+    pattern = rf"\G({_field(separator)}){re.escape(separator)}"
+    return F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern), 1)
+
+
+def unquoted(field: Column, quoted_empty: str | None = None) -> Column:
+    """The value of a field. An empty one gives null, and `""` gives `quoted_empty`."""
+    inner = field.cast("binary").substr(F.lit(2), F.octet_length(field) - 2).cast("string")
+    value = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field == '""', quoted_empty).when(field.startswith('"'), value).when(field != "", field)
+
 
-    between = re.escape(separator)
-    one_field = f'(?:{_QUOTED}|[^"{between}]*+)'
-    fields = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(f"({one_field}){between}"), 1)
-    return F.when(matches_whole(record, f"{one_field}(?:{between}{one_field})*+"), F.transform(fields, unquote))
+def _field(separator: str) -> str:
+    return f'(?:{_QUOTED}|[^"{re.escape(separator)}]*+)'

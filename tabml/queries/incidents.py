@@ -58,7 +58,7 @@ def job_incident_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_incident_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop after stage 0 and carry on from its saved table alone; each saved row's status and, if readable, its vector."""
+    """Stop after stage 0 and carry on from its saved table alone; each row's status and, if readable, its vector."""
     _, lines, folder = _job_arguments(spark, data_dir)
     jobs.incident_stages(spark, lines, f"{folder}/stage-0", stage=0, one_file=False)
     header = incidents.header_of(open_table(spark, data_dir, "incident_lines"))

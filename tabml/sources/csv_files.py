@@ -1,15 +1,26 @@
-"""CSV files with a header, read by RFC 4180 at any size and by all tasks."""
+"""CSV files with a header, read by RFC 4180 at any size and by all tasks.
+
+Spark's own reader gives a whole file to one task if values may hold line breaks, as a split cannot tell whether it
+starts inside quotes. Here a first pass counts the quotes of each split. Every task then joins its own lines into
+records, and only the few records that cross a border are shuffled.
+"""
 
 import csv
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.layout import with_columns_once
-from tabml.operators.records import assemble_records, record_fields
+from tabml.operators.records import leading_fields, quote_toggle, stitch_fragments, unquoted
 from tabml.sources.lines import number_lines
-from tabml.sources.scratch import materialize_alone
+from tabml.sources.scratch import materialize
+
+_FRAGMENTS = "line_id bigint, file_name string, is_first boolean, record string, unfinished bigint"
 
 
 def read_csv(
@@ -22,38 +33,64 @@ def read_csv(
 ) -> DataFrame:
     """The `wanted` columns as text, parsed once and stored. An empty field is null, and `""` is empty text.
 
-    Spark's own reader gives a whole file to one task if values may hold line breaks. Here the records are found first,
-    which takes a shuffle; turn `multi_line` off to save it where each record is one line. All files must have the same
-    header, and a record with stray quotes or another number of fields fails the job, which then names it. `line_id_as`
-    names a column to add with the id of each record's first line.
+    All files must have the same header, and a record with stray quotes or another number of fields fails the job, which
+    then names it. Turn `multi_line` off where each record is one line, as that is cheaper. `line_id_as` names a column
+    to add with the id of each record's first line.
     """
+    lines = number_lines(spark, path, "\n", tally=quote_toggle(F.col("line")) if multi_line else None)
+    if not (top := lines.where("is_first").first()):
+        raise ValueError(f"{path} holds no CSV header")
+    names = next(csv.reader([top.line], delimiter=separator))
+    positions = [position for position, name in enumerate(names) if wanted(name)]
 
-    def parse() -> DataFrame:
-        lines = number_lines(spark, path, "\n")
-        if multi_line:
-            records = assemble_records(lines.drop("is_first"))
-        else:
-            records = lines.withColumnsRenamed({"line": "record", "is_first": "is_header"})
-        header = _common_header(records, path)
-        names = next(csv.reader([header], delimiter=separator))
-        text = F.regexp_replace("record", r"\r\z", "") if header.endswith("\r") else F.col("record")
-        body = records.withColumn("record", text).where(~F.col("is_header") & (F.col("record") != ""))
-        split = with_columns_once(body, fields=record_fields(F.col("record"), quoted_empty="", separator=separator))
+    def parse(records: DataFrame, is_whole: Column) -> DataFrame:
+        """Replace each whole record by its fields."""
+        text = F.regexp_replace("record", r"\r\z", "") if top.line.endswith("\r") else F.col("record")
+        whole = records.withColumn("text", F.when(is_whole, text)).where("text is null or text != ''")
+        split = with_columns_once(whole, fields=leading_fields(F.col("text"), separator))
+        is_sound = (F.size("fields") == len(names)) & (F.array_join("fields", separator) == F.col("text"))
         complaint = F.raise_error(F.format_string("%s: malformed CSV record at line_id %d", "file_name", "line_id"))
-        checked = F.when(F.array_size("fields") == len(names), F.col("fields")).otherwise(complaint)
-        columns = [F.col("row")[position].alias(name) for position, name in enumerate(names) if wanted(name)]
-        if line_id_as:
-            columns.append(F.col("line_id").alias(line_id_as))
-        return split.select("line_id", checked.alias("row")).select(*columns)
+        values = {f"c{position}": unquoted(F.get("fields", position), quoted_empty="") for position in positions}
+        rest = F.when(~is_whole, F.col("record")).when(~is_sound, complaint)
+        return split.withColumns({"record": rest, **values}).drop("text", "fields")
 
-    return materialize_alone(parse)
+    if multi_line:
+        fragments = _join_within_tasks(lines)
+    else:
+        fragments = lines.selectExpr("line_id", "file_name", "is_first", "line as record", "bigint(null) as unfinished")
+    differs = F.raise_error(F.format_string("the headers of %s and %s differ", F.lit(top.file_name), "file_name"))
+    is_body = F.when(~F.col("is_first"), True).when(F.col("record") == top.line, False).otherwise(differs)
+    table = materialize(parse(fragments.where(is_body), F.col("unfinished").isNull()))
+    if multi_line:
+        crossing = stitch_fragments(table.where("unfinished is not null"), ["file_name", "unfinished"])
+        table = table.where("unfinished is null").unionByName(materialize(parse(crossing, F.lit(True))), True)
+    columns = [F.col(f"c{position}").alias(names[position]) for position in positions]
+    return table.select(*columns, *([F.col("line_id").alias(line_id_as)] if line_id_as else []))
 
 
-def _common_header(records: DataFrame, path: str) -> str:
-    headers = records.where("is_header").groupBy("record").agg(F.min("file_name").alias("file_name"))
-    first, *others = headers.orderBy("file_name").take(2) or [None]
-    if first is None:
-        raise ValueError(f"{path} holds no CSV header")
-    if others:
-        raise ValueError(f"the headers of {first.file_name} and {others[0].file_name} in {path} differ")
-    return first.record
+def _join_within_tasks(lines: DataFrame) -> DataFrame:
+    """Join the lines of each batch into records. The pieces of one that crosses batches share an `unfinished` number.
+
+    The function that tasks run is self-contained, so executors do not need this package installed.
+    """
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toggles_so_far = {}
+        for batch in batches:
+            splits = batch["split"].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(splits)) + 1, len(splits)]):
+                part = batch[start:end]
+                earlier = toggles_so_far.get(splits[start], part["tally_before_split"][0].as_py())
+                before = np.cumsum(np.append(earlier, part["tally"].to_numpy()))
+                toggles_so_far = {splits[start]: before[-1]}
+                is_outside = before % 2 == 0
+                borders = np.concatenate([[0], np.flatnonzero(is_outside[1:-1]) + 1, [len(part)]])
+                is_whole = is_outside[borders[:-1]] & is_outside[borders[1:]]
+                yield (
+                    part.select(["line_id", "file_name", "is_first"])
+                    .take(borders[:-1])
+                    .append_column("record", pc.binary_join(pa.ListArray.from_arrays(borders, part["line"]), "\n"))
+                    .append_column("unfinished", pa.array(before[borders[:-1]] // 2, mask=is_whole))
+                )
+
+    return lines.mapInArrow(join_lines, _FRAGMENTS)

@@ -45,7 +45,7 @@ def load_table(
 
 @dataclass(frozen=True)
 class Input:
-    """Where a table is, the usual `types` of its columns, whether values hold line breaks, and which columns to keep."""
+    """Where a table is, the usual `types` of its columns, whether values hold line breaks, and the columns to keep."""
 
     path: str
     types: Schema
@@ -134,5 +134,6 @@ def _narrowest_types(table: DataFrame, types: Schema, path: str, may_widen: bool
 
 
 def _typed(table: DataFrame, usual: Schema, needed: Schema) -> DataFrame:
-    changing = [name for name, kind in table.dtypes if name in usual and {usual[name], needed.get(name, kind)} != {kind}]
+    found = {name: kind for name, kind in table.dtypes if name in usual}
+    changing = [name for name, kind in found.items() if not kind == usual[name] == needed.get(name, kind)]
     return table.withColumns({name: _converted(name, needed.get(name, usual[name])) for name in changing})

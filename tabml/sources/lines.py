@@ -2,9 +2,11 @@
 
 import os.path
 import re
+from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.text import matches_whole
@@ -18,6 +20,10 @@ LINES_PER_PART = 1_000_000
 # Escaping can triple a name, and a folder name may have 255 bytes.
 _LONGEST_NAME = 64
 _WRITTEN_PART = re.compile(r"(.*/)file_name=([^/]*)/part=[0-9]+/[^/]*")
+_SPLITS = (
+    "url string, split_start bigint, file_name string, split bigint, shift bigint, first_id bigint, "
+    "tally_before_split bigint"
+)
 # About 100 MB, for 128 TB of text in splits of the default size.
 _MOST_SPLITS_TO_BROADCAST = 1 << 20
 
@@ -36,12 +42,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(spark, path).select(*LINES)
 
 
-def number_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def number_lines(spark: SparkSession, path: str, line_end: str | None = None, tally: Column | None = None) -> DataFrame:
     """`line_id, file_name, line, is_first` for text files whose lines end at `line_end`, by default at any line break.
 
     Lines are numbered from 0 through the files in name order, and the parts that `write_lines` made of a file count as
     that file. A first pass counts the lines of each split, so the numbers do not depend on how the files are split.
     The text is neither copied nor shuffled.
+
+    A whole number that follows from the `line` can be added as `tally`. Each line then also has the number of its
+    `split`, and the sum over its file's earlier splits as `tally_before_split`.
     """
     scan = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("url"),
@@ -51,16 +60,26 @@ def number_lines(spark: SparkSession, path: str, line_end: str | None = None) ->
     )
     # Spark plans the splits anew for each action, by the cores it has then. Positions hold only if that plan is kept.
     scan = DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
-    splits = scan.groupBy("url", "split_start").agg(F.min("position"), F.count("*")).collect()
+    scan = scan.withColumn("tally", F.lit(0) if tally is None else tally)
+    splits = scan.groupBy("url", "split_start").agg(F.min("position"), F.count("*"), F.sum("tally")).collect()
+    table = small_table(spark, list(_place_splits(splits)), _SPLITS)
+    if len(splits) <= _MOST_SPLITS_TO_BROADCAST:
+        table = F.broadcast(table)
+    tallies = [] if tally is None else ["tally", "split", "tally_before_split"]
+    numbered = scan.join(table, ["url", "split_start"]).withColumn("line_id", F.col("position") + F.col("shift"))
+    return numbered.selectExpr(*LINES, "line_id = first_id as is_first", *tallies)
+
+
+def _place_splits(splits: list[Row]) -> Iterator[tuple]:
+    """`_SPLITS` for the counted splits. There are only as many as Spark has already listed to plan the scan."""
     names = _file_names({split.url for split in splits})
-
-    shifts, first_ids, next_id = [], {}, 0
-    for url, start, position, count in sorted(splits, key=lambda split: (names[split.url], split)):
-        shifts.append((url, start, names[url], next_id - position, first_ids.setdefault(names[url], next_id)))
-        next_id += count
-    table = small_table(spark, shifts, "url string, split_start bigint, file_name string, shift bigint, first_id bigint")
-    numbered = scan.join(F.broadcast(table) if len(shifts) <= _MOST_SPLITS_TO_BROADCAST else table, ["url", "split_start"])
-    return numbered.selectExpr("position + shift as line_id", "file_name", "line", "line_id = first_id as is_first")
+    next_id = 0
+    in_order = sorted(splits, key=lambda split: (names[split.url], split))
+    for name, own in groupby(in_order, lambda split: names[split.url]):
+        first_id, tally_so_far = next_id, 0
+        for url, start, position, count, tally in own:
+            yield url, start, name, next_id, next_id - position, first_id, tally_so_far
+            next_id, tally_so_far = next_id + count, tally_so_far + tally
 
 
 def _file_names(urls: set[str]) -> dict[str, str]:

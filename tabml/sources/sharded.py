@@ -122,7 +122,8 @@ class ShardedTable:
         if not layers or shards is not None and not shards:
             return empty_table(self.spark, columns)
         reader = self.spark.read.schema(ddl({**columns, "shard": "int", "shards_from": "int"}))
-        scans = (reader.parquet(self._folder(slot)).withColumn("age", F.lit(-at)) for at, (slot, _) in enumerate(layers))
+        paths = (self._folder(slot) for slot, _ in layers)
+        scans = (reader.parquet(path).withColumn("age", F.lit(-number)) for number, path in enumerate(paths))
         rows = reduce(DataFrame.union, scans)
         if shards:
             folders = {shard - shard % _SHARDS_PER_FOLDER for shard in shards}
@@ -136,7 +137,8 @@ class ShardedTable:
         """Rebalancing merges small groups of rows into one file and splits those that are too big for one task."""
         sharded = rows.select("*", self._shard(self.run), F.pmod(F.hash(*self.key), _LANES).alias("lane"))
         grouped = sharded.withColumn("shards_from", F.col("shard") - F.col("shard") % _SHARDS_PER_FOLDER)
-        arranged = grouped.hint("rebalance", "shards_from", "lane").sortWithinPartitions("shards_from", "shard", *self.key)
+        balanced = grouped.hint("rebalance", "shards_from", "lane")
+        arranged = balanced.sortWithinPartitions("shards_from", "shard", *self.key)
         writer = arranged.drop("lane").write.partitionBy("shards_from").option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(folder)
 

@@ -42,7 +42,8 @@ def stream_clean(
 ) -> StreamingQuery:
     """Keep `record_table` and `rejected_table` equal to what batch cleaning gives for the lines so far."""
     spark = lines.sparkSession
-    good, bad, kept = record_table(spark, output), rejected_table(spark, output), _by_line(spark, f"{output}/lines", LINES)
+    good, bad = record_table(spark, output), rejected_table(spark, output)
+    kept = _by_line(spark, f"{output}/lines", LINES)
     known_files = ShardedTable(spark, f"{output}/files", _FILES, ["file_name"], F.hash("file_name"), shards=64)
 
     def store(batch: DataFrame, _: int) -> None:

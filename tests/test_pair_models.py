@@ -21,7 +21,8 @@ PAIR_AND_LABEL = ["item_id_1", "item_id_2", "label"]
 def build_masters(spark, data_dir, folder):
     """Full CSV masters of the labelled and the new pairs."""
     for name in ("ad_pairs", "ad_candidates"):
-        build_pair_master(spark, *(table_path(data_dir, table) for table in (name, *CATALOG_TABLES)), f"{folder}/{name}")
+        inputs = (table_path(data_dir, table) for table in (name, *CATALOG_TABLES))
+        build_pair_master(spark, *inputs, f"{folder}/{name}")
     return folder / "ad_pairs", folder / "ad_candidates"
 
 
@@ -176,7 +177,8 @@ def test_new_pairs_without_a_key_are_numbered_in_file_order(spark, masters, tmp_
     new = load_table(spark, str(masters[1]), "csv").drop("pair_id")
     save_table(new, str(tmp_path), "csv", max_files=1)
     _, scored = jobs.pair_submit(spark, str(masters[0]), str(tmp_path), output="")
-    in_order = [(int(row.item_id_1), int(row.item_id_2)) for row in read_with_spark(spark, str(tmp_path), "csv").collect()]
+    written = read_with_spark(spark, str(tmp_path), "csv").collect()
+    in_order = [(int(row.item_id_1), int(row.item_id_2)) for row in written]
     assert [(row[0], row[1:3]) for row in sorted(scored.collect())] == list(enumerate(in_order))
 
 

@@ -62,7 +62,10 @@ def test_a_stopped_update_leaves_the_old_table(spark, table, monkeypatch, stop_i
         Path(path).write_text('{"vers')
         raise KeyboardInterrupt
 
-    stops = {"rows": (ShardedTable, "_write", write_half_the_rows), "state": (sharded, "write_note", write_half_the_state)}
+    stops = {
+        "rows": (ShardedTable, "_write", write_half_the_rows),
+        "state": (sharded, "write_note", write_half_the_state),
+    }
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(*stops[stop_in])
         table.upsert(small_table(spark, [(1, "new"), (11, "new")], ddl(SCHEMA)))

@@ -67,6 +67,7 @@ def test_a_large_multi_line_file_is_read_by_many_tasks_with_the_same_result(spar
     table = small_table(spark, rows, "first string, number bigint, last string")
     save_table(table, str(tmp_path), "csv", max_files=1)
     configure("spark.sql.files.maxPartitionBytes", 100_000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     found = read_input(spark, str(tmp_path), {"number": "bigint"})
     assert len(found.inputFiles()) > 2
     assert_same_rows(found, table)
@@ -83,7 +84,7 @@ def test_a_malformed_input_fails_the_job(spark, tmp_path, multi_line, damaged):
 def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path, multi_line):
     write_text(tmp_path / "a.csv", ["item_id_1,item_id_2", "1,2"])
     write_text(tmp_path / "b.csv", ["item_id_2,item_id_1", "1,2"])
-    with pytest.raises(ValueError, match="headers of a.csv and b.csv"):
+    with pytest.raises(Exception, match="headers of (a.csv and b.csv|b.csv and a.csv) differ"):
         read_input(spark, str(tmp_path), PAIRS, multi_line)
 
 
