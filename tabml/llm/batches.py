@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code on batches of rows inside Spark tasks."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import filterfalse, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -42,11 +42,14 @@ def add_columns(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def transform(batches: Iterator[pa.Array]) -> Iterator[Columns]:
         apply = None
         for batch in batches:
             apply = apply or prepare()
-            yield _record_batch(apply(batch), arrow_schema).to_struct_array()
+            yield apply(batch)
+
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (batch.to_struct_array() for batch in _run_task(transform(batches), arrow_schema))
 
     replaced = [table[name] for name in table.columns if name.lower() in fields.names]
     return table.select("*", F.inline(F.array(F.arrow_udf(compute, fields)(source)))).drop(*replaced)
@@ -56,7 +59,7 @@ def map_batches(table: DataFrame, transform: Callable[[Batches], Iterator[Column
     """Turn the batches of each task into any number of batches with the columns of `schema`."""
     _limit_batches(table.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return table.mapInArrow(lambda batches: (_record_batch(made, arrow_schema) for made in transform(batches)), schema)
+    return table.mapInArrow(lambda batches: _run_task(transform(batches), arrow_schema), schema)
 
 
 def map_groups(
@@ -81,9 +84,13 @@ def map_groups(
     return map_batches(table.repartition(*key).sortWithinPartitions(*key), each_group, schema)
 
 
-def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
-    return pa.record_batch(arrays, schema=schema)
+def _run_task(results: Iterator[Columns], schema: pa.Schema) -> Batches:
+    """Spark keeps idle Python workers for later tasks, so each task ends by giving back the memory that it freed."""
+    for columns in results:
+        arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
+        yield pa.record_batch(arrays, schema=schema)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _limit_batches(spark: SparkSession) -> None:
@@ -113,17 +120,17 @@ def from_lists(column: pa.ListArray | pa.ChunkedArray) -> list[np.ndarray]:
     return [row.values.to_numpy(zero_copy_only=False) for row in column]
 
 
-class Memo(dict):
-    """`memo[text]` is `compute(text)`. Results are remembered until their texts add up to `max_chars`."""
+class Memo:
+    """Remembers results for texts, until those add up to `max_chars`."""
 
-    def __init__(self, compute: Callable[[str], object], max_chars: int = 4_000_000):
-        super().__init__()
-        self._compute, self._max_chars, self._chars = compute, max_chars, 0
+    def __init__(self, max_chars: int = 3_000_000):
+        self._known, self._max_chars, self._chars = {}, max_chars, 0
 
-    def __missing__(self, text: str) -> object:
+    def results(self, compute: Callable[[str], object], texts: Sequence[str]) -> list:
+        """`compute(text)` for each of some distinct texts."""
         if self._chars > self._max_chars:
-            self.clear()
-            self._chars = 0
-        self._chars += len(text)
-        self[text] = result = self._compute(text)
-        return result
+            self._known, self._chars = {}, 0
+        new = list(filterfalse(self._known.__contains__, texts))
+        self._known.update(zip(new, map(compute, new)))
+        self._chars += sum(map(len, new))
+        return list(map(self._known.__getitem__, texts))

@@ -2,6 +2,7 @@
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -18,19 +19,34 @@ from tabml.operators.layout import spread
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, add_ends: bool = True, text_column: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, add_ends: bool = True, also_decode: bool = False, text_column: str = "text"
+) -> DataFrame:
     """Encode every whole text with a BPE model, by default between its begin and end ids.
 
     Adds `ids` and `offsets`, in place of any columns with these names. Piece `i` came from the UTF-8 bytes of the text
     from `offsets[i]` up to `offsets[i + 1]`. The begin and end ids have empty spans, and a character that gives several
     pieces belongs to the last of them. A null text is encoded like an empty one, and broken UTF-8 as U+FFFD.
+
+    `also_decode` does `decode_pieces` in the same pass, so that the ids need not travel to Python again.
     """
     if model.algorithm != BPE:
         raise ValueError("encoding needs a BPE model")
     if add_ends and not {model.begin_piece, model.end_piece} <= model.ids_of(CONTROL).keys():
         raise ValueError("the model has no begin and end pieces")
-    source = valid_text(text_column).cast("binary")
-    return add_columns(spread(docs), source, partial(PieceEncoder, model, add_ends), "ids array<int>, offsets array<int>")
+    prepare = partial(_round_trip if also_decode else PieceEncoder, model, add_ends)
+    schema = "ids array<int>, offsets array<int>" + ", decoded string" * also_decode
+    return add_columns(spread(docs), valid_text(text_column).cast("binary"), prepare, schema)
+
+
+def _round_trip(model: PieceModel, add_ends: bool) -> Callable[[pa.Array], Columns]:
+    encode, decode = PieceEncoder(model, add_ends), PieceDecoder(model)
+
+    def encode_and_decode(texts: pa.Array) -> Columns:
+        ids, offsets = encode(texts)
+        return ids, offsets, *decode(ids)
+
+    return encode_and_decode
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel, ids_column: str = "ids") -> DataFrame:
@@ -57,12 +73,12 @@ class PieceEncoder:
         self._ends = np.array(ends, np.int32)
         self._widths = np.ones(len(model.pieces), np.int32)
         self._widths[list(self._id_of.values())] = [len(piece.encode()) for piece in self._id_of]
-        self._packed_ids = Memo(self._merge)
+        self._packed_ids = Memo()
 
     def __call__(self, texts: pa.Array) -> Columns:
         normalised, origins = zip(*map(self._normalise, texts.to_pylist()))
         distinct, segments, first_segments = self._segment(normalised)
-        packed = list(map(self._packed_ids.__getitem__, distinct))
+        packed = self._packed_ids.results(self._merge, distinct)
         starts = offsets_of(list(map(len, packed))) // 4
         per_segment = pa.ListArray.from_arrays(starts, np.frombuffer(b"".join(packed), np.int32)).take(segments)
         per_text = np.split(per_segment.flatten().to_numpy(), per_segment.offsets.to_numpy()[first_segments[1:-1]])

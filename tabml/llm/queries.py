@@ -22,7 +22,7 @@ from tabml.llm.html_text import example_blocks, extract_main_text, train_block_t
 from tabml.llm.jaccard_join import jaccard_join
 from tabml.llm.license_templates import common_templates
 from tabml.llm.licenses import scan_licenses
-from tabml.llm.piece_encoding import decode_pieces, encode_pieces
+from tabml.llm.piece_encoding import encode_pieces
 from tabml.llm.piece_model import UNIGRAM, PieceModel, tokenizer_file
 from tabml.llm.quality import QualityModel, score_quality, train_quality_model
 from tabml.llm.token_counts import count_tokens
@@ -107,11 +107,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of ids under `PIECE_MODEL`, with digests of the ids and of the text that they decode to."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model).select("doc_id", "ids")
-    digested = add_columns(encoded, F.col("ids"), lambda: _digest_ids, "ids_sha256 string")
-    counted = digested.withColumn("n_tokens", F.size("ids").cast("bigint"))
-    decoded = decode_pieces(counted, model)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model, also_decode=True)
+    sized = encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) as n_tokens", "sha2(decoded, 256) as decoded_sha256")
+    digested = add_columns(sized, F.col("ids"), lambda: _digest_ids, "ids_sha256 string")
+    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def _digest_ids(lists: pa.Array) -> Columns:

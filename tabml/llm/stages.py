@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabml.llm.decontamination import remove_contamination
 from tabml.llm.jaccard_join import drop_near_duplicates
-from tabml.llm.piece_encoding import decode_pieces, encode_pieces
+from tabml.llm.piece_encoding import encode_pieces
 from tabml.llm.piece_model import PieceModel, tokenizer_file
 from tabml.llm.quality import keep_quality
 from tabml.llm.queries import PIECE_MODEL, quality_model, read_table
@@ -34,7 +34,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """`doc_id, n_tokens, ids, offsets` for each row, and whether the ids decode to its text. Null texts are empty."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model)
+    decoded = encode_pieces(docs.select("doc_id", "text"), model, also_decode=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     n_tokens = F.size("ids").cast("bigint")
     return decoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", "offsets", lossless.alias("lossless"))

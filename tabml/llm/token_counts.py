@@ -56,11 +56,11 @@ class TokenCounter:
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY, True)
         self._has_bytes = BYTE in model.kinds
-        self._counts = Memo(self._viterbi)
+        self._counts = Memo()
 
     def __call__(self, texts: pa.Array) -> Columns:
         distinct, segments, first_segments = self._segment([self._normalise(text)[0] for text in texts.to_pylist()])
-        counts = np.fromiter(map(self._counts.__getitem__, distinct), np.int64, len(distinct))
+        counts = np.array(self._counts.results(self._viterbi, distinct), np.int64)
         return [np.diff(offsets_of(counts[segments])[first_segments])]
 
     def _viterbi(self, segment: str) -> int:

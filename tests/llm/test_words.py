@@ -23,7 +23,8 @@ def test_shingles_have_equal_hashes_only_if_their_words_are_equal(texts, folding
     assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
 
 
-def test_memo_stays_within_its_size():
-    memo = Memo(len, max_chars=10)
-    assert [memo["x" * size] for size in range(9)] == list(range(9))
-    assert sum(map(len, memo)) <= 18
+def test_memo_remembers_until_it_is_full():
+    memo = Memo(max_chars=4)
+    assert memo.results(len, ["ab", "c"]) == [2, 1]
+    assert memo.results(str.upper, ["ab", "de"]) == [2, "DE"]
+    assert memo.results(str.upper, ["ab"]) == ["AB"]
