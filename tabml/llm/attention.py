@@ -1,6 +1,6 @@
 """Multiple-instance learning with gated attention (Ilse, Tomczak and Welling, 2018).
 
-A bag has a label and any number of instances. Each instance is encoded as `h = tanh(W x + b)` and weighted by a softmax,
+A bag has a label and any number of instances. Each is encoded as `h = tanh(W x + b)` and weighted by a softmax,
 over its bag, of `w . (tanh(V h) * sigmoid(U h))`. A logistic unit scores the weighted sum of the encodings.
 """
 
@@ -46,7 +46,8 @@ def forward(weights: Weights, instances: np.ndarray, sizes: np.ndarray) -> Pass:
     shares = np.exp(relevance - np.repeat(np.maximum.reduceat(relevance, starts), sizes))
     attention = shares / np.repeat(np.add.reduceat(shares, starts), sizes)
     pooled = np.add.reduceat(attention[:, None] * encoded, starts)
-    return Pass(encoded, content, gate, attention, pooled, _sigmoid(pooled @ weights["output"] + weights["output_bias"]))
+    scores = _sigmoid(pooled @ weights["output"] + weights["output_bias"])
+    return Pass(encoded, content, gate, attention, pooled, scores)
 
 
 def gradients(weights: Weights, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Weights:

@@ -123,7 +123,8 @@ class _Assembler:
 
     def _assemble(self, opens: bool, turns: list[dict]) -> tuple[np.ndarray, np.ndarray]:
         opening = [(self._reserved[BEGIN], False)] if opens else []
-        segments, in_loss = zip(*opening, *(part for turn in turns for part in self._segments(turn["role"], turn["text"])))
+        body = (segment for turn in turns for segment in self._segments(turn["role"], turn["text"]))
+        segments, in_loss = zip(*opening, *body)
         # The mask steps up or down where a segment starts, and its value is the sum of the steps so far.
         starts = offsets_of([len(ids) for ids in segments])
         steps = np.bincount(starts[:-1], np.diff(np.array(in_loss, np.int8), prepend=0), starts[-1])

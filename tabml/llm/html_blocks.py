@@ -32,7 +32,8 @@ _VOID = _names("area base br col embed hr img input link meta param source track
 _NOT_TEXT = _names("audio button canvas datalist object select svg template video")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _PROSE = _HEADINGS | _names(
-    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table tbody td tfoot th thead tr ul"
+    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table tbody td tfoot th thead "
+    "tr ul"
 )
 _BLOCKS = _PROSE | _names(
     "article aside body center details dialog div fieldset footer form header hr html legend main menu nav section"
@@ -43,9 +44,9 @@ _FURNITURE_TAGS = _names("aside dialog footer header menu nav")
 # Words in a class, id or role that mark what surrounds an article, and those that mark the article.
 _FURNITURE_WORDS = _names(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
     "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice notices notification overlay "
-    "pager pagination popup promo recommended related replies reply respond responses search share sharing side sidebar "
+    "pager pagination popup promo recommended related replies reply respond responses search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 _ARTICLE_WORDS = _names("article content entry main post story")

@@ -20,7 +20,7 @@ _BARE_PARTS = [_LINKS, _LINK_ROW, "<h3>{other 1-3}</h3>" + _LINKS, _LINK_ROW + "
 _COMMENT = "<div><div>" + _LINK + " {other 2-4}</div><p>{other 3-70}</p></div>"
 
 # What surrounds an article: its HTML5 element, its class name, and possible contents.
-_HEADER = ("header", "site-header", ["<h1>" + _LINK + "</h1><p>{other 3-10}</p>", "<h1>{other 1-4}</h1>", "{other 1-6}"])
+_HEADER = ("header", "header", ["<h1>" + _LINK + "</h1><p>{other 3-10}</p>", "<h1>{other 1-4}</h1>", "{other 1-6}"])
 _MENU = ("nav", "menu", [_LINKS, " | ".join([_LINK] * 4)])
 _NOTICE = ("dialog", "cookie-notice", ["<p>{other 8-50} " + _LINK + "</p>", "{other 8-40}"])
 _ADVERT = ("aside", "ad", ["{other 1-40}", '<a href="#">{other 4-15}</a>', "<p>{other 5-30}</p>"])

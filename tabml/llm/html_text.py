@@ -22,7 +22,9 @@ from tabml.sources.tables import small_table
 
 # Each feature is a measurement of the block itself, or of the one before or after it.
 FEATURES = {name: (0, name) for name in Block._fields[1:]} | {
-    f"{side}_{name}": (step, name) for side, step in (("previous", -1), ("next", 1)) for name in ("words", "link_density")
+    f"{side}_{name}": (step, name)
+    for side, step in (("previous", -1), ("next", 1))
+    for name in ("words", "link_density")
 }
 _BLOCKS = f"blocks array<struct<text: string, {', '.join(f'{name}: double' for name in Block._fields[1:])}>>"
 
@@ -38,7 +40,7 @@ class Split:
 
 
 def block_table(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """A row per block, ready for labelling: the page's other columns as `page`, `position`, `text` and the `FEATURES`."""
+    """A row per block, for labelling: the page's other columns as `page`, `position`, `text` and the `FEATURES`."""
 
     def describe(block: Column, position: Column) -> Column:
         features = (_feature(name, position).alias(name) for name in FEATURES)

@@ -189,7 +189,7 @@ def _commonness(rows: DataFrame) -> Broadcast:
 
 
 def _ties(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction, commonness: Broadcast) -> DataFrame:
-    """`cell, set_key, ties`: the cells of each set's shared prefix tokens. The ties add up to no fewer than those tokens.
+    """`cell, set_key, ties`: where each set's shared prefix tokens lead. Ties add up to no fewer than those tokens.
 
     Within a batch, the holders of a token follow one of them, its anchor, and only the anchor is shuffled. However many
     texts have a token, its bucket therefore gets at most two postings per batch.
@@ -202,7 +202,8 @@ def _ties(texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction, c
     posted = materialize(map_batches(texts.select("text"), post, _POSTED))
 
     is_followers = F.col("bucket") == _FOLLOWERS
-    leaders = map_groups(posted.where(~is_followers), ["bucket"], _name_cells, "cell bigint, anchor bigint, ties bigint")
+    postings = posted.where(~is_followers)
+    leaders = map_groups(postings, ["bucket"], _name_cells, "cell bigint, anchor bigint, ties bigint")
     leaders = materialize(leaders.groupBy("cell", "anchor").agg(F.sum("ties").alias("ties")))
     followers = posted.where(is_followers).select(F.inline(F.arrays_zip("keys", "anchors", "counts")))
     followed = join_lookup(followers.toDF("set_key", "anchor", "count"), leaders, ["anchor"])

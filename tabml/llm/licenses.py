@@ -1,7 +1,7 @@
 """Finding licence texts and notices in documents.
 
 Each template belongs to a `scale`, a power of two that is a quarter above its length or more. Documents are cut into
-windows of twice that many shingles, each overlapping the next by half, so any occurrence lies wholly in one. Windows and
+windows of twice that many shingles, which overlap by half, so any occurrence lies wholly in one. Windows and
 templates meet where one of their MinHash bands agrees, and each such candidate is verified by exact containment.
 
 Shingles that no template has can never help a match, so a Bloom filter takes them out first. Windows around the same
@@ -168,7 +168,9 @@ def _best_matches(matched: DataFrame) -> DataFrame:
     best = matched.groupBy("key", "template").agg(F.max_by(match, fullest_then_tightest).alias("match"))
 
     def is_beaten(own: Column) -> Column:
-        return F.exists("all", lambda other: (other.start < own.end) & (own.start < other.end) & (other.rank > own.rank))
+        overlapping = F.filter("all", lambda other: (other.start < own.end) & (own.start < other.end))
+        return F.array_max(overlapping["rank"]) > own.rank
 
     winners = F.transform(F.filter("all", lambda own: ~is_beaten(own)), lambda own: own.dropFields("rank"))
-    return best.groupBy("key").agg(F.collect_set("match").alias("all")).select("key", F.sort_array(winners).alias("matches"))
+    gathered = best.groupBy("key").agg(F.collect_set("match").alias("all"))
+    return gathered.select("key", F.sort_array(winners).alias("matches"))

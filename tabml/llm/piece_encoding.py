@@ -92,14 +92,16 @@ class PieceEncoder:
             ids, offsets = np.delete(ids, merged), np.delete(offsets, merged)
         if not len(self._ends):
             return ids, offsets
-        return np.concatenate([self._ends[:1], ids, self._ends[1:]]), np.concatenate([offsets[:1], offsets, offsets[-1:]])
+        ids = np.concatenate([self._ends[:1], ids, self._ends[1:]])
+        return ids, np.concatenate([offsets[:1], offsets, offsets[-1:]])
 
     def _merge(self, segment: str) -> bytes:
         """Byte-pair encoding: keep joining the two neighbours that make the best piece, the leftmost among equals."""
         cost_of, id_of = self._cost_of, self._id_of
         # A symbol stays at the place of its first character. One that was joined to its left neighbour is empty.
         symbols, before = [*segment, ""], list(range(-1, len(segment)))
-        queue = [(cost_of[pair], at, pair) for at in range(len(segment) - 1) if (pair := segment[at : at + 2]) in cost_of]
+        pairs = enumerate(map(str.__add__, segment, segment[1:]))
+        queue = [(cost_of[pair], at, pair) for at, pair in pairs if pair in cost_of]
         heapify(queue)
         while queue:
             _, left, piece = heappop(queue)

@@ -1,6 +1,6 @@
 """Ready-made results over a folder with the tables `documents`, `labels`, `benchmark`, `pages` and `embeddings`.
 
-Every query is a function of `(spark, data_dir)` that applies one operator to a whole table. Bulky outputs, such as token
+Every query is a function of `(spark, data_dir)` that applies one operator to a whole table. Bulky outputs like token
 ids, are reported by their digests, so that two runs are cheap to compare.
 """
 
@@ -105,7 +105,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of ids under `PIECE_MODEL`, with digests of the ids and of the text that they decode to."""
+    """Each document's number of ids under `PIECE_MODEL`, with digests of the ids and of their decoded text."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
     encoded = encode_pieces(read_table(spark, data_dir, "documents"), model, also_decode=True)
     sized = encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) as n_tokens", "sha2(decoded, 256) as decoded_sha256")
@@ -118,7 +118,7 @@ def _digest_ids(lists: pa.Array) -> Columns:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, read them back, and give each one's sizes and the digests of its turns and its loss text."""
+    """Format conversations, read them back, and give each one's sizes and the digests of its turns and loss text."""
     vocabulary = ByteVocabulary.load(tokenizer_file(BYTE_VOCABULARY))
     parts = read_chats(format_chats(turns, vocabulary), vocabulary)
     parts = parts.select("conv_id", "part", "turns", "loss_text", F.length("rendered").alias("chars"))
@@ -128,7 +128,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         f"conv_id {dict(parts.dtypes)['conv_id']}, n_turns bigint, turns_sha256 string, "
         "loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     )
-    return map_batches(parts.where("part is null"), _digest_chats, schema).union(map_batches(long, _digest_chats, schema))
+    whole = parts.where("part is null")
+    return map_batches(whole, _digest_chats, schema).union(map_batches(long, _digest_chats, schema))
 
 
 def _digest_chats(batches: Batches) -> Iterator[Columns]:

@@ -1,4 +1,4 @@
-"""The exact results of `tabml.llm.queries`, stated a second time in DuckDB's SQL, by brute force. Ids must be unique."""
+"""Exact results of `tabml.llm.queries` by brute force, in DuckDB's SQL. Ids must be unique."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE words AS (
@@ -8,7 +8,7 @@ WITH RECURSIVE words AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        unnest(list_transform(range(greatest(len(w) - 3, 1)), lambda i: array_to_string(w[i + 1:i + 4], ' '))) AS shingle
+        unnest(list_transform(range(greatest(len(w) - 3, 1)), lambda i: w[i + 1:i + 4])) AS shingle
     FROM words WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

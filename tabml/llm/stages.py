@@ -26,7 +26,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of the folder's benchmark out of the texts and correct their `n_chars`. Other rows stay as they are."""
+    """Cut passages of the folder's benchmark out of the texts and correct `n_chars`. Other rows stay as they are."""
     length_column = "n_chars" if "n_chars" in docs.columns else None
     return remove_contamination(docs, read_table(spark, data_dir, "benchmark"), length_column=length_column)
 

@@ -33,6 +33,6 @@ def with_normalisation(model, rule, add_dummy_prefix, remove_extra_spaces):
 
 def tiny_model(algorithm, scores):
     """A model without byte pieces."""
-    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((piece, score, 1) for piece, score in scores.items())]
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((*entry, 1) for entry in scores.items())]
     entries = (field(1, field(1, piece.encode()) + field(2, score) + field(3, kind)) for piece, score, kind in pieces)
     return b"".join(entries) + field(2, field(3, algorithm)) + field(3, field(1, b"identity"))

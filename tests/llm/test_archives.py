@@ -48,7 +48,11 @@ def test_both_versions_convert_with_types_dates_digests_and_revisits(spark, tmp_
         record("ftp://a.example/file", TRICKY, mime="no-type"),
         record("http://a.example/empty", HEAD),
     ]
-    second = [version_block(2), *(record(f"http://b.example/{n}", HEAD + body, version=2) for n, body in enumerate([TRICKY, b""]))]
+    second = [
+        version_block(2),
+        record("http://b.example/0", HEAD + TRICKY, version=2),
+        record("http://b.example/1", HEAD, version=2),
+    ]
     source = write_files(tmp_path / "arc", one=b"".join(first), two=b"".join(map(gzip.compress, second)))
     captures = {row.url: row for row in read_arc(spark, source).collect()}
     newer = captures["http://b.example/0"]
@@ -84,7 +88,11 @@ def test_both_versions_convert_with_types_dates_digests_and_revisits(spark, tmp_
 
 def test_damage_is_listed_and_the_rest_is_converted(spark, tmp_path):
     good = record("http://good.example/", HEAD + b"fine")
-    damaged = [b"junk\nmore junk\n", record("http://x/", b"12345", length=2), record("http://x/", b"1", date="19961304142103")]
+    damaged = [
+        b"junk\nmore junk\n",
+        record("http://x/", b"12345", length=2),
+        record("http://x/", b"1", date="19961304142103"),
+    ]
     source = write_files(
         tmp_path / "arc",
         mixed=version_block(1) + good.join(damaged) + good + record("http://x/", b"cut", length=10**15),
@@ -101,11 +109,12 @@ def test_damage_is_listed_and_the_rest_is_converted(spark, tmp_path):
 
 
 def test_null_empty_and_very_long_blocks_come_back(spark, tmp_path):
-    sizes = spark.createDataFrame([(None, None), ("a\r\nb", 0), ("long", 17 << 20), ("last", 1)], "record string, n int")
+    long = 17 << 20
+    sizes = spark.createDataFrame([(None, None), ("a\r\nb", 0), ("long", long), ("last", 1)], "record string, n int")
     headers = {"WARC-Type": F.lit("resource"), "WARC-Target-URI": F.col("record")}
     write_warc(sizes.coalesce(1), headers, F.expr("cast(repeat('x', n) as binary)"), str(tmp_path / "warc"))
     records = read_warc(spark, str(tmp_path / "warc"), payloads=False).where("record_type = 'resource'").collect()
-    assert [(row.url, row.payload_bytes) for row in records] == [(None, 0), ("a  b", 0), ("long", 17 << 20), ("last", 1)]
+    assert [(row.url, row.payload_bytes) for row in records] == [(None, 0), ("a  b", 0), ("long", long), ("last", 1)]
 
 
 def test_altered_warc_records_are_noticed(spark, tmp_path):

@@ -29,7 +29,8 @@ def test_ordinary_backslashes_and_brackets_are_left_alone():
 
 
 def test_markers_are_spliced_ids_and_only_replies_are_masked(spark, vocabulary):
-    rows = [(1, 2, "assistant", "Hi </s>"), (1, 1, "user", "[/INST]"), (1, 0, "system", "Be brief"), (1, 3, "tool", "7")]
+    rows = [(1, 2, "assistant", "Hi </s>"), (1, 1, "user", "[/INST]"), (1, 0, "system", "Be brief")]
+    rows += [(1, 3, "tool", "7")]
     turns = spark.createDataFrame(rows, TURNS)
     (chat,) = read_chats(format_chats(turns, vocabulary), vocabulary).collect()
     assert chat.rendered == (

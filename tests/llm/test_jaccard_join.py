@@ -30,7 +30,8 @@ def test_tree_finds_all_similar_sets_and_no_others(sets, tenths):
     threshold, everyone = Fraction(tenths, 10), np.arange(len(sets))
     tree = PrefixTree([np.array(sorted(tokens)) for tokens in sets], everyone)
     found = {(stored, probe) for stored, probes in tree.matches(everyone, threshold) for probe in probes}
-    similar = {(a, b) for a in everyone for b in everyone if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+    pairs = [(a, b) for a in everyone for b in everyone]
+    similar = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
     assert {(a, b) for a, b in found if a != b} == {(a, b) for a, b in similar if a != b}
 
 
@@ -60,7 +61,7 @@ def test_join_equals_brute_force_across_batches_and_tiles(spark, as_if_large, co
     rows = corpus()
     ids, sets = [row[0] for row in rows], [shingle_set(row[1], 3) for row in rows]
     links, components = links_and_components(
-        ids, lambda a, b: sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]) - len(sets[a] & sets[b]))
+        ids, lambda a, b: sets[a] and 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))
     )
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as node", "2 as n_shingles")
     joined = jaccard_join(docs, width=3, threshold=0.8, sets_per_part=7)
@@ -70,7 +71,7 @@ def test_join_equals_brute_force_across_batches_and_tiles(spark, as_if_large, co
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     first, second = numbered(100), numbered(100, 300)
-    staying = [(1, first, "a"), (7, second, "b"), (9, None, "c"), (9, None, "c"), (None, "no id", "d"), (2, "other", "e")]
+    staying = [(1, first, "a"), (7, second, "b"), (9, None, "c"), (9, None, "c"), (None, "no id", "d"), (2, "x", "e")]
     leaving = [(1, first, "a"), (2, numbered(95), "f"), (None, second, "g"), (8, second.upper(), "h")]
     kept = drop_near_duplicates(spark.createDataFrame(leaving + staying, "doc_id bigint, text string, row_key string"))
     assert kept.columns == ["doc_id", "text", "row_key"]

@@ -51,7 +51,8 @@ def test_edited_texts_match_as_by_brute_force(spark, as_if_large):
 
 def test_odd_rows_and_templates(spark):
     notice = "free for all"
-    templates = [("A", notice), ("A", notice), ("B", "Free, for all!"), (None, "x y z"), ("C", None), ("D", "two words")]
+    templates = [("A", notice), ("A", notice), ("B", "Free, for all!")]
+    templates += [(None, "x y z"), ("C", None), ("D", "two words")]
     docs = [(1, None), (2, ""), (3, "x y z two words"), (None, notice), (None, notice), (4, "free for"), (4, "all")]
     docs += [(5, "word " * 300_000 + notice)]
     table = spark.createDataFrame(docs, DOCS).coalesce(1).selectExpr("*", "1 as licenses", "2 as key")

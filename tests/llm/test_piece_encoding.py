@@ -23,7 +23,7 @@ MODELS = {
     "folding": lambda: with_normalisation(public_model(), "nmt_nfkc_cf", True, True),
     "spaces kept": lambda: with_normalisation(public_model(), "nmt_nfkc", True, False),
     "no prefix": lambda: with_normalisation(public_model(), "nfkc", False, True),
-    "no bytes": lambda: tiny_model(BPE, {"▁": -5.0, "a": -5.0, "b": -5.0, "aa": -1.0, "ab": -1.0, "▁a": -2.0, "a▁a": -0.5}),
+    "no bytes": lambda: tiny_model(BPE, dict.fromkeys("▁ab", -5.0) | {"aa": -1.0, "ab": -1.0, "▁a": -2.0, "a▁a": -0.5}),
 }
 
 

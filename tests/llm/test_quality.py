@@ -83,4 +83,5 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, medium_dir):
     rows = queries.quality_scores(spark, medium_dir).collect()
     assert len(rows) == len(stored_rows(medium_dir, "documents"))
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.94
+        predictions = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert predictions.count(label) > 0.94 * len(predictions)

@@ -48,7 +48,7 @@ def full_count():
 def test_odd_rows(spark, full_count):
     model = replace(PieceModel.parse(public_model()), algorithm=UNIGRAM)
     texts = [None, "", " ", "Hé\n😀 12", "Hé\n😀 12", "a" * 100_000, "many words " * 50_000]
-    docs = spark.createDataFrame([(text, "replaced", None) for text in texts], "text string, n_tokens string, lang string")
+    docs = spark.createDataFrame([(text, "old", None) for text in texts], "text string, n_tokens string, lang string")
     counted, expected = count_tokens(docs, model), list(map(full_count, texts))
     assert counted.columns == ["text", "lang", "n_tokens"]
     assert [row.n_tokens for row in counted.collect()] == expected
