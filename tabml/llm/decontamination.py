@@ -7,6 +7,7 @@ that do not fit one automaton are dealt into shards, and the documents are read
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ SHARD_BYTES = 1 << 20
 
 _FINDINGS = (
     "n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>, "
-    "spans array<struct<start: bigint, end: bigint>>"
+    "spans array<struct<start: bigint, end: bigint>>, remainder string"
 )
 _FILTER_WORDS = 3
 _FILTER_BITS = 22
@@ -64,7 +65,9 @@ def find_contamination(
     Null and wordless texts neither have nor give hits. An item with a null id gives hits but is not listed. One
     automaton holds `shard_bytes` of items, plus at most one item.
     """
-    return _find(spread(docs), text_bytes(text_column), _shards(items, shard_bytes), limits)
+    found = _find(_packed(docs, text_column), _shards(items, shard_bytes), limits)
+    added = ["n_words", "n_hit", "longest_match", "item_ids", "spans"]
+    return found.select(*(found.row[name].alias(name) for name in docs.columns if name.lower() not in added), *added)
 
 
 def remove_contamination(
@@ -81,19 +84,18 @@ def remove_contamination(
     cut, the `length_column` gets its new number of characters.
     """
     shards = _shards(items, shard_bytes)
-    rows = spread(docs).select(F.struct("*").alias("row"), text_bytes(text_column).alias("text"))
-    marked = _find(rows, F.col("text"), shards, limits).where("n_hit = 0 or n_hit < n_words")
-    cut = marked.select("row", F.when(F.col("n_hit") > 0, _outside(F.col("text"), F.col("spans"))).alias("rest"))
-    clean = _find(cut, text_bytes("rest"), shards, limits).where("n_hit = 0")
+    clean = _find(_packed(docs, text_column), shards, limits).where("n_hit = 0 or remainder is not null")
+    clean = clean.selectExpr("row", "remainder as rest")
+    if unchecked := shards[:-1]:
+        clean = _find(materialize(clean).withColumn("text", text_bytes("rest")), unchecked, limits).where("n_hit = 0")
     changed = {text_column: F.col("rest"), length_column: F.length("rest")}
     columns = (F.coalesce(changed.get(name, F.lit(None)), F.col("row")[name]).alias(name) for name in docs.columns)
     return clean.select(*columns)
 
 
-def _outside(text: Column, spans: Column) -> Column:
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text).cast("bigint"))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
-    return F.array_join(pieces, "")
+def _packed(docs: DataFrame, text_column: str) -> DataFrame:
+    """The `text` beside the whole `row`, whose column names then clash with nothing."""
+    return spread(docs).select(F.struct("*").alias("row"), text_bytes(text_column).alias("text"))
 
 
 def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
@@ -107,20 +109,17 @@ def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
     return [numbered.where(shard == number) for (number,) in numbered.select(shard).distinct().collect()]
 
 
-def _find(docs: DataFrame, text: Column, shards: list[DataFrame], limits: Limits) -> DataFrame:
-    """The last shard's pass over the documents takes in what the passes of the others have stored."""
+def _find(rows: DataFrame, shards: list[DataFrame], limits: Limits) -> DataFrame:
+    """Add `_FINDINGS` for the `text`. The last shard's pass takes in what the passes of the others have stored."""
     *others, last = shards
     if not others:
-        return _scan(docs, F.struct(text.alias("text")), last, limits)
-    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.sha2(text, 256).alias("digest"))
+        return _scan(rows, F.struct("text"), last, limits)
+    rows = rows.withColumn("digest", F.sha2("text", 256))
     finding = F.struct("longest_match", "item_ids", "spans").alias("finding")
     scans = (_scan(rows, F.struct("text"), shard, limits).where("n_hit > 0") for shard in others)
     found = reduce(DataFrame.union, (materialize(scan.select("digest", finding).distinct()) for scan in scans))
     earlier = materialize(found.groupBy("digest").agg(F.collect_list("finding").alias("earlier")))
-    scanned = _scan(join_lookup(rows, earlier, ["digest"], "left"), F.struct("text", "earlier"), last, limits)
-    added = scanned.columns[len(rows.columns) + 1 :]
-    kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-    return scanned.select(*kept, *added)
+    return _scan(join_lookup(rows, earlier, ["digest"], "left"), F.struct("text", "earlier"), last, limits)
 
 
 def _scan(docs: DataFrame, source: Column, shard: DataFrame, limits: Limits) -> DataFrame:
@@ -129,7 +128,7 @@ def _scan(docs: DataFrame, source: Column, shard: DataFrame, limits: Limits) ->
 
 
 class _Scanner:
-    """Gives `_FINDINGS` for batches of texts.
+    """Gives `_FINDINGS` for batches of texts. A `remainder` is a text without its spans, if that has words and no hit.
 
     Any few consecutive words of a hit also occur in an item. A table of their hashes rules out most of a text at NumPy
     speed, and the automaton reads the stretches that remain.
@@ -158,7 +157,8 @@ class _Scanner:
         return np.column_stack([rows, starts, ends])[ends - starts >= self._shortest_hit].tolist()
 
     def __call__(self, batch: pa.StructArray) -> Columns:
-        words = Words(batch.field("text").to_pylist(), AT_PUNCTUATION)
+        texts = batch.field("text").to_pylist()
+        words = Words(texts, AT_PUNCTUATION)
         is_hit = np.zeros(len(words.starts), bool)
         longest, item_ids = [0] * len(batch), [set() for _ in range(len(batch))]
         for row, first, end in self._stretches(words):
@@ -178,7 +178,14 @@ class _Scanner:
 
         n_hit = np.diff(np.searchsorted(np.flatnonzero(is_hit), words.first))
         spans = [_spans(words, row, is_hit) if hits else [] for row, hits in enumerate(n_hit.tolist())]
-        return words.counts, n_hit, longest, [sorted(names - {None}) for names in item_ids], spans
+        remainders = [self._remainder(text, own) if own else None for text, own in zip(texts, spans)]
+        return words.counts, n_hit, longest, [sorted(names - {None}) for names in item_ids], spans, remainders
+
+    def _remainder(self, text: bytes, spans: list[tuple[int, int]]) -> str | None:
+        cuts = [0, *chain.from_iterable(spans), len(text)]
+        rest = b"".join(text[start:end] for start, end in zip(cuts[0::2], cuts[1::2]))
+        words = rest.translate(AT_PUNCTUATION).split()
+        return rest.decode(errors="replace") if words and not any(self._automaton.hits(words)) else None
 
 
 def _spans(words: Words, row: int, is_hit: np.ndarray) -> list[tuple[int, int]]:

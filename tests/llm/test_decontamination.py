@@ -21,7 +21,7 @@ def test_automaton_reports_every_hit_with_the_longest_match(items, text):
     automaton = SuffixAutomaton((name, item, needed) for name, (item, needed) in enumerate(items))
     found = {(end, length, matched, name) for end, length, matched, names in automaton.hits(text) for name in names}
     assert found == {
-        (end, needed, max(size for size in range(end + 1) for other, _ in items if text[end - size : end] in other), name)
+        (end, needed, max(n for n in range(end + 1) for other, _ in items if text[end - n : end] in other), name)
         for name, (item, needed) in enumerate(items)
         for end in range(needed, len(text) + 1)
         if text[end - needed : end] in item
@@ -50,12 +50,14 @@ def test_findings_equal_brute_force(spark, limits, shard_bytes):
     chance = random.Random(2)
 
     def text(words):
-        return "".join(chance.choice(["a", "B", "b", "çé", "9"]) + chance.choice([" ", ", ", "_"]) for _ in range(words))
+        chosen = chance.choices(["a", "B", "b", "çé", "9"], k=words)
+        return "".join(word + chance.choice([" ", ", ", "_"]) for word in chosen)
 
     items = [(number, text(chance.randint(4, 14))) for number in range(12)]
     items += [(20, None), (21, ""), (22, "?!"), (None, "only in the nameless item"), items[0], (100, items[1][1])]
     docs = [(number, text(chance.randint(0, 60))) for number in range(150)]
-    docs += [(None, None), (200, ""), (201, "Only in the nameless item"), (202, text(30_000)), docs[3], (203, items[1][1])]
+    docs += [(None, None), (200, ""), (201, "Only in the nameless item"), (202, text(30_000))]
+    docs += [docs[3], (203, items[1][1])]
     table = spark.createDataFrame(docs, DOCS).selectExpr("*", "'kept' as row", "'replaced' as N_HIT")
     found = find_contamination(table, spark.createDataFrame(items, ITEMS), limits, shard_bytes=shard_bytes)
     assert found.columns == ["doc_id", "text", "row", "n_words", "n_hit", "longest_match", "item_ids", "spans"]
@@ -67,11 +69,13 @@ def test_findings_equal_brute_force(spark, limits, shard_bytes):
         assert row.n_hit == len(in_spans) and bool(row.longest_match) == bool(row.n_hit)
 
 
-def test_spans_are_cut_out_and_clean_rows_stay(spark):
-    items = spark.createDataFrame([(1, "one two three four"), (2, "red green blue")], ITEMS)
-    texts = [None, "", "one two five", "Ça: One, two three! Fin. red green blue", "two three four.", "red green one two three blue"]
+@pytest.mark.parametrize(("shard_bytes", "colours"), [(1000, "red green blue"), (18, "azure green blue")])
+def test_spans_are_cut_out_and_clean_rows_stay(spark, shard_bytes, colours):
+    items = spark.createDataFrame([(1, "one two three four"), (2, colours)], ITEMS)
+    texts = [None, "", "one two five", f"Ça: One, two three! Fin. {colours}"]
+    texts += ["two three four.", colours.replace("blue", "one two three blue")]
     docs = spark.createDataFrame([(text, -1, "x") for text in texts], "text string, n_chars bigint, spans string")
-    cleaned = remove_contamination(docs, items, Limits(3), length_column="n_chars")
+    cleaned = remove_contamination(docs, items, Limits(3), length_column="n_chars", shard_bytes=shard_bytes)
     assert cleaned.dtypes == docs.dtypes
     expected = [(text, -1, "x") for text in texts[:3]] + [("Ça: ! Fin. ", 11, "x")]
     assert in_any_order(cleaned.collect()) == in_any_order(expected)
