@@ -17,8 +17,8 @@ from tabml.sources.scratch import materialize, scratch_scope
 
 _RECORD = (
     "offset bigint, problem string, version int, url string, ip string, date string, mime string, status string, "
-    "checksum string, location string, head binary, payload binary, payload_bytes bigint, "
-    "head_digest string, block_digest string, payload_digest string, payload_check string"
+    "checksum string, location string, head binary, payload binary, payload_bytes bigint, payload_digest string, "
+    "payload_check string"
 )
 # The header line by version. Old crawlers left spaces in URLs and content types, and wrote dates without seconds.
 _COMMON_FIELDS = r"(?P<url>[A-Za-z][A-Za-z0-9+.-]*+:.*?) (?P<ip>\S++) (?P<date>[0-9]{12,17}) (?P<mime>.*)"
@@ -38,7 +38,7 @@ def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame
 
     The columns are `file`, `offset` (in the unpacked file), `version`, the fields of the header line (`url`, `ip`,
     `date` in ISO 8601, `mime` and from version 2 on `status`, `checksum` and `location`; null for `-`), the HTTP `head`
-    if there is one, `payload_bytes`, their digests and, unless turned off, `payload`.
+    if there is one, the payload's size and digests and, unless turned off, `payload`.
 
     `problem` is null for a sound record, or `bad_header`, `bad_length` (no line break follows the declared bytes),
     `bad_date`, `unknown_version`, `truncated` or `bad_gzip`. Reading goes on at the next header line, except after the
@@ -84,8 +84,6 @@ def _record(header: re.Match, block: bytes) -> dict:
         "head": head,
         "payload": payload,
         "payload_bytes": len(payload),
-        "head_digest": sha1_base32(head),
-        "block_digest": sha1_base32(block),
         "payload_digest": sha1_base32(payload),
         # Different payloads with the same SHA-1 exist on the web.
         "payload_check": xxhash.xxh3_64_hexdigest(payload),
@@ -144,8 +142,8 @@ def _warc_headers(is_revisit: Column) -> dict[str, Column]:
     is_version_block, is_http = F.col("url").startswith(_VERSION_BLOCK), F.col("is_http")
     record_type = F.when(is_version_block, "metadata").when(is_revisit, "revisit")
     record_type = record_type.when(is_http | F.col("url").startswith("dns:"), "response").otherwise("resource")
-    content_type = F.when(is_http, "application/http; msgtype=response").when(F.col("mime").contains("/"), F.col("mime"))
-    block_digest = F.when(is_revisit, F.col("head_digest")).otherwise(F.col("block_digest"))
+    content_type = F.when(is_http, "application/http; msgtype=response")
+    content_type = content_type.when(F.col("mime").contains("/"), F.col("mime"))
     return {
         "WARC-Type": record_type,
         "WARC-Record-ID": F.col("record_id"),
@@ -156,7 +154,6 @@ def _warc_headers(is_revisit: Column) -> dict[str, Column]:
         "WARC-Refers-To": F.col("original.record_id"),
         "WARC-Refers-To-Target-URI": F.replace("original.url", F.lit(" "), F.lit("%20")),
         "WARC-Refers-To-Date": F.col("original.date"),
-        "WARC-Block-Digest": F.concat(F.lit("sha1:"), block_digest),
         "WARC-Payload-Digest": F.when(~is_version_block, F.concat(F.lit("sha1:"), "payload_digest")),
         "Content-Type": content_type.otherwise("application/octet-stream"),
     }

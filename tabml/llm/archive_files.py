@@ -22,6 +22,8 @@ from tabml.sources.filesystem import locate, names_matching
 
 _BATCH_BYTES = 4 << 20
 _LARGEST_READ = 16 << 20
+_UNPACKING_STEP = 8 << 10
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b"
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 
@@ -48,6 +50,37 @@ def read_declared(stream: BinaryIO, length: int) -> bytes:
     return b"".join(parts)
 
 
+class _Unpacked(io.RawIOBase):
+    """The content of consecutive gzip members. With small members this is much faster than `gzip.GzipFile`."""
+
+    def __init__(self, packed: memoryview):
+        self._pieces, self._rest, self._position = self._unpack(packed), memoryview(b""), 0
+
+    @staticmethod
+    def _unpack(packed: memoryview) -> Iterator[bytes]:
+        at = 0
+        while at < len(packed):
+            member = zlib.decompressobj(wbits=_GZIP_FORMAT)
+            while not member.eof:
+                if not (step := packed[at : at + _UNPACKING_STEP]):
+                    raise EOFError
+                yield member.decompress(step)
+                at += len(step) - len(member.unused_data)
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._rest = self._rest or memoryview(next(filter(None, self._pieces), b""))
+        size = min(len(buffer), len(self._rest))
+        buffer[:size], self._rest = self._rest[:size], self._rest[size:]
+        self._position += size
+        return size
+
+
 def read_archives(
     spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], schema: str, without: Sequence[str]
 ) -> DataFrame:
@@ -57,18 +90,16 @@ def read_archives(
     """
     fields = StructType([field for field in StructType.fromDDL(f"file string, {schema}") if field.name not in without])
 
-    def records(content: bytes) -> Iterator[tuple[dict, int]]:
-        stream, end = io.BytesIO(content), 0
-        if content.startswith(_GZIP_MAGIC):
-            stream = gzip.GzipFile(fileobj=stream)
+    def records(content: memoryview) -> Iterator[tuple[dict, int]]:
+        stream, end = io.BufferedReader(_Unpacked(content)) if content[:2] == _GZIP_MAGIC else io.BytesIO(content), 0
         try:
             for record in parse(stream):
                 end = stream.tell()
                 yield record, end
-        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        except (EOFError, zlib.error) as error:
             yield {"offset": end, "problem": "truncated" if isinstance(error, EOFError) else "bad_gzip"}, end
 
-    def read_file(name: str, content: bytes) -> Iterator[Columns]:
+    def read_file(name: str, content: memoryview) -> Iterator[Columns]:
         rows, batch_start = [], 0
         for record, end in records(content):
             record["file"] = name
@@ -82,14 +113,21 @@ def read_archives(
     def read_files(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for name, content in zip(*batch.columns):
-                yield from read_file(name.as_py(), content.as_py())
+                yield from read_file(name.as_py(), memoryview(content.as_buffer()).cast("B"))
 
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path", "content")
     return map_batches(files, read_files, fields.toDDL())
 
 
-def write_archives(records: DataFrame, path: str, suffix: str, opening: Callable[[int], bytes], level: int = 1) -> None:
-    """Write a column of serialised records into the new folder `path`, each as a gzip member at the given `level`.
+def write_archives(
+    records: DataFrame,
+    serialise: Callable[..., bytes],
+    path: str,
+    suffix: str,
+    opening: Callable[[int], bytes],
+    level: int = 1,
+) -> None:
+    """Write `serialise(*row)` for each row into the new folder `path`, as a gzip member at the given `level`.
 
     Every partition gives one file, which begins with `opening(partition number)` and whose name ends in `suffix`.
     """
@@ -103,7 +141,7 @@ def write_archives(records: DataFrame, path: str, suffix: str, opening: Callable
     def members(batches: Batches) -> Iterator[Columns]:
         yield [[member(opening(TaskContext.get().partitionId()))]]
         for batch in batches:
-            yield [[member(record) for record in batch.column(0).to_pylist()]]
+            yield [[member(serialise(*row)) for row in zip(*batch.to_pydict().values())]]
 
     spark = records.sparkSession
     packed = map_batches(records, members, "member binary").select(F.col("member").cast("string"))

@@ -25,7 +25,7 @@ _RECORD = (
 )
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _SHA1 = re.compile("sha1:[A-Z2-7]{32}")
-_DESCRIPTION = "software: tabml\r\nformat: WARC File Format 1.1\r\n"
+_DESCRIPTION = b"software: tabml\r\nformat: WARC File Format 1.1\r\n"
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -33,8 +33,8 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
 
     The columns are `file`, `offset` (in the unpacked file), `record_id`, `record_type`, `date`, `url`, `refers_to`,
     `payload_digest`, all `headers` by lower-case name, the HTTP `head` if there is one, `payload_bytes` and, unless
-    turned off, `payload`. `problem` is null for a sound record, or `bad_header`, `bad_digest` (a SHA-1 digest does not
-    match), `truncated` or `bad_gzip`. After a bad header, reading goes on at the next record.
+    turned off, `payload`. `problem` is null for a sound record, or `bad_header`, `bad_digest` (the block's SHA-1 is not
+    the declared one), `truncated` or `bad_gzip`. After a bad header, reading goes on at the next record.
     """
     return read_archives(spark, path, _records, _RECORD, without=[] if payloads else ["payload"])
 
@@ -68,13 +68,8 @@ def _headers(stream: BinaryIO) -> dict[str, str]:
 def _record(headers: dict[str, str], block: bytes) -> dict:
     is_http = headers.get("content-type", "").lower().startswith("application/http")
     head, payload = split_http(block) if is_http else (b"", block)
-    digested = {"warc-block-digest": block}
-    if headers.get("warc-type") != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}:
-        digested["warc-payload-digest"] = payload
-    is_altered = any(
-        _SHA1.fullmatch(headers.get(name, "")) and headers[name] != f"sha1:{sha1_base32(content)}"
-        for name, content in digested.items()
-    )
+    declared = headers.get("warc-block-digest", "")
+    is_altered = _SHA1.fullmatch(declared) and declared != f"sha1:{sha1_base32(block)}"
     record = {column: headers.get(name) for name, column in _COLUMN_OF_HEADER.items()}
     record |= {"headers": list(headers.items()), "head": head, "payload": payload, "payload_bytes": len(payload)}
     return record | {"problem": "bad_digest" if is_altered else None}
@@ -84,20 +79,21 @@ def write_warc(records: DataFrame, headers: Mapping[str, Column], block: Column,
     """Write each row as a record into `.warc.gz` files in the new folder `path`, a file per partition.
 
     A header whose value is null is left out, line breaks in values become spaces, and a null block is empty. The
-    content length is added, and each file begins with a `warcinfo` record.
+    length and digest of the block are added, and each file begins with a `warcinfo` record.
     """
-    content = F.coalesce(block, F.lit(b""))
-    values = {**headers, "Content-Length": F.length(content).cast("string")}
-    lines = (F.concat(F.lit(f"{name}: "), F.regexp_replace(value, "[\r\n]", " ")) for name, value in values.items())
+    lines = (F.concat(F.lit(f"{name}: "), F.regexp_replace(value, "[\r\n]", " ")) for name, value in headers.items())
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).cast("binary")
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def warcinfo(number: int) -> bytes:
         identifier = uuid.uuid5(uuid.NAMESPACE_URL, f"{path}#{number}@{now}").urn
-        return (
-            f"WARC/1.1\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <{identifier}>\r\nWARC-Date: {now}\r\n"
-            f"Content-Type: application/warc-fields\r\nContent-Length: {len(_DESCRIPTION)}\r\n\r\n{_DESCRIPTION}\r\n\r\n"
-        ).encode()
+        fields = f"WARC-Type: warcinfo\r\nWARC-Record-ID: <{identifier}>\r\nWARC-Date: {now}"
+        return _serialise(f"WARC/1.1\r\n{fields}\r\nContent-Type: application/warc-fields".encode(), _DESCRIPTION)
 
-    gap = F.lit(b"\r\n\r\n")
-    write_archives(records.select(F.concat(header, gap, content, gap).alias("record")), path, ".warc.gz", warcinfo)
+    parts = records.select(header.alias("header"), F.coalesce(block, F.lit(b"")).alias("block"))
+    write_archives(parts, _serialise, path, ".warc.gz", warcinfo)
+
+
+def _serialise(header: bytes, block: bytes) -> bytes:
+    added = f"\r\nWARC-Block-Digest: sha1:{sha1_base32(block)}\r\nContent-Length: {len(block)}\r\n\r\n"
+    return b"".join([header, added.encode(), block, b"\r\n\r\n"])
