@@ -30,7 +30,7 @@ from tabml.operators.joins import join_lookup
 from tabml.operators.layout import spread
 from tabml.sources.scratch import materialize, materialize_alone
 
-SETS_PER_PART = 512
+SETS_PER_PART = 1024
 
 _TOKENS_PER_PART = 1 << 20
 _POSTINGS_PER_BUCKET = 1 << 20
@@ -272,7 +272,8 @@ def _members(ties: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFram
     """Each `cell` with the nodes that go there.
 
     Similar sets have at least `needed` prefix tokens in common. If each gives up fewer than half that many, both still
-    go to the cell of one of them.
+    go to the cell of one of them. A large group of near copies still names several cells with mostly the same members,
+    so each cell is merged into the first one that the set it is named after goes to.
     """
     smallest_partner = f"n_shingles * {threshold.numerator} div {threshold.denominator}"
     needed = F.expr(f"1 + {smallest_partner} div {_TOKENS_PER_SPARE}")
@@ -280,7 +281,11 @@ def _members(ties: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFram
     is_kept = (F.sum("ties").over(own) >= needed) & (2 * F.sum("ties").over(own.orderBy("ties", "cell")) >= needed)
     summed = ties.groupBy("set_key", "cell").agg(F.sum("ties").alias("ties"))
     kept = summed.join(nodes, "set_key").withColumn("is_kept", is_kept).where("is_kept")
-    return kept.select("cell", "node", "n_shingles", "copies", "row_key")
+    described = ["node", "n_shingles", "copies", "row_key"]
+    kept = materialize(kept.select("cell", "set_key", F.min("cell").over(own).alias("first_cell"), *described))
+    mergers = kept.where("first_cell < set_key and cell = first_cell").selectExpr("set_key as cell", "first_cell")
+    merged = join_lookup(kept.drop("first_cell"), mergers, ["cell"], "left")
+    return merged.select(F.coalesce("first_cell", "cell").alias("cell"), *described).distinct()
 
 
 def _routes(members: DataFrame, sets_per_part: int) -> DataFrame:
