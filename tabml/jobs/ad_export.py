@@ -13,9 +13,9 @@ from tabml.schemas import ADS
 from tabml.sources.inputs import read_input
 from tabml.sources.lines import LINES_PER_PART, read_lines, write_lines
 from tabml.sources.reports import set_aside
-from tabml.sources.scratch import materialize
+from tabml.sources.scratch import materialize, scratch_scope
 from tabml.sources.sharded import ShardedTable, run_of_id
-from tabml.sources.tables import save_and_reload, save_table
+from tabml.sources.tables import save_and_reload
 
 # Spark's readers skip folders that start with an underscore, so rejects can sit inside a table's own folder.
 REJECTED = "_rejected"
@@ -111,10 +111,11 @@ def apply_export(table: ShardedTable, export: Export, plan: Callable[[], Update]
     """
     note = table.note()
     if not note or note["export"] != export.digest:
-        update, note = plan(), {"export": export.digest, "report": f"_changes/version={table.version() + 1}"}
-        save_table(update.report, f"{table.path}/{note['report']}", max_files=0)
-        if not table.spark.read.parquet(f"{table.path}/{note['report']}").isEmpty():
-            table.upsert(update.rows, update.removing, note)
+        note = {"export": export.digest, "report": f"_changes/version={table.version() + 1}"}
+        with scratch_scope():
+            update = plan()
+            if not save_and_reload(update.report, f"{table.path}/{note['report']}").isEmpty():
+                table.upsert(update.rows, update.removing, note)
     report = table.spark.read.parquet(f"{table.path}/{note['report']}")
     if table.note():
         table.leave_note(None)

@@ -20,7 +20,7 @@ from tabml.plans.pairs import (
 )
 from tabml.schemas import ADS, CANDIDATES, CATEGORIES, LOCATIONS, PAIRS
 from tabml.sources.inputs import Input, read_input, read_related
-from tabml.sources.scratch import materialize
+from tabml.sources.scratch import materialize, scratch_scope
 from tabml.sources.sharded import ShardedTable, run_of_id
 from tabml.sources.tables import is_parquet, save_table
 
@@ -73,8 +73,10 @@ def build_pair_master(
     The master replaces `output`, as at most `max_files` CSV files (0 for no limit), or as Parquet if the path ends in
     `.parquet`. Keys and labels may be numbers or text. Turn `multi_line` off if `info` was cleaned, as that is cheaper.
     """
-    all_pairs, catalog = read_master_inputs(spark, pairs, info, category, location, multi_line)
-    save_table(pair_master(spread(all_pairs), catalog), output, "parquet" if is_parquet(output) else "csv", max_files)
+    with scratch_scope():
+        all_pairs, catalog = read_master_inputs(spark, pairs, info, category, location, multi_line)
+        master = pair_master(spread(all_pairs), catalog)
+        save_table(master, output, "parquet" if is_parquet(output) else "csv", max_files)
 
 
 def master_table(spark: SparkSession, path: str) -> ShardedTable:

@@ -66,7 +66,8 @@ def number_lines(spark: SparkSession, path: str, line_end: str | None = None, ta
     if len(splits) <= _MOST_SPLITS_TO_BROADCAST:
         table = F.broadcast(table)
     tallies = [] if tally is None else ["tally", "split", "tally_before_split"]
-    numbered = scan.join(table, ["url", "split_start"]).withColumn("line_id", F.col("position") + F.col("shift"))
+    line_id = (F.col("position") + F.col("shift")).alias("line_id", metadata={"lowest": 0})
+    numbered = scan.join(table, ["url", "split_start"]).select("*", line_id)
     return numbered.selectExpr(*LINES, "line_id = first_id as is_first", *tallies)
 
 
@@ -93,9 +94,13 @@ def _file_names(urls: set[str]) -> dict[str, str]:
 
 
 def first_line(lines: DataFrame) -> str | None:
-    """The line with the lowest id; None if there are no lines."""
-    lowest = lines.select("line_id", "line").orderBy("line_id").first()
-    return lowest and lowest.line
+    """The line with the lowest id, found without reading the text of all others; None if there are no lines."""
+
+    def line_at(line_id: int | None) -> Row | None:
+        return lines.where(F.col("line_id") == line_id).select("line").first()
+
+    found = line_at(lines.schema["line_id"].metadata.get("lowest")) or line_at(lines.agg(F.min("line_id")).first()[0])
+    return found and found.line
 
 
 def damaged_lines(checked: DataFrame) -> DataFrame:
