@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators.layout import estimated_bytes
 from tabml.operators.sketches import top_values
+from tabml.sources.scratch import materialize
 
 SIDES = (1, 2)
 
@@ -69,6 +70,10 @@ def attach_sides(
     Both sides use the same salts, so that Spark can shuffle the lookup once. `source` is as for `fits_broadcast`.
     """
     keys = [f"{key}_{side}" for side in SIDES]
+    has_arrays = any(kind.startswith("array") for _, kind in lookup.dtypes)
+    if has_arrays and source is not None and estimated_bytes(source) <= _threshold(source):
+        # Arrays are costly to derive, so they are stored rather than derived once to measure and again to send.
+        lookup = materialize(lookup)
     is_small = fits_broadcast(lookup, source)
     hot = {} if is_small else _hot_keys(pairs, F.explode(F.array(*map(F.xxhash64, keys))))
     for side, side_key in zip(SIDES, keys):

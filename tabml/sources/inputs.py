@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabml.functions.numbers import INTEGER, MISSING_TEXT, PLAIN_DECIMAL
+from tabml.functions.numbers import MISSING_TEXT, PLAIN_DECIMAL
 from tabml.functions.text import matches_whole
 from tabml.operators.layout import concurrently
 from tabml.schemas import Schema
@@ -107,10 +107,12 @@ def _read(spark: SparkSession, source: Input) -> DataFrame:
 
 def _converted(name: str, kind: str) -> Column:
     """A column in another type; null where the value is missing or does not fit."""
-    text = F.nullif(F.nullif(F.col(name).cast("string"), F.lit("")), F.lit(MISSING_TEXT))
+    text = f"cast(`{name}` as string)"
+    if kind == "string":
+        return F.expr(f"if({text} in ('', '{MISSING_TEXT}'), null, {text})")
     if kind in _WHOLE_TYPES:
-        text = F.regexp_extract(text, rf"\A({INTEGER})(?:\.0++)?\z", 1)
-    return text.try_cast(kind)
+        text = f"if(contains({text}, '.'), regexp_replace({text}, '[.]0+$', ''), {text})"
+    return F.expr(f"try_cast({text} as {kind})")
 
 
 def _narrowest_types(table: DataFrame, types: Schema, path: str, may_widen: bool) -> Schema:
