@@ -2,7 +2,7 @@
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -13,7 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.llm.batches import Columns, Memo, add_columns, from_lists, offsets_of, to_lists, valid_text
-from tabml.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNKNOWN, Normaliser, PieceModel, Segmenter
+from tabml.llm.piece_model import (
+    BPE,
+    BYTE,
+    CONTROL,
+    NORMAL,
+    UNIGRAM,
+    UNKNOWN,
+    USER_DEFINED,
+    Normaliser,
+    PieceModel,
+    Segmenter,
+    longest_of,
+)
+from tabml.llm.unigram import UnigramMatcher
 from tabml.operators.layout import spread
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -22,16 +35,19 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 def encode_pieces(
     docs: DataFrame, model: PieceModel, add_ends: bool = True, also_decode: bool = False, text_column: str = "text"
 ) -> DataFrame:
-    """Encode every whole text with a BPE model, by default between its begin and end ids.
+    """Encode every whole text with a BPE or unigram model, by default between its begin and end ids.
 
     Adds `ids` and `offsets`, in place of any columns with these names. Piece `i` came from the UTF-8 bytes of the text
     from `offsets[i]` up to `offsets[i + 1]`. The begin and end ids have empty spans, and a character that gives several
     pieces belongs to the last of them. A null text is encoded like an empty one, and broken UTF-8 as U+FFFD.
 
+    Unigram scores add up word by word in double precision. A tokenizer that adds them up over the whole text in single
+    precision can choose another path where two are all but tied.
+
     `also_decode` does `decode_pieces` in the same pass, so that the ids need not travel to Python again.
     """
-    if model.algorithm != BPE:
-        raise ValueError("encoding needs a BPE model")
+    if model.algorithm not in (BPE, UNIGRAM):
+        raise ValueError("encoding needs a BPE or unigram model")
     if add_ends and not {model.begin_piece, model.end_piece} <= model.ids_of(CONTROL).keys():
         raise ValueError("the model has no begin and end pieces")
     prepare = partial(_round_trip if also_decode else PieceEncoder, model, add_ends)
@@ -63,9 +79,8 @@ class PieceEncoder:
     """Gives the ids and offsets for batches of UTF-8 texts."""
 
     def __init__(self, model: PieceModel, add_ends: bool):
-        self._normalise, self._segment = Normaliser(model), Segmenter(model)
-        self._id_of = model.ids_of(NORMAL)
-        self._cost_of = {piece: -model.scores[number] for piece, number in self._id_of.items()}
+        self._normalise, self._segment, self._split = Normaliser(model), Segmenter(model), _splitter(model)
+        self._id_of = model.ids_of(NORMAL, USER_DEFINED)
         self._unknown_id = model.kinds.index(UNKNOWN)
         byte_ids, controls = model.ids_of(BYTE), model.ids_of(CONTROL)
         self._id_of_byte = [byte_ids.get(f"<0x{byte:02X}>", self._unknown_id) for byte in range(256)]
@@ -78,7 +93,7 @@ class PieceEncoder:
     def __call__(self, texts: pa.Array) -> Columns:
         normalised, origins = zip(*map(self._normalise, texts.to_pylist()))
         distinct, segments, first_segments = self._segment(normalised)
-        packed = self._packed_ids.results(self._merge, distinct)
+        packed = self._packed_ids.results(self._pack, distinct)
         starts = offsets_of(list(map(len, packed))) // 4
         per_segment = pa.ListArray.from_arrays(starts, np.frombuffer(b"".join(packed), np.int32)).take(segments)
         per_text = np.split(per_segment.flatten().to_numpy(), per_segment.offsets.to_numpy()[first_segments[1:-1]])
@@ -95,28 +110,10 @@ class PieceEncoder:
         ids = np.concatenate([self._ends[:1], ids, self._ends[1:]])
         return ids, np.concatenate([offsets[:1], offsets, offsets[-1:]])
 
-    def _merge(self, segment: str) -> bytes:
-        """Byte-pair encoding: keep joining the two neighbours that make the best piece, the leftmost among equals."""
-        cost_of, id_of = self._cost_of, self._id_of
-        # A symbol stays at the place of its first character. One that was joined to its left neighbour is empty.
-        symbols, before = [*segment, ""], list(range(-1, len(segment)))
-        pairs = enumerate(map(str.__add__, segment, segment[1:]))
-        queue = [(cost_of[pair], at, pair) for at, pair in pairs if pair in cost_of]
-        heapify(queue)
-        while queue:
-            _, left, piece = heappop(queue)
-            right = left + len(symbols[left])
-            if symbols[left] + symbols[right] != piece or not symbols[right]:
-                continue
-            symbols[left], symbols[right] = piece, ""
-            following = left + len(piece)
-            before[following] = left
-            if left and (pair := symbols[before[left]] + piece) in cost_of:
-                heappush(queue, (cost_of[pair], before[left], pair))
-            if symbols[following] and (pair := piece + symbols[following]) in cost_of:
-                heappush(queue, (cost_of[pair], left, pair))
-        ids = array("i")
-        for symbol in filter(None, symbols):
+    def _pack(self, segment: str) -> bytes:
+        """A segment's ids. A character without a piece gives those of its bytes."""
+        ids, id_of = array("i"), self._id_of
+        for symbol in self._split(segment):
             if symbol in id_of:
                 ids.append(id_of[symbol])
             else:
@@ -124,6 +121,44 @@ class PieceEncoder:
         return ids.tobytes()
 
 
+def _splitter(model: PieceModel) -> Callable[[str], Iterable[str]]:
+    """The function that cuts a segment into the model's pieces and unknown characters."""
+    if model.algorithm == UNIGRAM:
+        return UnigramMatcher(model).best_pieces
+    merge = partial(_merge, {piece: -model.scores[number] for piece, number in model.ids_of(NORMAL).items()})
+    if USER_DEFINED not in model.kinds:
+        return merge
+    user_defined = re.compile(longest_of(model.ids_of(USER_DEFINED)))
+
+    def merge_between(segment: str) -> Iterator[str]:
+        for place, part in enumerate(user_defined.split(segment)):
+            yield from [part] if place % 2 else merge(part)
+
+    return merge_between
+
+
+def _merge(cost_of: dict[str, float], segment: str) -> Iterable[str]:
+    """Byte-pair encoding: keep joining the two neighbours that make the best piece, the leftmost among equals."""
+    # A symbol stays at the place of its first character. One that was joined to its left neighbour is empty.
+    symbols, before = [*segment, ""], list(range(-1, len(segment)))
+    pairs = enumerate(map(str.__add__, segment, segment[1:]))
+    queue = [(cost_of[pair], at, pair) for at, pair in pairs if pair in cost_of]
+    heapify(queue)
+    while queue:
+        _, left, piece = heappop(queue)
+        right = left + len(symbols[left])
+        if symbols[left] + symbols[right] != piece or not symbols[right]:
+            continue
+        symbols[left], symbols[right] = piece, ""
+        following = left + len(piece)
+        before[following] = left
+        if left and (pair := symbols[before[left]] + piece) in cost_of:
+            heappush(queue, (cost_of[pair], before[left], pair))
+        if symbols[following] and (pair := piece + symbols[following]) in cost_of:
+            heappush(queue, (cost_of[pair], left, pair))
+    return filter(None, symbols)
+
+
 class PieceDecoder:
     """Gives the texts for batches of id lists."""
 

@@ -1,8 +1,9 @@
 """A SentencePiece model file: its vocabulary, and its normalisation with alignment to the source."""
 
 import os
+import re
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -55,9 +56,9 @@ class PieceModel:
         trainer, normaliser, denormaliser = (dict(_fields(b"".join(sections.get(n, ())))) for n in (2, 3, 5))
         kinds = tuple(entry.get(3, NORMAL) for entry in entries)
         needs = {
-            "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
+            "unused pieces": UNUSED in kinds,
             "spaces as suffixes": trainer.get(24, False),
-            "unescaped spaces": not normaliser.get(5, True),
+            "unescaped spaces": not normaliser.get(5, True) or any(b" " in entry[1] for entry in entries),
             "denormalisation": denormaliser.get(2, b""),
         }
         if unsupported := [feature for feature, needed in needs.items() if needed]:
@@ -75,9 +76,14 @@ class PieceModel:
             remove_extra_spaces=bool(normaliser.get(4, True)),
         )
 
-    def ids_of(self, kind: int) -> dict[str, int]:
-        """The pieces of one kind, with their ids."""
-        return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] == kind}
+    def ids_of(self, *kinds: int) -> dict[str, int]:
+        """The pieces of these kinds, with their ids."""
+        return {piece: number for number, piece in enumerate(self.pieces) if self.kinds[number] in kinds}
+
+
+def longest_of(pieces: Iterable[str]) -> str:
+    """A pattern that captures the longest of these pieces that begins at a place."""
+    return f"({'|'.join(map(re.escape, sorted(pieces, key=len, reverse=True)))})"
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:
@@ -108,6 +114,7 @@ class Normaliser:
     """Rewrites texts as a model prescribes, and records where each resulting byte came from.
 
     The model's character map is a double-array trie of the byte sequences to replace, followed by their replacements.
+    A user-defined piece goes before any rule of the map, and is replaced by itself.
     """
 
     def __init__(self, model: PieceModel):
@@ -115,7 +122,13 @@ class Normaliser:
         trie_end = 4 + int.from_bytes(model.character_map[:4], "little")
         self._units = np.frombuffer(model.character_map[4:trie_end], "<u4").astype(np.int64)
         self._jumps = self._units >> 10 << ((self._units & 0x200) >> 6)
-        self._replacements = np.frombuffer(model.character_map[trie_end:], np.uint8)
+        protected = [piece.replace(" ", _SPACE_MARK) for piece in model.ids_of(USER_DEFINED)]
+        self._protected = re.compile(f"(?={longest_of(protected)})".encode()) if protected else None
+        replacements, self._place_of = bytearray(model.character_map[trie_end:]), {}
+        for piece in map(str.encode, protected):
+            self._place_of[piece] = len(replacements)
+            replacements += piece + b"\0"
+        self._replacements = np.frombuffer(replacements, np.uint8)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
     def __call__(self, text: bytes) -> tuple[bytes, np.ndarray]:
@@ -145,7 +158,7 @@ class Normaliser:
         begins = (source & 0xC0) != 0x80
         origins = np.maximum.accumulate(np.arange(len(source), dtype=np.int32) * begins)
         data, is_space = source, source == _SPACE
-        if len(self._units):
+        if len(self._replacements):
             starts, lengths, values = self._longest_prefixes(source, np.flatnonzero(begins))
             rule, step = unroll(lengths - 1)
             widths = np.ones(len(source), np.int64)
@@ -158,8 +171,21 @@ class Normaliser:
         return data, origins, np.append(begins & ~is_space, True).argmax()
 
     def _longest_prefixes(self, source: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Walk the trie from all characters at once, then take the longest matches from left to right."""
+        """The start, length and replacement of the longest matches, taken from left to right."""
         lengths, values = np.zeros(len(source), np.int64), np.zeros(len(source), np.int64)
+        if len(self._units):
+            self._walk_trie(source, starts, lengths, values)
+        for match in self._protected.finditer(source.tobytes()) if self._protected else ():
+            lengths[match.start()], values[match.start()] = len(match[1]), self._place_of[match[1]]
+        taken, free = [], 0
+        for start in np.flatnonzero(lengths).tolist():
+            if start >= free:
+                taken.append(start)
+                free = start + lengths[start]
+        return np.array(taken, np.int64), lengths[taken], values[taken]
+
+    def _walk_trie(self, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> None:
+        """Walk from all characters at once, and enter each one's longest rule in `lengths` and `values`."""
         nodes, depth = np.full(len(starts), self._jumps[0]), 0
         while len(starts):
             labels = source[starts + depth]
@@ -171,12 +197,6 @@ class Normaliser:
             lengths[starts[is_match]], values[starts[is_match]] = depth, self._units[nodes[is_match]] & 0x7FFFFFFF
             inside = starts + depth < len(source)
             starts, nodes = starts[inside], nodes[inside]
-        taken, free = [], 0
-        for start in np.flatnonzero(lengths).tolist():
-            if start >= free:
-                taken.append(start)
-                free = start + lengths[start]
-        return np.array(taken, np.int64), lengths[taken], values[taken]
 
 
 class Segmenter:
@@ -186,7 +206,7 @@ class Segmenter:
     """
 
     def __init__(self, model: PieceModel):
-        pieces = [piece.encode() for piece in model.ids_of(NORMAL)]
+        pieces = [piece.encode() for piece in model.ids_of(NORMAL, USER_DEFINED)]
         may_cut = np.ones((256, 256), bool)
         may_cut[:, 0x80:0xC0] = False
         for before, after in {pair for piece in pieces for pair in pairwise(piece)}:

@@ -6,22 +6,17 @@ best score and the number of pieces behind it, so there is no lattice and no bac
 
 import math
 from functools import partial
-from heapq import merge
-from operator import itemgetter
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.llm.batches import Columns, Memo, add_columns, offsets_of, valid_text
-from tabml.llm.piece_model import BYTE, NORMAL, UNIGRAM, Normaliser, PieceModel, Segmenter
+from tabml.llm.piece_model import BYTE, UNIGRAM, Normaliser, PieceModel, Segmenter
+from tabml.llm.unigram import UnigramMatcher
 from tabml.operators.layout import spread
 
-# A character without a piece of its own scores this much less than the worst piece.
-_UNKNOWN_PENALTY = 10.0
-
 
 def count_tokens(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
     """Add `n_tokens`, in place of any column with that name: the pieces of each whole text, without begin and end.
@@ -48,13 +43,7 @@ class TokenCounter:
 
     def __init__(self, model: PieceModel):
         self._normalise, self._segment = Normaliser(model), Segmenter(model)
-        scores = {piece: model.scores[number] for piece, number in model.ids_of(NORMAL).items()}
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._automaton.add_word(piece, (len(piece), score, False))
-        self._automaton.make_automaton()
-        self._characters = {piece for piece in scores if len(piece) == 1}
-        self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY, True)
+        self._matches = UnigramMatcher(model).matches
         self._has_bytes = BYTE in model.kinds
         self._counts = Memo()
 
@@ -64,15 +53,10 @@ class TokenCounter:
         return [np.diff(offsets_of(counts[segments])[first_segments])]
 
     def _viterbi(self, segment: str) -> int:
-        # Matches that end together come longest first, so keeping the first of equal scores is the tie rule.
-        matches = self._automaton.iter(segment)
-        if not self._characters.issuperset(segment):
-            unknown = ((at, self._unknown) for at, character in enumerate(segment) if character not in self._characters)
-            matches = merge(matches, unknown, key=itemgetter(0))
         # Entries describe the best path through each character. The last, which index -1 reaches, is the empty path.
         scores, counts = [-math.inf] * len(segment) + [0.0], [0] * (len(segment) + 1)
         ends_unknown = [False] * len(counts)
-        for last, (length, score, is_unknown) in matches:
+        for last, (length, score, is_unknown) in self._matches(segment):
             before = last - length
             if (total := scores[before] + score) > scores[last]:
                 pieces = 1

@@ -31,6 +31,10 @@ def with_normalisation(model, rule, add_dummy_prefix, remove_extra_spaces):
     return model + field(3, rules + field(3, add_dummy_prefix) + field(4, remove_extra_spaces) + field(5, True))
 
 
+def with_user_pieces(model, pieces):
+    return model + b"".join(field(1, field(1, piece.encode()) + field(2, 0.0) + field(3, 4)) for piece in pieces)
+
+
 def tiny_model(algorithm, scores):
     """A model without byte pieces."""
     pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((*entry, 1) for entry in scores.items())]

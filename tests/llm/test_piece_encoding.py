@@ -13,12 +13,20 @@ from tabml.llm import queries
 from tabml.llm.piece_encoding import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from tabml.llm.piece_model import BPE, UNIGRAM, PieceModel
 from tests.llm.helpers import stored_rows
-from tests.llm.piece_models import field, public_model, tiny_model, with_normalisation
+from tests.llm.piece_models import field, public_model, tiny_model, with_normalisation, with_user_pieces
 
 # Made-up fragments with ligatures, combining marks, control characters, the space mark and control strings.
 PARTS = [" ", " ", " " * 9, "\n", "\r", "\t", "\0", "\x01", "\xa0", "　", "▁", "a", "b", "aaa", "the", "ing", "X", "1"]
 PARTS += [".", ");", "é", "é", "ﬁ", "㍿", "¨", "ｶﾞ", "漢", "😀", "\U000e0041", "�", "<s>", "</s>", "<0x41>"]
+# User-defined pieces that overlap each other, hold the space mark, or would be changed by normalisation.
+USER_PIECES = ["Xa", "Xab", "aaab", "b1", "\n\n", "▁X.", "ﬁ1", "漢😀", "㍿"]
+TIED_SCORES = dict.fromkeys("▁abthe", -2.0) | {"aa": -4.0, "ab": -3.0, "▁a": -4.0, "a▁a": -1.0, "th": -3.0, "he": -3.0}
 MODELS = {
+    "user pieces": lambda: with_user_pieces(public_model(), USER_PIECES),
+    "user pieces, folding": lambda: with_user_pieces(MODELS["folding"](), USER_PIECES),
+    "unigram": lambda: tiny_model(UNIGRAM, TIED_SCORES),
+    "unigram, folding": lambda: with_normalisation(MODELS["unigram"](), "nmt_nfkc_cf", True, True),
+    "unigram, user pieces": lambda: with_user_pieces(tiny_model(UNIGRAM, {"▁": -1.0, "a": -2.0}), USER_PIECES),
     "public": public_model,
     "folding": lambda: with_normalisation(public_model(), "nmt_nfkc_cf", True, True),
     "spaces kept": lambda: with_normalisation(public_model(), "nmt_nfkc", True, False),
@@ -74,8 +82,9 @@ def test_broken_input_has_a_defined_result(spark):
 def test_unsupported_models_are_refused(spark):
     with pytest.raises(ValueError, match="suffixes"):
         PieceModel.parse(public_model() + field(2, field(24, True)))
-    with pytest.raises(ValueError, match="BPE"):
-        encode_pieces(spark.range(1), PieceModel.parse(tiny_model(UNIGRAM, {"a": -1.0})))
+    whole_words = 3
+    with pytest.raises(ValueError, match="BPE or unigram"):
+        encode_pieces(spark.range(1), PieceModel.parse(tiny_model(whole_words, {"a": -1.0})))
 
 
 def test_query_digests_equal_the_library(spark, small_dir):

@@ -12,7 +12,7 @@ from tabml.llm import queries
 from tabml.llm.piece_model import NORMAL, UNIGRAM, PieceModel
 from tabml.llm.token_counts import TokenCounter, count_tokens, token_totals
 from tests.llm.helpers import stored_rows
-from tests.llm.piece_models import public_model, tiny_model, with_normalisation
+from tests.llm.piece_models import public_model, tiny_model, with_normalisation, with_user_pieces
 
 
 def counts_of(serialised, texts):
@@ -36,6 +36,14 @@ def test_vocabularies_full_of_ties_count_as_in_sentencepiece(seed):
     assert counts_of(serialised, texts) == list(map(len, SentencePieceProcessor(model_proto=serialised).encode(texts)))
 
 
+def test_user_defined_pieces_count_once_and_escape_normalisation():
+    chance = random.Random(9)
+    serialised = with_user_pieces(tiny_model(UNIGRAM, {"▁": -1.0, "a": -2.0, "x": -3.0}), ["<X>", "<X>a", "\n\n"])
+    serialised = with_normalisation(serialised, "nmt_nfkc_cf", True, True)
+    texts = ["".join(chance.choices(["<X>", "<", "X", "a", " ", "\n"], k=chance.randint(0, 12))) for _ in range(500)]
+    assert counts_of(serialised, texts) == list(map(len, SentencePieceProcessor(model_proto=serialised).encode(texts)))
+
+
 @pytest.fixture(scope="module")
 def full_count():
     """The public vocabulary in a unigram tokenizer that also adds up its scores in double precision."""
