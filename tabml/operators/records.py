@@ -5,7 +5,6 @@ spread over the cluster. A line with an odd number of quotes toggles between ins
 of lines only needs to know how many toggles came before it in its file, and where the last one was.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +22,7 @@ DEFAULT_MAX_LINES = 1000
 
 _PLAINLY_QUOTED = r'"[^"]*+"'
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = f'(?:{_QUOTED}|[^",]*+)'
 _BLOCK = ["file_name", "block"]
 _RECORD = ["line_id", "file_name", "record", "closed", "is_header"]
 
@@ -138,22 +138,11 @@ def flatten_records(
 
 def record_fields(record: Column) -> Column:
     """The unquoted fields of an assembled record, with null for empty ones; null if its quotes break RFC 4180."""
-    is_sound = matches_whole(record, f"{_field(',')}(?:,{_field(',')})*+")
-    return F.when(is_sound, F.transform(leading_fields(record), lambda field: unquoted(field)))
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(matches_whole(record, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(fields, _unquoted))
 
 
-def leading_fields(record: Column, separator: str = ",") -> Column:
-    """A record's fields with their quotes, up to the first that breaks RFC 4180."""
-    pattern = rf"\G({_field(separator)}){re.escape(separator)}"
-    return F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern), 1)
-
-
-def unquoted(field: Column, quoted_empty: str | None = None) -> Column:
-    """The value of a field. An empty one gives null, and `""` gives `quoted_empty`."""
+def _unquoted(field: Column) -> Column:
     inner = field.cast("binary").substr(F.lit(2), F.octet_length(field) - 2).cast("string")
     value = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field == '""', quoted_empty).when(field.startswith('"'), value).when(field != "", field)
-
-
-def _field(separator: str) -> str:
-    return f'(?:{_QUOTED}|[^"{re.escape(separator)}]*+)'
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), value).otherwise(field)

@@ -3,24 +3,26 @@
 Spark's own reader gives a whole file to one task if values may hold line breaks, as a split cannot tell whether it
 starts inside quotes. Here a first pass counts the quotes of each split. Every task then joins its own lines into
 records, and only the few records that cross a border are shuffled.
+
+The functions that tasks run work on whole Arrow arrays and are self-contained, so executors do not need this package.
 """
 
 import csv
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.operators.layout import with_columns_once
-from tabml.operators.records import leading_fields, quote_toggle, stitch_fragments, unquoted
+from tabml.operators.records import quote_toggle, stitch_fragments
 from tabml.sources.lines import number_lines
 from tabml.sources.scratch import materialize
 
-_FRAGMENTS = "line_id bigint, file_name string, is_first boolean, record string, unfinished bigint"
+Batches = Iterator[pa.RecordBatch]
 
 
 def read_csv(
@@ -38,43 +40,32 @@ def read_csv(
     to add with the id of each record's first line.
     """
     lines = number_lines(spark, path, "\n", tally=quote_toggle(F.col("line")) if multi_line else None)
-    if not (top := lines.where("is_first").first()):
+    if not (header := lines.where("is_first").first()):
         raise ValueError(f"{path} holds no CSV header")
-    names = next(csv.reader([top.line], delimiter=separator))
+    names = next(csv.reader([header.line], delimiter=separator))
     positions = [position for position, name in enumerate(names) if wanted(name)]
+    parse = _record_parser(header, separator, len(names), positions)
+    values = "".join(f", c{position} string" for position in positions)
+    schema = f"line_id bigint, file_name string, record string, unfinished bigint{values}"
 
-    def parse(records: DataFrame, is_whole: Column) -> DataFrame:
-        """Replace each whole record by its fields."""
-        text = F.regexp_replace("record", r"\r\z", "") if top.line.endswith("\r") else F.col("record")
-        whole = records.withColumn("text", F.when(is_whole, text)).where("text is null or text != ''")
-        split = with_columns_once(whole, fields=leading_fields(F.col("text"), separator))
-        is_sound = (F.size("fields") == len(names)) & (F.array_join("fields", separator) == F.col("text"))
-        complaint = F.raise_error(F.format_string("%s: malformed CSV record at line_id %d", "file_name", "line_id"))
-        values = {f"c{position}": unquoted(F.get("fields", position), quoted_empty="") for position in positions}
-        rest = F.when(~is_whole, F.col("record")).when(~is_sound, complaint)
-        return split.withColumns({"record": rest, **values}).drop("text", "fields")
+    def parse_whole(records: DataFrame) -> DataFrame:
+        return materialize(records.withColumn("unfinished", F.lit(None).cast("bigint")).mapInArrow(parse, schema))
 
     if multi_line:
-        fragments = _join_within_tasks(lines)
-    else:
-        fragments = lines.selectExpr("line_id", "file_name", "is_first", "line as record", "bigint(null) as unfinished")
-    differs = F.raise_error(F.format_string("the headers of %s and %s differ", F.lit(top.file_name), "file_name"))
-    is_body = F.when(~F.col("is_first"), True).when(F.col("record") == top.line, False).otherwise(differs)
-    table = materialize(parse(fragments.where(is_body), F.col("unfinished").isNull()))
-    if multi_line:
+        join_lines = _line_joiner()
+        table = materialize(lines.mapInArrow(lambda batches: parse(join_lines(batches)), schema))
         crossing = stitch_fragments(table.where("unfinished is not null"), ["file_name", "unfinished"])
-        table = table.where("unfinished is null").unionByName(materialize(parse(crossing, F.lit(True))), True)
+        table = table.where("unfinished is null").union(parse_whole(crossing.withColumn("is_first", F.lit(False))))
+    else:
+        table = parse_whole(lines.withColumnRenamed("line", "record"))
     columns = [F.col(f"c{position}").alias(names[position]) for position in positions]
     return table.select(*columns, *([F.col("line_id").alias(line_id_as)] if line_id_as else []))
 
 
-def _join_within_tasks(lines: DataFrame) -> DataFrame:
-    """Join the lines of each batch into records. The pieces of one that crosses batches share an `unfinished` number.
+def _line_joiner() -> Callable[[Batches], Batches]:
+    """Joins the lines of each batch into records. The pieces of one that crosses batches share an `unfinished` id."""
 
-    The function that tasks run is self-contained, so executors do not need this package installed.
-    """
-
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_lines(batches: Batches) -> Batches:
         toggles_so_far = {}
         for batch in batches:
             splits = batch["split"].to_numpy()
@@ -93,4 +84,50 @@ def _join_within_tasks(lines: DataFrame) -> DataFrame:
                     .append_column("unfinished", pa.array(before[borders[:-1]] // 2, mask=is_whole))
                 )
 
-    return lines.mapInArrow(join_lines, _FRAGMENTS)
+    return join_lines
+
+
+def _record_parser(header: Row, separator: str, width: int, positions: Sequence[int]) -> Callable[[Batches], Batches]:
+    """Turns whole records into their fields at `positions`, passes unfinished ones on, and checks and drops headers."""
+    field = f'(?:"(?:[^"]|"")*"|[^"{re.escape(separator)}]*)'
+    well_quoted = rf"\A{field}(?:{re.escape(separator)}{field})*\z"
+    place = [("line_id", pa.int64()), ("file_name", pa.string()), ("record", pa.string()), ("unfinished", pa.int64())]
+    schema = pa.schema([*place, *((f"c{position}", pa.string()) for position in positions)])
+
+    def require(is_sound: pa.Array, records: pa.RecordBatch, complaint: str) -> None:
+        if (row := pc.index(is_sound, False).as_py()) >= 0:
+            raise ValueError(complaint.format(header.file_name, **records.slice(row, 1).to_pylist()[0]))
+
+    def fields_of(records: pa.RecordBatch, texts: pa.Array) -> pa.Array:
+        """The fields of all records in a row, with their quotes. A separator inside quotes parts nothing."""
+        malformed = "{file_name}: malformed CSV record at line_id {line_id}"
+        require(pc.match_substring_regex(texts, well_quoted), records, malformed)
+        pieces = pc.split_pattern(texts, separator)
+        quotes = np.cumsum(pc.count_substring(pieces.values, '"').to_numpy())
+        borders = np.append(0, np.flatnonzero(quotes % 2 == 0) + 1)
+        require(pa.array(np.diff(borders.searchsorted(pieces.offsets.to_numpy())) == width), records, malformed)
+        return pc.binary_join(pa.ListArray.from_arrays(borders, pieces.values), separator)
+
+    def unquoted(fields: pa.Array) -> pa.Array:
+        inner = pc.replace_substring(pc.binary_slice(fields.view(pa.binary()), 1, -1), '""', '"').view(pa.string())
+        return pc.case_when(pc.make_struct(pc.starts_with(fields, '"'), pc.not_equal(fields, "")), inner, fields)
+
+    def padded(line_id: pa.Array, **columns: pa.Array) -> pa.RecordBatch:
+        nulls = {column.name: pa.nulls(len(line_id), column.type) for column in schema}
+        return pa.record_batch(nulls | columns | {"line_id": line_id}, schema=schema)
+
+    def parse(batches: Batches) -> Batches:
+        for batch in batches:
+            headers, body = batch.filter(batch["is_first"]), batch.filter(pc.invert(batch["is_first"]))
+            require(pc.equal(headers["record"], header.line), headers, "the headers of {} and {file_name} differ")
+            if pieces := body.filter(body["unfinished"].is_valid()):
+                yield padded(**{name: pieces[name] for name, _ in place})
+            texts = body["record"]
+            if header.line.endswith("\r"):
+                texts = pc.if_else(pc.ends_with(texts, "\r"), pc.utf8_slice_codeunits(texts, 0, -1), texts)
+            is_data = pc.and_(body["unfinished"].is_null(), pc.not_equal(texts, ""))
+            if whole := body.filter(is_data):
+                fields, firsts = fields_of(whole, texts.filter(is_data)), np.arange(len(whole)) * width
+                yield padded(whole["line_id"], **{f"c{at}": unquoted(fields.take(firsts + at)) for at in positions})
+
+    return parse

@@ -56,10 +56,11 @@ def number_lines(spark: SparkSession, path: str, line_end: str | None = None, ta
         F.col("_metadata.file_path").alias("url"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+        F.make_valid_utf8("value").alias("line"),
     )
     # Spark plans the splits anew for each action, by the cores it has then. Positions hold only if that plan is kept.
-    scan = DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+    planned = scan._jdf.queryExecution().toRdd()
+    scan = DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, scan._jdf.schema(), False), spark)
     scan = scan.withColumn("tally", F.lit(0) if tally is None else tally)
     splits = scan.groupBy("url", "split_start").agg(F.min("position"), F.count("*"), F.sum("tally")).collect()
     table = small_table(spark, list(_place_splits(splits)), _SPLITS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabml.schemas import LINES, PAIRS, ddl
 from tabml.sources import reports, scratch
+from tabml.sources.csv_files import read_csv
 from tabml.sources.inference import read_csv_inferred
 from tabml.sources.inputs import Input, load_table, read_input, read_related
 from tabml.sources.lines import first_line, read_lines, write_lines
@@ -74,7 +75,17 @@ def test_a_large_multi_line_file_is_read_by_many_tasks_with_the_same_result(spar
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
-@pytest.mark.parametrize("damaged", ["3", '3,disk 5" wide'])
+@pytest.mark.parametrize("separator", [",", "|", "\t", "^", "§"])
+def test_fields_keep_separators_quotes_and_odd_characters(spark, tmp_path, multi_line, separator):
+    lines = ["a,b,c", '"x,y","""",', '"",\ufeff é\rz,","', "", '\0,"a""b,""c",\\']
+    path = write_text(tmp_path / "a.csv", [line.replace(",", separator) for line in lines])
+    expected = [(f"x{separator}y", '"', None), ("", "\ufeff é\rz", separator), ("\0", f'a"b{separator}"c', "\\")]
+    table = read_csv(spark, path, multi_line, separator, line_id_as="place")
+    assert table.orderBy("place").drop("place").collect() == expected
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("damaged", ["3", "3,4,5", '3,disk 5" wide', '3,"a"b', '"3,4"'])
 def test_a_malformed_input_fails_the_job(spark, tmp_path, multi_line, damaged):
     with pytest.raises(Exception, match="made-up.csv: malformed CSV record at line_id 2"):
         read_input(spark, write_text(tmp_path / "made-up.csv", ["a,b", "1,2", damaged]), {}, multi_line)
