@@ -1,7 +1,8 @@
 """Finding and removing passages of test items in training documents.
 
 The items are broadcast and built into a `SuffixAutomaton`, through which the documents stream without a shuffle. Items
-that do not fit one automaton are dealt into shards, and the documents are read once for each.
+that do not fit one automaton are dealt into shards. However many there are, the documents are scanned twice: a
+filter of all items first sets the few suspect texts aside, and all shards but the last read only those.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabml.llm.batches import Columns, add_columns, text_bytes
 from tabml.llm.suffix_automaton import SuffixAutomaton
+from tabml.llm.window_filter import keep_suspects
 from tabml.llm.words import AT_PUNCTUATION, Words
 from tabml.operators.joins import join_lookup
 from tabml.operators.layout import spread
@@ -114,10 +116,11 @@ def _find(rows: DataFrame, shards: list[DataFrame], limits: Limits) -> DataFrame
     *others, last = shards
     if not others:
         return _scan(rows, F.struct("text"), last, limits)
-    rows = rows.withColumn("digest", F.sha2("text", 256))
+    suspects = keep_suspects(rows.select("text"), reduce(DataFrame.union, others), limits.words_needed).distinct()
+    rows, suspects = (table.withColumn("digest", F.sha2("text", 256)) for table in (rows, materialize(suspects)))
     finding = F.struct("longest_match", "item_ids", "spans").alias("finding")
-    scans = (_scan(rows, F.struct("text"), shard, limits).where("n_hit > 0") for shard in others)
-    found = reduce(DataFrame.union, (materialize(scan.select("digest", finding).distinct()) for scan in scans))
+    scans = (_scan(suspects, F.struct("text"), shard, limits).where("n_hit > 0") for shard in others)
+    found = reduce(DataFrame.union, (materialize(scan.select("digest", finding)) for scan in scans))
     earlier = materialize(found.groupBy("digest").agg(F.collect_list("finding").alias("earlier")))
     return _scan(join_lookup(rows, earlier, ["digest"], "left"), F.struct("text", "earlier"), last, limits)
 

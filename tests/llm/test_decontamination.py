@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tabml.llm import queries, queries_sql
 from tabml.llm.decontamination import Limits, find_contamination, remove_contamination
 from tabml.llm.suffix_automaton import SuffixAutomaton
+from tabml.llm.window_filter import keep_suspects
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import in_any_order, run_sql
 
@@ -81,6 +82,22 @@ def test_spans_are_cut_out_and_clean_rows_stay(spark, shard_bytes, colours):
     assert in_any_order(cleaned.collect()) == in_any_order(expected)
 
 
+def test_only_texts_with_a_window_are_left_for_the_shards(spark):
+    chance = random.Random(3)
+
+    def words(count):
+        return [f"w{chance.randrange(1000)}".encode() for _ in range(count)]
+
+    def table(texts):
+        return spark.createDataFrame([(b" ".join(text),) for text in texts], "text binary")
+
+    items = [words(chance.randint(4, 40)) for _ in range(400)]
+    leaky = [words(number % 3 * 20) + item[-10:] + words(number % 2 * 20) for number, item in enumerate(items)]
+    clean = [[], *(words(50) + [b"x", *item[1:10], b"x"] + words(50) for item in items)]
+    suspects = keep_suspects(table(leaky + clean), table([*items, [b"?"]]), Limits().words_needed)
+    assert in_any_order(suspects.collect()) == in_any_order(table(leaky).collect())
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b")], DOCS), spark.createDataFrame([(1, "a b")], ITEMS)
     assert find_contamination(docs.limit(0), items).collect() == []
