@@ -1,8 +1,8 @@
 """Finding and removing passages of test items in training documents.
 
 The items are broadcast and built into a `SuffixAutomaton`, through which the documents stream without a shuffle. Items
-that do not fit one automaton are dealt into shards. However many there are, the documents are scanned twice: a
-filter of all items first sets the few suspect texts aside, and all shards but the last read only those.
+that do not fit one automaton are dealt into shards. A filter of their windows then sets the few suspect texts aside,
+and all shards but the last read only those, so the passes over the corpus do not grow with the number of shards.
 """
 
 import math
