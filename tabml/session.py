@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has one session. With a class loader of its own, compiling a plan makes a remote call for each class lookup.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Folds, passes and stream batches repeat their plans, which together need more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
