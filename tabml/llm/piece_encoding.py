@@ -26,7 +26,7 @@ from tabml.llm.piece_model import (
     Segmenter,
     longest_of,
 )
-from tabml.llm.unigram import UnigramMatcher
+from tabml.llm.unigram import SinglePrecisionViterbi, pieces_along
 from tabml.operators.layout import spread
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -41,8 +41,7 @@ def encode_pieces(
     from `offsets[i]` up to `offsets[i + 1]`. The begin and end ids have empty spans, and a character that gives several
     pieces belongs to the last of them. A null text is encoded like an empty one, and broken UTF-8 as U+FFFD.
 
-    Unigram scores add up word by word in double precision. A tokenizer that adds them up over the whole text in single
-    precision can choose another path where two are all but tied.
+    Unigram scores add up over the whole text in single precision, so near ties fall as in the sentencepiece library.
 
     `also_decode` does `decode_pieces` in the same pass, so that the ids need not travel to Python again.
     """
@@ -79,7 +78,7 @@ class PieceEncoder:
     """Gives the ids and offsets for batches of UTF-8 texts."""
 
     def __init__(self, model: PieceModel, add_ends: bool):
-        self._normalise, self._segment, self._split = Normaliser(model), Segmenter(model), _splitter(model)
+        self._normalise, self._segment = Normaliser(model), Segmenter(model)
         self._id_of = model.ids_of(NORMAL, USER_DEFINED)
         self._unknown_id = model.kinds.index(UNKNOWN)
         byte_ids, controls = model.ids_of(BYTE), model.ids_of(CONTROL)
@@ -88,15 +87,16 @@ class PieceEncoder:
         self._ends = np.array(ends, np.int32)
         self._widths = np.ones(len(model.pieces), np.int32)
         self._widths[list(self._id_of.values())] = [len(piece.encode()) for piece in self._id_of]
-        self._packed_ids = Memo()
+        if model.algorithm == UNIGRAM:
+            paths = SinglePrecisionViterbi(model, lambda segment, steps: self._pack(pieces_along(segment, steps)))
+            self._ids = partial(_ids_in_context, paths)
+        else:
+            split = _splitter(model)
+            self._ids = partial(_ids_by_segment, partial(Memo().results, lambda segment: self._pack(split(segment))))
 
     def __call__(self, texts: pa.Array) -> Columns:
         normalised, origins = zip(*map(self._normalise, texts.to_pylist()))
-        distinct, segments, first_segments = self._segment(normalised)
-        packed = self._packed_ids.results(self._pack, distinct)
-        starts = offsets_of(list(map(len, packed))) // 4
-        per_segment = pa.ListArray.from_arrays(starts, np.frombuffer(b"".join(packed), np.int32)).take(segments)
-        per_text = np.split(per_segment.flatten().to_numpy(), per_segment.offsets.to_numpy()[first_segments[1:-1]])
+        per_text = self._ids(*self._segment(normalised))
         return [to_lists(column) for column in zip(*map(self._project, per_text, origins))]
 
     def _project(self, ids: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +110,10 @@ class PieceEncoder:
         ids = np.concatenate([self._ends[:1], ids, self._ends[1:]])
         return ids, np.concatenate([offsets[:1], offsets, offsets[-1:]])
 
-    def _pack(self, segment: str) -> bytes:
-        """A segment's ids. A character without a piece gives those of its bytes."""
+    def _pack(self, symbols: Iterable[str]) -> bytes:
+        """The ids of a segment's pieces. A character without a piece gives those of its bytes."""
         ids, id_of = array("i"), self._id_of
-        for symbol in self._split(segment):
+        for symbol in symbols:
             if symbol in id_of:
                 ids.append(id_of[symbol])
             else:
@@ -121,10 +121,26 @@ class PieceEncoder:
         return ids.tobytes()
 
 
+def _ids_by_segment(
+    pack_all: Callable[[list[str]], list[bytes]], distinct: list[str], segments: np.ndarray, first_segments: np.ndarray
+) -> list[np.ndarray]:
+    """Each text's ids, where a segment has the same ones wherever it stands."""
+    packed = pack_all(distinct)
+    starts = offsets_of(list(map(len, packed))) // 4
+    per_segment = pa.ListArray.from_arrays(starts, np.frombuffer(b"".join(packed), np.int32)).take(segments)
+    return np.split(per_segment.flatten().to_numpy(), per_segment.offsets.to_numpy()[first_segments[1:-1]])
+
+
+def _ids_in_context(
+    paths: SinglePrecisionViterbi, distinct: list[str], segments: np.ndarray, first_segments: np.ndarray
+) -> list[np.ndarray]:
+    """Each text's ids, where those of a segment depend on the segments before it."""
+    texts = (map(distinct.__getitem__, numbers) for numbers in np.split(segments, first_segments[1:-1]))
+    return [np.frombuffer(b"".join(paths(text)), np.int32) for text in texts]
+
+
 def _splitter(model: PieceModel) -> Callable[[str], Iterable[str]]:
-    """The function that cuts a segment into the model's pieces and unknown characters."""
-    if model.algorithm == UNIGRAM:
-        return UnigramMatcher(model).best_pieces
+    """The function that cuts a segment into a BPE model's pieces and unknown characters."""
     merge = partial(_merge, {piece: -model.scores[number] for piece, number in model.ids_of(NORMAL).items()})
     if USER_DEFINED not in model.kinds:
         return merge

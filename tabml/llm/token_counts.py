@@ -14,21 +14,26 @@ from pyspark.sql import functions as F
 
 from tabml.llm.batches import Columns, Memo, add_columns, offsets_of, valid_text
 from tabml.llm.piece_model import BYTE, UNIGRAM, Normaliser, PieceModel, Segmenter
-from tabml.llm.unigram import UnigramMatcher
+from tabml.llm.unigram import SinglePrecisionViterbi, Steps, UnigramMatcher
 from tabml.operators.layout import spread
 
 
-def count_tokens(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, model: PieceModel, text_column: str = "text", single_precision: bool = False
+) -> DataFrame:
     """Add `n_tokens`, in place of any column with that name: the pieces of each whole text, without begin and end.
 
-    Scores add up in double precision. Of two paths with equal scores, the one with the longer last piece wins, even if
-    it has more pieces. An unknown character counts once per byte if the model has byte pieces; otherwise a run of them
-    counts once. Null and empty texts count 0, and broken UTF-8 is read as U+FFFD.
+    Of two paths with equal scores, the one with the longer last piece wins, even if it has more pieces. An unknown
+    character counts once per byte if the model has byte pieces; otherwise a run of them counts once. Null and empty
+    texts count 0, and broken UTF-8 is read as U+FFFD.
+
+    Scores add up in double precision, as in the tokenizers library. With `single_precision` they round as in the
+    sentencepiece library, which is slower and matters only where paths are all but tied.
     """
     if model.algorithm != UNIGRAM:
         raise ValueError("a Viterbi count is the tokenizer's count only for a unigram model")
     source = valid_text(text_column).cast("binary")
-    return add_columns(spread(docs), source, partial(TokenCounter, model), "n_tokens bigint")
+    return add_columns(spread(docs), source, partial(TokenCounter, model, single_precision), "n_tokens bigint")
 
 
 def token_totals(counted: DataFrame, *groups: str) -> DataFrame:
@@ -41,26 +46,47 @@ def token_totals(counted: DataFrame, *groups: str) -> DataFrame:
 class TokenCounter:
     """Gives the counts for batches of UTF-8 texts."""
 
-    def __init__(self, model: PieceModel):
+    def __init__(self, model: PieceModel, single_precision: bool = False):
         self._normalise, self._segment = Normaliser(model), Segmenter(model)
-        self._matches = UnigramMatcher(model).matches
         self._has_bytes = BYTE in model.kinds
-        self._counts = Memo()
+        if single_precision:
+            self._count = partial(self._count_in_context, SinglePrecisionViterbi(model, self._count_steps))
+        else:
+            self._count = partial(self._count_by_segment, UnigramMatcher(model), Memo())
 
     def __call__(self, texts: pa.Array) -> Columns:
-        distinct, segments, first_segments = self._segment([self._normalise(text)[0] for text in texts.to_pylist()])
-        counts = np.array(self._counts.results(self._viterbi, distinct), np.int64)
-        return [np.diff(offsets_of(counts[segments])[first_segments])]
+        return [self._count(*self._segment([self._normalise(text)[0] for text in texts.to_pylist()]))]
+
+    def _count_by_segment(
+        self, matcher: UnigramMatcher, memo: Memo, distinct: list[str], segments: np.ndarray, first_segments: np.ndarray
+    ) -> np.ndarray:
+        counts = np.array(memo.results(partial(self._viterbi, matcher), distinct), np.int64)
+        return np.diff(offsets_of(counts[segments])[first_segments])
+
+    @staticmethod
+    def _count_in_context(
+        counts: SinglePrecisionViterbi, distinct: list[str], segments: np.ndarray, first_segments: np.ndarray
+    ) -> np.ndarray:
+        texts = (map(distinct.__getitem__, numbers) for numbers in np.split(segments, first_segments[1:-1]))
+        return np.array([sum(counts(text)) for text in texts], np.int64)
+
+    def _count_steps(self, segment: str, steps: Steps) -> int:
+        counts = [0]
+        for last, (length, _, is_unknown) in enumerate(steps):
+            pieces = self._unknown_pieces(segment[last], last > 0 and steps[last - 1][2]) if is_unknown else 1
+            counts.append(counts[-length] + pieces)
+        return counts[-1]
+
+    def _unknown_pieces(self, character: str, follows_unknown: bool) -> int:
+        return len(character.encode()) if self._has_bytes else int(not follows_unknown)
 
-    def _viterbi(self, segment: str) -> int:
+    def _viterbi(self, matcher: UnigramMatcher, segment: str) -> int:
         # Entries describe the best path through each character. The last, which index -1 reaches, is the empty path.
         scores, counts = [-math.inf] * len(segment) + [0.0], [0] * (len(segment) + 1)
         ends_unknown = [False] * len(counts)
-        for last, (length, score, is_unknown) in self._matches(segment):
+        for last, (length, score, is_unknown) in matcher.matches(segment):
             before = last - length
             if (total := scores[before] + score) > scores[last]:
-                pieces = 1
-                if is_unknown:
-                    pieces = len(segment[last].encode()) if self._has_bytes else int(not ends_unknown[before])
+                pieces = self._unknown_pieces(segment[last], ends_unknown[before]) if is_unknown else 1
                 scores[last], counts[last], ends_unknown[last] = total, counts[before] + pieces, is_unknown
         return counts[-2]

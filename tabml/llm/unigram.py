@@ -1,8 +1,10 @@
 """The pieces of a unigram vocabulary that occur in a text, and the best path through them."""
 
 import math
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from heapq import merge
+from itertools import groupby
 from operator import itemgetter
 
 import ahocorasick
@@ -13,23 +15,36 @@ from tabml.llm.piece_model import NORMAL, USER_DEFINED, PieceModel
 _UNKNOWN_PENALTY = 10.0
 # A user-defined piece scores this much for each byte after its first, so it beats learnt pieces, which score below 0.
 _USER_DEFINED_BONUS = 0.1
+# A running score that has grown beyond this is set back to 0, and the paths that cross that place move with it.
+_RECENTRE_BEYOND = 100_000.0
+_SIGNIFICANT_BITS = 24
+_MOST_KNOWN_CHARS = 1_000_000
+_NOT_KNOWN = (None, 0.0, -math.inf, math.inf)
+
+# A piece's length, its score and whether it is an unknown character.
+Match = tuple[int, float, bool]
+# For each character of a segment, the last match of the best path that ends with it.
+Steps = list[Match]
 
 
 class UnigramMatcher:
     """An Aho-Corasick automaton of a model's pieces."""
 
-    def __init__(self, model: PieceModel):
+    def __init__(self, model: PieceModel, single_precision: bool = False):
+        def rounded(score: float) -> float:
+            return array("f", [score])[0] if single_precision else score
+
         scores = {piece: model.scores[number] for piece, number in model.ids_of(NORMAL).items()}
-        self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY, True)
+        self._unknown = (1, rounded(min(scores.values()) - _UNKNOWN_PENALTY), True)
         scores |= {piece: _USER_DEFINED_BONUS * (len(piece.encode()) - 1) for piece in model.ids_of(USER_DEFINED)}
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._automaton.add_word(piece, (len(piece), score, False))
+            self._automaton.add_word(piece, (len(piece), rounded(score), False))
         self._automaton.make_automaton()
 
-    def matches(self, segment: str) -> Iterator[tuple[int, tuple[int, float, bool]]]:
-        """Each match's last position, with its length, its score and whether it is an unknown character.
+    def matches(self, segment: str) -> Iterator[tuple[int, Match]]:
+        """Each match after the position of its last character, in the order of those positions.
 
         Matches that end together come longest first, so keeping the first of equal scores is the tokenizer's tie rule.
         """
@@ -39,14 +54,73 @@ class UnigramMatcher:
         unknown = ((at, self._unknown) for at, character in enumerate(segment) if character not in self._characters)
         return merge(known, unknown, key=itemgetter(0))
 
-    def best_pieces(self, segment: str) -> list[str]:
-        """The pieces and unknown characters that spell the segment with the highest score."""
-        scores, lengths = [0.0] + [-math.inf] * len(segment), [0] * (len(segment) + 1)
-        for last, (length, score, _) in self.matches(segment):
-            if (total := scores[last + 1 - length] + score) > scores[last + 1]:
-                scores[last + 1], lengths[last + 1] = total, length
-        pieces, end = [], len(segment)
-        while end:
-            pieces.append(segment[end - lengths[end] : end])
-            end -= lengths[end]
-        return pieces[::-1]
+
+class SinglePrecisionViterbi:
+    """Best paths in the arithmetic of the sentencepiece library, which decides between paths that are all but tied.
+
+    One single-precision score runs through a whole text, so a segment's path depends on what precedes it. Between two
+    powers of two, though, sums round alike from all scores that agree in their last bit. A result is remembered for
+    that range and bit, and used again wherever the segment's scores stay within the range.
+    """
+
+    def __init__(self, model: PieceModel, result_of: Callable[[str, Steps], object]):
+        self._matches, self._result_of = UnigramMatcher(model, single_precision=True).matches, result_of
+        self._known, self._known_chars = {}, 0
+
+    def __call__(self, segments: Iterable[str]) -> Iterator:
+        """`result_of(segment, steps)` for each of the segments of one text."""
+        score = 0.0
+        for segment in segments:
+            fraction, exponent = math.frexp(score)
+            floor, ceiling = -min(2.0**exponent, _RECENTRE_BEYOND), -(2.0 ** (exponent - 1))
+            key = segment, exponent, math.ldexp(fraction, _SIGNIFICANT_BITS) % 2
+            result, change, lowest, highest = self._known.get(key, _NOT_KNOWN)
+            if floor < score + lowest and score + highest < ceiling:
+                score += change
+            else:
+                steps, scores = self._viterbi(segment, score)
+                result = self._result_of(segment, steps)
+                if floor < min(scores) and max(scores) < ceiling:
+                    self._remember(key, (result, scores[-1] - score, min(scores) - score, max(scores) - score))
+                score = scores[-1]
+            yield result
+
+    def _remember(self, key: tuple, outcome: tuple) -> None:
+        if self._known_chars > _MOST_KNOWN_CHARS:
+            self._known, self._known_chars = {}, 0
+        self._known[key] = outcome
+        self._known_chars += len(key[0])
+
+    def _viterbi(self, segment: str, score_so_far: float) -> tuple[Steps, array]:
+        """The steps, and the best score before the segment and after each of its characters."""
+        scores, total = array("f", [score_so_far]) * (len(segment) + 1), array("f", [0.0])
+        steps, shifts = [None] * len(segment), {}
+
+        def recentre(end: int, places: range) -> None:
+            for place in filter(shifts.__contains__, places):
+                scores[end] -= shifts[place]
+
+        for last, matches in groupby(self._matches(segment), itemgetter(0)):
+            if abs(scores[last]) > _RECENTRE_BEYOND:
+                shifts[last], scores[last] = scores[last], 0.0
+            end = centred_at = last + 1
+            for _, match in matches:
+                start = end - match[0]
+                if shifts:
+                    recentre(end, range(centred_at + 1, start + 1))
+                total[0], centred_at = scores[start] + match[1], start
+                if steps[last] is None or total[0] > scores[end]:
+                    scores[end], steps[last] = total[0], match
+            if shifts:
+                recentre(end, range(centred_at + 1, end))
+        return steps, scores
+
+
+def pieces_along(segment: str, steps: Steps) -> list[str]:
+    """The pieces and unknown characters of the best path."""
+    pieces, end = [], len(segment)
+    while end:
+        start = end - steps[end - 1][0]
+        pieces.append(segment[start:end])
+        end = start
+    return pieces[::-1]

@@ -1,11 +1,12 @@
 """Variants of the public SentencePiece model, and tiny made-up ones, in serialised form."""
 
+import random
 import struct
 from pathlib import Path
 
 import sentencepiece
 
-from tabml.llm.piece_model import tokenizer_file
+from tabml.llm.piece_model import UNIGRAM, tokenizer_file
 from tabml.llm.queries import PIECE_MODEL
 
 
@@ -40,3 +41,13 @@ def tiny_model(algorithm, scores):
     pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((*entry, 1) for entry in scores.items())]
     entries = (field(1, field(1, piece.encode()) + field(2, score) + field(3, kind)) for piece, score, kind in pieces)
     return b"".join(entries) + field(2, field(3, algorithm)) + field(3, field(1, b"identity"))
+
+
+def near_ties(cost):
+    """A made-up unigram model in which every path costs about `cost` a character, and long texts of repeated words."""
+    chance = random.Random(cost)
+    pieces = ["▁", "a", "b", *("".join(chance.choices("aabbé", k=chance.randint(2, 5))) for _ in range(40))]
+    scores = {piece: -cost * len(piece) * chance.uniform(1 - 1e-5, 1 + 1e-5) for piece in pieces}
+    words = ["".join(chance.choices("aaaaaaaabbbbbbbbéx", k=chance.randint(1, 12))) for _ in range(60)]
+    texts = [" ".join(chance.choices(words, k=length)) for length in (0, 1, 5, 50, 300, 300, 8000)]
+    return with_user_pieces(tiny_model(UNIGRAM, scores), ["xa", "bxb"]), [*texts, texts[-2].replace(" ", "")]

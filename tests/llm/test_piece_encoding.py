@@ -13,7 +13,7 @@ from tabml.llm import queries
 from tabml.llm.piece_encoding import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from tabml.llm.piece_model import BPE, UNIGRAM, PieceModel
 from tests.llm.helpers import stored_rows
-from tests.llm.piece_models import field, public_model, tiny_model, with_normalisation, with_user_pieces
+from tests.llm.piece_models import field, near_ties, public_model, tiny_model, with_normalisation, with_user_pieces
 
 # Made-up fragments with ligatures, combining marks, control characters, the space mark and control strings.
 PARTS = [" ", " ", " " * 9, "\n", "\r", "\t", "\0", "\x01", "\xa0", "　", "▁", "a", "b", "aaa", "the", "ing", "X", "1"]
@@ -48,6 +48,13 @@ def test_ids_and_offsets_equal_the_library(name):
         assert list(pairwise(in_characters)) == expected["offsets"], ascii(text)
 
 
+@pytest.mark.parametrize("cost", [0.01, 3.3, 1000.7, 70_000.1])
+def test_near_ties_in_long_texts_fall_as_in_the_library(cost):
+    serialised, texts = near_ties(cost)
+    ids, _ = PieceEncoder(PieceModel.parse(serialised), False)(pa.array(texts, pa.binary()))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=serialised).encode(texts)
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_any_ids_decode_as_in_the_library(name):
     serialised, chance = MODELS[name](), random.Random(5)

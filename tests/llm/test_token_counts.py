@@ -12,11 +12,11 @@ from tabml.llm import queries
 from tabml.llm.piece_model import NORMAL, UNIGRAM, PieceModel
 from tabml.llm.token_counts import TokenCounter, count_tokens, token_totals
 from tests.llm.helpers import stored_rows
-from tests.llm.piece_models import public_model, tiny_model, with_normalisation, with_user_pieces
+from tests.llm.piece_models import field, near_ties, public_model, tiny_model, with_normalisation, with_user_pieces
 
 
-def counts_of(serialised, texts):
-    return TokenCounter(PieceModel.parse(serialised))(pa.array(texts, pa.binary()))[0].tolist()
+def counts_of(serialised, texts, single_precision=False):
+    return TokenCounter(PieceModel.parse(serialised), single_precision)(pa.array(texts, pa.binary()))[0].tolist()
 
 
 def test_a_tie_goes_to_the_longer_last_piece_not_to_fewer_pieces():
@@ -36,6 +36,20 @@ def test_vocabularies_full_of_ties_count_as_in_sentencepiece(seed):
     assert counts_of(serialised, texts) == list(map(len, SentencePieceProcessor(model_proto=serialised).encode(texts)))
 
 
+@pytest.mark.parametrize("cost", [0.01, 3.3, 1000.7, 70_000.1])
+def test_near_ties_count_as_in_sentencepiece_in_single_precision(cost):
+    serialised, texts = near_ties(cost)
+    expected = list(map(len, SentencePieceProcessor(model_proto=serialised).encode(texts)))
+    assert counts_of(serialised, texts, single_precision=True) == expected
+
+
+def test_the_public_vocabulary_counts_as_in_sentencepiece_in_single_precision(small_dir):
+    serialised = public_model() + field(2, field(3, UNIGRAM))
+    texts = [row["text"] or "" for row in stored_rows(small_dir, "documents")]
+    expected = list(map(len, SentencePieceProcessor(model_proto=serialised).encode(texts)))
+    assert counts_of(serialised, texts, single_precision=True) == expected
+
+
 def test_user_defined_pieces_count_once_and_escape_normalisation():
     chance = random.Random(9)
     serialised = with_user_pieces(tiny_model(UNIGRAM, {"▁": -1.0, "a": -2.0, "x": -3.0}), ["<X>", "<X>a", "\n\n"])
