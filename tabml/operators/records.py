@@ -16,6 +16,7 @@ from tabml.operators.layout import with_columns_once
 from tabml.sources.scratch import materialize
 
 IDS_PER_BLOCK = 1 << 14
+BLOCKS_PER_SPAN = 1 << 22
 # The most that one Spark value can hold, less some room for the rest of its row.
 MAX_RECORD_BYTES = (2 << 30) - (1 << 20)
 DEFAULT_MAX_LINES = 1000
@@ -24,11 +25,15 @@ _PLAINLY_QUOTED = r'"[^"]*+"'
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = f'(?:{_QUOTED}|[^",]*+)'
 _BLOCK = ["file_name", "block"]
+_SPAN = ["file_name", "span"]
 _RECORD = ["line_id", "file_name", "record", "closed", "is_header"]
 
 
 def assemble_records(
-    lines: DataFrame, ids_per_block: int = IDS_PER_BLOCK, max_record_bytes: int = MAX_RECORD_BYTES
+    lines: DataFrame,
+    ids_per_block: int = IDS_PER_BLOCK,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    blocks_per_span: int = BLOCKS_PER_SPAN,
 ) -> DataFrame:
     """Group a line table into records. A record ends at the first line end where it holds an even number of quotes.
 
@@ -36,11 +41,13 @@ def assemble_records(
     (false if the file ends first) and `is_header` (the file's first line, always a record by itself). A stray quote can
     swallow more text than one value can hold: a record beyond `max_record_bytes` is an error that names its place.
 
-    One task adds up a file's blocks, so raise `ids_per_block` for tables whose ids are typically thousands apart.
+    Blocks are added up in spans of `blocks_per_span`, and a file's one task sees only a row per span, so even a file
+    with ids so far apart that each line is a block is shared among tasks.
     """
     block = F.expr(f"line_id div {ids_per_block}")
     blocked = lines.withColumns({"block": block, "toggle": quote_toggle(F.col("line"))})
-    fragments = materialize(_fragments(blocked.join(_block_states(blocked).hint("shuffle_hash"), _BLOCK)))
+    states = _block_states(blocked, blocks_per_span)
+    fragments = materialize(_fragments(blocked.join(states.hint("shuffle_hash"), _BLOCK)))
     is_closed = (F.sum("toggle") % 2 == 0).alias("closed")
     record = ["file_name", "start", "is_header"]
     stitched = stitch_fragments(fragments.where("not closed"), record, is_closed, max_record_bytes=max_record_bytes)
@@ -62,22 +69,44 @@ def stitch_fragments(
     return _join_lines(fragments, record, *more)
 
 
-def _block_states(blocked: DataFrame) -> DataFrame:
+def _block_states(blocked: DataFrame, blocks_per_span: int) -> DataFrame:
     """Per block: its file's header, and the toggles between that header and the block."""
-    summaries = blocked.groupBy(*_BLOCK).agg(
+    # A span that cannot be null needs no filter for its join, so both sides of that share one pass over the lines.
+    span = F.coalesce(F.expr(f"block div {blocks_per_span}"), F.lit(0))
+    blocks = blocked.groupBy(*_BLOCK).agg(
+        span.alias("span"),
         F.sum("toggle").alias("toggles"),
         F.max(F.when(F.col("toggle") == 1, F.col("line_id"))).alias("last_toggle"),
         F.min("line_id").alias("first_id"),
         F.min_by("toggle", "line_id").alias("first_toggle"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    body_toggles = F.sum("toggles").over(before) - F.first("first_toggle").over(in_file)
-    return summaries.select(
+    before = Window.partitionBy(*_SPAN).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    own_header = F.when(F.col("first_id") == F.col("header_id"), F.col("first_toggle"))
+    toggles = F.col("toggles_before_span") + F.coalesce(own_header, F.sum("toggles").over(before), F.lit(0))
+    return blocks.join(_span_states(blocks), _SPAN).select(
         *_BLOCK,
+        "header_id",
+        (toggles - F.col("header_toggle")).alias("toggles_before"),
+        F.coalesce(F.max("last_toggle").over(before), "last_toggle_before_span").alias("last_toggle_before"),
+    )
+
+
+def _span_states(blocks: DataFrame) -> DataFrame:
+    """Per span of blocks: its file's header, and the toggles in the file's earlier spans."""
+    spans = blocks.groupBy(*_SPAN).agg(
+        F.sum("toggles").alias("toggles"),
+        F.max("last_toggle").alias("last_toggle"),
+        F.min("first_id").alias("first_id"),
+        F.min_by("first_toggle", "first_id").alias("first_toggle"),
+    )
+    in_file = Window.partitionBy("file_name").orderBy("span")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    return spans.select(
+        *_SPAN,
         F.first("first_id").over(in_file).alias("header_id"),
-        F.coalesce(body_toggles, F.lit(0)).alias("toggles_before"),
-        F.max("last_toggle").over(before).alias("last_toggle_before"),
+        F.first("first_toggle").over(in_file).alias("header_toggle"),
+        F.coalesce(F.sum("toggles").over(before), F.lit(0)).alias("toggles_before_span"),
+        F.max("last_toggle").over(before).alias("last_toggle_before_span"),
     )
 
 

@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tabml.operators.records import assemble_records, flatten_records, record_fields
+from tabml.operators.records import BLOCKS_PER_SPAN, assemble_records, flatten_records, record_fields
 from tabml.schemas import LINES, ddl
 from tabml.sources.tables import small_table
 from tests.odd_tables import number_lines
@@ -32,12 +32,15 @@ def line_table(spark, lines):
     return small_table(spark, [(number, "file", line) for number, line in enumerate(lines)], ddl(LINES))
 
 
-@pytest.mark.parametrize("ids_per_block", [1, 7, 60, 1 << 14])
-def test_block_size_does_not_matter(spark, as_if_large, ids_per_block):
+@pytest.mark.parametrize(
+    ("ids_per_block", "blocks_per_span"),
+    [(1, 1), (1, 9), (7, 3), *((ids, BLOCKS_PER_SPAN) for ids in (1, 7, 60, 1 << 14))],
+)
+def test_block_and_span_sizes_do_not_matter(spark, as_if_large, ids_per_block, blocks_per_span):
     rng = random.Random(ids_per_block)
     choices = ["a,b", "", "plain", "plain", '"', '""', 'x"y', '"a","b']
     lines = number_lines({f"file {name}": rng.choices(choices, k=150) for name in range(6)}, rng, widest_gap=3)
-    records = assemble_records(small_table(spark, lines, ddl(LINES)), ids_per_block)
+    records = assemble_records(small_table(spark, lines, ddl(LINES)), ids_per_block, blocks_per_span=blocks_per_span)
     found = records.where("not is_header").select("line_id", "record", "closed").collect()
     assert sorted(found) == read_in_order(lines)
     assert records.where("is_header").count() == 6
