@@ -228,3 +228,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_file_limit_that_fills_all_cores_needs_no_shuffle(spark, tmp_path, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", 2 * cores)
+    save_table(spark.range(100 * cores, numPartitions=2 * cores), str(tmp_path), "csv", max_files=cores)
+    written = [int(line) for path in part_files(tmp_path) for line in path.read_text().splitlines()[1:]]
+    assert len(part_files(tmp_path)) == cores and written == list(range(100 * cores))
