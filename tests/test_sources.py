@@ -236,3 +236,17 @@ def test_a_file_limit_that_fills_all_cores_needs_no_shuffle(spark, tmp_path, con
     save_table(spark.range(100 * cores, numPartitions=2 * cores), str(tmp_path), "csv", max_files=cores)
     written = [int(line) for path in part_files(tmp_path) for line in path.read_text().splitlines()[1:]]
     assert len(part_files(tmp_path)) == cores and written == list(range(100 * cores))
+
+
+@pytest.mark.parametrize("save", [reports.save_csv, reports.save_parquet])
+def test_one_file_is_written_from_a_compressed_copy_that_all_tasks_made(spark, tmp_path, monkeypatch, save):
+    sources = []
+
+    def recording(rows, *arguments, **options):
+        sources.extend(rows.inputFiles())
+        save_table(rows, *arguments, **options)
+
+    monkeypatch.setattr(reports, "save_table", recording)
+    save(spark.range(1000, numPartitions=4), f"{tmp_path}/out")
+    assert len(sources) == 4 and all(name.endswith(".zstd.parquet") for name in sources)
+    assert len(part_files(tmp_path)) == 1
