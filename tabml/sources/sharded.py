@@ -16,6 +16,8 @@ from tabml.sources.tables import empty_table
 IDS_PER_RUN = 1 << 14
 
 _SHARDS_PER_FOLDER = 64
+# The folder of files that may hold any shard.
+_MIXED = -1
 # How many tasks share the writing of a folder of moderate size.
 _LANES = 16
 
@@ -73,10 +75,15 @@ class ShardedTable:
         """The current rows of the shards that `rows` belong to."""
         return self.read(rows.select(self.run))
 
-    def upsert(self, rows: DataFrame, removing: DataFrame | None = None, note: Any = None) -> None:
+    def upsert(
+        self, rows: DataFrame, removing: DataFrame | None = None, note: Any = None, regroup: bool = True
+    ) -> None:
         """Put `rows` in place of all stored rows with their keys, and drop those with a key in `removing`.
 
         Null keys are equal. The small JSON value `note` is committed together with the rows.
+
+        Turn `regroup` off for a bulk load that is too wide to shuffle. Each task then writes its own rows in shard
+        order, and reading a few shards skips pages within those files instead of whole folders.
         """
         state = self._state()
         change = rows.select(*self.schema, F.lit(False).alias("removed"))
@@ -90,7 +97,8 @@ class ShardedTable:
             change = change.where("not removed")
 
         slot = next(number for number in count() if number not in dict(state["layers"]))
-        self._write(change, self._folder(slot))
+        write = self._write if regroup else self._write_in_place
+        write(change, self._folder(slot))
         self._switch(state, [*kept, (slot, stored_bytes(self.spark, self._folder(slot)))], note)
 
     def _state(self) -> dict:
@@ -126,7 +134,7 @@ class ShardedTable:
         scans = (reader.parquet(path).withColumn("age", F.lit(-number)) for number, path in enumerate(paths))
         rows = reduce(DataFrame.union, scans)
         if shards:
-            folders = {shard - shard % _SHARDS_PER_FOLDER for shard in shards}
+            folders = {shard - shard % _SHARDS_PER_FOLDER for shard in shards} | {_MIXED}
             rows = rows.where(f"shards_from in ({_listed(folders)}) and shard in ({_listed(shards)})")
         # The oldest layer, which holds most rows, replaces nothing.
         newer = rows.where("age < 0").groupBy(self._key()).agg(F.min("age").alias("least_age"))
@@ -137,10 +145,16 @@ class ShardedTable:
         """Rebalancing merges small groups of rows into one file and splits those that are too big for one task."""
         sharded = rows.select("*", self._shard(self.run), F.pmod(F.hash(*self.key), _LANES).alias("lane"))
         grouped = sharded.withColumn("shards_from", F.col("shard") - F.col("shard") % _SHARDS_PER_FOLDER)
-        balanced = grouped.hint("rebalance", "shards_from", "lane")
-        arranged = balanced.sortWithinPartitions("shards_from", "shard", *self.key)
-        writer = arranged.drop("lane").write.partitionBy("shards_from").option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(folder)
+        self._save(grouped.hint("rebalance", "shards_from", "lane").drop("lane"), folder)
+
+    def _write_in_place(self, rows: DataFrame, folder: str) -> None:
+        # Were the folder a plain constant, the optimizer would drop it from the sort and the writer would sort anew.
+        mixed = F.least("shard", F.lit(_MIXED))
+        self._save(rows.select("*", self._shard(self.run)).withColumn("shards_from", mixed), folder)
+
+    def _save(self, grouped: DataFrame, folder: str) -> None:
+        writer = grouped.sortWithinPartitions("shards_from", "shard", *self.key).write.partitionBy("shards_from")
+        writer.options(partitionOverwriteMode="static", compression="zstd").mode("overwrite").parquet(folder)
 
 
 def _split_for_merging(layers: list) -> tuple[list, list]:

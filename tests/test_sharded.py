@@ -73,3 +73,13 @@ def test_a_stopped_update_leaves_the_old_table(spark, table, monkeypatch, stop_i
 
     table.upsert(small_table(spark, [(12, "later")], ddl(SCHEMA)))
     assert rows_of(table.read().where("note != 'old'")) == [(12, "later")]
+
+
+def test_a_bulk_load_is_written_by_the_tasks_that_have_its_rows(spark, tmp_path):
+    stored = ShardedTable(spark, str(tmp_path), SCHEMA, ["id"], run_of_id("id", ids_per_run=10))
+    stored.upsert(spark.range(3000, numPartitions=2).selectExpr("id * 7 % 3000 as id", "'old' as note"), regroup=False)
+    shards = [pq.ParquetFile(path).read()["shard"].to_pylist() for path in part_files(tmp_path)]
+    assert list(map(len, shards)) == [1500, 1500] and shards == list(map(sorted, shards))
+    stored.upsert(small_table(spark, [(2004, "new")], ddl(SCHEMA)))
+    near = dict(rows_of(stored.read_near(spark.range(2004, 2006))))
+    assert near == dict.fromkeys(range(2000, 2010), "old") | {2004: "new"}
