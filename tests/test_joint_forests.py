@@ -63,3 +63,7 @@ def test_a_grid_grows_only_its_largest_forest_per_fold(spark, monkeypatch):
     run = forest.train_and_test_forest(rows, encoder, ["id"], Metric.binary(), grid, Experiment(folds=2))
     assert grown[0] == [2] * 6 and len(grown) == 2
     assert min(*run.selection.scores, run.scores["test"]) > 0.98
+
+
+def test_splits_for_two_classes_equal_sparks(spark):
+    assert_folds_equal_sparks(spark, classes=2)
