@@ -173,3 +173,17 @@ def test_every_report_is_scored_or_set_aside(spark, odd_dir, tmp_path):
     assert_same_rows(scored.dropna(subset="predicted_category").drop("predicted_category"), run_sql(readable, odd_dir))
     rejected = spark.read.parquet(f"{tmp_path}/RejectedReports")
     assert scored.count() + rejected.count() == open_table(spark, odd_dir, "incident_reports").count()
+
+
+def test_all_tasks_write_the_probabilities(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 8000)
+    # Made-up incidents.
+    labelled = [f"1,2,{name},2024-01-06 10:00:00,{name},Saturday" for name in ("NORTH", "EAST")] * 20
+    new = [f"NORTH,2024-01-06 10:00:00,Saturday,1,2,{number}" for number in range(600)]
+    data = write_text(tmp_path / "labelled.csv", [HEADER, *labelled])
+    unlabelled = write_text(tmp_path / "new.csv", ["PdDistrict,Dates,DayOfWeek,X,Y,Id", *new])
+    jobs.incident_submit(spark, data, unlabelled, f"{tmp_path}/out", num_trees=2)
+    files = [path.read_text().splitlines() for path in part_files(tmp_path / "out" / "SubmitPredictions")]
+    assert len(files) > 1 and {lines[0] for lines in files} == {"Id,EAST,NORTH"}
+    assert sorted(int(line.split(",")[0]) for lines in files for line in lines[1:]) == list(range(600))
+    assert only_file(tmp_path / "out" / "TestPredictions")[0] == "predictedLabel,label"
