@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabml.schemas import LINES, PAIRS, ddl
-from tabml.sources import reports, scratch
+from tabml.sources import inputs, reports, scratch
 from tabml.sources.csv_files import read_csv
 from tabml.sources.inference import read_csv_inferred
 from tabml.sources.inputs import Input, load_table, read_input, read_related
@@ -230,6 +230,17 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_all_keys_widen_in_one_pass_and_no_number_is_taken_for_text(spark, monkeypatch):
+    numbers = ["7", " 7\t", "+7", "-7.00", "7.0\n", "\x007\x7f", "", "null", None]
+    rows = [(number, "5000000000", "1.5", "A7", "7-7") for number in numbers]
+    table = small_table(spark, rows, "a string, b string, c string, d string, e string")
+    passes, aggregate = [], type(table).agg
+    monkeypatch.setattr(type(table), "agg", lambda *arguments: passes.append(1) or aggregate(*arguments))
+    found = inputs._narrowest_types(table, dict.fromkeys("abcde", "int"), "keys.csv", may_widen=True)
+    assert found == {"a": "int", "b": "bigint", "c": "double", "d": "string", "e": "string"}
+    assert len(passes) == 2
+
+
 def test_a_file_limit_that_fills_all_cores_needs_no_shuffle(spark, tmp_path, configure):
     cores = spark.sparkContext.defaultParallelism
     configure("spark.sql.shuffle.partitions", 2 * cores)
