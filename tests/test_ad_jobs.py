@@ -154,3 +154,10 @@ def test_a_restart_reuses_finished_stages_and_redoes_the_rest(spark, medium_dir,
     before["master"][0].write_text("half written")
     assert export_to_model.export_to_model(spark, *inputs, str(tmp_path)).collect() == summary
     assert [stage for stage, folder in folders.items() if part_files(folder) != before[stage]] == ["master", "model"]
+
+
+@pytest.mark.parametrize(("pairs", "sql"), [("ad_pairs", "PAIR_MASTER"), ("ad_candidates", "CANDIDATE_MASTER")])
+def test_a_compressed_master_has_the_same_rows(spark, odd_dir, tmp_path, pairs, sql):
+    build_pair_master(spark, *paths(odd_dir, pairs, *CATALOG_TABLES), str(tmp_path), gzip=True)
+    assert {path.name.split(".", 1)[1] for path in part_files(tmp_path)} == {"csv.gz"}
+    assert_same_rows(read_master(spark, str(tmp_path)), run_sql(getattr(pairs_sql, sql), odd_dir))
