@@ -67,3 +67,13 @@ def test_a_grid_grows_only_its_largest_forest_per_fold(spark, monkeypatch):
 
 def test_splits_for_two_classes_equal_sparks(spark):
     assert_folds_equal_sparks(spark, classes=2)
+
+
+def test_draws_are_repeatable_poisson_counts_without_the_held_out_rows():
+    holdouts, recipe = np.arange(200_000) % 5, joint._Recipe(100, 3, 1, 0, True, 2)
+    copies = joint._copies(recipe, (0, 0), holdouts)
+    assert not copies[holdouts == 3].any()
+    assert [copies[holdouts != 3].mean(), copies[holdouts != 3].var()] == pytest.approx([1, 1], abs=0.02)
+    assert (copies == joint._copies(recipe, (0, 0), holdouts)).all()
+    assert (copies != joint._copies(recipe, (1, 0), holdouts)).any()
+    assert (copies != joint._copies(recipe._replace(number=1), (0, 0), holdouts)).any()
