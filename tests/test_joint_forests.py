@@ -77,3 +77,11 @@ def test_draws_are_repeatable_poisson_counts_without_the_held_out_rows():
     assert (copies == joint._copies(recipe, (0, 0), holdouts)).all()
     assert (copies != joint._copies(recipe, (1, 0), holdouts)).any()
     assert (copies != joint._copies(recipe._replace(number=1), (0, 0), holdouts)).any()
+
+
+def test_a_candidate_has_the_same_trees_alone_and_beside_a_deeper_one(spark):
+    small, large = candidate(2, 2, seed=1), candidate(3, 3, seed=1)
+    with joint.joint_forests(examples(spark, 3), [], 3, CATEGORIES, seed=1) as fit:
+        (alone,), (beside, deeper) = fit([(small, None)]), fit([(small, None), (large, None)])
+    assert rules(alone) == rules(beside)
+    assert [max(tree.depth for tree in model.trees) for model in (beside, deeper)] == [2, 3]
