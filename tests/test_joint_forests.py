@@ -85,3 +85,7 @@ def test_a_candidate_has_the_same_trees_alone_and_beside_a_deeper_one(spark):
         (alone,), (beside, deeper) = fit([(small, None)]), fit([(small, None), (large, None)])
     assert rules(alone) == rules(beside)
     assert [max(tree.depth for tree in model.trees) for model in (beside, deeper)] == [2, 3]
+
+
+def test_splits_for_many_classes_equal_sparks(spark):
+    assert_folds_equal_sparks(spark, classes=4)
