@@ -111,3 +111,13 @@ def test_slots_with_few_values_are_numbered_with_zero_first(spark):
         "nominal": ["a", "c"],
         "numeric": ["b"],
     }
+
+
+@pytest.mark.parametrize("slots", [1, 5])
+def test_finite_slots_leave_only_one_to_the_interpreter(spark, capsys, slots):
+    texts = ["'NaN'", "'-Infinity'", "null", "'-0.0'", "'2.5'"][:slots]
+    table = spark.range(1).selectExpr(*(f"double({text}) as s{number}" for number, text in enumerate(texts)))
+    assembled = SlotAssembler(table.columns, finite=True).transform(table)
+    assert str(assembled.first().features.values.tolist()) == str([1e300, -1e300, 1e300, 0.0, 2.5][:slots])
+    assembled.explain(extended=True)
+    assert f"transform(array(cast(s{slots - 1}#" in capsys.readouterr().out
