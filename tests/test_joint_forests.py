@@ -89,3 +89,13 @@ def test_a_candidate_has_the_same_trees_alone_and_beside_a_deeper_one(spark):
 
 def test_splits_for_many_classes_equal_sparks(spark):
     assert_folds_equal_sparks(spark, classes=4)
+
+
+@pytest.mark.parametrize(("classes", "metric"), [(2, Metric.binary()), (4, Metric.multiclass("f1"))])
+def test_scores_from_the_bins_equal_those_of_the_models(spark, classes, metric):
+    train, holdouts = examples(spark, classes), [F.col("id") % 3 == 0, F.col("id") % 3 == 1, F.col("id") < 0]
+    with joint.joint_forests(train, holdouts, classes, CATEGORIES, seed=1) as fit:
+        grown = fit.train([(candidate(3, depth, seed=1), holdout) for holdout, depth in enumerate([3, 2, 1])])
+        scores, models = fit.score(grown, metric), fit.models(grown[:2])
+    expected = [metric.of(model.transform(train.where(held_out))) for model, held_out in zip(models, holdouts)]
+    assert scores[:2] == pytest.approx(expected, rel=1e-12) and scores[2] is None
