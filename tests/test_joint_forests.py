@@ -1,5 +1,7 @@
 """Forests that are grown in shared passes follow the rules of Spark's trainer."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -99,3 +101,16 @@ def test_scores_from_the_bins_equal_those_of_the_models(spark, classes, metric):
         scores, models = fit.score(grown, metric), fit.models(grown[:2])
     expected = [metric.of(model.transform(train.where(held_out))) for model, held_out in zip(models, holdouts)]
     assert scores[:2] == pytest.approx(expected, rel=1e-12) and scores[2] is None
+
+
+def test_folds_with_the_same_splits_are_counted_together(monkeypatch):
+    random = np.random.default_rng(1)
+    block = (0, 0), random.integers(-1, 3, 500), random.integers(0, 3, 500), random.integers(0, 4, (2, 500), np.uint8)
+    work = [
+        (joint._Recipe(100, holdout, 1, 0, True, 1), {1: (0, np.arange(4) < border)}, {2: [1], 3: [1]})
+        for holdout, border in [(0, 2), (1, 2), (2, 1), (3, 2), (None, 2)]
+    ]
+    alone = [next(joint._count([tree], [4, 4], 3, [block]))[1].tolist() for tree in work]
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    assert [counts.tolist() for _, counts in joint._count(work, [4, 4], 3, [block])] == alone
+    assert np.bincount.call_count == 4
