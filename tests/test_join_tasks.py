@@ -1,8 +1,12 @@
 """The joins behind the master table get more tasks as their tables grow."""
 
+from tabml.jobs.pair_master import build_pair_master, read_master
 from tabml.operators import joins
+from tabml.queries.pairs import CATALOG_TABLES
+from tabml.queries.pairs_sql import PAIR_MASTER
 from tabml.sources.scratch import materialize
-from tests.helpers import assert_same_rows
+from tabml.sources.tables import table_path
+from tests.helpers import assert_same_rows, part_files, run_sql
 
 
 def test_more_pairs_get_more_tasks_and_the_same_rows(spark, as_if_large, monkeypatch):
@@ -15,3 +19,11 @@ def test_more_pairs_get_more_tasks_and_the_same_rows(spark, as_if_large, monkeyp
     joined = joins.attach_sides(few, lookup, "key", tasks=11)
     assert joined.rdd.getNumPartitions() == 11
     assert_same_rows(joined, joins.attach_sides(few, lookup, "key"))
+
+
+def test_a_large_master_outgrows_the_shuffle_partitions(spark, small_dir, tmp_path, as_if_large, monkeypatch):
+    inputs = [table_path(small_dir, name) for name in ("ad_pairs", *CATALOG_TABLES)]
+    monkeypatch.setattr(joins, "_BYTES_SORTED_IN_MEMORY", joins.estimated_bytes(spark.read.parquet(inputs[1])))
+    build_pair_master(spark, *inputs, f"{tmp_path}/master", gzip=True)
+    assert len(part_files(tmp_path)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(read_master(spark, f"{tmp_path}/master"), run_sql(PAIR_MASTER, small_dir))
